@@ -1,0 +1,14 @@
+"""How promptly a captured row arrived."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def is_delayed() -> Column:
+    """Whether the row was loaded more than an hour after its page was saved."""
+    return F.expr("loaded_at > captured_at + INTERVAL 1 HOUR")
+
+
+def missed_its_day() -> Column:
+    """Whether the row was loaded on a later calendar day than that of its snapshot."""
+    return F.col("loaded_at").cast("date") > F.col("date")
