@@ -1,3 +1 @@
 """Blend sportsbook lines with baseline forecasts, then score and rank football players, on Spark."""
-
-__version__ = "0.1.0"

@@ -9,6 +9,7 @@ The module imports only the standard library, so it can be sent to executors ins
 
 import re
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from html import unescape
@@ -90,23 +91,25 @@ class PageReader:
     def _find_spans(self, parts: list[str]) -> list[list[list[int]]]:
         """Per selector, the places in ``parts`` at which its elements start and end."""
         spans = [[] for _ in self._selectors]
-        open_names, open_spans = [], []
+        open_elements, n_open = [], defaultdict(int)
         known, page_end = self._known_tags, len(parts)
         for at in range(1, page_end, 2):
             effect, name, selected = known.get(parts[at]) or self._examine(parts[at])
             if effect == _CLOSES:
-                if open_names and (open_names[-1] == name or name in open_names):
-                    while open_names.pop() != name:
-                        open_spans.pop()[1] = at
-                    open_spans.pop()[1] = at
+                while n_open[name]:
+                    closed, span = open_elements.pop()
+                    n_open[closed] -= 1
+                    span[1] = at
+                    if closed == name:
+                        break
                 continue
             span = [at, at]
             for selector in selected:
                 spans[selector].append(span)
             if effect == _OPENS:
                 span[1] = page_end
-                open_names.append(name)
-                open_spans.append(span)
+                open_elements.append((name, span))
+                n_open[name] += 1
         return spans
 
     def _examine(self, markup: str) -> tuple[int, str, list[int]]:

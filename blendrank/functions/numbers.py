@@ -7,17 +7,19 @@ around it. Spark's own cast is looser (``NaN``, ``1e3`` and ``1d`` pass), so tex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from blendrank.functions.quoting import quoted
+
 _NUMBER = r"(?U)\A\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++))\s*+\z"
 
 
 def is_number(column: str) -> Column:
     """Whether the text is a number; null for null."""
-    return F.col(column).rlike(_NUMBER)
+    return F.expr(f"{quoted(column)} RLIKE r'{_NUMBER}'")
 
 
 def is_bad_number(column: str) -> Column:
     """Whether the text is present but no number; never null."""
-    return is_number(column).eqNullSafe(False)
+    return F.expr(f"({quoted(column)} RLIKE r'{_NUMBER}') IS FALSE")
 
 
 def number_value(column: str) -> Column:
@@ -25,7 +27,8 @@ def number_value(column: str) -> Column:
 
     The plain cast reads all of it but numbers padded with non-ASCII white space, so the pattern seldom runs.
     """
-    return F.coalesce(F.col(column).try_cast("double"), F.regexp_extract(column, _NUMBER, 1).try_cast("double"))
+    text = quoted(column)
+    return F.expr(f"coalesce(try_cast({text} AS DOUBLE), try_cast(regexp_extract({text}, r'{_NUMBER}') AS DOUBLE))")
 
 
 def parse_number(column: str) -> Column:

@@ -1,16 +1,21 @@
 """Fantasy points."""
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from blendrank.functions.quoting import quoted
 
-def score(weights: Mapping[str, float | Column], suffix: str = "") -> Column:
+
+def score(weights: Mapping[str, float | str], suffix: str = "") -> Column:
     """The sum of each column ``<stat><suffix>`` times its weight. One null stat makes the score null.
 
-    Terms are added in the order of ``weights``, so a score is reproducible to the last bit.
+    A weight is a number or the name of a column. Terms are added in the order of ``weights``, so a score is
+    reproducible to the last bit.
     """
-    return reduce(add, (F.col(stat + suffix) * weight for stat, weight in weights.items()))
+    terms = (
+        f"{quoted(stat + suffix)} * {quoted(weight) if isinstance(weight, str) else f'{float(weight)!r}D'}"
+        for stat, weight in weights.items()
+    )
+    return F.expr(" + ".join(terms))

@@ -2,11 +2,22 @@
 
 from pyspark.sql import DataFrame
 
+from blendrank.concurrency import concurrently
 from blendrank.plans.adp import build_adp
 from blendrank.plans.projections import build_projections
+from blendrank.sources.tables import Tables
 from blendrank.sources.warehouse import Warehouse
 
 
+def backfill(tables: Tables, warehouse: Warehouse) -> None:
+    """Build both histories side by side. Dates that the tables do not cover stay as they are."""
+    concurrently(
+        warehouse.spark,
+        lambda: backfill_projections(tables.prop_lines, tables.baseline_raw, warehouse),
+        lambda: backfill_adp(tables.adp_raw, warehouse),
+    )
+
+
 def backfill_projections(lines: DataFrame, baseline: DataFrame, warehouse: Warehouse) -> None:
     with warehouse.quarantine("projections_backfill") as quarantine:
         rows = build_projections(lines, baseline, quarantine=quarantine)

@@ -1,7 +1,10 @@
 """Publish what the dashboard shows, from the stored histories and the roster."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from blendrank.concurrency import concurrently
 from blendrank.plans.dashboard import board, player_directory, player_summary
 from blendrank.sources.roster import read_roster
 from blendrank.sources.versioned import VersionedTable
@@ -27,7 +30,7 @@ def publish_dashboard(
         "player_summary": player_summary(adp, projections, roster),
         "player_directory": player_directory(adp, roster),
     }
-    tables = {name: VersionedTable(adp.sparkSession, f"{output}/{name}", rows.schema) for name, rows in contents.items()}
-    for name, rows in contents.items():
-        tables[name].publish(rows)
+    spark = adp.sparkSession
+    tables = {name: VersionedTable(spark, f"{output}/{name}", rows.schema) for name, rows in contents.items()}
+    concurrently(spark, *(partial(tables[name].publish, rows) for name, rows in contents.items()))
     return tables

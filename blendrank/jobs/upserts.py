@@ -10,13 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendrank.operators.reshape import last_per_key
-from blendrank.plans.lines import SERIES, with_line
+from blendrank.plans.lines import SERIES, named_numbers
 from blendrank.schemas import DATE, DOUBLE, LONG, TEXT, TIMESTAMP, schema
 from blendrank.sources.quarantine import Quarantine, screen
+from blendrank.sources.scratch import materialize
 from blendrank.sources.versioned import VersionedTable
 
 CURRENT_LINES = schema(player=TEXT, stat=TEXT, line=DOUBLE, date=DATE, line_id=LONG, captured_at=TIMESTAMP)
-CURRENT_ROSTER = schema(gsis_id=TEXT, display_name=TEXT, team_abbr=TEXT, position=TEXT, status=TEXT, updated_at=TIMESTAMP)
+CURRENT_ROSTER = schema(
+    gsis_id=TEXT, display_name=TEXT, team_abbr=TEXT, position=TEXT, status=TEXT, updated_at=TIMESTAMP
+)
+
+_NEWEST_CARD = ("date", "captured_at", "line_id")
+_EPOCH = dt.datetime(1900, 1, 1)
+_MICROSECOND = dt.timedelta(microseconds=1)
 
 
 def current_lines_table(spark: SparkSession, output: str) -> VersionedTable:
@@ -27,23 +34,29 @@ def current_roster_table(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/current_roster", CURRENT_ROSTER)
 
 
-def merge_lines(delivery: DataFrame, table: VersionedTable, version: int | None = None) -> None:
+def merge_lines(delivery: DataFrame, table: VersionedTable) -> None:
     """Keep each player's newest number per stat. Cards without a name or a number are ignored."""
-    usable = with_line(delivery).dropna(subset=["player", "line"]).select(*table.schema.names)
-    table.publish(last_per_key(table.read().union(usable), SERIES, ["date", "captured_at", "line_id"]), version)
+    _merge_numbers(named_numbers(delivery), table)
 
 
 def merge_lines_by_week(lines: DataFrame, table: VersionedTable) -> None:
     """Merge cards one week of ``loaded_at`` at a time, oldest first, going on from where the table stands.
 
-    A week's version is the time of its last arrival. Weeks that are merged already are therefore skipped, while a
-    week that has grown since is merged again.
+    One scan reduces all weeks to their newest cards. A week's version is the time at which the last of these
+    arrived, so a week that is merged already is skipped, while one that has brought news since is merged again.
     """
     load_day = F.col("loaded_at").cast("date")
-    weeks = lines.groupBy(F.trunc(load_day, "week")).agg(F.max("loaded_at")).collect()
-    for monday, last_arrival in sorted(weeks):
-        version = (last_arrival - dt.datetime.min) // dt.timedelta(microseconds=1)
-        merge_lines(lines.where(load_day.between(monday, monday + dt.timedelta(days=6))), table, version)
+    if (version := table.version()) >= 0:
+        lines = lines.where(load_day >= (_EPOCH + version * _MICROSECOND).date())
+    pending = named_numbers(lines).withColumn("week", F.trunc(load_day, "week"))
+    newest = last_per_key(pending.select("week", "loaded_at", *CURRENT_LINES.names), ["week", *SERIES], _NEWEST_CARD)
+    batches = materialize(newest.sortWithinPartitions("week"))
+    for week, last_arrival in sorted(batches.groupBy("week").agg(F.max("loaded_at")).collect()):
+        _merge_numbers(batches.where(F.col("week") == week), table, (last_arrival - _EPOCH) // _MICROSECOND)
+
+
+def _merge_numbers(cards: DataFrame, table: VersionedTable, version: int | None = None) -> None:
+    table.publish(last_per_key(table.read().union(cards.select(*CURRENT_LINES.names)), SERIES, _NEWEST_CARD), version)
 
 
 def merge_roster(delivery: DataFrame, table: VersionedTable, quarantine: Quarantine | None = None) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from blendrank.football import IDENTITY, STATS
 from blendrank.operators.joins import join_on
 from blendrank.operators.reshape import stack
+from blendrank.plans.projections import with_repeats
 from blendrank.sources.scratch import materialize
 
 
@@ -15,23 +16,24 @@ def learn_blend_weights(projections: DataFrame, results: DataFrame) -> DataFrame
     Examples come from one snapshot of the projections, where the two forecasts differ. The error is a parabola in w,
     so the best weight is a ratio of two sums.
     """
-    pairs = join_on(results.where(F.isnotnull("player")), projections, IDENTITY)
+    outcomes = results.where(F.isnotnull("player")).groupBy(*IDENTITY, *STATS).count()
+    pairs = join_on(outcomes, with_repeats(projections), IDENTITY).withColumn("n", F.col("count") * F.col("repeats"))
     sides = {stat: {"result": stat, "baseline": f"{stat}_espn", "line": f"{stat}_dk"} for stat in STATS}
-    shortfall, spread = F.col("result") - F.col("baseline"), F.col("line") - F.col("baseline")
-    examples = materialize(stack(pairs, [], "stat", sides).where(shortfall.isNotNull() & (spread != 0)))
+    n, shortfall, spread = F.col("n"), F.col("result") - F.col("baseline"), F.col("line") - F.col("baseline")
+    examples = materialize(stack(pairs, ["n"], "stat", sides).where(shortfall.isNotNull() & (spread != 0)))
 
-    best = F.sum(shortfall * spread) / F.sum(spread * spread)
+    best = F.sum(n * shortfall * spread) / F.sum(n * spread * spread)
     weights = examples.groupBy("stat").agg(F.greatest(F.least(best, F.lit(1.0)), F.lit(0.0)).alias("line_weight"))
 
     def rmse(weight: Column | float) -> Column:
-        return F.sqrt(F.avg((spread * weight - shortfall) ** 2))
+        return F.sqrt(F.sum(n * (spread * weight - shortfall) ** 2) / F.sum(n))
 
     # A second pass, since errors derived from the sums would cancel badly for a close fit.
     return (
         examples.join(weights, "stat")
         .groupBy("stat")
         .agg(
-            F.count("*").alias("n_examples"),
+            F.sum(n).alias("n_examples"),
             F.max("line_weight").alias("line_weight"),
             rmse(0.0).alias("rmse_baseline"),
             rmse(1.0).alias("rmse_line"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blendrank.functions.numbers import parse_number
+from blendrank.functions.quoting import quoted
 
 
 def stamp(rows: DataFrame, **values: object) -> DataFrame:
@@ -46,8 +47,8 @@ def blend(rows: DataFrame, columns: Sequence[str], primary: str, fallback: str,
     """
 
     def blended(name: str) -> Column:
-        preferred = F.col(name + primary)
-        return F.when(preferred == sentinel, F.col(name + fallback)).otherwise(preferred)
+        preferred, other = quoted(name + primary), quoted(name + fallback)
+        return F.expr(f"if({preferred} = {float(sentinel)!r}D, {other}, {preferred})")
 
     return rows.withColumns({name: blended(name) for name in columns})
 

@@ -12,6 +12,8 @@ from itertools import combinations, combinations_with_replacement, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blendrank.operators.partitions import fan_out
+
 # The change in length, followed by each intact segment and how far it has moved.
 Alignment = tuple[int, ...]
 
@@ -29,9 +31,9 @@ def edit_distance_join(probes: DataFrame, candidates: DataFrame, max_distance: i
         (0, *(number for segment in intact for number in (segment, 0)))
         for intact in combinations(range(segments), segments - max_distance)
     ]
-    met = _keyed(probes, _alignments(max_distance, segments), segments).join(
-        _keyed(candidates, unmoved, segments), "_key"
-    )
+    probe_keys = _keyed(probes, _alignments(max_distance, segments), segments)
+    # Spark sizes a side before it is multiplied into keys, and would broadcast far too large a one.
+    met = probe_keys.join(_keyed(candidates, unmoved, segments).hint("merge"), "_key")
     compared = met.select(probe, candidate).distinct()
     distance = F.levenshtein(probe, candidate, max_distance)
     return compared.withColumn("distance", distance).where(F.col("distance") >= 0)
@@ -61,5 +63,5 @@ def _keyed(texts: DataFrame, alignments: list[Alignment], segments: int) -> Data
         segment, shift = alignment[at], alignment[at + 1]
         start, end = ((length * edge / segments).cast("int") for edge in (segment, segment + 1))
         parts += [segment, F.substring(text, start + shift + 1, end - start)]
-    aligned = texts.withColumn("_length", F.length(text)).withColumn("_alignment", F.explode(table))
+    aligned = fan_out(texts).withColumn("_length", F.length(text)).withColumn("_alignment", F.explode(table))
     return aligned.select(text, F.xxhash64(*parts).alias("_key"))

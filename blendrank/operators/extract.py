@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType
 
 from blendrank.functions import markup
 from blendrank.functions.markup import Layout, PageReader
+from blendrank.operators.partitions import spread
 from blendrank.schemas import TEXT, extended
 from blendrank.sources.quarantine import Quarantine, screen
 from blendrank.sources.scratch import materialize
@@ -66,12 +67,6 @@ def find_fields_by(pages: DataFrame, column: str, layouts: Mapping[str, Layout])
     return spread(pages).mapInArrow(read_pages, extended(carried, **dict.fromkeys(fields, ArrayType(TEXT))))
 
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Give every core some pages if the scan has too few splits. A large table is left where it is."""
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    return pages.repartition(cores) if pages.rdd.getNumPartitions() * 2 <= cores else pages
-
-
 def align_fields(
     found: DataFrame, fields: Sequence[str], rows_per_page: int, quarantine: Quarantine | None = None
 ) -> DataFrame:

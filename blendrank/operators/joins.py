@@ -20,12 +20,21 @@ def join_on(left: DataFrame, right: DataFrame, on: Sequence[str] | Mapping[str,
     aliases = {key: f"_right_{key}" for key in pairs.values()}
     aliased = right.toDF(*(aliases.get(name, name) for name in right.columns))
     same_keys = [F.equal_null(key, aliases[other]) for key, other in pairs.items()]
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if len(pairs) > 1 and all(left_types[key] == right_types[other] for key, other in pairs.items()):
+        # Implied by the keys. As the first sort key of a merge join, it spares nearly all comparisons of text.
+        same_keys.insert(0, F.xxhash64(*pairs) == F.xxhash64(*(aliases[other] for other in pairs.values())))
     return left.join(aliased, same_keys, how).drop(*aliases.values())
 
 
+def merge_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`join_on` for two large sides. Histories compress so well that Spark would take one for small."""
+    return join_on(left, right.hint("merge"), on, how)
+
+
 def join_suffixed(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str, suffixes: tuple[str, str]
 ) -> DataFrame:
-    """:func:`join_on` in which the other columns that both sides have get one suffix per side."""
+    """:func:`merge_join` in which the other columns that both sides have get one suffix per side."""
     shared = [name for name in left.columns if name in right.columns and name not in on]
-    return join_on(add_suffix(left, shared, suffixes[0]), add_suffix(right, shared, suffixes[1]), on, how)
+    return merge_join(add_suffix(left, shared, suffixes[0]), add_suffix(right, shared, suffixes[1]), on, how)

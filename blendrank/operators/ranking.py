@@ -15,31 +15,32 @@ from blendrank.sources.scratch import materialize
 
 MAX_BLOCK_ROWS = 2_000_000
 
-# A band spans 0.1% of its values. That cuts ordinary values finely, and all doubles into under 1.5 million bands.
-_BANDS_PER_LOG_UNIT = 1_000
+# A band spans 1.6% of its values, and all doubles together fill under 100,000 bands.
+_BANDS_PER_LOG_UNIT = 64
 
 # The low bits of monotonically_increasing_id count the rows of a partition.
 _PLACE_MASK = (1 << 33) - 1
 
 
 def with_average_ranks(
-    rows: DataFrame,
-    value: str,
-    ranks: Mapping[str, Sequence[str]],
-    by: Sequence[str] = (),
-    descending: bool = False,
-    tallied: DataFrame | None = None,
+    rows: DataFrame, value: str, ranks: Mapping[str, Sequence[str]], by: Sequence[str] = (), descending: bool = False
 ) -> DataFrame:
     """Rank a numeric column from 1 within ``by``. Tied rows share the mean of their places: 1, 2.5, 2.5, 4.
 
     ``ranks`` maps each new column to the columns that narrow its group further, as in
-    ``{"overall_rank": [], "position_rank": ["position"]}``. A null value, or a null in a narrowing column, gives
-    a null rank; a null in ``by`` is a group like any other.
-
-    ``rows`` is read twice, first to count its values. ``tallied`` may give a cheaper source of the same values.
+    ``{"overall_rank": [], "position_rank": ["position"]}``. A null or NaN value, or a null in a narrowing column,
+    gives a null rank; a null in ``by`` is a group like any other. ``rows`` is read twice.
     """
-    narrowing = list(dict.fromkeys(column for columns in ranks.values() for column in columns))
-    keys = [*by, *narrowing, value]
+    return attach_ranks(rows, rank_table(rows, value, ranks, by, descending))
+
+
+def rank_table(
+    rows: DataFrame, value: str, ranks: Mapping[str, Sequence[str]], by: Sequence[str] = (), descending: bool = False
+) -> DataFrame:
+    """The ranks of :func:`with_average_ranks`, written out once per distinct value and group."""
+    taken = [name for name in ranks if name in rows.columns]
+    if taken:
+        raise ValueError(f"the rows already have {', '.join(taken)}")
 
     def rank(name: str) -> Column:
         mean_place = (F.col(f"first_{name}") + F.col(f"last_{name}")) / 2
@@ -47,9 +48,17 @@ def with_average_ranks(
             mean_place = F.when(F.isnotnull(column), mean_place)
         return mean_place.alias(name)
 
-    # There is one rank per distinct value. Where these are few, Spark broadcasts them and the rows stay put.
-    places = _places(rows if tallied is None else tallied, value, by, ranks, descending)
-    return join_on(rows, materialize(places.select(*keys, *map(rank, ranks))), keys, "left")
+    places = _places(rows, value, by, ranks, descending)
+    return materialize(places.select(*_finest_group(by, ranks), value, *map(rank, ranks)))
+
+
+def attach_ranks(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Look each row up in a :func:`rank_table`. Where values are few, Spark broadcasts it and the rows stay put."""
+    return join_on(rows, table, [name for name in table.columns if name in rows.columns], "left")
+
+
+def _finest_group(by: Sequence[str], scopes: Mapping[str, Sequence[str]]) -> list[str]:
+    return list(dict.fromkeys([*by, *(column for columns in scopes.values() for column in columns)]))
 
 
 def value_places(rows: DataFrame, value: str, by: Sequence[str], descending: bool = False) -> DataFrame:
@@ -66,13 +75,13 @@ def _places(
     rows: DataFrame, value: str, by: Sequence[str], scopes: Mapping[str, Sequence[str]], descending: bool
 ) -> DataFrame:
     """The distinct values with their ``first_<scope>`` and ``last_<scope>`` place in every scope."""
-    groups = list(dict.fromkeys([*by, *(column for columns in scopes.values() for column in columns)]))
+    groups = _finest_group(by, scopes)
     order = -F.col(value) if descending else F.col(value)
     magnitude = F.least(F.log1p(F.abs(order)), F.lit(710.0))
     band = F.floor(F.signum(order) * magnitude * _BANDS_PER_LOG_UNIT)
 
     # Ties collapse here, before the shuffle, so a value that most rows share is one row from now on.
-    tallies = rows.where(F.isnotnull(value)).groupBy(*groups, value).agg(F.count("*").alias("_n"))
+    tallies = rows.dropna(subset=value).groupBy(*groups, value).agg(F.count("*").alias("_n"))
     tallies = tallies.withColumns({"_order": order, "_band": band})
     bands = tallies.groupBy(*groups, "_band").agg(F.sum("_n").alias("_n"))
 

@@ -24,27 +24,25 @@ def pivot_unique(
     Repeats of a value count once and nulls are ignored. A cell with different values is null and goes to the
     quarantine or, if ``strict``, stops the job.
     """
-    cells = {name: F.when(F.col(label) == text, F.col(value)) for name, text in columns.items()}
+    cells = [F.when(F.equal_null(label, F.lit(text)), F.col(value)) for text in columns.values()]
+    ranges = [{"low": f"low_{at}", "high": f"high_{at}"} for at in range(len(columns))]
     # A cell has one distinct value exactly if its least and greatest agree, which one shuffle can tell.
     bounds = (
         rows.where(F.col(label).isin(*columns.values()))
         .groupBy(*keys)
-        .agg(
-            *(F.min(cell).alias(f"low_{name}") for name, cell in cells.items()),
-            *(F.max(cell).alias(f"high_{name}") for name, cell in cells.items()),
-        )
+        .agg(*(bound(cell) for cell in cells for bound in (F.min, F.max)))
+        .toDF(*keys, *(name for ends in ranges for name in ends.values()))
     )
-    any_conflict = F.expr(" OR ".join(f"`low_{name}` < `high_{name}`" for name in columns))
+    any_conflict = F.expr(" OR ".join("{low} < {high}".format(**ends) for ends in ranges))
     if strict:
         complaint = F.concat(F.lit("conflicting values for "), F.to_json(F.struct(*keys)))
         bounds = bounds.where(F.when(any_conflict, F.raise_error(complaint)).isNull())
     elif quarantine:
         bounds = materialize(bounds)
-        ranges = {text: {"low": f"low_{name}", "high": f"high_{name}"} for name, text in columns.items()}
-        suspects = stack(bounds.where(any_conflict), keys, label, ranges)
+        suspects = stack(bounds.where(any_conflict), keys, label, dict(zip(columns.values(), ranges)))
         quarantine.add("cell", suspects, F.when(F.col("low") < F.col("high"), "conflicting values"))
-    agreed = {name: F.when(F.equal_null(f"low_{name}", f"high_{name}"), F.col(f"low_{name}")) for name in columns}
-    return bounds.select(*keys, *(cell.alias(name) for name, cell in agreed.items()))
+    agreed = [F.expr("if({low} = {high}, {low}, NULL)".format(**ends)) for ends in ranges]
+    return bounds.select(*keys, *agreed).toDF(*keys, *columns)
 
 
 def stack(
@@ -75,7 +73,8 @@ def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], choose: Callable[[Column], Column]
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in (*keys, *order_by)]
-    chosen = rows.groupBy(*keys).agg(choose(F.struct(*order_by, *others)).alias("_row"))
+    # Spark sorts to aggregate structs, and a leading hash spares that sort nearly all comparisons of text.
+    chosen = rows.groupBy(F.xxhash64(*keys), *keys).agg(choose(F.struct(*order_by, *others)).alias("_row"))
     return chosen.select(*keys, "_row.*").select(*rows.columns)
 
 

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blendrank.concurrency import concurrently
 from blendrank.football import IDENTITY
 from blendrank.functions.numbers import is_bad_number, number_value
-from blendrank.operators.ranking import with_average_ranks, with_ordinal
+from blendrank.operators.ranking import attach_ranks, rank_table, with_average_ranks, with_ordinal
 from blendrank.operators.views import head_per_page, latest_snapshot, select_columns
 from blendrank.plans.captures import list_rows
 from blendrank.schemas import ADP_HISTORY
@@ -45,12 +46,14 @@ def build_adp(
     adp_raw: DataFrame, quarantine: Quarantine | None = None, columns: Sequence[str] = tuple(ADP_HISTORY.names)
 ) -> DataFrame:
     """The ADP history, one snapshot per date. The index and the ranks are computed only if ``columns`` has them."""
-    typed = rows = typed_adp(adp_raw, quarantine)
-    if "index" in columns:
-        rows = with_index(typed)
-    if ranks := {name: scope for name, scope in RANKS.items() if name in columns}:
-        rows = with_average_ranks(rows, "adp", ranks, by=["date"], tallied=typed)
-    return select_columns(rows, columns)
+    typed = typed_adp(adp_raw, quarantine)
+    ranks = {name: scope for name, scope in RANKS.items() if name in columns}
+    rows, table = concurrently(
+        typed.sparkSession,
+        lambda: with_index(typed) if "index" in columns else typed,
+        lambda: rank_table(typed, "adp", ranks, by=["date"]) if ranks else None,
+    )
+    return select_columns(attach_ranks(rows, table) if ranks else rows, columns)
 
 
 def latest_list(adp_raw: DataFrame) -> DataFrame:

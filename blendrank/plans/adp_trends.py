@@ -56,7 +56,7 @@ def draft_list_changes(adp_raw: DataFrame) -> DataFrame:
     is_new = F.col("is_new")
     compared = (
         on_dates(states, dates[1:])
-        .groupBy("date", "player")
+        .groupBy(F.xxhash64("date", "player"), "date", "player")
         .agg(
             F.bool_and(is_new).alias("entered"),
             F.bool_and(~is_new).alias("left"),

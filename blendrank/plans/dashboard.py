@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blendrank.football import IDENTITY
 from blendrank.functions.text import normalize_name, normalize_team
-from blendrank.operators.joins import join_on
+from blendrank.operators.joins import join_on, merge_join
 from blendrank.operators.ranking import with_ordinal
 from blendrank.operators.reshape import first_per_key
 from blendrank.operators.views import latest_snapshot, select_columns
@@ -46,7 +46,7 @@ def roster_entries(roster: DataFrame) -> DataFrame:
 
 def join_projections(adp: DataFrame, projections: DataFrame) -> DataFrame:
     """Each list row with every projection of its name (without periods), team, position and date, if any."""
-    return join_on(without_periods(adp), without_periods(projections), [*IDENTITY, "date"], "left")
+    return merge_join(without_periods(adp), without_periods(projections), [*IDENTITY, "date"], "left")
 
 
 def join_roster(rows: DataFrame, roster: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ from blendrank.football import IDENTITY
 from blendrank.functions.text import normalize_team
 from blendrank.operators.columns import stamp
 from blendrank.operators.joins import join_on
+from blendrank.operators.reshape import union_batches
 from blendrank.operators.views import on_dates, snapshot_dates
 from blendrank.plans.dashboard import roster_entries, with_roster_team, without_periods
+from blendrank.plans.projections import with_repeats
 from blendrank.plans.row_audits import date_range
 
 
@@ -20,7 +22,7 @@ def unmatched_line_players(lines: DataFrame, baseline: DataFrame) -> DataFrame:
         .where(F.isnotnull("player"))
         .groupBy("player", "date")
         .agg(F.countDistinct("line_id").alias("n_lines"))
-        .join(listed, ["player", "date"], "anti")
+        .join(listed.hint("merge"), ["player", "date"], "anti")
         .groupBy("player")
         .agg(F.count("*").alias("n_dates"), *date_range(), F.sum("n_lines").alias("n_lines"))
     )
@@ -48,14 +50,19 @@ def roster_match_audit(adp_raw: DataFrame, roster: DataFrame) -> DataFrame:
 def summary_fanout_audit(adp: DataFrame, projections: DataFrame, roster: DataFrame) -> DataFrame:
     """The players and dates that have several rows in the summary, with each side's share in that."""
     entry = [*IDENTITY, "date"]
-    n_adp = without_periods(adp).groupBy(*entry).agg(F.count("*").alias("n_adp"))
-    n_projections = without_periods(projections).groupBy(*entry).agg(F.count("*").alias("n_projections"))
-    n_roster = roster_entries(roster).groupBy(*IDENTITY).agg(F.count("*").alias("n_roster"))
-    listed = join_on(n_adp, n_projections, entry, "left").withColumn("roster_team", normalize_team("team"))
-    counted = join_on(listed, n_roster, {"player": "player", "roster_team": "team", "position": "position"}, "left")
-    n_summary = F.col("n_adp") * F.greatest("n_projections", F.lit(1)) * F.greatest("n_roster", F.lit(1))
-    return (
-        counted.fillna(0, ["n_projections", "n_roster"])
-        .select(*entry, "n_adp", "n_projections", "n_roster", n_summary.alias("n_summary"))
-        .where(F.col("n_summary") > 1)
+    sides = union_batches(
+        stamp(adp.select(*entry), n_adp=1, n_projections=0),
+        stamp(with_repeats(projections).select(*entry, F.col("repeats").alias("n_projections")), n_adp=0),
+    )
+    listed = (
+        without_periods(sides)
+        .groupBy(*entry)
+        .agg(F.sum("n_adp").alias("n_adp"), F.sum("n_projections").alias("n_projections"))
+        .where(F.col("n_adp") > 0)
+        .withColumn("roster_team", normalize_team("team"))
     )
+    entries = roster_entries(roster).groupBy(*IDENTITY).agg(F.count("*").alias("n_roster"))
+    counted = join_on(listed, entries, {"player": "player", "roster_team": "team", "position": "position"}, "left")
+    n_summary = F.col("n_adp") * F.greatest("n_projections", F.lit(1)) * F.greatest("n_roster", F.lit(1))
+    multiplied = counted.withColumn("n_summary", n_summary).where(F.col("n_summary") > 1)
+    return multiplied.drop("roster_team").fillna({"n_roster": 0})

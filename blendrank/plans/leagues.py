@@ -24,13 +24,13 @@ def league_points(projections: DataFrame, rules: DataFrame, leagues_per_shard: i
     The rules are counted and packed into shards of bounded size, normally one, which every player row then meets.
     """
     n_shards = rules.count() // leagues_per_shard + 1
-    weights = [f"w_{stat}" for stat in STATS]
+    weights = {stat: f"w_{stat}" for stat in STATS}
     shard = F.pmod(F.hash("league_id"), F.lit(n_shards)).alias("shard")
-    shards = rules.groupBy(shard).agg(F.collect_list(F.struct("league_id", *weights)).alias("leagues"))
+    shards = rules.groupBy(shard).agg(F.collect_list(F.struct("league_id", *weights.values())).alias("leagues"))
     players = best_known_stats(projections).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
-    per_league = players.join(shards, "shard").select(*IDENTITY, *STATS, F.inline("leagues"))
-    points = score({stat: F.col(f"w_{stat}") for stat in STATS})
-    return per_league.groupBy("league_id", *IDENTITY).agg(rounded(F.max(points)).alias("points"))
+    met = players.join(F.broadcast(shards) if n_shards == 1 else shards, "shard")
+    per_league = met.select(*IDENTITY, *STATS, F.inline("leagues"))
+    return per_league.groupBy("league_id", *IDENTITY).agg(rounded(F.max(score(weights))).alias("points"))
 
 
 def score_all_leagues(projections: DataFrame, rules: DataFrame) -> DataFrame:

@@ -3,12 +3,13 @@
 Every window here runs over daily lines, so it holds at most one row per date however often a card is repeated.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from blendrank.football import LABELS, STATS
-from blendrank.functions.numbers import parse_number, rounded
+from blendrank.functions.numbers import is_number, number_value, parse_number, rounded
 from blendrank.operators.columns import fill_missing
+from blendrank.operators.joins import merge_join
 from blendrank.operators.reshape import last_per_key, pivot_unique
 from blendrank.sources.quarantine import Quarantine
 
@@ -20,6 +21,11 @@ def with_line(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line", parse_number("value"))
 
 
+def named_numbers(lines: DataFrame) -> DataFrame:
+    """The cards that have a name and a number, with that number as ``line``."""
+    return lines.where(F.isnotnull("player") & is_number("value")).withColumn("line", number_value("value"))
+
+
 def line_cells(lines: DataFrame, quarantine: Quarantine | None = None, strict: bool = False) -> DataFrame:
     """One row per player and date with a column per stat, null unless its cards agree on one number."""
     columns = dict(sorted(LABELS.items()))
@@ -32,18 +38,18 @@ def pivot_lines(lines: DataFrame, quarantine: Quarantine | None = None, strict:
 
 
 def daily_lines(numbered: DataFrame) -> DataFrame:
-    """The last captured ``line`` of each named player, stat and date."""
-    named = numbered.where(F.isnotnull("player")).select(*SERIES, "date", "captured_at", "line_id", "line")
-    return last_per_key(named, [*SERIES, "date"], ["captured_at", "line_id"])
+    """The last captured ``line`` of each player, stat and date."""
+    cards = numbered.select(*SERIES, "date", "captured_at", "line_id", "line")
+    return last_per_key(cards, [*SERIES, "date"], ["captured_at", "line_id"])
 
 
-def _over_dates():
+def _over_dates() -> WindowSpec:
     return Window.partitionBy(*SERIES).orderBy("date")
 
 
 def _posted_daily_lines(lines: DataFrame) -> DataFrame:
     """Daily lines other than 0, with ``moved``: whether each differs from the one before, null for the first."""
-    daily = daily_lines(with_line(lines).where(F.col("line") != 0)).select(*SERIES, "date", "line")
+    daily = daily_lines(named_numbers(lines).where(F.col("line") != 0)).select(*SERIES, "date", "line")
     return daily.withColumn("moved", F.col("line") != F.lag("line").over(_over_dates()))
 
 
@@ -100,4 +106,4 @@ def carry_forward_lines(wide_lines: DataFrame, baseline: DataFrame, max_age_days
         "line",
         F.col("date").alias("line_date"),
     )
-    return carried.join(baseline.select("player", "date").distinct(), ["player", "date"], "semi")
+    return merge_join(carried, baseline.select("player", "date").distinct(), ["player", "date"], "semi")

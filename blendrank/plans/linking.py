@@ -44,7 +44,7 @@ def link_players(lines: DataFrame, baseline: DataFrame, adp_raw: DataFrame, rost
     ``name``. No id is guessed: it is null for ``ambiguous`` and ``unmatched`` rows. ``respelled`` marks the links
     that needed a typo corrected.
     """
-    cards = stamp(lines.select(F.col("line_id").alias("row_id"), "date", "player", "stat", "value"), table_name="prop_lines")
+    cards = stamp(lines.withColumnRenamed("line_id", "row_id"), table_name="prop_lines")
     lists = union_batches(
         stamp(baseline.select("row_id", "date", *IDENTITY), table_name="baseline_raw"),
         stamp(adp_raw.select("row_id", "date", *IDENTITY), table_name="adp_raw"),
@@ -102,7 +102,8 @@ def _with_typos_corrected(mentions: DataFrame, people: DataFrame) -> DataFrame:
     # A card that is spelled as in the lists has no typo: its player is just not on the roster.
     respelled = F.isnotnull("known") & (F.isnull("stat") | ~F.col("listed"))
     key = F.when(respelled, F.col("known")).otherwise(F.col("key"))
-    return join_on(mentions, corrections, ["key"], "left").select(*_MENTION, key.alias("key"), respelled.alias("respelled"))
+    checked = join_on(mentions, corrections, ["key"], "left")
+    return checked.select(*_MENTION, key.alias("key"), respelled.alias("respelled"))
 
 
 def _look_up(mentions: DataFrame, index: DataFrame) -> DataFrame:

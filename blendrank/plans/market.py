@@ -10,6 +10,7 @@ from blendrank.operators.joins import join_on, join_suffixed
 from blendrank.operators.ranking import with_average_ranks
 from blendrank.operators.reshape import stack
 from blendrank.plans.dashboard import without_periods
+from blendrank.plans.projections import with_repeats
 from blendrank.sources.scratch import materialize
 
 
@@ -28,7 +29,7 @@ def line_coverage(wide_lines: DataFrame, baseline: DataFrame) -> DataFrame:
     """Per date, position and stat: the listed players with a line, with other lines only, and with none."""
     listed = baseline.where(F.isnotnull("player")).select("date", "position", "player").distinct()
     counts = (
-        listed.join(wide_lines, ["player", "date"], "left")
+        listed.join(wide_lines.hint("merge"), ["player", "date"], "left")
         .groupBy("date", "position")
         .agg(
             F.count("*").alias("n_players"),
@@ -72,15 +73,15 @@ def source_gap_by_stat(wide_lines: DataFrame, baseline: DataFrame) -> DataFrame:
 def scored_results(results: DataFrame) -> DataFrame:
     """The season results that have all eight stats, with their ``actual_points`` in the first league."""
     points = score(LEAGUES["l1"]).alias("actual_points")
-    complete = results.dropna(subset=list(STATS)).withColumns({stat: F.col(stat).cast("double") for stat in STATS})
-    return complete.select("result_id", *IDENTITY, points)
+    return results.dropna(subset=list(STATS)).select("result_id", *IDENTITY, points)
 
 
 def forecast_accuracy(projections: DataFrame, results: DataFrame) -> DataFrame:
     """Per date and position, the mean error of both forecasts against the real season, and how often the blend won."""
     outcomes = scored_results(results).where(F.isnotnull("player")).groupBy(*IDENTITY, "actual_points").count()
-    pairs = join_on(projections.dropna(subset=["espn_projections_l1", "vegas_projections_l1"]), outcomes, IDENTITY)
-    repeats = F.col("count")
+    forecasts = with_repeats(projections).dropna(subset=["espn_projections_l1", "vegas_projections_l1"])
+    pairs = join_on(forecasts, outcomes, IDENTITY)
+    repeats = F.col("repeats") * F.col("count")
     baseline_error = F.abs(F.col("espn_projections_l1") - F.col("actual_points"))
     blend_error = F.abs(F.col("vegas_projections_l1") - F.col("actual_points"))
     return pairs.groupBy("date", "position").agg(
@@ -109,7 +110,9 @@ def lines_lead_draft_position(projections: DataFrame, adp: DataFrame, max_lag_da
         return F.max(column).over(over_days.rangeBetween(days, days))
 
     lags = range(max_lag_days + 1)
-    changes = daily.withColumns({f"{name}_change": rounded(F.col(name) - days_away(name, -1)) for name in ("score", "adp")})
+    changes = daily.withColumns(
+        {f"{name}_change": rounded(F.col(name) - days_away(name, -1)) for name in ("score", "adp")}
+    )
     paired = changes.withColumns({f"adp_change_{lag}": days_away("adp_change", lag) for lag in lags})
     measured = paired.where(F.isnotnull("score_change")).agg(
         *(F.count(f"adp_change_{lag}").alias(f"n_{lag}") for lag in lags),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blendrank.football import IDENTITY, LEAGUES, STATS, Leagues
 from blendrank.functions.numbers import is_bad_number, number_value
 from blendrank.functions.scoring import score
-from blendrank.operators.columns import add_suffix, blend, drop_suffixed
+from blendrank.operators.columns import add_suffix, blend, drop_suffixed, stamp
 from blendrank.operators.joins import join_suffixed
 from blendrank.operators.views import latest_date, on_dates
 from blendrank.plans.captures import line_cards, list_rows
@@ -37,8 +37,7 @@ def complete_baseline(baseline: DataFrame) -> DataFrame:
 
 def join_lines(typed: DataFrame, wide_lines: DataFrame, how: str = "inner") -> DataFrame:
     """Each baseline row (``_espn``) beside the lines (``_vegas``) of its exact name and date."""
-    own = typed.select(*IDENTITY, "date", *STATS)
-    return join_suffixed(own, wide_lines, ["player", "date"], how, ("_espn", "_vegas"))
+    return join_suffixed(typed, wide_lines, ["player", "date"], how, ("_espn", "_vegas"))
 
 
 def blend_stats(side_by_side: DataFrame) -> DataFrame:
@@ -71,10 +70,29 @@ def build_projections(
     A player without cards has null blended columns, and one with only cards is absent. The lists have no ids to
     tell repeats or namesakes apart, so k rows of one player, team, position and date give k * k rows.
     """
-    typed = typed_baseline(baseline, quarantine)
-    own = with_scores(typed.select(*IDENTITY, "date", *STATS), "espn", leagues)
-    blended = with_scores(blends(typed, pivot_lines(lines, quarantine)), "vegas", leagues)
-    return pair_with_blends(own, blended).select(*projections_history(leagues).names)
+    typed = typed_baseline(baseline, quarantine).select(*IDENTITY, "date", *STATS)
+    return _scored_pairs(typed, pivot_lines(lines, quarantine), leagues).select(*projections_history(leagues).names)
+
+
+def counted_projections(lines: DataFrame, baseline: DataFrame, leagues: Leagues = LEAGUES) -> DataFrame:
+    """:func:`build_projections` with equal baseline rows counted before they are paired.
+
+    Each row stands for ``repeats`` rows of the history, so k copies cost one row instead of k * k. Use it for
+    reports that need the pairs but not one row for each.
+    """
+    typed = typed_baseline(baseline).groupBy(*IDENTITY, "date", *STATS).agg(F.count("*").alias("copies"))
+    repeats = (F.col("copies_espn") * F.coalesce("copies_dk", F.lit(1))).alias("repeats")
+    return _scored_pairs(typed, pivot_lines(lines), leagues).select(*projections_history(leagues).names, repeats)
+
+
+def with_repeats(projections: DataFrame) -> DataFrame:
+    """Any projections in the counted form. A row of the history itself stands for one."""
+    return projections if "repeats" in projections.columns else stamp(projections, repeats=1)
+
+
+def _scored_pairs(typed: DataFrame, wide_lines: DataFrame, leagues: Leagues) -> DataFrame:
+    blended = with_scores(blends(typed, wide_lines), "vegas", leagues)
+    return pair_with_blends(with_scores(typed, "espn", leagues), blended)
 
 
 def unpaired_projections(lines: DataFrame, baseline: DataFrame, leagues: Leagues = LEAGUES) -> DataFrame:

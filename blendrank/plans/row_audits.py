@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from blendrank.functions.delivery import is_delayed
 from blendrank.functions.numbers import is_bad_number
 from blendrank.operators.columns import stamp
+from blendrank.operators.joins import join_on
 from blendrank.operators.ranking import value_places
 from blendrank.operators.reshape import union_batches
-from blendrank.plans.lines import SERIES, with_line
+from blendrank.plans.lines import SERIES, named_numbers, with_line
 from blendrank.sources.scratch import materialize
 
 
@@ -36,26 +37,30 @@ def bad_number_report(tables: Mapping[str, tuple[DataFrame, Sequence[str]]], str
 def repeated_line_cells(lines: DataFrame) -> DataFrame:
     """The cells of player, date and stat that several cards fill; ``conflict`` if their numbers differ."""
     cell = ["player", "date", "stat"]
-    per_number = with_line(lines).groupBy(*cell, "line").agg(F.countDistinct("line_id").alias("n_rows"))
-    per_cell = per_number.groupBy(*cell).agg(
+    # Few cells repeat, and the range of its ids tells for each. Only those need the costlier distinct counts.
+    repeated = lines.groupBy(*cell).agg((F.min("line_id") < F.max("line_id")).alias("repeated")).where("repeated")
+    cards = with_line(join_on(lines, materialize(repeated), cell, "semi"))
+    per_number = cards.groupBy(*cell, "line").agg(F.countDistinct("line_id").alias("n_rows"))
+    return per_number.groupBy(*cell).agg(
         F.sum("n_rows").alias("n_rows"),
         F.count("line").alias("n_numbers"),
         F.min("line").alias("low"),
         F.max("line").alias("high"),
+        (F.count("line") > 1).alias("conflict"),
     )
-    return per_cell.where(F.col("n_rows") > 1).withColumn("conflict", F.col("n_numbers") > 1)
 
 
 def outlier_lines(lines: DataFrame, factor: float = 2.0) -> DataFrame:
     """The lines more than ``factor`` times above or below the exact median of their player and stat."""
     line, median = F.col("line"), F.col("median_line")
-    posted = with_line(lines).where(F.isnotnull("player") & (line > 0)).select("line_id", *SERIES, "date", "line")
+    posted = named_numbers(lines).where(line > 0).select("line_id", *SERIES, "date", "line")
     # One value covers the middle place of an odd count; one or two cover those of an even count.
     middle = (F.col("n_places") + 1) / 2
     covers_middle = (F.col("first_place") <= F.ceil(middle)) & (F.col("last_place") >= F.floor(middle))
     places = value_places(posted.drop("date").distinct(), "line", SERIES)
     medians = places.where(covers_middle).groupBy(*SERIES).agg(F.avg(line).alias("median_line"))
-    outliers = posted.join(materialize(medians), list(SERIES)).where((line > median * factor) | (line < median / factor))
+    is_far = (line > median * factor) | (line < median / factor)
+    outliers = posted.join(materialize(medians), list(SERIES)).where(is_far)
     return outliers.select(*posted.columns, median).distinct()
 
 

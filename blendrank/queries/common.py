@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from blendrank.plans.adp import latest_list, typed_adp
-from blendrank.plans.projections import build_projections, latest_inputs, unpaired_projections
+from blendrank.plans.projections import build_projections, counted_projections, latest_inputs, unpaired_projections
 from blendrank.sources.scratch import new_folder
 from blendrank.sources.tables import Tables
 from blendrank.sources.versioned import VersionedTable
@@ -30,6 +30,10 @@ def latest_projections(tables: Tables) -> DataFrame:
     return build_projections(*latest_inputs(tables.prop_lines, tables.baseline_raw))
 
 
+def latest_counted_projections(tables: Tables) -> DataFrame:
+    return counted_projections(*latest_inputs(tables.prop_lines, tables.baseline_raw))
+
+
 def latest_unpaired_projections(tables: Tables) -> DataFrame:
     return unpaired_projections(*latest_inputs(tables.prop_lines, tables.baseline_raw))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendrank.football import IDENTITY
-from blendrank.jobs.backfill import backfill_adp, backfill_projections
+from blendrank.jobs.backfill import backfill
 from blendrank.jobs.refresh import refresh_dashboard
 from blendrank.operators.reshape import union_batches
 from blendrank.operators.views import search_many, select_columns, sorted_page
@@ -25,8 +25,7 @@ BEST_FIRST = ("-vegas_projections_l1", "-espn_projections_l1", *IDENTITY)
 def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store both histories, publish the dashboard's four tables from them, and return the size of each."""
     tables, warehouse = Tables(spark, data_dir), output_warehouse(spark, output)
-    backfill_projections(tables.prop_lines, tables.baseline_raw, warehouse)
-    backfill_adp(tables.adp_raw, warehouse)
+    backfill(tables, warehouse)
     published = refresh_dashboard(spark, warehouse.root, tables.path("players"), f"{warehouse.root}/dashboard")
     measures = [F.count("*").alias("n_rows"), F.countDistinct("player").alias("n_players"), *date_range()]
     return union_batches(
@@ -71,7 +70,8 @@ def player_trend(spark: SparkSession, data_dir: str, player: str = FEATURED_PLAY
     """One player's ADP and ranks over time. The name is given without periods."""
     tables = Tables(spark, data_dir)
     adp = with_list_order(with_adp_ranks(typed_adp(tables.adp_raw)))
-    projections = build_projections(*(dashboard.named(rows, player) for rows in (tables.prop_lines, tables.baseline_raw)))
+    lines, baseline = dashboard.named(tables.prop_lines, player), dashboard.named(tables.baseline_raw, player)
+    projections = build_projections(lines, baseline)
     return dashboard.player_trend(adp, projections, tables.players, player)
 
 

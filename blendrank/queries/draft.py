@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from blendrank.plans import draft, leagues
-from blendrank.queries.common import latest_adp, latest_projections, latest_unpaired_projections
+from blendrank.queries.common import latest_adp, latest_counted_projections, latest_unpaired_projections
 from blendrank.sources.tables import Tables
 
 
@@ -41,10 +41,10 @@ def similar_players(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame
 def score_all_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest projections, scored and ranked under every league's own rules."""
     tables = Tables(spark, data_dir)
-    return leagues.score_all_leagues(latest_projections(tables), tables.league_rules)
+    return leagues.score_all_leagues(latest_counted_projections(tables), tables.league_rules)
 
 
 def value_over_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
     """In every league, each player's points above the best one of their position whom nobody would start."""
     tables = Tables(spark, data_dir)
-    return leagues.value_over_replacement(latest_projections(tables), tables.league_rules)
+    return leagues.value_over_replacement(latest_counted_projections(tables), tables.league_rules)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blendrank.plans import adp_trends, lines, market
 from blendrank.plans.adp import typed_adp, with_adp_ranks
-from blendrank.plans.projections import build_projections, unpaired_projections
+from blendrank.plans.projections import counted_projections, unpaired_projections
 from blendrank.queries.common import publish
 from blendrank.sources.tables import Tables
 
@@ -30,7 +30,7 @@ def source_gap_by_stat(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether blended scores came closer to the real season than baseline scores, by date and position."""
     tables = Tables(spark, data_dir)
-    return market.forecast_accuracy(build_projections(tables.prop_lines, tables.baseline_raw), tables.season_results)
+    return market.forecast_accuracy(counted_projections(tables.prop_lines, tables.baseline_raw), tables.season_results)
 
 
 def lines_lead_draft_position(spark: SparkSession, data_dir: str, max_lag_days: int = 3) -> DataFrame:

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from blendrank.football import IDENTITY
 from blendrank.models import blend_weights, fair_adp, missing_lines, season_points
-from blendrank.queries.common import latest_adp, latest_projections, latest_unpaired_projections, output_folder, publish
+from blendrank.queries.common import (
+    latest_adp,
+    latest_counted_projections,
+    latest_unpaired_projections,
+    output_folder,
+    publish,
+)
 from blendrank.queries.draft import draft_sheet
 from blendrank.sources.scratch import materialize
 from blendrank.sources.tables import Tables
@@ -16,7 +22,7 @@ _FOLDS = 5
 def learn_blend_weights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How much to trust the line against the baseline for each stat, with the errors of both and of their mix."""
     tables = Tables(spark, data_dir)
-    weights = blend_weights.learn_blend_weights(latest_projections(tables), tables.season_results)
+    weights = blend_weights.learn_blend_weights(latest_counted_projections(tables), tables.season_results)
     return publish(weights, output, "blend_weights")
 
 

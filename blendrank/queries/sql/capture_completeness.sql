@@ -1,6 +1,7 @@
 WITH feeds AS (
     SELECT 'lines' AS source,
-        unnest(['Pass_TDs', 'Pass_Yards', 'Ints', 'Rush_Yards', 'Rush_TDs', 'Receptions', 'Rec_Yards', 'Rec_TDs']) AS feed
+        unnest(['Pass_TDs', 'Pass_Yards', 'Ints', 'Rush_Yards',
+            'Rush_TDs', 'Receptions', 'Rec_Yards', 'Rec_TDs']) AS feed
     UNION ALL VALUES ('adp', 'adp'), ('baseline', 'baseline')
 ), saved AS (
     SELECT d.date, f.feed, count(DISTINCT capture_id) AS n_captures,

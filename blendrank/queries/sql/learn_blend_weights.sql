@@ -1,6 +1,7 @@
 WITH pairs AS (
     SELECT
-        unnest(['pass_tds', 'pass_yards', 'ints', 'rush_yards', 'rush_tds', 'receptions', 'rec_yards', 'rec_tds']) AS stat,
+        unnest(['pass_tds', 'pass_yards', 'ints', 'rush_yards',
+            'rush_tds', 'receptions', 'rec_yards', 'rec_tds']) AS stat,
         unnest([pass_tds, pass_yards, ints, rush_yards, rush_tds, receptions, rec_yards, rec_tds]) AS y,
         unnest([pass_tds_espn, pass_yards_espn, ints_espn, rush_yards_espn,
             rush_tds_espn, receptions_espn, rec_yards_espn, rec_tds_espn]) AS b,

@@ -1,5 +1,7 @@
 WITH scores AS (
-    SELECT replace(player, '.', '') AS name, date, max(vegas_projections_l1) AS value FROM build_projections GROUP BY ALL
+    SELECT replace(player, '.', '') AS name, date, max(vegas_projections_l1) AS value
+    FROM build_projections
+    GROUP BY ALL
 ), positions AS (
     SELECT replace(player, '.', '') AS name, date, min(adp) AS value FROM typed_adp GROUP BY ALL
 ), score_changes AS (

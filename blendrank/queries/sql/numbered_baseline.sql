@@ -17,5 +17,6 @@ WITH cells AS (
     FROM cells LEFT JOIN numbers USING (text)
     GROUP BY row_id
 )
-SELECT b.row_id, player, team, position, date, captured_at, coalesce(usable, true) AS usable, f.* EXCLUDE (row_id, usable)
+SELECT b.row_id, player, team, position, date, captured_at, coalesce(usable, true) AS usable,
+    f.* EXCLUDE (row_id, usable)
 FROM baseline_raw b LEFT JOIN figures f ON f.row_id = b.row_id

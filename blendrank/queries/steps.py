@@ -136,12 +136,12 @@ def linear_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_baseline_blended(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each baseline row, by ``row_id``, with the blends that it is paired with."""
-    typed, wide_lines = _blend_inputs(spark, data_dir)
-    return projections.pair_with_blends(typed, projections.blends(typed, wide_lines))
+    typed = projections.typed_baseline(_baseline_text(spark, data_dir))
+    return projections.pair_with_blends(typed, drop_source_columns(spark, data_dir))
 
 
 def _blend_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    typed = projections.typed_baseline(_baseline_text(spark, data_dir))
+    typed = projections.typed_baseline(_baseline_text(spark, data_dir)).drop("row_id")
     return typed, lines.pivot_lines(Tables(spark, data_dir).prop_lines)
 
 
@@ -245,7 +245,8 @@ def join_adp_projections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each list row with its roster ids."""
-    return dashboard.join_roster(dashboard.without_periods(_typed_adp(spark, data_dir)), Tables(spark, data_dir).players)
+    listed = dashboard.without_periods(_typed_adp(spark, data_dir))
+    return dashboard.join_roster(listed, Tables(spark, data_dir).players)
 
 
 def first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,9 +25,9 @@ def start_adp_board(adp_raw: DataFrame, output: str, interval: str | None = None
     """
     board = live_board_table(adp_raw.sparkSession, output)
 
-    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+    def handle_batch(batch: DataFrame, _batch_id: int) -> None:
         rows = latest_snapshot(board.read().drop(*RANKS).unionByName(batch)).distinct()
-        board.publish(with_adp_ranks(materialize(rows)), batch_id)
+        board.publish(with_adp_ranks(materialize(rows)))
 
     typed = typed_adp(adp_raw).drop("page_no", "row_no")
     return start_job(typed, handle_batch, output, "adp_board", interval)

@@ -11,7 +11,7 @@ from blendrank.football import LABELS, LEAGUES, STATS
 from blendrank.functions.scoring import score
 from blendrank.operators.columns import stamp
 from blendrank.operators.reshape import last_per_key
-from blendrank.plans.lines import with_line
+from blendrank.plans.lines import named_numbers
 from blendrank.plans.projections import complete_baseline
 from blendrank.schemas import DOUBLE, INT, TEXT, schema
 from blendrank.sources.versioned import VersionedTable
@@ -35,16 +35,17 @@ def start_current_scores(
     """
     table = current_scores_table(lines.sparkSession, output)
 
-    def handle_batch(changed: DataFrame, batch_id: int) -> None:
+    def handle_batch(changed: DataFrame, _batch_id: int) -> None:
+        # A repeated batch is merged again rather than skipped: Spark saves its state only while it is being read.
         scores = stamp(table.read(), changed=False).unionByName(stamp(changed, changed=True))
-        table.publish(last_per_key(scores, ["player"], ["changed"]), batch_id)
+        table.publish(last_per_key(scores, ["player"], ["changed"]))
 
     return start_job(_scores(_newest(lines, baseline)), handle_batch, output, "current_scores", interval, "update")
 
 
 def _newest(lines: DataFrame, baseline: DataFrame) -> DataFrame:
     """Per player, the newest ``baseline`` row and the newest card of each stat, as structs that sort by age."""
-    cards = with_line(lines).where(F.col("line") != 0)
+    cards = named_numbers(lines).where(F.col("line") != 0)
     cards = cards.select("player", "stat", F.struct("date", "captured_at", "line_id", "line").alias("card"))
     listed = complete_baseline(baseline).select(
         "player", F.struct("date", "captured_at", "row_id", "team", "position", *STATS).alias("baseline")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blendrank.operators.reshape import last_per_key
-from blendrank.plans.lines import SERIES, daily_lines, line_move_alerts, with_line
+from blendrank.plans.lines import SERIES, daily_lines, line_move_alerts, named_numbers
 from blendrank.schemas import DATE, DOUBLE, LONG, TEXT, TIMESTAMP, schema
 from blendrank.sources.history import History
 from blendrank.streaming.runner import BatchedTable, start_job
@@ -39,5 +39,5 @@ def start_line_alerts(
         daily = daily_lines(stored.where(is_recent)).unionByName(last_before)
         alerts.replace(line_move_alerts(daily, min_move), [date for date in seen.dates() if date >= dates[0]])
 
-    posted = with_line(lines).where(F.col("line") > 0).select(*DAILY_LINES.names)
+    posted = named_numbers(lines).where(F.col("line") > 0).select(*DAILY_LINES.names)
     return start_job(posted, handle_batch, output, "line_alerts", interval)

@@ -34,7 +34,11 @@ def start_capture_monitor(
     )
     # Unlike date_format, the cast does not pass through the session's time zone.
     labelled = counts.withColumn("window_start", F.substring_index(F.col("window.start").cast("string"), ":", 2))
-    return start_job(labelled, lambda windows, _: table.publish(windows), output, "capture_monitor", interval, "complete")
+
+    def handle_batch(all_windows: DataFrame, _batch_id: int) -> None:
+        table.publish(all_windows)
+
+    return start_job(labelled, handle_batch, output, "capture_monitor", interval, "complete")
 
 
 def start_run_sessions(

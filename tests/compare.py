@@ -17,7 +17,7 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _sort_key(row: Sequence) -> tuple:
-    return tuple((False, 0) if value is None else (True, round(value, 7) if type(value) is float else value) for value in row)
+    return tuple((value is not None, round(value, 7) if type(value) is float else value) for value in row)
 
 
 def _same(actual: object, expected: object) -> bool:
