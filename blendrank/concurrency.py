@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,5 +14,5 @@ Result = TypeVar("Result")
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """The actions' results in order. They keep the caller's job group, and an error surfaces once all have ended."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -20,13 +20,14 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 
 _MARKUP = re.compile(
     r"""(<(?:
-          !--.*?(?:-->|\Z)
-        | script(?=[\s/>]).*?(?:</script(?=[\s/>])[^>]*+>|\Z)
-        | style(?=[\s/>]).*?(?:</style(?=[\s/>])[^>]*+>|\Z)
-        | /?[a-z](?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+>?
-        | [!?/][^>]*+>?
+          /[^>]*+>?                                                         # end tag
+        | !--.*?(?:-->|\Z)                                                  # comment
+        | [!?][^>]*+>?                                                      # declaration
+        | (?i:script(?=[\s/>]).*?(?:</script(?=[\s/>])[^>]*+>|\Z))
+        | (?i:style(?=[\s/>]).*?(?:</style(?=[\s/>])[^>]*+>|\Z))
+        | [a-zA-Z][^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|)[^>=]*+)*+>?       # start tag
     ))""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)(.*)>\Z", re.ASCII | re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)

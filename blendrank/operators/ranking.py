@@ -1,10 +1,12 @@
 """Exact ranks and row numbers that never sort a whole group in one task.
 
-A window over a snapshot date would do just that. Here the ordered group is cut into consecutive pieces instead.
-Each piece is counted and numbered on its own, and a running sum over the counts of the pieces says where each
-one starts.
+A window over a snapshot date would do just that. Ranks are computed on the counts of the distinct values instead.
+Where even these are many, and for row numbers always, the ordered group is cut into consecutive pieces. Each piece
+is counted and numbered on its own, and a running sum over the counts of the pieces says where each one starts.
 """
 
+import math
+import sys
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +15,14 @@ from pyspark.sql import functions as F
 from blendrank.operators.joins import join_on
 from blendrank.sources.scratch import materialize
 
+Scopes = Mapping[str, Sequence[str]]
+
+# The most rows, and the most distinct values, of one group that a task is given to sort.
 MAX_BLOCK_ROWS = 2_000_000
+MAX_UNBANDED_VALUES = 200_000
+
+# A rank table compresses so well that its bytes alone would let far too large a one be broadcast.
+_MAX_BROADCAST_VALUES = 500_000
 
 # A band spans 1.6% of its values, and all doubles together fill under 100,000 bands.
 _BANDS_PER_LOG_UNIT = 64
@@ -23,7 +32,7 @@ _PLACE_MASK = (1 << 33) - 1
 
 
 def with_average_ranks(
-    rows: DataFrame, value: str, ranks: Mapping[str, Sequence[str]], by: Sequence[str] = (), descending: bool = False
+    rows: DataFrame, value: str, ranks: Scopes, by: Sequence[str] = (), descending: bool = False
 ) -> DataFrame:
     """Rank a numeric column from 1 within ``by``. Tied rows share the mean of their places: 1, 2.5, 2.5, 4.
 
@@ -35,21 +44,20 @@ def with_average_ranks(
 
 
 def rank_table(
-    rows: DataFrame, value: str, ranks: Mapping[str, Sequence[str]], by: Sequence[str] = (), descending: bool = False
+    rows: DataFrame, value: str, ranks: Scopes, by: Sequence[str] = (), descending: bool = False
 ) -> DataFrame:
-    """The ranks of :func:`with_average_ranks`, written out once per distinct value and group."""
+    """The ranks of :func:`with_average_ranks`, with one row per distinct value and group."""
     taken = [name for name in ranks if name in rows.columns]
     if taken:
         raise ValueError(f"the rows already have {', '.join(taken)}")
 
     def rank(name: str) -> Column:
-        mean_place = (F.col(f"first_{name}") + F.col(f"last_{name}")) / 2
+        mean_place = F.col(f"_before_{name}") + (F.col(f"_tied_{name}") + 1) / 2
         for column in ranks[name]:
             mean_place = F.when(F.isnotnull(column), mean_place)
         return mean_place.alias(name)
 
-    places = _places(rows, value, by, ranks, descending)
-    return materialize(places.select(*_finest_group(by, ranks), value, *map(rank, ranks)))
+    return _places(rows, value, by, ranks, descending).select(*_finest_group(by, ranks), value, *map(rank, ranks))
 
 
 def attach_ranks(rows: DataFrame, table: DataFrame) -> DataFrame:
@@ -57,47 +65,60 @@ def attach_ranks(rows: DataFrame, table: DataFrame) -> DataFrame:
     return join_on(rows, table, [name for name in table.columns if name in rows.columns], "left")
 
 
-def _finest_group(by: Sequence[str], scopes: Mapping[str, Sequence[str]]) -> list[str]:
-    return list(dict.fromkeys([*by, *(column for columns in scopes.values() for column in columns)]))
-
-
 def value_places(rows: DataFrame, value: str, by: Sequence[str], descending: bool = False) -> DataFrame:
     """Each distinct non-null value of a group with the places, from 1, that its rows take when they are ordered.
 
     The columns are ``by``, ``value``, ``first_place``, ``last_place`` and the group's ``n_places``. Exact medians
     and n-th best values are filters on this.
     """
-    places = _places(rows, value, by, {"place": []}, descending)
-    return places.select(*by, value, "first_place", "last_place", "n_places")
+    before, tied = F.col("_before_group"), F.col("_tied_group")
+    return _places(rows, value, by, {"group": []}, descending).select(
+        *by, value, (before + 1).alias("first_place"), (before + tied).alias("last_place"), "n_places"
+    )
 
 
-def _places(
-    rows: DataFrame, value: str, by: Sequence[str], scopes: Mapping[str, Sequence[str]], descending: bool
-) -> DataFrame:
-    """The distinct values with their ``first_<scope>`` and ``last_<scope>`` place in every scope."""
-    groups = _finest_group(by, scopes)
-    order = -F.col(value) if descending else F.col(value)
-    magnitude = F.least(F.log1p(F.abs(order)), F.lit(710.0))
-    band = F.floor(F.signum(order) * magnitude * _BANDS_PER_LOG_UNIT)
+def _finest_group(by: Sequence[str], scopes: Scopes) -> list[str]:
+    return list(dict.fromkeys([*by, *(column for columns in scopes.values() for column in columns)]))
+
 
+def _places(rows: DataFrame, value: str, by: Sequence[str], scopes: Scopes, descending: bool) -> DataFrame:
+    """The distinct values with their :func:`_running_counts`."""
+    groups = _finest_group(by, scopes)
     # Ties collapse here, before the shuffle, so a value that most rows share is one row from now on.
-    tallies = rows.dropna(subset=value).groupBy(*groups, value).agg(F.count("*").alias("_n"))
-    tallies = tallies.withColumns({"_order": order, "_band": band})
-    bands = tallies.groupBy(*groups, "_band").agg(F.sum("_n").alias("_n"))
+    tallies = materialize(rows.dropna(subset=value).groupBy(*groups, value).agg(F.count("*").alias("_n")))
+    n_values, most_in_a_group = tallies.groupBy(*by).count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+
+    ordered = tallies.withColumn("_order", -F.col(value) if descending else F.col(value))
+    count = _running_counts if most_in_a_group <= MAX_UNBANDED_VALUES else _running_counts_in_bands
+    places = count(ordered, by, scopes)
+    return places if n_values <= _MAX_BROADCAST_VALUES else places.hint("merge")
+
 
-    count = F.sum("_n")
-    in_band, before_band, places = {}, {"n_places": count.over(Window.partitionBy(*by))}, {}
+def _running_counts(tallies: DataFrame, by: Sequence[str], scopes: Scopes) -> DataFrame:
+    """Add the group's ``n_places`` and, per scope, the rows ``_before_`` and ``_tied_`` with each ``_order``."""
+    n_rows = F.sum("_n")
+    counts = {"n_places": n_rows.over(Window.partitionBy(*by))}
     # The widest scope goes first, so that the narrower ones reuse its shuffle.
     for name in sorted(scopes, key=lambda scope: len(scopes[scope])):
-        over_values = Window.partitionBy(*by, "_band", *scopes[name]).orderBy("_order")
-        over_bands = Window.partitionBy(*by, *scopes[name]).orderBy("_band")
-        in_band[f"_through_{name}"] = count.over(over_values)
-        in_band[f"_tied_{name}"] = count.over(over_values.rangeBetween(0, 0))
-        before_band[f"_before_{name}"] = count.over(over_bands) - count.over(over_bands.rangeBetween(0, 0))
-        last = F.col(f"_before_{name}") + F.col(f"_through_{name}")
-        places |= {f"first_{name}": last - F.col(f"_tied_{name}") + 1, f"last_{name}": last}
-    starts = bands.withColumns(before_band).drop("_n")
-    return join_on(tallies.withColumns(in_band), starts, [*groups, "_band"]).withColumns(places)
+        in_order = Window.partitionBy(*by, *scopes[name]).orderBy("_order")
+        is_finest = {*by, *scopes[name]} == set(_finest_group(by, scopes))
+        tied = F.col("_n") if is_finest else n_rows.over(in_order.rangeBetween(Window.currentRow, Window.currentRow))
+        counts |= {f"_before_{name}": n_rows.over(in_order) - tied, f"_tied_{name}": tied}
+    return tallies.withColumns(counts)
+
+
+def _running_counts_in_bands(tallies: DataFrame, by: Sequence[str], scopes: Scopes) -> DataFrame:
+    """:func:`_running_counts` with each band of neighbouring values in a window of its own."""
+    magnitude = F.least(F.log1p(F.abs("_order")), F.lit(math.log(sys.float_info.max)))
+    banded = tallies.withColumn("_band", F.floor(F.signum("_order") * magnitude * _BANDS_PER_LOG_UNIT))
+    band = [*_finest_group(by, scopes), "_band"]
+    sizes = banded.groupBy(*band).agg(F.sum("_n").alias("_n")).withColumn("_order", F.col("_band"))
+    starts = _running_counts(sizes, by, scopes).select(
+        *band, "n_places", *(F.col(f"_before_{name}").alias(f"_start_{name}") for name in scopes)
+    )
+    in_band = _running_counts(banded, [*by, "_band"], scopes).drop("n_places")
+    before = {f"_before_{name}": F.col(f"_start_{name}") + F.col(f"_before_{name}") for name in scopes}
+    return join_on(in_band, starts, band).withColumns(before)
 
 
 def with_ordinal(

@@ -15,6 +15,7 @@ from blendrank.functions.text import loose_name_key, normalize_team
 from blendrank.operators.columns import stamp
 from blendrank.operators.edit_distance import edit_distance_join
 from blendrank.operators.joins import join_on
+from blendrank.operators.partitions import fan_out
 from blendrank.operators.reshape import first_per_key, union_batches
 from blendrank.sources.scratch import materialize
 
@@ -51,8 +52,10 @@ def link_players(lines: DataFrame, baseline: DataFrame, adp_raw: DataFrame, rost
     )
     rows = cards.unionByName(lists, allowMissingColumns=True)
 
-    people = roster.withColumns({"key": loose_name_key("display_name"), "team": F.col("team_abbr")})
-    people = people.where(F.isnotnull("gsis_id") & (F.col("key") != ""))
+    entries = roster.select(
+        loose_name_key("display_name").alias("key"), F.col("team_abbr").alias("team"), "position", "status", "gsis_id"
+    )
+    people = materialize(entries).where(F.isnotnull("gsis_id") & (F.col("key") != ""))
     mentions = materialize(rows.select(*_MENTION).distinct().withColumn("key", loose_name_key("player")))
     links = materialize(_look_up(_with_typos_corrected(mentions, people), _roster_index(people)))
     links = materialize(_split_namesakes_by_figure(links, baseline))
@@ -84,7 +87,7 @@ def _roster_index(people: DataFrame) -> DataFrame:
     stats = [F.when(traits["position"].isin(*positions), stat) for stat, positions in POSITIONS_BY_STAT.items()]
     answered = _questions([*traits.items(), *(("kind_of_stat", stat) for stat in stats), ("name", F.lit(""))])
     retired = F.col("status").eqNullSafe("RET").cast("int").alias("retired")
-    entries = people.select("key", "gsis_id", retired, F.inline(answered)).where(F.isnotnull("trait"))
+    entries = fan_out(people).select("key", "gsis_id", retired, F.inline(answered)).where(F.isnotnull("trait"))
     return entries.groupBy("key", "matched_on", "trait").agg(_sole_best("gsis_id", "retired"))
 
 

@@ -123,4 +123,6 @@ def lines_lead_draft_position(projections: DataFrame, adp: DataFrame, max_lag_da
 
 def _correlation(x: str, y: str) -> Column:
     """Pearson's r, null for a constant side, where Spark's ``corr`` fails in ANSI mode."""
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    paired_x = F.when(F.isnotnull(y), F.col(x))
+    both_vary = (F.min(paired_x) < F.max(paired_x)) & (F.min(y) < F.max(y))
+    return F.when(both_vary, F.regr_sxy(y, x) / F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))

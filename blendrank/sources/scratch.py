@@ -1,11 +1,16 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blendrank.sources.files import OwnFolder
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process."""
@@ -38,10 +43,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "stage")
     rows.write.parquet(folder.path)
-    folder.remove_at_exit()
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    else:
+        folder.remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Drop the tables that :func:`materialize` makes inside the block when it ends, as a job that never ends must."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def settle(state: DataFrame, max_local_rows: int = 1_000) -> DataFrame:
     """:func:`materialize` for the state of an iteration, which skips the write while the state is tiny."""
     head = state.limit(max_local_rows + 1).toArrow()

@@ -13,6 +13,7 @@ from blendrank.operators.views import on_dates
 from blendrank.schemas import LONG, extended
 from blendrank.sources import files
 from blendrank.sources.history import partition_writer, read_or_empty
+from blendrank.sources.scratch import short_lived_tables
 
 
 def read_arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1_000) -> DataFrame:
@@ -29,7 +30,7 @@ def start_job(
     mode: str = "append",
 ) -> StreamingQuery:
     """Look for new input every ``interval``, such as ``"1 minute"``; without one, stop when all input is done."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(short_lived_tables()(handle_batch))
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{output}/_progress/{name}").start()
 

@@ -42,8 +42,9 @@ def test_a_stored_board_reads_one_partition(spark, small_dir, plan_of):
 
 
 def test_list_rows_are_never_sorted_by_date_alone(spark, small_dir, plan_of):
-    shuffles = re.findall(r"hashpartitioning\(.*", plan_of(QUERIES["build_adp"](spark, small_dir)))
-    assert len(shuffles) == 1 and "_block" in shuffles[0]
+    shuffles = re.findall(r"\) Exchange\n(Input .*)\n(Arguments: .*)", plan_of(QUERIES["build_adp"](spark, small_dir)))
+    (partitioning,) = [arguments for columns, arguments in shuffles if "player" in columns]
+    assert "_block" in partitioning
 
 
 def test_html_is_not_shuffled_when_the_scan_has_enough_splits(spark, small_dir, tmp_path, plan_of):

@@ -5,6 +5,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from blendrank.operators import ranking
 from blendrank.operators.ranking import value_places, with_average_ranks, with_ordinal
 from tests.builders import frame
 from tests.compare import assert_rows
@@ -12,6 +13,11 @@ from tests.compare import assert_rows
 EXTREMES = [None, 0.0, -0.0, 5e-324, 1e-9, -1e-9, 1.7e308, -1.7e308, math.inf, -math.inf]
 
 
+@pytest.fixture(params=[ranking.MAX_UNBANDED_VALUES, 1], ids=["one window", "in bands"])
+def either_way(request, monkeypatch):
+    monkeypatch.setattr(ranking, "MAX_UNBANDED_VALUES", request.param)
+
+
 def mean_place(value, peers, descending):
     if value is None:
         return None
@@ -19,6 +25,7 @@ def mean_place(value, peers, descending):
     return ahead + (peers.count(value) + 1) / 2
 
 
+@pytest.mark.usefixtures("either_way")
 @pytest.mark.parametrize("descending", [False, True])
 def test_average_ranks_equal_counted_places(spark, descending):
     rng = random.Random(1)
@@ -44,6 +51,7 @@ def test_nan_has_no_rank(spark):
     assert_rows(with_average_ranks(rows, "value", {"rank": []}).select("id", "rank"), [(1, None), (2, 2.0), (3, 1.0)])
 
 
+@pytest.mark.usefixtures("either_way")
 def test_value_places(spark):
     rows = frame(spark, [("a", value) for value in (9.0, 1.0, 9.0, None, 1.001)], "group STRING, value DOUBLE")
     expected = [("a", 1.0, 1, 1, 4), ("a", 1.001, 2, 2, 4), ("a", 9.0, 3, 4, 4)]

@@ -5,10 +5,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from blendrank.concurrency import concurrently
 from blendrank.schemas import DATE, INT, TEXT, schema
+from blendrank.sources import files
 from blendrank.sources.history import History
 from blendrank.sources.quarantine import Quarantine, read_quarantine, screen
-from blendrank.sources.scratch import materialize, settle, shared_folder
+from blendrank.sources.scratch import materialize, settle, shared_folder, short_lived_tables
 from blendrank.sources.versioned import VersionedTable
 from tests.builders import day, frame
 from tests.compare import assert_rows
@@ -97,6 +99,15 @@ def test_state_is_written_to_the_shared_folder_once_it_is_large(spark):
     assert shared_folder(spark).removeprefix("file:") in large.inputFiles()[0]
 
 
+def test_short_lived_tables_end_with_their_block(spark):
+    def stored_file() -> str:
+        return materialize(spark.range(1)).inputFiles()[0]
+
+    with short_lived_tables():
+        inside = concurrently(spark, stored_file, stored_file)
+    assert [files.exists(spark, path) for path in (*inside, stored_file())] == [False, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
