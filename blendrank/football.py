@@ -47,3 +47,6 @@ STARTER_SLOTS = {"QB": "qb_slots", "RB": "rb_slots", "WR": "wr_slots", "TE": "te
 
 # The lists carry no id, so these three texts together stand for a player.
 IDENTITY = ("player", "team", "position")
+
+# A player's place in a history.
+ENTRY = (*IDENTITY, "date")

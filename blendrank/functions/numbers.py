@@ -4,22 +4,36 @@ A number is an optional sign and ASCII digits with at most one decimal point, wi
 around it. Spark's own cast is looser (``NaN``, ``1e3`` and ``1d`` pass), so text is tested before it is cast.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blendrank.functions.quoting import quoted
+from blendrank.functions.quoting import literal, quoted
+
+_NUMBER = r"\s*+[+-]?+(?>[0-9]++\.?+[0-9]*+|\.[0-9]++)\s*+"
 
-_NUMBER = r"(?U)\A\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++))\s*+\z"
+
+def _holds_numbers(text: str, n: int = 1) -> str:
+    """SQL for whether ``text`` is exactly ``n`` numbers, parted by semicolons."""
+    return rf"{text} RLIKE r'(?U)\A{';'.join([_NUMBER] * n)}\z'"
 
 
 def is_number(column: str) -> Column:
     """Whether the text is a number; null for null."""
-    return F.expr(f"{quoted(column)} RLIKE r'{_NUMBER}'")
+    return F.expr(_holds_numbers(quoted(column)))
+
 
+def is_bad_number(*columns: str) -> Column:
+    """Whether any of the texts is present but no number; never null. One match tests them all."""
+    texts = ", ".join(f"coalesce({quoted(column)}, '0')" for column in columns)
+    return F.expr("NOT " + _holds_numbers(f"concat_ws(';', {texts})" if len(columns) > 1 else texts, len(columns)))
 
-def is_bad_number(column: str) -> Column:
-    """Whether the text is present but no number; never null."""
-    return F.expr(f"({quoted(column)} RLIKE r'{_NUMBER}') IS FALSE")
+
+def bad_number_reason(columns: Sequence[str]) -> Column:
+    """Names the first column whose text is present but no number; null if there is none."""
+    cases = [f"WHEN NOT {_holds_numbers(quoted(name))} THEN {literal(f'{name} is not a number')}" for name in columns]
+    return F.when(is_bad_number(*columns), F.expr(f"CASE {' '.join(cases)} END"))
 
 
 def number_value(column: str) -> Column:
@@ -27,13 +41,16 @@ def number_value(column: str) -> Column:
 
     The plain cast reads all of it but numbers padded with non-ASCII white space, so the pattern seldom runs.
     """
-    text = quoted(column)
-    return F.expr(f"coalesce(try_cast({text} AS DOUBLE), try_cast(regexp_extract({text}, r'{_NUMBER}') AS DOUBLE))")
+    return F.expr(_value(quoted(column)))
 
 
 def parse_number(column: str) -> Column:
     """The text as a double, or null if it is no number."""
-    return F.when(is_number(column), number_value(column))
+    return F.expr(f"if({_holds_numbers(quoted(column))}, {_value(quoted(column))}, NULL)")
+
+
+def _value(text: str) -> str:
+    return f"coalesce(try_cast({text} AS DOUBLE), try_cast(regexp_extract({text}, '[-+.0-9]+', 0) AS DOUBLE))"
 
 
 def rounded(value: Column | str) -> Column:

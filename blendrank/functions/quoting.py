@@ -1,9 +1,21 @@
-"""Column names inside SQL expressions.
+"""Column names and constants inside SQL expressions.
 
 Expressions that repeat for every stat are written as SQL text. That takes one call into the JVM instead of one per
 operator, which would add about half a second to the planning of every wide table.
 """
 
+from collections.abc import Iterable
+
 
 def quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
+
+
+def quoted_list(columns: Iterable[str]) -> str:
+    return ", ".join(map(quoted, columns))
+
+
+def literal(value: str | bool | int | float) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"DOUBLE('{value!r}')" if isinstance(value, float) else str(value)

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blendrank.functions.quoting import quoted
+from blendrank.functions.quoting import literal, quoted
 
 
 def score(weights: Mapping[str, float | str], suffix: str = "") -> Column:
@@ -15,7 +15,7 @@ def score(weights: Mapping[str, float | str], suffix: str = "") -> Column:
     reproducible to the last bit.
     """
     terms = (
-        f"{quoted(stat + suffix)} * {quoted(weight) if isinstance(weight, str) else f'{float(weight)!r}D'}"
+        f"{quoted(stat + suffix)} * {quoted(weight) if isinstance(weight, str) else literal(float(weight))}"
         for stat, weight in weights.items()
     )
     return F.expr(" + ".join(terms))

@@ -1,8 +1,11 @@
 """Load the histories from rows that were extracted earlier, for dates whose pages were not kept."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from blendrank.concurrency import concurrently
+from blendrank.football import LEAGUES
 from blendrank.plans.adp import build_adp
 from blendrank.plans.projections import build_projections
 from blendrank.sources.tables import Tables
@@ -19,12 +22,9 @@ def backfill(tables: Tables, warehouse: Warehouse) -> None:
 
 
 def backfill_projections(lines: DataFrame, baseline: DataFrame, warehouse: Warehouse) -> None:
-    with warehouse.quarantine("projections_backfill") as quarantine:
-        rows = build_projections(lines, baseline, quarantine=quarantine)
-    warehouse.projections.append_snapshots(rows)
+    build = partial(build_projections, lines, baseline, LEAGUES)
+    warehouse.load("projections_backfill", build, warehouse.projections.append_snapshots)
 
 
 def backfill_adp(adp_raw: DataFrame, warehouse: Warehouse) -> None:
-    with warehouse.quarantine("adp_backfill") as quarantine:
-        rows = build_adp(adp_raw, quarantine)
-    warehouse.adp.append_snapshots(rows)
+    warehouse.load("adp_backfill", partial(build_adp, adp_raw), warehouse.adp.append_snapshots)

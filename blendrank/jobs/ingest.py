@@ -10,6 +10,7 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blendrank.functions.dates import is_dated
 from blendrank.operators.views import on_dates, snapshot_dates
 from blendrank.plans.adp import adp_from_pages
 from blendrank.plans.captures import parse_captures
@@ -63,7 +64,7 @@ def ingest(
         log.info("nothing to ingest")
         return
 
-    needed = [F.col("source").isin(*_SOURCES[name]) & F.col("date").isin(*dates) for name, dates in due.items()]
+    needed = [F.col("source").isin(*_SOURCES[name]) & is_dated(dates) for name, dates in due.items()]
     sources = [source for name in due for source in _SOURCES[name]]
     parsed = materialize(parse_captures(captures.where(reduce(or_, needed)), sources))
     for name, dates in due.items():

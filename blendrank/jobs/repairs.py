@@ -1,11 +1,13 @@
 """Repairs of stored histories. Each rebuilds only the dates concerned, returns them, and may be repeated."""
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blendrank.functions.delivery import missed_its_day
+from blendrank.football import LEAGUES
+from blendrank.functions.dates import missed_its_day
 from blendrank.jobs.ingest import run_label
 from blendrank.operators.columns import stamp
 from blendrank.operators.reshape import last_per_key, union_batches
@@ -43,9 +45,8 @@ def replace_rerun_snapshots(adp_raw: DataFrame, warehouse: Warehouse) -> list[dt
     repeated = snapshot_dates(adp_raw.groupBy(*place).count().where(F.col("count") > 1))
     if repeated:
         cleaned = materialize(last_per_key(on_dates(adp_raw, repeated), place, ["captured_at", "row_id"]))
-        with warehouse.quarantine(run_label("reruns", repeated)) as quarantine:
-            rows = build_adp(cleaned, quarantine)
-        warehouse.adp.replace(rows, repeated)
+        replace = partial(warehouse.adp.replace, dates=repeated)
+        warehouse.load(run_label("reruns", repeated), partial(build_adp, cleaned), replace)
     return repeated
 
 
@@ -59,7 +60,6 @@ def restate_late_projections(
     late = union_batches(*(rows.select("date", "loaded_at") for rows in (lines, baseline))).where(missed_its_day())
     dates = snapshot_dates(late.where(F.col("loaded_at").cast("date") >= loaded_since) if loaded_since else late)
     if dates:
-        with warehouse.quarantine(run_label("restated", dates)) as quarantine:
-            rows = build_projections(on_dates(lines, dates), on_dates(baseline, dates), quarantine=quarantine)
-        warehouse.projections.replace(rows, dates)
+        build = partial(build_projections, on_dates(lines, dates), on_dates(baseline, dates), LEAGUES)
+        warehouse.load(run_label("restated", dates), build, partial(warehouse.projections.replace, dates=dates))
     return dates

@@ -6,27 +6,25 @@ from pyspark.sql import functions as F
 from blendrank.football import IDENTITY, STATS
 from blendrank.operators.joins import join_on
 from blendrank.operators.reshape import stack
-from blendrank.plans.projections import with_repeats
 from blendrank.sources.scratch import materialize
 
+_FIGURE = (*IDENTITY, "stat")
 
-def learn_blend_weights(projections: DataFrame, results: DataFrame) -> DataFrame:
+
+def learn_blend_weights(unpaired: DataFrame, results: DataFrame) -> DataFrame:
     """Per stat, the weight w in [0, 1] for which ``w * line + (1 - w) * baseline`` has the least squared error.
 
-    Examples come from one snapshot of the projections, where the two forecasts differ. The error is a parabola in w,
-    so the best weight is a ratio of two sums.
+    An example is a result with a baseline figure and a different blended figure of the same player, from one
+    snapshot of the unpaired projections. The error is a parabola in w, so the best weight is a ratio of two sums.
     """
-    outcomes = results.where(F.isnotnull("player")).groupBy(*IDENTITY, *STATS).count()
-    pairs = join_on(outcomes, with_repeats(projections), IDENTITY).withColumn("n", F.col("count") * F.col("repeats"))
-    sides = {stat: {"result": stat, "baseline": f"{stat}_espn", "line": f"{stat}_dk"} for stat in STATS}
-    n, shortfall, spread = F.col("n"), F.col("result") - F.col("baseline"), F.col("line") - F.col("baseline")
-    examples = materialize(stack(pairs, ["n"], "stat", sides).where(shortfall.isNotNull() & (spread != 0)))
-
-    best = F.sum(n * shortfall * spread) / F.sum(n * spread * spread)
+    examples = materialize(_bundled_examples(unpaired, results))
+    n, shortfall, spread = F.col("n"), F.col("shortfall"), F.col("spread")
+    best = F.sum(n * shortfall * spread) / F.sum(n * (spread * spread + F.col("spread_variance")))
     weights = examples.groupBy("stat").agg(F.greatest(F.least(best, F.lit(1.0)), F.lit(0.0)).alias("line_weight"))
 
     def rmse(weight: Column | float) -> Column:
-        return F.sqrt(F.sum(n * (spread * weight - shortfall) ** 2) / F.sum(n))
+        scatter = F.col("spread_variance") * weight**2 + F.col("result_variance")
+        return F.sqrt(F.sum(n * ((spread * weight - shortfall) ** 2 + scatter)) / F.sum(n))
 
     # A second pass, since errors derived from the sums would cancel badly for a close fit.
     return (
@@ -40,3 +38,40 @@ def learn_blend_weights(projections: DataFrame, results: DataFrame) -> DataFrame
             rmse(F.col("line_weight")).alias("rmse_mixed"),
         )
     )
+
+
+def _bundled_examples(unpaired: DataFrame, results: DataFrame) -> DataFrame:
+    """One row for the ``n`` examples that share a player, a stat and a baseline figure.
+
+    Repeated results, baseline rows and blends would multiply. Squared errors need only means and variances, though:
+    of the results above the figure (``shortfall``) and of the blended figures above it (``spread``).
+    """
+    sides = {stat: {"baseline": f"{stat}_espn", "line": f"{stat}_dk"} for stat in STATS}
+    forecasts = stack(materialize(unpaired.where(F.isnotnull("player"))), IDENTITY, "stat", sides)
+    outcomes = results.unpivot(list(IDENTITY), list(STATS), "stat", "result")
+    moments = (
+        forecasts.unionByName(outcomes, allowMissingColumns=True)
+        .groupBy(*_FIGURE)
+        .agg(
+            *(F.count(name).alias(f"n_{name}s") for name in ("line", "result")),
+            *(F.avg(name).alias(f"mean_{name}") for name in ("line", "result")),
+            *(F.var_pop(name).alias(f"{name}_variance") for name in ("line", "result")),
+            F.expr("if(min(line) = max(line), min(line), NULL) AS only_line"),
+        )
+    )
+    figures = forecasts.where(F.isnotnull("baseline")).groupBy(*_FIGURE, "baseline")
+    figures = figures.agg(F.count("*").alias("n_figures"), F.expr("count_if(line = baseline) AS n_kept"))
+    # A player's blends all take one line, or each keeps its own figure. Those equal to this figure are no examples.
+    bundles = join_on(figures, moments, _FIGURE).withColumn(
+        "n_other", F.expr("if(only_line = baseline, 0, n_lines - n_kept)")
+    )
+    # The blends that are left out add nothing to the sums of differences, so the moments only need scaling.
+    return bundles.where("n_other > 0 AND n_results > 0").selectExpr(
+        "stat",
+        "n_figures * n_other * n_results AS n",
+        "mean_result - baseline AS shortfall",
+        "result_variance",
+        "n_lines / n_other AS scale",
+        "scale * (mean_line - baseline) AS spread",
+        "greatest(scale * line_variance + (1 / scale - 1) * spread * spread, 0) AS spread_variance",
+    )

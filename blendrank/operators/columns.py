@@ -6,7 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blendrank.functions.numbers import parse_number
-from blendrank.functions.quoting import quoted
+from blendrank.functions.quoting import literal, quoted
+
+
+def select_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The chosen columns in the chosen order; the error for an unknown one lists the choices."""
+    unknown = [name for name in columns if name not in rows.columns]
+    if unknown:
+        raise ValueError(f"unknown columns {unknown}; choose from {rows.columns}")
+    return rows if list(columns) == rows.columns else rows.selectExpr(*map(quoted, columns))
 
 
 def stamp(rows: DataFrame, **values: object) -> DataFrame:
@@ -48,7 +56,7 @@ def blend(rows: DataFrame, columns: Sequence[str], primary: str, fallback: str,
 
     def blended(name: str) -> Column:
         preferred, other = quoted(name + primary), quoted(name + fallback)
-        return F.expr(f"if({preferred} = {float(sentinel)!r}D, {other}, {preferred})")
+        return F.expr(f"if({preferred} = {literal(float(sentinel))}, {other}, {preferred})")
 
     return rows.withColumns({name: blended(name) for name in columns})
 

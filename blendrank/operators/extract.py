@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType
 
 from blendrank.functions import markup
 from blendrank.functions.markup import Layout, PageReader
+from blendrank.functions.quoting import literal, quoted, quoted_list
 from blendrank.operators.partitions import spread
 from blendrank.schemas import TEXT, extended
 from blendrank.sources.quarantine import Quarantine, screen
@@ -74,19 +75,21 @@ def align_fields(
 
     A page without html, or with too few matches of any field, is refused whole.
     """
-    shortfalls = [
-        F.when(F.size(field) < rows_per_page, F.format_string(f"short page: %d matches of {field}", F.size(field)))
+    shortfalls = " ".join(
+        f"WHEN size({quoted(field)}) < {rows_per_page} "
+        f"THEN concat('short page: ', size({quoted(field)}), ' matches of ', {literal(field)})"
         for field in fields
-    ]
-    whole = screen(found, "page", F.coalesce(F.when(F.isnull(fields[0]), "no html"), *shortfalls), quarantine)
-    return explode_fields(whole, fields, "row_no").where(F.col("row_no") < rows_per_page)
+    )
+    reason = F.expr(f"CASE WHEN {quoted(fields[0])} IS NULL THEN 'no html' {shortfalls} END")
+    whole = screen(found, "page", reason, quarantine)
+    return explode_fields(whole, fields, "row_no").where(f"row_no < {rows_per_page}")
 
 
 def explode_fields(found: DataFrame, fields: Sequence[str], number: str) -> DataFrame:
     """One row per place in the fields' arrays, counted from 0 in ``number``."""
-    carried = [name for name in found.columns if name not in fields]
-    zipped = found.select(*carried, F.posexplode(F.arrays_zip(*fields)).alias(number, "_texts"))
-    return zipped.select(*carried, number, "_texts.*")
+    carried = [quoted(name) for name in found.columns if name not in fields]
+    zipped = found.selectExpr(*carried, f"posexplode(arrays_zip({quoted_list(fields)})) AS ({quoted(number)}, _texts)")
+    return zipped.selectExpr(*carried, quoted(number), "_texts.*")
 
 
 def missing_field(fields: Sequence[str]) -> Column:

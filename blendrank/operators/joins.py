@@ -4,12 +4,20 @@ No side is broadcast by hint, because all of them grow with the data. Spark broa
 under its threshold, and otherwise sorts and merges, with adaptive execution splitting hot keys.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blendrank.operators.columns import add_suffix
+from blendrank.concurrency import concurrently
+from blendrank.functions.quoting import quoted, quoted_list
+from blendrank.operators.columns import add_suffix, stamp
+from blendrank.operators.partitions import fan_out, largest_group
+from blendrank.sources.scratch import materialize
+
+# About the most rows of either side that meet in one tile of a crowded key.
+TILE_ROWS = 1_000
 
 
 def join_on(left: DataFrame, right: DataFrame, on: Sequence[str] | Mapping[str, str], how: str = "inner") -> DataFrame:
@@ -18,13 +26,13 @@ def join_on(left: DataFrame, right: DataFrame, on: Sequence[str] | Mapping[str,
         raise ValueError(f"a {how!r} join cannot keep only the left side's keys")
     pairs = dict(on) if isinstance(on, Mapping) else {key: key for key in on}
     aliases = {key: f"_right_{key}" for key in pairs.values()}
-    aliased = right.toDF(*(aliases.get(name, name) for name in right.columns))
-    same_keys = [F.equal_null(key, aliases[other]) for key, other in pairs.items()]
+    same_keys = [f"{quoted(key)} <=> {quoted(aliases[other])}" for key, other in pairs.items()]
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)
     if len(pairs) > 1 and all(left_types[key] == right_types[other] for key, other in pairs.items()):
         # Implied by the keys. As the first sort key of a merge join, it spares nearly all comparisons of text.
-        same_keys.insert(0, F.xxhash64(*pairs) == F.xxhash64(*(aliases[other] for other in pairs.values())))
-    return left.join(aliased, same_keys, how).drop(*aliases.values())
+        right_keys = quoted_list(aliases[other] for other in pairs.values())
+        same_keys.insert(0, f"xxhash64({quoted_list(pairs)}) = xxhash64({right_keys})")
+    return left.join(right.withColumnsRenamed(aliases), F.expr(" AND ".join(same_keys)), how).drop(*aliases.values())
 
 
 def merge_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -32,9 +40,60 @@ def merge_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     return join_on(left, right.hint("merge"), on, how)
 
 
+def suffix_shared(
+    left: DataFrame, right: DataFrame, on: Sequence[str], suffixes: tuple[str, str]
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides, with one suffix each on the columns that they share apart from their keys."""
+    shared = [name for name in left.columns if name in right.columns and name not in on]
+    return add_suffix(left, shared, suffixes[0]), add_suffix(right, shared, suffixes[1])
+
+
 def join_suffixed(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str, suffixes: tuple[str, str]
 ) -> DataFrame:
     """:func:`merge_join` in which the other columns that both sides have get one suffix per side."""
-    shared = [name for name in left.columns if name in right.columns and name not in on]
-    return merge_join(add_suffix(left, shared, suffixes[0]), add_suffix(right, shared, suffixes[1]), on, how)
+    return merge_join(*suffix_shared(left, right, on, suffixes), on, how)
+
+
+def left_join_many(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    max_matches: int | None = None,
+    plain_join: Callable[..., DataFrame] = join_on,
+) -> DataFrame:
+    """A left join in which a key may repeat on the right, however often.
+
+    Adaptive execution never splits the right side of a left join, and does not see that a few megabytes can pair
+    up into terabytes. So the right side's keys are counted, unless the caller can bound them by ``max_matches``,
+    and if any is crowded the join is done in tiles instead of by ``plain_join``.
+    """
+    if max_matches is None:
+        max_matches = largest_group(right, on)
+    return plain_join(left, right, on, "left") if max_matches <= TILE_ROWS else _left_join_in_tiles(left, right, on)
+
+
+def _left_join_in_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Cut each key's pairs into a grid. A left row is dealt to one stripe of it and a right row to a crossing one."""
+    left, right = concurrently(left.sparkSession, partial(materialize, left), partial(materialize, right))
+    keys = stamp(left.select(*on), _is_left=True).union(stamp(right.select(*on), _is_left=False))
+    grids = keys.groupBy(*on).agg(
+        F.expr(f"1 + count_if(_is_left) DIV {TILE_ROWS} AS _n_left"),
+        F.expr(f"1 + count_if(NOT _is_left) DIV {TILE_ROWS} AS _n_right"),
+    )
+    crowds = materialize(grids.where("_n_left > 1 OR _n_right > 1"))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = join_on(rows.withColumn("_row", F.monotonically_increasing_id()), crowds, on, "left")
+        # Rows are numbered as they are read from the written table, so a retried task deals them the same way.
+        stripe = F.pmod(F.xxhash64("_row"), f"_n{own}")
+        crossed = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"_n{other}") - 1))
+        placed = sized.fillna(1, ["_n_left", "_n_right"]).withColumns({own: stripe, other: crossed})
+        placed = placed.select(*rows.columns, "_n_right", F.struct("_left", "_right", *on).alias("_tile"))
+        # Without one type on both sides, Spark would cast the tiles, shuffle them again and pack them into few tasks.
+        return fan_out(placed.withColumn("_tile", F.col("_tile").cast(dict(placed.dtypes)["_tile"])), "_tile")
+
+    partners = stamp(tiled(right, "_right", "_left").drop(*on, "_n_right"), _met=True)
+    joined = tiled(left, "_left", "_right").join(partners.hint("merge"), "_tile", "left")
+    # A left row that went to several tiles has partners, so a tile that happens to hold none of them adds no row.
+    return joined.where("_met OR _n_right = 1").drop("_tile", "_n_right", "_met")

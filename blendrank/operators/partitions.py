@@ -1,16 +1,32 @@
-"""Enough tasks for steps whose cost Spark cannot see in the size of their input."""
+"""Sizing work for tasks where Spark cannot see its cost in the bytes of the input."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from blendrank.functions.quoting import quoted_list
+
+
+def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
+    """An upper bound on the rows that share a key, for choosing between a plain plan and one that splits groups.
+
+    Only counts per hash are shuffled. Keys that share a hash can raise the bound but never lower it.
+    """
+    if not keys:
+        return rows.count()
+    largest = rows.groupBy(F.expr(f"xxhash64({quoted_list(keys)})")).count().orderBy(F.desc("count")).first()
+    return largest["count"] if largest else 0
 
 
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core some rows if a scan has too few splits. A large table is left where it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores * 0.75 else scan
 
 
-def fan_out(rows: DataFrame) -> DataFrame:
+def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Full parallelism for rows that are about to multiply, which adaptive execution would pack into few tasks."""
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks)
+    return rows.repartition(tasks, *keys)

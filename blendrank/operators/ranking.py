@@ -1,25 +1,30 @@
-"""Exact ranks and row numbers that never sort a whole group in one task.
+"""Exact ranks and row numbers that never give one task a large group to sort.
 
-A window over a snapshot date would do just that. Ranks are computed on the counts of the distinct values instead.
-Where even these are many, and for row numbers always, the ordered group is cut into consecutive pieces. Each piece
-is counted and numbered on its own, and a running sum over the counts of the pieces says where each one starts.
+Groups are counted first, and plain windows are used only if all of them are small. Otherwise ranks are computed on
+the counts of the distinct values. Where even these are many, and for row numbers always, the ordered group is cut
+into consecutive pieces. Each piece is counted and numbered on its own, and a running sum over the counts of the
+pieces says where each one starts.
+
+``max_group_rows`` saves the first count where the caller has a bound on the size of a group.
 """
 
 import math
 import sys
 from collections.abc import Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blendrank.functions.quoting import quoted, quoted_list
 from blendrank.operators.joins import join_on
+from blendrank.operators.partitions import largest_group
 from blendrank.sources.scratch import materialize
 
 Scopes = Mapping[str, Sequence[str]]
 
-# The most rows, and the most distinct values, of one group that a task is given to sort.
-MAX_BLOCK_ROWS = 2_000_000
-MAX_UNBANDED_VALUES = 200_000
+# The most rows, or distinct values, of one group that a task is given to sort.
+MAX_WINDOW_ROWS = 200_000
 
 # A rank table compresses so well that its bytes alone would let far too large a one be broadcast.
 _MAX_BROADCAST_VALUES = 500_000
@@ -31,38 +36,48 @@ _BANDS_PER_LOG_UNIT = 64
 _PLACE_MASK = (1 << 33) - 1
 
 
-def with_average_ranks(
-    rows: DataFrame, value: str, ranks: Scopes, by: Sequence[str] = (), descending: bool = False
+def with_ranks(
+    rows: DataFrame,
+    value: str,
+    ranks: Scopes,
+    by: Sequence[str] = (),
+    descending: bool = False,
+    ties: Literal["mean", "first"] = "mean",
+    max_group_rows: int | None = None,
 ) -> DataFrame:
-    """Rank a numeric column from 1 within ``by``. Tied rows share the mean of their places: 1, 2.5, 2.5, 4.
+    """Rank a numeric column from 1 within ``by``. Tied rows share the mean of their places (1, 2.5, 2.5, 4) or the
+    first of them (1, 2, 2, 4).
 
     ``ranks`` maps each new column to the columns that narrow its group further, as in
     ``{"overall_rank": [], "position_rank": ["position"]}``. A null or NaN value, or a null in a narrowing column,
-    gives a null rank; a null in ``by`` is a group like any other. ``rows`` is read twice.
+    gives a null rank; a null in ``by`` is a group like any other. ``rows`` is read more than once.
     """
-    return attach_ranks(rows, rank_table(rows, value, ranks, by, descending))
-
-
-def rank_table(
-    rows: DataFrame, value: str, ranks: Scopes, by: Sequence[str] = (), descending: bool = False
-) -> DataFrame:
-    """The ranks of :func:`with_average_ranks`, with one row per distinct value and group."""
     taken = [name for name in ranks if name in rows.columns]
     if taken:
         raise ValueError(f"the rows already have {', '.join(taken)}")
+    number = f"nanvl({quoted(value)}, NULL)"
 
-    def rank(name: str) -> Column:
-        mean_place = F.col(f"_before_{name}") + (F.col(f"_tied_{name}") + 1) / 2
-        for column in ranks[name]:
-            mean_place = F.when(F.isnotnull(column), mean_place)
-        return mean_place.alias(name)
+    def rank(name: str, first_place: str, last_place: str) -> Column:
+        is_ranked = " AND ".join(f"{term} IS NOT NULL" for term in (number, *map(quoted, ranks[name])))
+        place = {"mean": f"({first_place} + {last_place}) / 2", "first": f"DOUBLE({first_place})"}[ties]
+        return F.expr(f"if({is_ranked}, {place}, NULL)")
 
-    return _places(rows, value, by, ranks, descending).select(*_finest_group(by, ranks), value, *map(rank, ranks))
+    def in_window(name: str) -> Column:
+        group = quoted_list([*by, *ranks[name]])
+        window = f"({group and 'PARTITION BY'} {group} ORDER BY {number} {'DESC' if descending else 'ASC'} NULLS LAST)"
+        return rank(name, f"rank() OVER {window}", f"count(*) OVER {window}")
 
+    def from_counts(name: str) -> Column:
+        before, tied = quoted(f"_before_{name}"), quoted(f"_tied_{name}")
+        return rank(name, f"{before} + 1", f"{before} + {tied}").alias(name)
 
-def attach_ranks(rows: DataFrame, table: DataFrame) -> DataFrame:
-    """Look each row up in a :func:`rank_table`. Where values are few, Spark broadcasts it and the rows stay put."""
-    return join_on(rows, table, [name for name in table.columns if name in rows.columns], "left")
+    if _fits_windows(rows, by, max_group_rows):
+        ranked = rows.withColumns({name: in_window(name) for name in _widest_first(ranks)})
+        return ranked.selectExpr(*map(quoted, [*rows.columns, *ranks]))
+    # Where values are few, Spark broadcasts their ranks and the rows stay put.
+    keys = [*_finest_group(by, ranks), value]
+    table = _places(rows, value, by, ranks, descending).select(*keys, *map(from_counts, ranks))
+    return join_on(rows, table, keys, "left")
 
 
 def value_places(rows: DataFrame, value: str, by: Sequence[str], descending: bool = False) -> DataFrame:
@@ -77,20 +92,29 @@ def value_places(rows: DataFrame, value: str, by: Sequence[str], descending: boo
     )
 
 
+def _fits_windows(rows: DataFrame, by: Sequence[str], max_group_rows: int | None = None) -> bool:
+    return (largest_group(rows, by) if max_group_rows is None else max_group_rows) <= MAX_WINDOW_ROWS
+
+
 def _finest_group(by: Sequence[str], scopes: Scopes) -> list[str]:
     return list(dict.fromkeys([*by, *(column for columns in scopes.values() for column in columns)]))
 
 
+def _widest_first(scopes: Scopes) -> list[str]:
+    """In this order, the windows of the narrower scopes reuse the shuffle of the widest."""
+    return sorted(scopes, key=lambda name: len(scopes[name]))
+
+
 def _places(rows: DataFrame, value: str, by: Sequence[str], scopes: Scopes, descending: bool) -> DataFrame:
     """The distinct values with their :func:`_running_counts`."""
     groups = _finest_group(by, scopes)
     # Ties collapse here, before the shuffle, so a value that most rows share is one row from now on.
     tallies = materialize(rows.dropna(subset=value).groupBy(*groups, value).agg(F.count("*").alias("_n")))
-    n_values, most_in_a_group = tallies.groupBy(*by).count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+    n_values = tallies.count()
+    needs_bands = n_values > MAX_WINDOW_ROWS and not _fits_windows(tallies, by)
 
     ordered = tallies.withColumn("_order", -F.col(value) if descending else F.col(value))
-    count = _running_counts if most_in_a_group <= MAX_UNBANDED_VALUES else _running_counts_in_bands
-    places = count(ordered, by, scopes)
+    places = (_running_counts_in_bands if needs_bands else _running_counts)(ordered, by, scopes)
     return places if n_values <= _MAX_BROADCAST_VALUES else places.hint("merge")
 
 
@@ -98,8 +122,7 @@ def _running_counts(tallies: DataFrame, by: Sequence[str], scopes: Scopes) -> Da
     """Add the group's ``n_places`` and, per scope, the rows ``_before_`` and ``_tied_`` with each ``_order``."""
     n_rows = F.sum("_n")
     counts = {"n_places": n_rows.over(Window.partitionBy(*by))}
-    # The widest scope goes first, so that the narrower ones reuse its shuffle.
-    for name in sorted(scopes, key=lambda scope: len(scopes[scope])):
+    for name in _widest_first(scopes):
         in_order = Window.partitionBy(*by, *scopes[name]).orderBy("_order")
         is_finest = {*by, *scopes[name]} == set(_finest_group(by, scopes))
         tied = F.col("_n") if is_finest else n_rows.over(in_order.rangeBetween(Window.currentRow, Window.currentRow))
@@ -127,21 +150,26 @@ def with_ordinal(
     by: Sequence[str],
     order_by: Sequence[str],
     block: Column | None = None,
-    max_block_rows: int = MAX_BLOCK_ROWS,
+    max_group_rows: int | None = None,
 ) -> DataFrame:
     """Number the rows of each group from 0 in ascending order. Tied rows take consecutive numbers.
 
-    ``block`` is a cheap cut that never falls along the order, such as ranges of page numbers. It is used if none
-    of its blocks exceeds ``max_block_rows``. Otherwise the rows are cut at sampled bounds, which costs a written
-    copy but also splits a run of equal rows.
+    ``block`` is a cheap cut of large groups that never falls along the order, such as ranges of page numbers. It is
+    used if all its blocks are small. Otherwise the rows are cut at sampled bounds, which costs a written copy but
+    also splits a run of equal rows.
     """
+
+    def place_within(*group: str) -> Column:
+        return (F.row_number().over(Window.partitionBy(*group).orderBy(*order_by)) - 1).cast("long")
+
+    if _fits_windows(rows, by, max_group_rows):
+        return rows.withColumn(name, place_within(*by))
     numbered = None
     if block is not None:
         blocked = rows.withColumn("_block", block)
         starts = _block_starts(blocked, by)
-        if starts.where(F.col("_size") > max_block_rows).isEmpty():
-            place = F.row_number().over(Window.partitionBy(*by, "_block").orderBy(*order_by)) - 1
-            numbered = blocked.withColumn("_place", place)
+        if starts.where(F.col("_size") > MAX_WINDOW_ROWS).isEmpty():
+            numbered = blocked.withColumn("_place", place_within(*by, "_block"))
     if numbered is None:
         numbered = _number_in_sampled_ranges(rows, [*by, *order_by])
         starts = _block_starts(numbered, by, first_place=F.min("_place"))

@@ -1,11 +1,13 @@
 """Pivots, unions and one row per key. The aggregates combine before their shuffle, so hot keys stay cheap."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blendrank.functions.quoting import literal, quoted, quoted_list
 from blendrank.sources.quarantine import Quarantine
 from blendrank.sources.scratch import materialize
 
@@ -24,15 +26,15 @@ def pivot_unique(
     Repeats of a value count once and nulls are ignored. A cell with different values is null and goes to the
     quarantine or, if ``strict``, stops the job.
     """
-    cells = [F.when(F.equal_null(label, F.lit(text)), F.col(value)) for text in columns.values()]
     ranges = [{"low": f"low_{at}", "high": f"high_{at}"} for at in range(len(columns))]
     # A cell has one distinct value exactly if its least and greatest agree, which one shuffle can tell.
-    bounds = (
-        rows.where(F.col(label).isin(*columns.values()))
-        .groupBy(*keys)
-        .agg(*(bound(cell) for cell in cells for bound in (F.min, F.max)))
-        .toDF(*keys, *(name for ends in ranges for name in ends.values()))
-    )
+    extremes = [
+        F.expr(f"{extreme}({quoted(value)}) FILTER (WHERE {quoted(label)} = {literal(text)}) AS {ends[end]}")
+        for text, ends in zip(columns.values(), ranges)
+        for end, extreme in (("low", "min"), ("high", "max"))
+    ]
+    labelled = rows.where(f"{quoted(label)} IN ({', '.join(map(literal, columns.values()))})")
+    bounds = labelled.groupBy(*keys).agg(*extremes)
     any_conflict = F.expr(" OR ".join("{low} < {high}".format(**ends) for ends in ranges))
     if strict:
         complaint = F.concat(F.lit("conflicting values for "), F.to_json(F.struct(*keys)))
@@ -40,42 +42,40 @@ def pivot_unique(
     elif quarantine:
         bounds = materialize(bounds)
         suspects = stack(bounds.where(any_conflict), keys, label, dict(zip(columns.values(), ranges)))
-        quarantine.add("cell", suspects, F.when(F.col("low") < F.col("high"), "conflicting values"))
-    agreed = [F.expr("if({low} = {high}, {low}, NULL)".format(**ends)) for ends in ranges]
-    return bounds.select(*keys, *agreed).toDF(*keys, *columns)
+        quarantine.add("cell", suspects, F.expr("if(low < high, 'conflicting values', NULL)"))
+    agreed = ["if({low} = {high}, {low}, NULL) AS ".format(**ends) + quoted(n) for n, ends in zip(columns, ranges)]
+    return bounds.selectExpr(*map(quoted, keys), *agreed)
 
 
-def stack(
-    rows: DataFrame, keep: Sequence[str], label: str, groups: Mapping[object, Mapping[str, str]]
-) -> DataFrame:
+def stack(rows: DataFrame, keep: Sequence[str], label: str, groups: Mapping[str | int, Mapping[str, str]]) -> DataFrame:
     """Wide to long for several values at once.
 
     Each entry of ``groups`` gives a row: its key goes into ``label``, and its value maps new columns to old ones.
     """
-    entries = [
-        F.struct(F.lit(key).alias(label), *(F.col(old).alias(new) for new, old in columns.items()))
-        for key, columns in groups.items()
-    ]
-    return rows.select(*keep, F.inline(F.array(*entries)))
+
+    def entry(key: str | int, columns: Mapping[str, str]) -> str:
+        values = "".join(f", {quoted(old)} AS {quoted(new)}" for new, old in columns.items())
+        return f"struct({literal(key)} AS {quoted(label)}{values})"
+
+    return rows.selectExpr(*map(quoted, keep), f"inline(array({', '.join(starmap(entry, groups.items()))}))")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The least whole row of each key. Null is one key and sorts first; the other columns break ties."""
-    return _one_per_key(rows, keys, order_by, F.min)
+    return _one_per_key(rows, keys, order_by, "min")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The greatest whole row of each key, in the order of :func:`first_per_key`."""
-    return _one_per_key(rows, keys, order_by, F.max)
+    return _one_per_key(rows, keys, order_by, "max")
 
 
-def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], choose: Callable[[Column], Column]
-) -> DataFrame:
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], extreme: str) -> DataFrame:
     others = [name for name in rows.columns if name not in (*keys, *order_by)]
     # Spark sorts to aggregate structs, and a leading hash spares that sort nearly all comparisons of text.
-    chosen = rows.groupBy(F.xxhash64(*keys), *keys).agg(choose(F.struct(*order_by, *others)).alias("_row"))
-    return chosen.select(*keys, "_row.*").select(*rows.columns)
+    grouped = rows.groupBy(F.expr(f"xxhash64({quoted_list(keys)})"), *keys)
+    chosen = grouped.agg(F.expr(f"{extreme}(struct({quoted_list([*order_by, *others])})) AS _row"))
+    return chosen.selectExpr(*(quoted(name) if name in keys else f"_row.{quoted(name)}" for name in rows.columns))
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], n: int, name: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What a dashboard asks of a table: its latest snapshot, some columns, one entity, a search, a page."""
+"""What a dashboard asks of a table: its latest snapshot, one entity, a search, a page."""
 
 import datetime as dt
 from collections.abc import Collection, Sequence
@@ -6,8 +6,10 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blendrank.functions.dates import is_dated
 from blendrank.functions.numbers import rounded
 from blendrank.functions.text import matches_words
+from blendrank.operators.columns import select_columns
 
 
 def snapshot_dates(rows: DataFrame) -> list[dt.date]:
@@ -17,7 +19,7 @@ def snapshot_dates(rows: DataFrame) -> list[dt.date]:
 
 def on_dates(rows: DataFrame, dates: Collection[dt.date | None]) -> DataFrame:
     """The rows of some dates. As literals, these reach the scan and skip other partitions and row groups."""
-    return rows.where(F.col("date").isin(*dates))
+    return rows.where(is_dated(dates))
 
 
 def latest_date(rows: DataFrame, usable: Column | None = None) -> dt.date | None:
@@ -36,14 +38,6 @@ def latest_snapshot(rows: DataFrame, usable: Column | None = None) -> DataFrame:
     return on_dates(rows, [latest_date(rows, usable)])
 
 
-def select_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The chosen columns in the chosen order; the error for an unknown one lists the choices."""
-    unknown = [name for name in columns if name not in rows.columns]
-    if unknown:
-        raise ValueError(f"unknown columns {unknown}; choose from {rows.columns}")
-    return rows.select(*columns)
-
-
 def filter_entity(rows: DataFrame, key: str, value: object, columns: Sequence[str]) -> DataFrame:
     """Some columns of the rows whose key is exactly ``value``."""
     return select_columns(rows.where(F.col(key) == F.lit(value)), columns)

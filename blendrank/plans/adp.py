@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blendrank.concurrency import concurrently
 from blendrank.football import IDENTITY
 from blendrank.functions.numbers import is_bad_number, number_value
-from blendrank.operators.ranking import attach_ranks, rank_table, with_average_ranks, with_ordinal
-from blendrank.operators.views import head_per_page, latest_snapshot, select_columns
+from blendrank.operators.columns import select_columns
+from blendrank.operators.partitions import largest_group
+from blendrank.operators.ranking import with_ordinal, with_ranks
+from blendrank.operators.views import head_per_page, latest_snapshot
 from blendrank.plans.captures import list_rows
 from blendrank.schemas import ADP_HISTORY
 from blendrank.sources.quarantine import Quarantine, screen
@@ -27,14 +28,14 @@ def typed_adp(adp_raw: DataFrame, quarantine: Quarantine | None = None) -> DataF
     return usable.select(*LIST_ORDER, *IDENTITY, number_value("adp").alias("adp"), "date")
 
 
-def with_adp_ranks(typed: DataFrame, ranks: Sequence[str] = tuple(RANKS)) -> DataFrame:
-    """Add the ranks by ascending ADP within each date."""
-    return with_average_ranks(typed, "adp", {name: RANKS[name] for name in ranks}, by=["date"])
+def with_adp_ranks(typed: DataFrame, ranks: Sequence[str] = tuple(RANKS), list_size: int | None = None) -> DataFrame:
+    """Add the ranks by ascending ADP within each date. ``list_size`` bounds the rows of a date, if that is known."""
+    return with_ranks(typed, "adp", {name: RANKS[name] for name in ranks}, by=["date"], max_group_rows=list_size)
 
 
-def with_index(typed: DataFrame) -> DataFrame:
+def with_index(typed: DataFrame, list_size: int | None = None) -> DataFrame:
     """Add ``index``: the row's place in its date's list, from 0."""
-    return with_ordinal(typed, "index", ["date"], LIST_ORDER, block=F.shiftright("page_no", _PAGES_PER_BLOCK_LOG2))
+    return with_ordinal(typed, "index", ["date"], LIST_ORDER, F.shiftright("page_no", _PAGES_PER_BLOCK_LOG2), list_size)
 
 
 def with_list_order(typed: DataFrame) -> DataFrame:
@@ -46,14 +47,14 @@ def build_adp(
     adp_raw: DataFrame, quarantine: Quarantine | None = None, columns: Sequence[str] = tuple(ADP_HISTORY.names)
 ) -> DataFrame:
     """The ADP history, one snapshot per date. The index and the ranks are computed only if ``columns`` has them."""
-    typed = typed_adp(adp_raw, quarantine)
-    ranks = {name: scope for name, scope in RANKS.items() if name in columns}
-    rows, table = concurrently(
-        typed.sparkSession,
-        lambda: with_index(typed) if "index" in columns else typed,
-        lambda: rank_table(typed, "adp", ranks, by=["date"]) if ranks else None,
-    )
-    return select_columns(attach_ranks(rows, table) if ranks else rows, columns)
+    rows = typed_adp(adp_raw, quarantine)
+    ranks = [name for name in RANKS if name in columns]
+    list_size = largest_group(adp_raw, ["date"]) if ranks or "index" in columns else None
+    if "index" in columns:
+        rows = with_index(rows, list_size)
+    if ranks:
+        rows = with_adp_ranks(rows, ranks, list_size)
+    return select_columns(rows, columns)
 
 
 def latest_list(adp_raw: DataFrame) -> DataFrame:

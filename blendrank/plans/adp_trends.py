@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from blendrank.functions.numbers import is_number, number_value, rounded
 from blendrank.functions.text import normalize_team
-from blendrank.operators.ranking import with_average_ranks
+from blendrank.operators.ranking import with_ranks
 from blendrank.operators.reshape import stack
 from blendrank.operators.views import latest_date, on_dates, snapshot_dates
-from blendrank.plans.dashboard import without_periods
+from blendrank.plans.identity import without_periods
 from blendrank.sources.scratch import materialize
 
 
@@ -38,7 +38,7 @@ def adp_risers_and_fallers(adp_raw: DataFrame, days: int = 7) -> DataFrame:
     ]
     both = on_dates(adp_raw, [before, now]).where(usable).groupBy("player").agg(*daily).dropna()
     moves = materialize(both.withColumn("rise", rounded(F.col("adp_before") - F.col("adp_now"))))
-    return with_average_ranks(moves, "rise", {"rise_rank": []}, descending=True)
+    return with_ranks(moves, "rise", {"rise_rank": []}, descending=True)
 
 
 def draft_list_changes(adp_raw: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blendrank.functions.text import nth_token
 from blendrank.layouts import LAYOUTS, ROWS_PER_PAGE
+from blendrank.operators.columns import select_columns
 from blendrank.operators.extract import align_fields, explode_fields, find_fields_by, missing_field
 from blendrank.sources.quarantine import Quarantine, screen
 
@@ -36,12 +37,12 @@ def line_cards(parsed: DataFrame, quarantine: Quarantine | None = None) -> DataF
     cards = explode_fields(screen(pages, "page", unusable, quarantine), fields, "card_no")
     broken = F.coalesce(missing_field(fields), F.when(F.isnull("value"), "label has fewer than two words"))
     complete = screen(cards.withColumn("value", label_value("label")), "card", broken, quarantine)
-    return complete.select("capture_id", "card_no", "player", F.col("page_key").alias("stat"), "value", "date")
+    return complete.selectExpr("capture_id", "card_no", "player", "page_key AS stat", "value", "date")
 
 
 def list_rows(parsed: DataFrame, source: str, quarantine: Quarantine | None = None) -> DataFrame:
     """The rows of the ``adp`` or the ``baseline`` list. A short or missing page is refused whole."""
     fields = list(LAYOUTS[source].fields)
-    pages = parsed.where(F.col("source") == source).select("capture_id", "page_no", "date", *fields)
+    pages = select_columns(parsed.where(F.col("source") == source), ["capture_id", "page_no", "date", *fields])
     rows = align_fields(pages, fields, ROWS_PER_PAGE, quarantine)
-    return rows.select("capture_id", "page_no", "row_no", *fields, "date")
+    return select_columns(rows, ["capture_id", "page_no", "row_no", *fields, "date"])

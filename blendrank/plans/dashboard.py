@@ -5,12 +5,13 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blendrank.football import IDENTITY
-from blendrank.functions.text import normalize_name, normalize_team
-from blendrank.operators.joins import join_on, merge_join
+from blendrank.football import ENTRY, IDENTITY
+from blendrank.operators.columns import select_columns
+from blendrank.operators.joins import join_on, left_join_many, merge_join
 from blendrank.operators.ranking import with_ordinal
 from blendrank.operators.reshape import first_per_key
-from blendrank.operators.views import latest_snapshot, select_columns
+from blendrank.operators.views import latest_snapshot
+from blendrank.plans.identity import named, roster_entries, with_roster_team, without_periods
 from blendrank.sources.scratch import materialize
 
 PROJECTIONS_BOARD = (*IDENTITY, "espn_projections_l1", "vegas_projections_l1")
@@ -25,44 +26,34 @@ def board(history: DataFrame, columns: Sequence[str] | None = None) -> DataFrame
     return select_columns(latest_snapshot(history), columns or history.columns)
 
 
-def without_periods(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("player", normalize_name("player"))
+def join_projections(adp: DataFrame, projections: DataFrame, max_projections: int | None = None) -> DataFrame:
+    """Each list row with every projection of its name (without periods), team, position and date, if any.
 
-
-def with_roster_team(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("team", normalize_team("team"))
-
-
-def named(rows: DataFrame, player: str) -> DataFrame:
-    """The rows whose name, without periods, is exactly ``player``."""
-    return rows.where(normalize_name("player") == F.lit(player))
-
-
-def roster_entries(roster: DataFrame) -> DataFrame:
-    """The roster under the column names of the lists, with its names stripped of periods."""
-    name, team = normalize_name("display_name").alias("player"), F.col("team_abbr").alias("team")
-    return roster.select(name, team, "position", "gsis_id")
-
-
-def join_projections(adp: DataFrame, projections: DataFrame) -> DataFrame:
-    """Each list row with every projection of its name (without periods), team, position and date, if any."""
-    return merge_join(without_periods(adp), without_periods(projections), [*IDENTITY, "date"], "left")
+    ``max_projections`` bounds the projections of one list row. Give it where they are not stored, since counting
+    them would build them twice.
+    """
+    return left_join_many(without_periods(adp), without_periods(projections), ENTRY, max_projections, merge_join)
 
 
 def join_roster(rows: DataFrame, roster: DataFrame) -> DataFrame:
     """Each row with the ``gsis_id`` of every roster entry of its name, upper-cased team and position, if any."""
-    return join_on(with_roster_team(rows), roster_entries(roster), IDENTITY, "left")
+    return left_join_many(with_roster_team(rows), roster_entries(roster), IDENTITY)
 
 
-def player_summary(adp: DataFrame, projections: DataFrame, roster: DataFrame) -> DataFrame:
+def player_summary(
+    adp: DataFrame, projections: DataFrame, roster: DataFrame, max_projections: int | None = None
+) -> DataFrame:
     """The ADP history with its projections and roster ids. No list row is lost; repeats on any side multiply."""
-    return join_roster(join_projections(adp, projections), roster)
+    return join_roster(join_projections(adp, projections, max_projections), roster)
 
 
-def player_trend(adp: DataFrame, projections: DataFrame, roster: DataFrame, player: str) -> DataFrame:
+def player_trend(
+    adp: DataFrame, projections: DataFrame, roster: DataFrame, player: str, max_projections: int | None = None
+) -> DataFrame:
     """One player's summary rows as chart points, numbered from 1 in time. ``player`` is a name without periods."""
-    summary = player_summary(named(adp, player), named(projections, player), roster)
-    return number_points(materialize(summary.select("index", *TREND_COLUMNS))).select("point_no", *TREND_COLUMNS)
+    sides = named(adp, player), named(projections, player).select(*ENTRY), named(roster, player, "display_name")
+    points = materialize(player_summary(*sides, max_projections).select("index", *TREND_COLUMNS))
+    return number_points(points).select("point_no", *TREND_COLUMNS)
 
 
 def number_points(rows: DataFrame) -> DataFrame:
@@ -78,8 +69,10 @@ def player_directory(adp: DataFrame, roster: DataFrame) -> DataFrame:
     position. So the roster is joined to those first rows, and the summary is never built.
     """
     listed = with_roster_team(without_periods(adp)).select(*IDENTITY, *_HISTORY_ORDER, "adp")
-    debuts = first_per_key(listed, IDENTITY, _HISTORY_ORDER)
-    with_ids = join_on(debuts, roster_entries(roster).distinct(), IDENTITY, "left")
+    debuts, entries = first_per_key(listed, IDENTITY, _HISTORY_ORDER), roster_entries(roster)
+    # Both joins have unique keys on the right, so a name with very many ids can be split.
+    unknown = join_on(debuts, entries.select(*IDENTITY).distinct(), IDENTITY, "anti")
+    with_ids = join_on(entries, debuts, IDENTITY).unionByName(unknown, allowMissingColumns=True)
     return first_per_key(with_ids, ["gsis_id"], _HISTORY_ORDER).select("gsis_id", *IDENTITY, "date", "adp")
 
 

@@ -11,10 +11,11 @@ from blendrank.functions.text import normalize_name
 from blendrank.operators.joins import join_on
 from blendrank.operators.kmeans import kmeans_1d
 from blendrank.operators.neighbours import nearest_neighbours
-from blendrank.operators.ranking import with_average_ranks
+from blendrank.operators.partitions import largest_group
+from blendrank.operators.ranking import with_ranks
 from blendrank.operators.reshape import last_per_key, stack, top_per_key
 from blendrank.operators.views import latest_snapshot
-from blendrank.plans.dashboard import with_roster_team
+from blendrank.plans.identity import with_roster_team
 from blendrank.plans.projections import complete_baseline
 from blendrank.sources.scratch import materialize
 
@@ -47,10 +48,11 @@ def draft_sheet(projections: DataFrame, adp: DataFrame, extras: Sequence[Column]
 def draft_value_gap(sheet: DataFrame) -> DataFrame:
     """Per league, each drafted player's ADP rank minus their points rank in the position. Positive is a bargain."""
     drafted = materialize(sheet.dropna(subset=["adp", "position"]))
-    by_adp = with_average_ranks(drafted, "adp", {"adp_rank": []}, by=["position"])
     points = {league: {"points": f"points_{league}"} for league in LEAGUES}
-    per_league = stack(by_adp, [*IDENTITY, "adp", "adp_rank"], "league", points)
-    ranked = with_average_ranks(per_league, "points", {"points_rank": []}, by=["league", "position"], descending=True)
+    pool, pool_size = ["league", "position"], largest_group(drafted, ["position"])
+    ranked = stack(drafted, [*IDENTITY, "adp"], "league", points)
+    for value, descending in (("adp", False), ("points", True)):
+        ranked = with_ranks(ranked, value, {f"{value}_rank": []}, pool, descending, max_group_rows=pool_size)
     gap = (F.col("adp_rank") - F.col("points_rank")).alias("gap")
     return ranked.select("league", *IDENTITY, "points", "adp", "points_rank", "adp_rank", gap)
 

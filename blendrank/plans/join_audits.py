@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blendrank.football import IDENTITY
+from blendrank.football import ENTRY, IDENTITY
+from blendrank.functions.dates import date_range
 from blendrank.functions.text import normalize_team
 from blendrank.operators.columns import stamp
 from blendrank.operators.joins import join_on
 from blendrank.operators.reshape import union_batches
 from blendrank.operators.views import on_dates, snapshot_dates
-from blendrank.plans.dashboard import roster_entries, with_roster_team, without_periods
-from blendrank.plans.projections import with_repeats
-from blendrank.plans.row_audits import date_range
+from blendrank.plans.identity import roster_entries, with_roster_team, without_periods
 
 
 def unmatched_line_players(lines: DataFrame, baseline: DataFrame) -> DataFrame:
@@ -47,16 +46,12 @@ def roster_match_audit(adp_raw: DataFrame, roster: DataFrame) -> DataFrame:
     return matched.fillna(0, ["n_entries", "n_ids"]).select(*IDENTITY, "n_entries", "n_ids", status.alias("status"))
 
 
-def summary_fanout_audit(adp: DataFrame, projections: DataFrame, roster: DataFrame) -> DataFrame:
+def summary_fanout_audit(adp: DataFrame, projection_counts: DataFrame, roster: DataFrame) -> DataFrame:
     """The players and dates that have several rows in the summary, with each side's share in that."""
-    entry = [*IDENTITY, "date"]
-    sides = union_batches(
-        stamp(adp.select(*entry), n_adp=1, n_projections=0),
-        stamp(with_repeats(projections).select(*entry, F.col("repeats").alias("n_projections")), n_adp=0),
-    )
+    sides = union_batches(stamp(adp.select(*ENTRY), n_adp=1, n_projections=0), stamp(projection_counts, n_adp=0))
     listed = (
         without_periods(sides)
-        .groupBy(*entry)
+        .groupBy(*ENTRY)
         .agg(F.sum("n_adp").alias("n_adp"), F.sum("n_projections").alias("n_projections"))
         .where(F.col("n_adp") > 0)
         .withColumn("roster_team", normalize_team("team"))

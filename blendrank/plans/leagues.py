@@ -3,50 +3,69 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blendrank.concurrency import concurrently
 from blendrank.football import IDENTITY, STARTER_SLOTS, STATS
 from blendrank.functions.numbers import rounded
 from blendrank.functions.scoring import score
+from blendrank.operators.columns import fill_missing, stamp
 from blendrank.operators.joins import join_on
-from blendrank.operators.ranking import value_places, with_average_ranks
+from blendrank.operators.ranking import value_places, with_ranks
 from blendrank.operators.reshape import stack
 from blendrank.sources.scratch import materialize
 
 
-def best_known_stats(projections: DataFrame) -> DataFrame:
-    """Each named row's blended stats, with the baseline's where a blended one is null. Incomplete rows drop out."""
-    stats = [F.coalesce(f"{stat}_dk", f"{stat}_espn").alias(stat) for stat in STATS]
-    return projections.select(*IDENTITY, *stats).dropna(subset=["player", *STATS])
+def _stat_lines(unpaired: DataFrame) -> DataFrame:
+    """Each named row's blended stats or, without a blend, its baseline, with ``gaps`` marking the stats it lacks.
+
+    In the history, a blend meets every baseline row of its player, which may have the stats that it lacks. So each
+    such row is offered as a ``filling`` for each kind of gap that the player has: just these stats, and 0 elsewhere.
+    """
+    stats = [f"coalesce({stat}_dk, {stat}_espn) AS {stat}" for stat in STATS]
+    gaps = " + ".join(f"if({stat} IS NULL, {1 << at}, 0)" for at, stat in enumerate(STATS))
+    blended = f"coalesce({', '.join(f'{stat}_dk' for stat in STATS)}) IS NOT NULL"
+    rows = unpaired.selectExpr(*IDENTITY, *stats, f"{gaps} AS gaps", f"{blended} AS blended")
+    rows = materialize(rows.where("player IS NOT NULL AND (blended OR gaps = 0)").drop("blended"))
+
+    wanted = rows.where("gaps > 0").selectExpr(*IDENTITY, "gaps AS wanted").distinct()
+    offered = [f"if(bit_get(wanted, {at}) = 1, {stat}, 0) AS {stat}" for at, stat in enumerate(STATS)]
+    donors = join_on(rows, wanted, IDENTITY).where("gaps & wanted = 0")
+    fillings = donors.selectExpr(*IDENTITY, *offered, "wanted AS gaps", "true AS filling")
+    return stamp(fill_missing(rows, STATS), filling=False).unionByName(fillings)
 
 
-def league_points(projections: DataFrame, rules: DataFrame, leagues_per_shard: int = 1_000) -> DataFrame:
-    """Each player's best ``points`` in every league, from one snapshot of the projections.
+def league_points(unpaired: DataFrame, rules: DataFrame, leagues_per_shard: int = 1_000) -> DataFrame:
+    """Each player's best ``points`` in every league, from one snapshot of the unpaired projections.
 
     The rules are counted and packed into shards of bounded size, normally one, which every player row then meets.
+    Points add up, so the best pair of a blend and a filling is the best blend with the best filling.
     """
-    n_shards = rules.count() // leagues_per_shard + 1
+    stat_lines, n_leagues = concurrently(rules.sparkSession, lambda: _stat_lines(unpaired), rules.count)
+    n_shards = n_leagues // leagues_per_shard + 1
     weights = {stat: f"w_{stat}" for stat in STATS}
     shard = F.pmod(F.hash("league_id"), F.lit(n_shards)).alias("shard")
     shards = rules.groupBy(shard).agg(F.collect_list(F.struct("league_id", *weights.values())).alias("leagues"))
-    players = best_known_stats(projections).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
+    players = stat_lines.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
     met = players.join(F.broadcast(shards) if n_shards == 1 else shards, "shard")
-    per_league = met.select(*IDENTITY, *STATS, F.inline("leagues"))
-    return per_league.groupBy("league_id", *IDENTITY).agg(rounded(F.max(score(weights))).alias("points"))
+    scored = met.selectExpr(*stat_lines.columns, "inline(leagues)").withColumn("points", score(weights))
+    best = "max(points) FILTER (WHERE NOT filling) + if(gaps = 0, 0, max(points) FILTER (WHERE filling)) AS points"
+    complete = scored.groupBy("league_id", *IDENTITY, "gaps").agg(F.expr(best)).where(F.isnotnull("points"))
+    return complete.groupBy("league_id", *IDENTITY).agg(rounded(F.max("points")).alias("points"))
 
 
-def score_all_leagues(projections: DataFrame, rules: DataFrame) -> DataFrame:
+def score_all_leagues(unpaired: DataFrame, rules: DataFrame) -> DataFrame:
     """:func:`league_points` with each player's rank in the league, overall and within their position."""
     ranks = {"overall_rank": [], "position_rank": ["position"]}
-    points = materialize(league_points(projections, rules))
-    return with_average_ranks(points, "points", ranks, by=["league_id"], descending=True)
+    points = materialize(league_points(unpaired, rules))
+    return with_ranks(points, "points", ranks, by=["league_id"], descending=True)
 
 
-def value_over_replacement(projections: DataFrame, rules: DataFrame) -> DataFrame:
+def value_over_replacement(unpaired: DataFrame, rules: DataFrame) -> DataFrame:
     """Each player's points above the best one of their position whom no team would start, ranked across positions.
 
     Where a league would start everyone, the position's last player stands in.
     """
     pool = ["league_id", "position"]
-    points = materialize(league_points(projections.where(F.col("position").isin(*STARTER_SLOTS)), rules))
+    points = materialize(league_points(unpaired.where(F.col("position").isin(*STARTER_SLOTS)), rules))
     slots = {position: {"slots": column} for position, column in STARTER_SLOTS.items()}
     n_started = F.greatest(F.col("teams").cast("long") * F.col("slots"), F.lit(0)).alias("n_started")
     starters = stack(rules, ["league_id", "teams"], "position", slots).select(*pool, n_started)
@@ -59,4 +78,4 @@ def value_over_replacement(projections: DataFrame, rules: DataFrame) -> DataFram
     )
     surplus = rounded(F.col("points") - F.col("replacement_points"))
     valued = join_on(points, materialize(replacements), pool).withColumn("surplus", surplus)
-    return with_average_ranks(valued, "surplus", {"surplus_rank": []}, by=["league_id"], descending=True)
+    return with_ranks(valued, "surplus", {"surplus_rank": []}, by=["league_id"], descending=True)

@@ -3,14 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blendrank.football import IDENTITY, LEAGUES, STATS
+from blendrank.football import ENTRY, IDENTITY, LEAGUES, STATS
 from blendrank.functions.numbers import parse_number, rounded
 from blendrank.functions.scoring import score
 from blendrank.operators.joins import join_on, join_suffixed
-from blendrank.operators.ranking import with_average_ranks
+from blendrank.operators.ranking import with_ranks
 from blendrank.operators.reshape import stack
-from blendrank.plans.dashboard import without_periods
-from blendrank.plans.projections import with_repeats
+from blendrank.plans.identity import without_periods
 from blendrank.sources.scratch import materialize
 
 
@@ -22,7 +21,7 @@ def market_edge(projections: DataFrame) -> DataFrame:
     ]
     per_player = projections.where(F.isnotnull("player")).groupBy("date", *IDENTITY).agg(*edges)
     scored = materialize(per_player.where(F.isnotnull("edge_l1")))
-    return with_average_ranks(scored, "edge_l1", {"edge_rank": []}, by=["date", "position"], descending=True)
+    return with_ranks(scored, "edge_l1", {"edge_rank": []}, by=["date", "position"], descending=True)
 
 
 def line_coverage(wide_lines: DataFrame, baseline: DataFrame) -> DataFrame:
@@ -76,19 +75,40 @@ def scored_results(results: DataFrame) -> DataFrame:
     return results.dropna(subset=list(STATS)).select("result_id", *IDENTITY, points)
 
 
-def forecast_accuracy(projections: DataFrame, results: DataFrame) -> DataFrame:
-    """Per date and position, the mean error of both forecasts against the real season, and how often the blend won."""
-    outcomes = scored_results(results).where(F.isnotnull("player")).groupBy(*IDENTITY, "actual_points").count()
-    forecasts = with_repeats(projections).dropna(subset=["espn_projections_l1", "vegas_projections_l1"])
-    pairs = join_on(forecasts, outcomes, IDENTITY)
-    repeats = F.col("repeats") * F.col("count")
-    baseline_error = F.abs(F.col("espn_projections_l1") - F.col("actual_points"))
-    blend_error = F.abs(F.col("vegas_projections_l1") - F.col("actual_points"))
-    return pairs.groupBy("date", "position").agg(
-        F.sum(repeats).alias("n_pairs"),
-        (F.sum(baseline_error * repeats) / F.sum(repeats)).alias("mae_baseline"),
-        (F.sum(blend_error * repeats) / F.sum(repeats)).alias("mae_blend"),
-        F.sum(F.when(rounded(blend_error) < rounded(baseline_error), repeats).otherwise(0)).alias("n_blend_closer"),
+def forecast_accuracy(unpaired: DataFrame, results: DataFrame) -> DataFrame:
+    """Per date and position, the mean error of both forecasts against the real season, and how often the blend won.
+
+    As in the history, each baseline score of a player and date competes with each of their blended scores. These
+    pairs are counted, not built: when the errors are ranked, a baseline error's rank among both forecasts minus its
+    rank among its own kind is the number of blends that beat it.
+    """
+    outcomes = scored_results(results).where(F.isnotnull("player")).groupBy(*IDENTITY, "actual_points")
+    sides = {False: {"points": "espn_projections_l1"}, True: {"points": "vegas_projections_l1"}}
+    contest = [*ENTRY, "actual_points", "n_results"]
+    judged = join_on(unpaired, outcomes.agg(F.count("*").alias("n_results")), IDENTITY)
+    error = F.abs(F.col("points") - F.col("actual_points"))
+    errors = (
+        stack(judged, contest, "is_blend", sides)
+        .where(F.isnotnull("points"))
+        .select(*contest, "is_blend", error.alias("error"), rounded(error).alias("compared"))
+    )
+    ranks = {"among_both": [], "among_own": ["is_blend"]}
+    ranked = with_ranks(materialize(errors), "compared", ranks, by=contest, ties="first")
+    contests = ranked.groupBy(*contest).agg(
+        F.expr("n_results * count_if(is_blend) * count_if(NOT is_blend) AS n_pairs"),
+        F.expr("avg(error) FILTER (WHERE NOT is_blend) AS baseline_error"),
+        F.expr("avg(error) FILTER (WHERE is_blend) AS blend_error"),
+        F.expr("n_results * sum(BIGINT(among_both - among_own)) FILTER (WHERE NOT is_blend) AS n_won"),
+    )
+    return (
+        contests.where("n_pairs > 0")
+        .groupBy("date", "position")
+        .agg(
+            F.expr("sum(n_pairs) AS n_pairs"),
+            F.expr("sum(baseline_error * n_pairs) / sum(n_pairs) AS mae_baseline"),
+            F.expr("sum(blend_error * n_pairs) / sum(n_pairs) AS mae_blend"),
+            F.expr("sum(n_won) AS n_blend_closer"),
+        )
     )
 
 

@@ -1,28 +1,28 @@
 """The blend: a player's sportsbook lines where there are any, the baseline elsewhere, scored for each league."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blendrank.football import IDENTITY, LEAGUES, STATS, Leagues
-from blendrank.functions.numbers import is_bad_number, number_value
+from blendrank.concurrency import concurrently
+from blendrank.football import ENTRY, LABELS, LEAGUES, STATS, Leagues
+from blendrank.functions.numbers import bad_number_reason, is_bad_number, number_value
 from blendrank.functions.scoring import score
-from blendrank.operators.columns import add_suffix, blend, drop_suffixed, stamp
-from blendrank.operators.joins import join_suffixed
+from blendrank.operators.columns import add_suffix, blend, drop_suffixed, select_columns, stamp
+from blendrank.operators.joins import join_suffixed, left_join_many, merge_join, suffix_shared
+from blendrank.operators.partitions import largest_group
 from blendrank.operators.views import latest_date, on_dates
 from blendrank.plans.captures import line_cards, list_rows
+from blendrank.plans.identity import without_periods
 from blendrank.plans.lines import pivot_lines
 from blendrank.schemas import projections_history
-from blendrank.sources.quarantine import Quarantine, screen
-
-
-def _bad_stat() -> Column:
-    """Names the first stat of a baseline row that is present but no number; null for a usable row."""
-    return F.coalesce(*(F.when(is_bad_number(stat), f"{stat} is not a number") for stat in STATS))
+from blendrank.sources.quarantine import Quarantine
 
 
 def usable_baseline(baseline: DataFrame, quarantine: Quarantine | None = None) -> DataFrame:
     """The baseline rows whose stats are all numbers or null. The others are refused."""
-    return screen(baseline, "row", _bad_stat(), quarantine)
+    if quarantine:
+        quarantine.add("row", baseline, bad_number_reason(STATS))
+    return baseline.where(~is_bad_number(*STATS))
 
 
 def typed_baseline(baseline: DataFrame, quarantine: Quarantine | None = None) -> DataFrame:
@@ -57,58 +57,62 @@ def with_scores(rows: DataFrame, forecast: str, leagues: Leagues = LEAGUES, suff
     )
 
 
-def pair_with_blends(own: DataFrame, blended: DataFrame) -> DataFrame:
+def most_repeats(baseline: DataFrame) -> int:
+    """A bound on the baseline rows of one player, team, position and date, with or without the name's periods."""
+    return largest_group(without_periods(baseline), ENTRY)
+
+
+def pair_with_blends(own: DataFrame, blended: DataFrame, max_repeats: int) -> DataFrame:
     """Each baseline row (``_espn``) with every blend (``_dk``) of its player, team, position and date, if any."""
-    return join_suffixed(own, blended, [*IDENTITY, "date"], "left", ("_espn", "_dk"))
+    return left_join_many(*suffix_shared(own, blended, ENTRY, ("_espn", "_dk")), ENTRY, max_repeats, merge_join)
 
 
 def build_projections(
-    lines: DataFrame, baseline: DataFrame, leagues: Leagues = LEAGUES, quarantine: Quarantine | None = None
+    lines: DataFrame,
+    baseline: DataFrame,
+    leagues: Leagues = LEAGUES,
+    quarantine: Quarantine | None = None,
+    max_repeats: int | None = None,
 ) -> DataFrame:
     """The projections history, from cards and baseline rows as text.
 
     A player without cards has null blended columns, and one with only cards is absent. The lists have no ids to
-    tell repeats or namesakes apart, so k rows of one player, team, position and date give k * k rows.
-    """
-    typed = typed_baseline(baseline, quarantine).select(*IDENTITY, "date", *STATS)
-    return _scored_pairs(typed, pivot_lines(lines, quarantine), leagues).select(*projections_history(leagues).names)
-
-
-def counted_projections(lines: DataFrame, baseline: DataFrame, leagues: Leagues = LEAGUES) -> DataFrame:
-    """:func:`build_projections` with equal baseline rows counted before they are paired.
-
-    Each row stands for ``repeats`` rows of the history, so k copies cost one row instead of k * k. Use it for
-    reports that need the pairs but not one row for each.
+    tell repeats or namesakes apart, so k rows of one player, team, position and date give k * k rows. A caller
+    that has counted the :func:`most_repeats` already passes them as ``max_repeats``.
     """
-    typed = typed_baseline(baseline).groupBy(*IDENTITY, "date", *STATS).agg(F.count("*").alias("copies"))
-    repeats = (F.col("copies_espn") * F.coalesce("copies_dk", F.lit(1))).alias("repeats")
-    return _scored_pairs(typed, pivot_lines(lines), leagues).select(*projections_history(leagues).names, repeats)
-
-
-def with_repeats(projections: DataFrame) -> DataFrame:
-    """Any projections in the counted form. A row of the history itself stands for one."""
-    return projections if "repeats" in projections.columns else stamp(projections, repeats=1)
-
-
-def _scored_pairs(typed: DataFrame, wide_lines: DataFrame, leagues: Leagues) -> DataFrame:
+    typed, wide_lines, repeats = concurrently(
+        baseline.sparkSession,
+        lambda: select_columns(typed_baseline(baseline, quarantine), [*ENTRY, *STATS]),
+        lambda: pivot_lines(lines, quarantine),
+        lambda: most_repeats(baseline) if max_repeats is None else max_repeats,
+    )
     blended = with_scores(blends(typed, wide_lines), "vegas", leagues)
-    return pair_with_blends(with_scores(typed, "espn", leagues), blended)
+    paired = pair_with_blends(with_scores(typed, "espn", leagues), blended, repeats)
+    return select_columns(paired, projections_history(leagues).names)
 
 
-def unpaired_projections(lines: DataFrame, baseline: DataFrame, leagues: Leagues = LEAGUES) -> DataFrame:
+def unpaired_projections(lines: DataFrame, baseline: DataFrame, only_blended: bool = False) -> DataFrame:
     """:func:`build_projections` with each baseline row beside its own blend only.
 
-    Both forecasts take the same values as in the history, with one join less and no growth from repeats. Use it
-    for reports that reduce each forecast on its own, such as to a player's best score.
+    Both forecasts take the same values as in the history, with one join less and no growth from repeats. Reports
+    start from this and work out what the pairs would give. ``only_blended`` leaves out players without cards.
     """
-    blended = blend_stats(join_lines(typed_baseline(baseline), pivot_lines(lines), "left"))
-    scored = with_scores(with_scores(blended, "espn", leagues, "_espn"), "vegas", leagues)
-    return add_suffix(scored, STATS, "_dk").select(*projections_history(leagues).names)
+    side_by_side = join_lines(typed_baseline(baseline), pivot_lines(lines), "inner" if only_blended else "left")
+    scored = with_scores(with_scores(blend_stats(side_by_side), "espn", suffix="_espn"), "vegas")
+    return select_columns(add_suffix(scored, STATS, "_dk"), projections_history().names)
+
+
+def projection_counts(lines: DataFrame, baseline: DataFrame) -> DataFrame:
+    """``n_projections``: the rows that :func:`build_projections` gives each player, team, position and date."""
+    carded = lines.where(F.col("stat").isin(*LABELS.values())).select("player", "date").distinct()
+    listed = usable_baseline(baseline).groupBy(*ENTRY).count()
+    both = merge_join(listed, stamp(carded, carded=True), ["player", "date"], "left")
+    return both.selectExpr(*ENTRY, "if(carded, count * count, count) AS n_projections")
 
 
 def latest_inputs(lines: DataFrame, baseline: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both inputs cut to the date of the history's last snapshot, so that only this snapshot is built."""
-    day = latest_date(baseline, usable=_bad_stat().isNull())
+    day = latest_date(baseline, usable=~is_bad_number(*STATS))
     return on_dates(lines, [day]), on_dates(baseline, [day])
 
 

@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blendrank.functions.delivery import is_delayed
+from blendrank.functions.dates import date_range, is_delayed
 from blendrank.functions.numbers import is_bad_number
 from blendrank.operators.columns import stamp
 from blendrank.operators.joins import join_on
@@ -15,10 +15,6 @@ from blendrank.plans.lines import SERIES, named_numbers, with_line
 from blendrank.sources.scratch import materialize
 
 
-def date_range() -> list[Column]:
-    return [F.min("date").alias("first_date"), F.max("date").alias("last_date")]
-
-
 def bad_number_report(tables: Mapping[str, tuple[DataFrame, Sequence[str]]], strict: bool = False) -> DataFrame:
     """Each text that should be a number and is not, with its count and dates.
 

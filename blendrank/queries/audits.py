@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blendrank.football import STATS
 from blendrank.plans import join_audits, page_audits, row_audits
 from blendrank.plans.adp import typed_adp
-from blendrank.plans.projections import counted_projections
+from blendrank.plans.projections import projection_counts
 from blendrank.sources.tables import Tables
 
 
@@ -66,5 +66,5 @@ def roster_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where second runs, repeated rows and namesakes multiply the rows of the player summary."""
     tables = Tables(spark, data_dir)
-    projections = counted_projections(tables.prop_lines, tables.baseline_raw)
-    return join_audits.summary_fanout_audit(typed_adp(tables.adp_raw), projections, tables.players)
+    counts = projection_counts(tables.prop_lines, tables.baseline_raw)
+    return join_audits.summary_fanout_audit(typed_adp(tables.adp_raw), counts, tables.players)

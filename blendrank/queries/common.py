@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blendrank.concurrency import concurrently
 from blendrank.plans.adp import latest_list, typed_adp
-from blendrank.plans.projections import build_projections, counted_projections, latest_inputs, unpaired_projections
+from blendrank.plans.projections import build_projections, latest_inputs, most_repeats, unpaired_projections
 from blendrank.sources.scratch import new_folder
 from blendrank.sources.tables import Tables
 from blendrank.sources.versioned import VersionedTable
@@ -30,14 +31,18 @@ def latest_projections(tables: Tables) -> DataFrame:
     return build_projections(*latest_inputs(tables.prop_lines, tables.baseline_raw))
 
 
-def latest_counted_projections(tables: Tables) -> DataFrame:
-    return counted_projections(*latest_inputs(tables.prop_lines, tables.baseline_raw))
+def bounded_projections(lines: DataFrame, baseline: DataFrame) -> tuple[DataFrame, int]:
+    """The projections history, with a bound on the rows that it has for any one list row."""
+    repeats = most_repeats(baseline)
+    return build_projections(lines, baseline, max_repeats=repeats), repeats**2
 
 
-def latest_unpaired_projections(tables: Tables) -> DataFrame:
-    return unpaired_projections(*latest_inputs(tables.prop_lines, tables.baseline_raw))
+def latest_unpaired_projections(tables: Tables, only_blended: bool = False) -> DataFrame:
+    return unpaired_projections(*latest_inputs(tables.prop_lines, tables.baseline_raw), only_blended)
 
 
-def latest_adp(tables: Tables) -> DataFrame:
-    """The last snapshot of the ADP history, without its index and ranks."""
-    return typed_adp(latest_list(tables.adp_raw))
+def draft_day_snapshots(tables: Tables) -> list[DataFrame]:
+    """The last unpaired projections, and the last snapshot of the ADP history without its index and ranks."""
+    return concurrently(
+        tables.spark, lambda: latest_unpaired_projections(tables), lambda: typed_adp(latest_list(tables.adp_raw))
+    )

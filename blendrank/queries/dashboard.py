@@ -5,16 +5,18 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blendrank.concurrency import concurrently
 from blendrank.football import IDENTITY
+from blendrank.functions.dates import date_range
 from blendrank.jobs.backfill import backfill
 from blendrank.jobs.refresh import refresh_dashboard
+from blendrank.operators.columns import select_columns
 from blendrank.operators.reshape import union_batches
-from blendrank.operators.views import search_many, select_columns, sorted_page
+from blendrank.operators.views import search_many, sorted_page
 from blendrank.plans import dashboard
 from blendrank.plans.adp import build_adp, latest_list, typed_adp, with_adp_ranks, with_list_order
-from blendrank.plans.projections import build_projections
-from blendrank.plans.row_audits import date_range
-from blendrank.queries.common import latest_projections, output_warehouse
+from blendrank.plans.identity import named
+from blendrank.queries.common import bounded_projections, latest_projections, output_warehouse
 from blendrank.sources.tables import Tables
 
 FEATURED_PLAYER = "DJ Quorvane"
@@ -62,17 +64,21 @@ def board_sorted_page(
 def player_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ADP history with its projections and roster ids."""
     tables = Tables(spark, data_dir)
-    projections = build_projections(tables.prop_lines, tables.baseline_raw)
-    return dashboard.player_summary(build_adp(tables.adp_raw), projections, tables.players)
+    adp, (projections, bound) = concurrently(
+        spark, lambda: build_adp(tables.adp_raw), lambda: bounded_projections(tables.prop_lines, tables.baseline_raw)
+    )
+    return dashboard.player_summary(adp, projections, tables.players, bound)
 
 
 def player_trend(spark: SparkSession, data_dir: str, player: str = FEATURED_PLAYER) -> DataFrame:
     """One player's ADP and ranks over time. The name is given without periods."""
     tables = Tables(spark, data_dir)
-    adp = with_list_order(with_adp_ranks(typed_adp(tables.adp_raw)))
-    lines, baseline = dashboard.named(tables.prop_lines, player), dashboard.named(tables.baseline_raw, player)
-    projections = build_projections(lines, baseline)
-    return dashboard.player_trend(adp, projections, tables.players, player)
+    adp, (projections, bound) = concurrently(
+        spark,
+        lambda: with_list_order(with_adp_ranks(typed_adp(tables.adp_raw))),
+        lambda: bounded_projections(named(tables.prop_lines, player), named(tables.baseline_raw, player)),
+    )
+    return dashboard.player_trend(adp, projections, tables.players, player, bound)
 
 
 def player_directory(spark: SparkSession, data_dir: str) -> DataFrame:

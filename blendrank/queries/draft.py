@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from blendrank.plans import draft, leagues
-from blendrank.queries.common import latest_adp, latest_counted_projections, latest_unpaired_projections
+from blendrank.queries.common import draft_day_snapshots, latest_unpaired_projections
 from blendrank.sources.tables import Tables
 
 
 def draft_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per player: the best available score in both leagues beside the latest ADP."""
-    tables = Tables(spark, data_dir)
-    return draft.draft_sheet(latest_unpaired_projections(tables), latest_adp(tables))
+    return draft.draft_sheet(*draft_day_snapshots(Tables(spark, data_dir)))
 
 
 def draft_value_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,10 +40,10 @@ def similar_players(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame
 def score_all_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest projections, scored and ranked under every league's own rules."""
     tables = Tables(spark, data_dir)
-    return leagues.score_all_leagues(latest_counted_projections(tables), tables.league_rules)
+    return leagues.score_all_leagues(latest_unpaired_projections(tables), tables.league_rules)
 
 
 def value_over_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
     """In every league, each player's points above the best one of their position whom nobody would start."""
     tables = Tables(spark, data_dir)
-    return leagues.value_over_replacement(latest_counted_projections(tables), tables.league_rules)
+    return leagues.value_over_replacement(latest_unpaired_projections(tables), tables.league_rules)

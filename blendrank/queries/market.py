@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blendrank.plans import adp_trends, lines, market
 from blendrank.plans.adp import typed_adp, with_adp_ranks
-from blendrank.plans.projections import counted_projections, unpaired_projections
+from blendrank.plans.projections import unpaired_projections
 from blendrank.queries.common import publish
 from blendrank.sources.tables import Tables
 
 
 def market_edge(spark: SparkSession, data_dir: str) -> DataFrame:
     """On every date, players ranked by how much more the sportsbook expects of them than the baseline does."""
-    tables = Tables(spark, data_dir)
-    return market.market_edge(unpaired_projections(tables.prop_lines, tables.baseline_raw))
+    return market.market_edge(_blended(Tables(spark, data_dir)))
 
 
 def line_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,14 +29,13 @@ def source_gap_by_stat(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether blended scores came closer to the real season than baseline scores, by date and position."""
     tables = Tables(spark, data_dir)
-    return market.forecast_accuracy(counted_projections(tables.prop_lines, tables.baseline_raw), tables.season_results)
+    return market.forecast_accuracy(_blended(tables), tables.season_results)
 
 
 def lines_lead_draft_position(spark: SparkSession, data_dir: str, max_lag_days: int = 3) -> DataFrame:
     """Whether moves in the blended score come before moves in ADP, and by how many days."""
     tables = Tables(spark, data_dir)
-    projections = unpaired_projections(tables.prop_lines, tables.baseline_raw)
-    return market.lines_lead_draft_position(projections, typed_adp(tables.adp_raw), max_lag_days)
+    return market.lines_lead_draft_position(_blended(tables), typed_adp(tables.adp_raw), max_lag_days)
 
 
 def line_movement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +67,7 @@ def adp_risers_and_fallers(spark: SparkSession, data_dir: str, days: int = 7) ->
 def draft_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who entered the draft list, left it or changed team, from each snapshot to the next."""
     return adp_trends.draft_list_changes(Tables(spark, data_dir).adp_raw)
+
+
+def _blended(tables: Tables) -> DataFrame:
+    return unpaired_projections(tables.prop_lines, tables.baseline_raw, only_blended=True)

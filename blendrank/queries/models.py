@@ -5,13 +5,7 @@ from pyspark.sql import functions as F
 
 from blendrank.football import IDENTITY
 from blendrank.models import blend_weights, fair_adp, missing_lines, season_points
-from blendrank.queries.common import (
-    latest_adp,
-    latest_counted_projections,
-    latest_unpaired_projections,
-    output_folder,
-    publish,
-)
+from blendrank.queries.common import draft_day_snapshots, latest_unpaired_projections, output_folder, publish
 from blendrank.queries.draft import draft_sheet
 from blendrank.sources.scratch import materialize
 from blendrank.sources.tables import Tables
@@ -22,8 +16,8 @@ _FOLDS = 5
 def learn_blend_weights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How much to trust the line against the baseline for each stat, with the errors of both and of their mix."""
     tables = Tables(spark, data_dir)
-    weights = blend_weights.learn_blend_weights(latest_counted_projections(tables), tables.season_results)
-    return publish(weights, output, "blend_weights")
+    blended = latest_unpaired_projections(tables, only_blended=True)
+    return publish(blend_weights.learn_blend_weights(blended, tables.season_results), output, "blend_weights")
 
 
 def predict_missing_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -39,7 +33,7 @@ def predict_missing_lines(spark: SparkSession, data_dir: str, output: str | None
 def predict_season_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Season points predicted from both forecasts and the ADP, beside the real ones."""
     tables = Tables(spark, data_dir)
-    projections, adp = latest_unpaired_projections(tables), latest_adp(tables)
+    projections, adp = draft_day_snapshots(tables)
     examples = _split(season_points.season_examples(projections, adp, tables.season_results), F.col("result_id"))
     model = season_points.fit(examples.where(~F.col("held_out")))
     model.save(spark, f"{output_folder(spark, output)}/season_points_model")

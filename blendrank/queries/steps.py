@@ -16,7 +16,8 @@ from blendrank.layouts import LAYOUTS, ROWS_PER_PAGE
 from blendrank.operators import columns, extract, reshape, views
 from blendrank.plans import adp, dashboard, lines, projections
 from blendrank.plans.captures import PAGE_LABELS, label_value
-from blendrank.queries.common import latest_projections, output_warehouse
+from blendrank.plans.identity import without_periods
+from blendrank.queries.common import bounded_projections, latest_projections, output_warehouse
 from blendrank.queries.dashboard import FEATURED_PLAYER, adp_board, player_directory, player_summary, projections_board
 from blendrank.sources.database import in_process_database
 from blendrank.sources.roster import read_roster
@@ -136,8 +137,8 @@ def linear_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_baseline_blended(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each baseline row, by ``row_id``, with the blends that it is paired with."""
-    typed = projections.typed_baseline(_baseline_text(spark, data_dir))
-    return projections.pair_with_blends(typed, drop_source_columns(spark, data_dir))
+    listed, blends = _baseline_text(spark, data_dir), drop_source_columns(spark, data_dir)
+    return projections.pair_with_blends(projections.typed_baseline(listed), blends, projections.most_repeats(listed))
 
 
 def _blend_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -221,7 +222,7 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_columns(spark: SparkSession, data_dir: str, chosen: Sequence[str] = SECOND_LEAGUE) -> DataFrame:
     """Chosen columns of the whole projections history; by default the second league's scores."""
     tables = Tables(spark, data_dir)
-    return views.select_columns(projections.build_projections(tables.prop_lines, tables.baseline_raw), chosen)
+    return columns.select_columns(projections.build_projections(tables.prop_lines, tables.baseline_raw), chosen)
 
 
 def normalize_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,13 +240,13 @@ def normalize_team(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_adp_projections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each list row with its projections of the same day."""
     tables = Tables(spark, data_dir)
-    history = projections.build_projections(tables.prop_lines, tables.baseline_raw)
-    return dashboard.join_projections(_typed_adp(spark, data_dir), history)
+    history, bound = bounded_projections(tables.prop_lines, tables.baseline_raw)
+    return dashboard.join_projections(_typed_adp(spark, data_dir), history, bound)
 
 
 def join_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each list row with its roster ids."""
-    listed = dashboard.without_periods(_typed_adp(spark, data_dir))
+    listed = without_periods(_typed_adp(spark, data_dir))
     return dashboard.join_roster(listed, Tables(spark, data_dir).players)
 
 
@@ -261,7 +262,7 @@ def lookup_player_id(spark: SparkSession, data_dir: str, player: str = FEATURED_
 
 def filter_player(spark: SparkSession, data_dir: str, player: str = FEATURED_PLAYER) -> DataFrame:
     """One player's ranked list rows, before the joins of the summary can multiply them."""
-    ranked = dashboard.without_periods(adp.with_adp_ranks(_typed_adp(spark, data_dir)))
+    ranked = without_periods(adp.with_adp_ranks(_typed_adp(spark, data_dir)))
     return views.filter_entity(ranked, "player", player, dashboard.TREND_COLUMNS)
 
 

@@ -8,19 +8,22 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blendrank.functions.dates import is_dated
+from blendrank.functions.quoting import quoted
 from blendrank.sources import files
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
-    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    columns = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
+    return spark.sql(f"SELECT {columns} WHERE false")
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet table with its columns in the declared order. A table not yet written has no rows."""
     if not files.exists(spark, path):
         return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.schema(schema).parquet(path).to(schema)
 
 
 def partition_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
@@ -39,7 +42,7 @@ class History:
     def read(self, dates: Collection[dt.date] | None = None) -> DataFrame:
         """All snapshots, or only the folders of ``dates``."""
         rows = read_or_empty(self.spark, self.path, self.schema)
-        return rows if dates is None else rows.where(F.col("date").isin(*dates))
+        return rows if dates is None else rows.where(is_dated(dates))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are. Appending a run twice stores it twice."""
@@ -57,7 +60,7 @@ class History:
         if not dates:
             return
         written = Observation()
-        arranged = self._arranged(rows.where(F.col("date").isin(*dates)))
+        arranged = self._arranged(rows.where(is_dated(dates)))
         partition_writer(arranged.observe(written, F.collect_set("date").alias("dates")), "date").parquet(self.path)
         for emptied in set(dates) - set(written.get["dates"]):
             folder = f"{self.path}/date={emptied.isoformat()}"
@@ -66,4 +69,4 @@ class History:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives few, full files per date and still spreads a large date over many tasks.
-        return rows.select(*self.schema.names).hint("rebalance", "date")
+        return rows.selectExpr(*map(quoted, self.schema.names)).hint("rebalance", "date")

@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blendrank.functions.quoting import literal, quoted_list
 from blendrank.schemas import DATE, LONG, TEXT, schema
 from blendrank.sources.history import partition_writer, read_or_empty
 
@@ -26,21 +27,26 @@ class Quarantine:
     def add(self, kind: str, rows: DataFrame, reason: Column) -> None:
         """Refuse the rows for which ``reason`` is not null. Each is kept whole, as JSON."""
         traces = [
-            F.col(name) if name in rows.columns else F.lit(None).cast(SCHEMA[name].dataType).alias(name)
+            name if name in rows.columns else f"CAST(NULL AS {SCHEMA[name].dataType.simpleString()}) AS {name}"
             for name in ("capture_id", "date")
         ]
-        record = F.to_json(F.struct(*rows.columns)).alias("record")
-        refused = rows.where(reason.isNotNull())
-        self._refused.append(refused.select(F.lit(kind).alias("kind"), reason.alias("reason"), *traces, record))
+        record = f"to_json(struct({quoted_list(rows.columns)})) AS record"
+        refused = rows.withColumn("_reason", reason).where("_reason IS NOT NULL")
+        self._refused.append(refused.selectExpr(f"{literal(kind)} AS kind", "_reason AS reason", *traces, record))
+
+    def store(self) -> None:
+        """Write the run's records now, for a caller that does so beside its own write. Call it at most once."""
+        refused, self._refused = self._refused, []
+        if refused:
+            records = reduce(DataFrame.union, refused).withColumn("run", F.lit(self._run))
+            partition_writer(records, "run").parquet(self._path)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
-        refused, self._refused = self._refused, []
-        if refused and error is None:
-            records = reduce(DataFrame.unionByName, refused).withColumn("run", F.lit(self._run))
-            partition_writer(records, "run").parquet(self._path)
+        if error is None:
+            self.store()
 
 
 def screen(rows: DataFrame, kind: str, reason: Column, quarantine: Quarantine | None) -> DataFrame:

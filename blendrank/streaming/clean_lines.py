@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from blendrank.operators.views import snapshot_dates
 from blendrank.plans.lines import with_line
 from blendrank.schemas import DATE, DOUBLE, LONG, TEXT, schema
-from blendrank.sources.quarantine import screen
+from blendrank.sources.quarantine import Quarantine, screen
 from blendrank.sources.warehouse import Warehouse
 from blendrank.streaming.runner import BatchedTable, start_job
 
@@ -29,9 +29,10 @@ def start_clean_lines(lines: DataFrame, output: str, interval: str | None = None
     reason = F.when(F.isnull("value"), "no value").when(F.isnull("line"), "value is not a number")
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        with warehouse.quarantine(f"clean_lines_{batch_id}") as quarantine:
-            usable = screen(with_line(batch), "row", reason, quarantine)
-        stored = table.read(snapshot_dates(batch), before_batch=batch_id)
-        table.append(usable.select(*CLEAN_LINES.names).distinct().join(stored, "line_id", "anti"), batch_id)
+        def new_cards(quarantine: Quarantine) -> DataFrame:
+            usable = screen(with_line(batch), "row", reason, quarantine).select(*CLEAN_LINES.names).distinct()
+            return usable.join(table.read(snapshot_dates(batch), before_batch=batch_id), "line_id", "anti")
+
+        warehouse.load(f"clean_lines_{batch_id}", new_cards, lambda cards: table.append(cards, batch_id))
 
     return start_job(lines, handle_batch, output, "clean_lines", interval)

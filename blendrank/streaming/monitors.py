@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blendrank.functions.delivery import is_delayed
+from blendrank.functions.dates import is_delayed
 from blendrank.functions.numbers import is_number
 from blendrank.schemas import DATE, INT, LONG, TEXT, schema
 from blendrank.sources.versioned import VersionedTable

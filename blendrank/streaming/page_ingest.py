@@ -1,5 +1,7 @@
 """Keep the projections history current as saved pages arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +22,7 @@ def start_page_ingest(captures: DataFrame, output: str, interval: str | None = N
     touches is rebuilt from all its texts so far, together with its part of the quarantine.
     """
     warehouse = Warehouse(captures.sparkSession, output)
+    run_of_date = F.concat(F.lit("page_stream_"), F.col("date").cast("string"))
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         dates = snapshot_dates(batch)
@@ -28,8 +31,7 @@ def start_page_ingest(captures: DataFrame, output: str, interval: str | None = N
         parsed = parse_captures(batch, _SOURCES)
         pages = BatchedTable(warehouse.spark, f"{output}/parsed_pages", parsed.schema)
         pages.append(parsed.join(pages.read(dates, before_batch=batch_id), "capture_id", "anti"), batch_id)
-        with warehouse.quarantine(F.concat(F.lit("page_stream_"), F.col("date").cast("string"))) as quarantine:
-            rows = projections_from_pages(pages.read(dates), quarantine)
-        warehouse.projections.replace(rows, dates)
+        build = partial(projections_from_pages, pages.read(dates))
+        warehouse.load(run_of_date, build, partial(warehouse.projections.replace, dates=dates))
 
     return start_job(captures.where(F.col("source").isin(*_SOURCES)), handle_batch, output, "page_ingest", interval)

@@ -13,6 +13,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # Test tables are too small for the JVM's optimising compiler to pay for itself.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

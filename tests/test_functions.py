@@ -3,7 +3,8 @@ from itertools import product
 
 import pytest
 
-from blendrank.functions.numbers import is_bad_number, parse_number
+from blendrank.functions.numbers import bad_number_reason, is_bad_number, parse_number
+from blendrank.functions.quoting import literal, quoted
 from blendrank.functions.scoring import score
 from blendrank.functions.text import loose_name_key, name_key, normalize_name, nth_token
 from tests.awkward import NON_NUMBERS, NUMBERS
@@ -27,6 +28,19 @@ def test_numbers_among_all_short_texts(spark):
     assert_rows(parsed, map(expected, candidates))
 
 
+def test_several_columns_are_tested_at_once_without_mixing_them_up(spark):
+    values = {None: True, " 1.": True, "": False, "1;2": False, ";": False, "--": False}
+    both, pairs = ["a", "b"], list(product(values, repeat=2))
+    reasons = ["a is not a number" if not values[a] else None if values[b] else "b is not a number" for a, b in pairs]
+    tested = frame(spark, pairs, "a STRING, b STRING").select("*", bad_number_reason(both), is_bad_number(*both))
+    assert_rows(tested, [(*pair, reason, reason is not None) for pair, reason in zip(pairs, reasons)])
+
+
+@pytest.mark.parametrize("value", ["it's \\n `x`", True, -3, 1e-300, float("inf")])
+def test_names_and_constants_survive_sql_text(spark, value):
+    assert spark.sql(f"SELECT {literal(value)} AS {quoted(str(value))}").first().asDict() == {str(value): value}
+
+
 def test_second_word(spark):
     words = {"Over 850.5": "850.5", "\n Over\u00a0 7.5 yards": "7.5", "Over": None, "": None, None: None}
     assert_rows(texts(spark, words).select("text", nth_token("text", 2)), words.items())

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from blendrank import schemas
-from blendrank.functions.delivery import missed_its_day
+from blendrank.functions.dates import missed_its_day
 from blendrank.jobs import repairs, upserts
 from blendrank.jobs.backfill import backfill_adp, backfill_projections
 from blendrank.jobs.ingest import run_daily_ingest

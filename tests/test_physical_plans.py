@@ -4,12 +4,13 @@ import re
 
 import pytest
 
+from blendrank.operators import ranking
 from blendrank.plans.captures import parse_captures
 from blendrank.plans.dashboard import board
-from blendrank.plans.projections import counted_projections
+from blendrank.plans.projections import projection_counts
 from blendrank.queries.catalog import QUERIES
 from blendrank.sources.tables import Tables
-from tests.builders import baseline_row, line, write_tables
+from tests.builders import adp_row, baseline_row, line, write_tables
 from tests.compare import assert_rows
 
 
@@ -41,8 +42,10 @@ def test_a_stored_board_reads_one_partition(spark, small_dir, plan_of):
     assert re.search(r"PartitionFilters: .*date#\d+ = 2025", plan_of(board(QUERIES["scan_history"](spark, small_dir))))
 
 
-def test_list_rows_are_never_sorted_by_date_alone(spark, small_dir, plan_of):
-    shuffles = re.findall(r"\) Exchange\n(Input .*)\n(Arguments: .*)", plan_of(QUERIES["build_adp"](spark, small_dir)))
+def test_a_long_list_is_never_sorted_by_date_alone(spark, tmp_path, plan_of):
+    places = (divmod(at, 50) for at in range(ranking.MAX_WINDOW_ROWS + 1))
+    tables = write_tables(tmp_path, adp_raw=[adp_row("Ann", "1", page_no=page, row_no=row) for page, row in places])
+    shuffles = re.findall(r"\) Exchange\n(Input .*)\n(Arguments: .*)", plan_of(QUERIES["build_adp"](spark, tables)))
     (partitioning,) = [arguments for columns, arguments in shuffles if "player" in columns]
     assert "_block" in partitioning
 
@@ -63,5 +66,5 @@ def test_top_choices_are_cut_before_the_shuffle(spark, small_dir, plan_of):
 def test_a_crowd_of_copies_is_counted_instead_of_paired(spark, tmp_path):
     rows = {"baseline_raw": [baseline_row("Ann")] * 100_000, "prop_lines": [line("Ann", "Ints", "1")]}
     tables = Tables(spark, write_tables(tmp_path, **rows))
-    assert_rows(counted_projections(tables.prop_lines, tables.baseline_raw).select("repeats"), [(10**10,)])
+    assert_rows(projection_counts(tables.prop_lines, tables.baseline_raw).select("n_projections"), [(10**10,)])
     assert_rows(QUERIES["draft_sheet"](spark, tables.folder).select("points_l1"), [(-2.0,)])

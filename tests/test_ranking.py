@@ -6,16 +6,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from blendrank.operators import ranking
-from blendrank.operators.ranking import value_places, with_average_ranks, with_ordinal
+from blendrank.operators.ranking import value_places, with_ranks, with_ordinal
 from tests.builders import frame
 from tests.compare import assert_rows
 
 EXTREMES = [None, 0.0, -0.0, 5e-324, 1e-9, -1e-9, 1.7e308, -1.7e308, math.inf, -math.inf]
 
 
-@pytest.fixture(params=[ranking.MAX_UNBANDED_VALUES, 1], ids=["one window", "in bands"])
-def either_way(request, monkeypatch):
-    monkeypatch.setattr(ranking, "MAX_UNBANDED_VALUES", request.param)
+@pytest.fixture
+def window_limit(request, monkeypatch):
+    monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", request.param)
+
+
+def with_window_limits(**limits: int):
+    return pytest.mark.parametrize("window_limit", limits.values(), ids=limits.keys(), indirect=True)
 
 
 def mean_place(value, peers, descending):
@@ -25,9 +29,9 @@ def mean_place(value, peers, descending):
     return ahead + (peers.count(value) + 1) / 2
 
 
-@pytest.mark.usefixtures("either_way")
+@with_window_limits(rows=1_000, distinct_values=200, bands=1)
 @pytest.mark.parametrize("descending", [False, True])
-def test_average_ranks_equal_counted_places(spark, descending):
+def test_average_ranks_equal_counted_places(spark, window_limit, descending):
     rng = random.Random(1)
     values = EXTREMES * 3 + [180.0] * 150 + [round(rng.gauss(20, 15), 1) for _ in range(300)]
     rows = [(i, rng.choice(["a", None]), rng.choice(["QB", "", None]), value) for i, value in enumerate(values)]
@@ -42,38 +46,41 @@ def test_average_ranks_equal_counted_places(spark, descending):
         for i, group, part, value in rows
     ]
     table = frame(spark, rows, "id INT, group STRING, part STRING, value DOUBLE").repartition(5)
-    ranked = with_average_ranks(table, "value", {"overall": [], "in_part": ["part"]}, ["group"], descending)
+    ranked = with_ranks(table, "value", {"overall": [], "in_part": ["part"]}, ["group"], descending)
     assert_rows(ranked.select("id", "overall", "in_part"), expected)
 
 
-def test_nan_has_no_rank(spark):
-    rows = frame(spark, [(1, math.nan), (2, 3.0), (3, -3.0)], "id INT, value DOUBLE")
-    assert_rows(with_average_ranks(rows, "value", {"rank": []}).select("id", "rank"), [(1, None), (2, 2.0), (3, 1.0)])
+@with_window_limits(rows=1_000, bands=1)
+@pytest.mark.parametrize(("descending", "expected"), [(False, [2.0, 2.0, 1.0]), (True, [1.0, 1.0, 3.0])])
+def test_nan_has_no_rank_and_ties_can_share_their_first_place(spark, window_limit, descending, expected):
+    rows = frame(spark, list(enumerate([math.nan, 3.0, 3.0, -3.0])), "id INT, value DOUBLE")
+    ranked = with_ranks(rows, "value", {"rank": []}, descending=descending, ties="first")
+    assert_rows(ranked.select("id", "rank"), enumerate([None, *expected]))
 
 
-@pytest.mark.usefixtures("either_way")
-def test_value_places(spark):
+@with_window_limits(distinct_values=1_000, bands=1)
+def test_value_places(spark, window_limit):
     rows = frame(spark, [("a", value) for value in (9.0, 1.0, 9.0, None, 1.001)], "group STRING, value DOUBLE")
     expected = [("a", 1.0, 1, 1, 4), ("a", 1.001, 2, 2, 4), ("a", 9.0, 3, 4, 4)]
     assert_rows(value_places(rows, "value", ["group"]), expected)
 
 
-@pytest.mark.parametrize("max_block_rows", [10_000, 10], ids=["given blocks", "sampled ranges"])
-def test_ordinals_follow_the_order(spark, max_block_rows):
+@with_window_limits(whole_groups=1_000, given_blocks=250, sampled_ranges=10)
+def test_ordinals_follow_the_order(spark, window_limit):
     rng = random.Random(2)
     rows = [(rng.choice(["a", "b", None]), rng.randrange(-20, 60)) for _ in range(400)] + [("a", 7)] * 200
     pages = defaultdict(list)
     for group, page in rows:
         pages[group].append(page)
     table = frame(spark, rows, "group STRING, page INT").repartition(6)
-    numbered = with_ordinal(table, "n", ["group"], ["page"], F.shiftright("page", 3), max_block_rows)
+    numbered = with_ordinal(table, "n", ["group"], ["page"], F.shiftright("page", 3))
     assert_rows(numbered, [(group, page, n) for group in pages for n, page in enumerate(sorted(pages[group]))])
 
 
 def test_a_crowd_of_copies_is_numbered_by_many_tasks(spark):
     ballast = F.sha2(F.hex("id"), 256).alias("text")
     copies = spark.range(0, 400_000, numPartitions=8).select(F.lit(1).alias("page"), ballast)
-    numbered = with_ordinal(copies.withColumn("date", F.lit(0)), "n", ["date"], ["page"], F.col("page"), 100_000)
+    numbered = with_ordinal(copies.withColumn("date", F.lit(0)), "n", ["date"], ["page"], F.col("page"))
     assert_rows(numbered.agg(F.min("n"), F.max("n"), F.countDistinct("n")), [(0, 399_999, 400_000)])
     rows_per_task = [row["count"] for row in numbered.groupBy(F.spark_partition_id()).count().collect()]
     assert max(rows_per_task) <= 150_000
