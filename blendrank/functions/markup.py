@@ -13,12 +13,14 @@ from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from html import unescape
+from itertools import islice
 from operator import itemgetter
 
 # The void elements of the HTML standard, which hold nothing and have no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_MARKUP = re.compile(
+# One piece of markup, if the "<" starts any, and the text after it.
+_TOKEN = re.compile(
     r"""(<(?:
           /[^>]*+>?                                                         # end tag
         | !--.*?(?:-->|\Z)                                                  # comment
@@ -26,7 +28,7 @@ _MARKUP = re.compile(
         | (?i:script(?=[\s/>]).*?(?:</script(?=[\s/>])[^>]*+>|\Z))
         | (?i:style(?=[\s/>]).*?(?:</style(?=[\s/>])[^>]*+>|\Z))
         | [a-zA-Z][^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|)[^>=]*+)*+>?       # start tag
-    ))""",
+    ))?((?(1)|<)[^<]*+)""",
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)(.*)>\Z", re.ASCII | re.DOTALL)
@@ -64,68 +66,76 @@ class Layout:
 
 
 class PageReader:
-    """Reads pages of one layout. Pages repeat their tags, so each distinct tag is examined only once."""
+    """Reads pages of one layout. Pages repeat their tags and much of their text, so each is examined only once."""
 
     def __init__(self, layout: Layout):
         self._layout = layout
         self._selectors = [*layout.fields.values(), *([layout.card] if layout.card else [])]
-        self._known_tags: dict[str, tuple[int, str, list[int]]] = {}
+        self._open_by_name: dict[str, list] = defaultdict(list)
+        self._known_tags: dict[str, tuple] = {}
+        self._known_tokens: dict[str, tuple] = {}
 
     def read(self, html: str) -> dict[str, list[str | None]]:
         """Per field, the texts of all its matches, or of its first match in each card (None if there is none)."""
-        # Texts stand at the even places and markup at the odd ones.
-        parts = _MARKUP.split(html)
-        spans = self._find_spans(parts)
-
-        def text(span: list[int]) -> str:
-            return "".join(map(unescape, parts[span[0] + 1 : span[1] : 2]))
+        texts, spans = self._scan(html)
 
         def first_inside(card: list[int], matches: list[list[int]]) -> str | None:
             at = bisect_right(matches, card[0], key=itemgetter(0))
-            return text(matches[at]) if at < len(matches) and matches[at][0] < card[1] else None
+            return "".join(texts[slice(*matches[at])]) if at < len(matches) and matches[at][0] < card[1] else None
 
         found = zip(self._layout.fields, spans)
         if self._layout.card:
             return {field: [first_inside(card, matches) for card in spans[-1]] for field, matches in found}
-        return {field: [text(match) for match in matches] for field, matches in found}
-
-    def _find_spans(self, parts: list[str]) -> list[list[list[int]]]:
-        """Per selector, the places in ``parts`` at which its elements start and end."""
-        spans = [[] for _ in self._selectors]
-        open_elements, n_open = [], defaultdict(int)
-        known, page_end = self._known_tags, len(parts)
-        for at in range(1, page_end, 2):
-            effect, name, selected = known.get(parts[at]) or self._examine(parts[at])
+        return {field: ["".join(texts[start:end]) for start, end in matches] for field, matches in found}
+
+    def _scan(self, html: str) -> tuple[list[str], list[list[list[int]]]]:
+        """The text after each piece of markup and, per selector, the ranges of these texts that its elements hold."""
+        texts, spans, open_elements, known = [], [[] for _ in self._selectors], [], self._known_tokens
+        pieces = iter(html.split("<"))
+        offset = len(next(pieces))
+        for piece in pieces:
+            if token := known.get(piece):
+                offset += len(piece) + 1
+            else:
+                found = _TOKEN.match(html, offset)
+                offset, markup = found.end(), found[1] or ""
+                token = *(self._known_tags.get(markup) or self._examine(markup)), unescape(found[2])
+                if n_swallowed := found[0].count("<") - 1:
+                    next(islice(pieces, n_swallowed - 1, None))
+                elif offset < len(html):
+                    known[piece] = token
+            effect, open_namesakes, selected, text = token
             if effect == _CLOSES:
-                while n_open[name]:
-                    closed, span = open_elements.pop()
-                    n_open[closed] -= 1
-                    span[1] = at
-                    if closed == name:
+                while open_namesakes:
+                    innermost = open_elements.pop()
+                    if span := innermost.pop():
+                        span[1] = len(texts)
+                    if innermost is open_namesakes:
                         break
-                continue
-            span = [at, at]
-            for selector in selected:
-                spans[selector].append(span)
-            if effect == _OPENS:
-                span[1] = page_end
-                open_elements.append((name, span))
-                n_open[name] += 1
-        return spans
-
-    def _examine(self, markup: str) -> tuple[int, str, list[int]]:
-        """A tag's effect on the open elements, its name and the selectors that it satisfies."""
+            else:
+                span = selected and [len(texts), len(html) if effect == _OPENS else len(texts)]
+                for selector in selected:
+                    spans[selector].append(span)
+                if effect == _OPENS:
+                    open_namesakes.append(span)
+                    open_elements.append(open_namesakes)
+            texts.append(text)
+        for open_namesakes in open_elements:
+            open_namesakes.clear()
+        return texts, spans
+
+    def _examine(self, markup: str) -> tuple[int, list, list[int]]:
+        """A tag's effect, the list of the open elements of its name, and the selectors that it satisfies."""
         tag = _TAG.match(markup)
         name = tag[2].lower() if tag else ""
         if name in ("", "script", "style"):
-            return _EMPTY, name, []
+            return _EMPTY, [], []
         effect = _CLOSES if tag[1] else _EMPTY if name in _VOID or _closes_itself(tag[3]) else _OPENS
         selected = [at for at, selector in enumerate(self._selectors) if selector.tag.lower() == name]
         if selected:
             attributes = {key.lower(): unescape("".join(value)) for key, *value in _ATTRIBUTE.findall(tag[3])}
             selected = [at for at in selected if self._selectors[at].accepts(attributes)]
-        self._known_tags[markup] = effect, name, selected
-        return effect, name, selected
+        return self._known_tags.setdefault(markup, (effect, self._open_by_name[name], selected))
 
 
 def _closes_itself(attributes: str) -> bool:

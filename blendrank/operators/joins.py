@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from blendrank.concurrency import concurrently
 from blendrank.functions.quoting import quoted, quoted_list
 from blendrank.operators.columns import add_suffix, stamp
-from blendrank.operators.partitions import fan_out, largest_group
+from blendrank.operators.partitions import Crowds, fan_out
 from blendrank.sources.scratch import materialize
 
 # About the most rows of either side that meet in one tile of a crowded key.
@@ -59,18 +59,23 @@ def left_join_many(
     left: DataFrame,
     right: DataFrame,
     on: Sequence[str],
-    max_matches: int | None = None,
+    crowds: Crowds | None = None,
     plain_join: Callable[..., DataFrame] = join_on,
 ) -> DataFrame:
-    """A left join in which a key may repeat on the right, however often.
+    """A left join in which a key may repeat on the right, however often. The keys need equal types on both sides.
 
     Adaptive execution never splits the right side of a left join, and does not see that a few megabytes can pair
-    up into terabytes. So the right side's keys are counted, unless the caller can bound them by ``max_matches``,
-    and if any is crowded the join is done in tiles instead of by ``plain_join``.
+    up into terabytes. So the right side's ``crowds`` are looked for, unless the caller knows them, and joined in
+    tiles. All other keys go through ``plain_join``.
     """
-    if max_matches is None:
-        max_matches = largest_group(right, on)
-    return plain_join(left, right, on, "left") if max_matches <= TILE_ROWS else _left_join_in_tiles(left, right, on)
+    if any(left.schema[key].dataType != right.schema[key].dataType for key in on):
+        raise ValueError(f"the types of {list(on)} differ between the two sides")
+    if crowds is None:
+        crowds = Crowds.among(right, on, more_than=TILE_ROWS)
+    if not crowds:
+        return plain_join(left, right, on, "left")
+    ordinary, crowded = zip(crowds.split(left), crowds.split(right))
+    return plain_join(*ordinary, on, "left").unionByName(_left_join_in_tiles(*crowded, on))
 
 
 def _left_join_in_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -81,19 +86,16 @@ def _left_join_in_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) ->
         F.expr(f"1 + count_if(_is_left) DIV {TILE_ROWS} AS _n_left"),
         F.expr(f"1 + count_if(NOT _is_left) DIV {TILE_ROWS} AS _n_right"),
     )
-    crowds = materialize(grids.where("_n_left > 1 OR _n_right > 1"))
+    grids = materialize(grids.withColumn("_grid", F.monotonically_increasing_id()))
+    tile = ["_left", "_right", "_grid"]
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        sized = join_on(rows.withColumn("_row", F.monotonically_increasing_id()), crowds, on, "left")
         # Rows are numbered as they are read from the written table, so a retried task deals them the same way.
-        stripe = F.pmod(F.xxhash64("_row"), f"_n{own}")
-        crossed = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"_n{other}") - 1))
-        placed = sized.fillna(1, ["_n_left", "_n_right"]).withColumns({own: stripe, other: crossed})
-        placed = placed.select(*rows.columns, "_n_right", F.struct("_left", "_right", *on).alias("_tile"))
-        # Without one type on both sides, Spark would cast the tiles, shuffle them again and pack them into few tasks.
-        return fan_out(placed.withColumn("_tile", F.col("_tile").cast(dict(placed.dtypes)["_tile"])), "_tile")
+        numbered = join_on(rows.withColumn("_row", F.monotonically_increasing_id()), grids, on)
+        stripes = [f"pmod(xxhash64(_row), _n{own}) AS {own}", f"explode(sequence(0L, _n{other} - 1)) AS {other}"]
+        return fan_out(numbered.selectExpr(*map(quoted, rows.columns), *stripes, "_grid", "_n_right"), *tile)
 
     partners = stamp(tiled(right, "_right", "_left").drop(*on, "_n_right"), _met=True)
-    joined = tiled(left, "_left", "_right").join(partners.hint("merge"), "_tile", "left")
+    joined = tiled(left, "_left", "_right").join(partners.hint("merge"), tile, "left")
     # A left row that went to several tiles has partners, so a tile that happens to hold none of them adds no row.
-    return joined.where("_met OR _n_right = 1").drop("_tile", "_n_right", "_met")
+    return joined.where("_met OR _n_right = 1").drop(*tile, "_n_right", "_met")

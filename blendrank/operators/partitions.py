@@ -1,11 +1,14 @@
 """Sizing work for tasks where Spark cannot see its cost in the bytes of the input."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blendrank.functions.quoting import quoted_list
+# Any further crowd holds under a thousandth of the rows, and is handled like an ordinary key.
+MAX_CROWDS = 1_000
 
 
 def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
@@ -15,10 +18,32 @@ def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
     """
     if not keys:
         return rows.count()
-    largest = rows.groupBy(F.expr(f"xxhash64({quoted_list(keys)})")).count().orderBy(F.desc("count")).first()
+    largest = rows.groupBy(F.xxhash64(*keys)).count().orderBy(F.desc("count")).first()
     return largest["count"] if largest else 0
 
 
+@dataclass(frozen=True)
+class Crowds:
+    """The most frequent keys of a table, by their hashes. It is false if there are none."""
+
+    key_hash: Column
+    hashes: Sequence[int]
+
+    @classmethod
+    def among(cls, rows: DataFrame, keys: Sequence[Column | str], more_than: int) -> Self:
+        key_hash = F.xxhash64(*keys)
+        sizes = rows.groupBy(key_hash).count().where(f"count > {more_than}")
+        return cls(key_hash, [row[0] for row in sizes.orderBy(F.desc("count")).take(MAX_CROWDS)])
+
+    def __bool__(self) -> bool:
+        return bool(self.hashes)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys and those of the crowds, from any table that has the key columns."""
+        is_member = self.key_hash.isin(*self.hashes)
+        return rows.where(~is_member), rows.where(is_member)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core some rows if a scan has too few splits. A large table is left where it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

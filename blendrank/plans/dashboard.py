@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from blendrank.football import ENTRY, IDENTITY
 from blendrank.operators.columns import select_columns
 from blendrank.operators.joins import join_on, left_join_many, merge_join
+from blendrank.operators.partitions import Crowds
 from blendrank.operators.ranking import with_ordinal
 from blendrank.operators.reshape import first_per_key
 from blendrank.operators.views import latest_snapshot
@@ -26,13 +27,12 @@ def board(history: DataFrame, columns: Sequence[str] | None = None) -> DataFrame
     return select_columns(latest_snapshot(history), columns or history.columns)
 
 
-def join_projections(adp: DataFrame, projections: DataFrame, max_projections: int | None = None) -> DataFrame:
+def join_projections(adp: DataFrame, projections: DataFrame, crowds: Crowds | None = None) -> DataFrame:
     """Each list row with every projection of its name (without periods), team, position and date, if any.
 
-    ``max_projections`` bounds the projections of one list row. Give it where they are not stored, since counting
-    them would build them twice.
+    Give the ``crowds`` of projections that are not stored, since looking for them would build the history twice.
     """
-    return left_join_many(without_periods(adp), without_periods(projections), ENTRY, max_projections, merge_join)
+    return left_join_many(without_periods(adp), without_periods(projections), ENTRY, crowds, merge_join)
 
 
 def join_roster(rows: DataFrame, roster: DataFrame) -> DataFrame:
@@ -41,18 +41,18 @@ def join_roster(rows: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def player_summary(
-    adp: DataFrame, projections: DataFrame, roster: DataFrame, max_projections: int | None = None
+    adp: DataFrame, projections: DataFrame, roster: DataFrame, crowds: Crowds | None = None
 ) -> DataFrame:
     """The ADP history with its projections and roster ids. No list row is lost; repeats on any side multiply."""
-    return join_roster(join_projections(adp, projections, max_projections), roster)
+    return join_roster(join_projections(adp, projections, crowds), roster)
 
 
 def player_trend(
-    adp: DataFrame, projections: DataFrame, roster: DataFrame, player: str, max_projections: int | None = None
+    adp: DataFrame, projections: DataFrame, roster: DataFrame, player: str, crowds: Crowds | None = None
 ) -> DataFrame:
     """One player's summary rows as chart points, numbered from 1 in time. ``player`` is a name without periods."""
     sides = named(adp, player), named(projections, player).select(*ENTRY), named(roster, player, "display_name")
-    points = materialize(player_summary(*sides, max_projections).select("index", *TREND_COLUMNS))
+    points = materialize(player_summary(*sides, crowds).select("index", *TREND_COLUMNS))
     return number_points(points).select("point_no", *TREND_COLUMNS)
 
 

@@ -7,16 +7,19 @@ from blendrank.concurrency import concurrently
 from blendrank.football import ENTRY, LABELS, LEAGUES, STATS, Leagues
 from blendrank.functions.numbers import bad_number_reason, is_bad_number, number_value
 from blendrank.functions.scoring import score
+from blendrank.functions.text import normalize_name
 from blendrank.operators.columns import add_suffix, blend, drop_suffixed, select_columns, stamp
 from blendrank.operators.joins import join_suffixed, left_join_many, merge_join, suffix_shared
-from blendrank.operators.partitions import largest_group
+from blendrank.operators.partitions import Crowds
 from blendrank.operators.views import latest_date, on_dates
 from blendrank.plans.captures import line_cards, list_rows
-from blendrank.plans.identity import without_periods
 from blendrank.plans.lines import pivot_lines
 from blendrank.schemas import projections_history
 from blendrank.sources.quarantine import Quarantine
 
+# A player with more baseline rows than this on one date has too many pairs for an ordinary join.
+MAX_PLAIN_REPEATS = 100
+
 
 def usable_baseline(baseline: DataFrame, quarantine: Quarantine | None = None) -> DataFrame:
     """The baseline rows whose stats are all numbers or null. The others are refused."""
@@ -57,14 +60,15 @@ def with_scores(rows: DataFrame, forecast: str, leagues: Leagues = LEAGUES, suff
     )
 
 
-def most_repeats(baseline: DataFrame) -> int:
-    """A bound on the baseline rows of one player, team, position and date, with or without the name's periods."""
-    return largest_group(without_periods(baseline), ENTRY)
+def repeated_entries(baseline: DataFrame) -> Crowds:
+    """The players and dates that crowd the history. Periods are ignored, so the summary's join can use them too."""
+    key = [normalize_name(name) if name == "player" else name for name in ENTRY]
+    return Crowds.among(baseline, key, more_than=MAX_PLAIN_REPEATS)
 
 
-def pair_with_blends(own: DataFrame, blended: DataFrame, max_repeats: int) -> DataFrame:
+def pair_with_blends(own: DataFrame, blended: DataFrame, crowds: Crowds) -> DataFrame:
     """Each baseline row (``_espn``) with every blend (``_dk``) of its player, team, position and date, if any."""
-    return left_join_many(*suffix_shared(own, blended, ENTRY, ("_espn", "_dk")), ENTRY, max_repeats, merge_join)
+    return left_join_many(*suffix_shared(own, blended, ENTRY, ("_espn", "_dk")), ENTRY, crowds, merge_join)
 
 
 def build_projections(
@@ -72,22 +76,22 @@ def build_projections(
     baseline: DataFrame,
     leagues: Leagues = LEAGUES,
     quarantine: Quarantine | None = None,
-    max_repeats: int | None = None,
+    crowds: Crowds | None = None,
 ) -> DataFrame:
     """The projections history, from cards and baseline rows as text.
 
     A player without cards has null blended columns, and one with only cards is absent. The lists have no ids to
     tell repeats or namesakes apart, so k rows of one player, team, position and date give k * k rows. A caller
-    that has counted the :func:`most_repeats` already passes them as ``max_repeats``.
+    that has found the :func:`repeated_entries` already passes them as ``crowds``.
     """
-    typed, wide_lines, repeats = concurrently(
+    typed, wide_lines, repeated = concurrently(
         baseline.sparkSession,
         lambda: select_columns(typed_baseline(baseline, quarantine), [*ENTRY, *STATS]),
         lambda: pivot_lines(lines, quarantine),
-        lambda: most_repeats(baseline) if max_repeats is None else max_repeats,
+        lambda: repeated_entries(baseline) if crowds is None else crowds,
     )
     blended = with_scores(blends(typed, wide_lines), "vegas", leagues)
-    paired = pair_with_blends(with_scores(typed, "espn", leagues), blended, repeats)
+    paired = pair_with_blends(with_scores(typed, "espn", leagues), blended, repeated)
     return select_columns(paired, projections_history(leagues).names)
 
 

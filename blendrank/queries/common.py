@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from blendrank.concurrency import concurrently
+from blendrank.operators.partitions import Crowds
 from blendrank.plans.adp import latest_list, typed_adp
-from blendrank.plans.projections import build_projections, latest_inputs, most_repeats, unpaired_projections
+from blendrank.plans.projections import build_projections, latest_inputs, repeated_entries, unpaired_projections
 from blendrank.sources.scratch import new_folder
 from blendrank.sources.tables import Tables
 from blendrank.sources.versioned import VersionedTable
@@ -31,10 +32,10 @@ def latest_projections(tables: Tables) -> DataFrame:
     return build_projections(*latest_inputs(tables.prop_lines, tables.baseline_raw))
 
 
-def bounded_projections(lines: DataFrame, baseline: DataFrame) -> tuple[DataFrame, int]:
-    """The projections history, with a bound on the rows that it has for any one list row."""
-    repeats = most_repeats(baseline)
-    return build_projections(lines, baseline, max_repeats=repeats), repeats**2
+def projections_and_crowds(lines: DataFrame, baseline: DataFrame) -> tuple[DataFrame, Crowds]:
+    """The projections history, with the keys that a join to it has to split."""
+    crowds = repeated_entries(baseline)
+    return build_projections(lines, baseline, crowds=crowds), crowds
 
 
 def latest_unpaired_projections(tables: Tables, only_blended: bool = False) -> DataFrame:

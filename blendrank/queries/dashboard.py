@@ -16,7 +16,7 @@ from blendrank.operators.views import search_many, sorted_page
 from blendrank.plans import dashboard
 from blendrank.plans.adp import build_adp, latest_list, typed_adp, with_adp_ranks, with_list_order
 from blendrank.plans.identity import named
-from blendrank.queries.common import bounded_projections, latest_projections, output_warehouse
+from blendrank.queries.common import latest_projections, output_warehouse, projections_and_crowds
 from blendrank.sources.tables import Tables
 
 FEATURED_PLAYER = "DJ Quorvane"
@@ -64,21 +64,21 @@ def board_sorted_page(
 def player_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ADP history with its projections and roster ids."""
     tables = Tables(spark, data_dir)
-    adp, (projections, bound) = concurrently(
-        spark, lambda: build_adp(tables.adp_raw), lambda: bounded_projections(tables.prop_lines, tables.baseline_raw)
+    adp, (projections, crowds) = concurrently(
+        spark, lambda: build_adp(tables.adp_raw), lambda: projections_and_crowds(tables.prop_lines, tables.baseline_raw)
     )
-    return dashboard.player_summary(adp, projections, tables.players, bound)
+    return dashboard.player_summary(adp, projections, tables.players, crowds)
 
 
 def player_trend(spark: SparkSession, data_dir: str, player: str = FEATURED_PLAYER) -> DataFrame:
     """One player's ADP and ranks over time. The name is given without periods."""
     tables = Tables(spark, data_dir)
-    adp, (projections, bound) = concurrently(
+    adp, (projections, crowds) = concurrently(
         spark,
         lambda: with_list_order(with_adp_ranks(typed_adp(tables.adp_raw))),
-        lambda: bounded_projections(named(tables.prop_lines, player), named(tables.baseline_raw, player)),
+        lambda: projections_and_crowds(named(tables.prop_lines, player), named(tables.baseline_raw, player)),
     )
-    return dashboard.player_trend(adp, projections, tables.players, player, bound)
+    return dashboard.player_trend(adp, projections, tables.players, player, crowds)
 
 
 def player_directory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from blendrank.operators import columns, extract, reshape, views
 from blendrank.plans import adp, dashboard, lines, projections
 from blendrank.plans.captures import PAGE_LABELS, label_value
 from blendrank.plans.identity import without_periods
-from blendrank.queries.common import bounded_projections, latest_projections, output_warehouse
+from blendrank.queries.common import latest_projections, output_warehouse, projections_and_crowds
 from blendrank.queries.dashboard import FEATURED_PLAYER, adp_board, player_directory, player_summary, projections_board
 from blendrank.sources.database import in_process_database
 from blendrank.sources.roster import read_roster
@@ -137,8 +137,9 @@ def linear_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_baseline_blended(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each baseline row, by ``row_id``, with the blends that it is paired with."""
-    listed, blends = _baseline_text(spark, data_dir), drop_source_columns(spark, data_dir)
-    return projections.pair_with_blends(projections.typed_baseline(listed), blends, projections.most_repeats(listed))
+    listed = _baseline_text(spark, data_dir)
+    typed, crowds = projections.typed_baseline(listed), projections.repeated_entries(listed)
+    return projections.pair_with_blends(typed, drop_source_columns(spark, data_dir), crowds)
 
 
 def _blend_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -240,8 +241,8 @@ def normalize_team(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_adp_projections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each list row with its projections of the same day."""
     tables = Tables(spark, data_dir)
-    history, bound = bounded_projections(tables.prop_lines, tables.baseline_raw)
-    return dashboard.join_projections(_typed_adp(spark, data_dir), history, bound)
+    history, crowds = projections_and_crowds(tables.prop_lines, tables.baseline_raw)
+    return dashboard.join_projections(_typed_adp(spark, data_dir), history, crowds)
 
 
 def join_roster(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from blendrank.football import STARTER_SLOTS, STATS
-from blendrank.operators import joins, ranking
+from blendrank.operators import joins, partitions, ranking
 from blendrank.operators.joins import left_join_many
 from blendrank.operators.partitions import largest_group
+from blendrank.plans import projections
 from blendrank.queries import sql
 from blendrank.queries.catalog import QUERIES
 from tests import builders as b
@@ -20,6 +21,7 @@ from tests.compare import assert_matches_sql, assert_rows
 def tiny_limits(monkeypatch):
     """Makes nearly every group of the test tables count as a crowd."""
     monkeypatch.setattr(joins, "TILE_ROWS", 2)
+    monkeypatch.setattr(projections, "MAX_PLAIN_REPEATS", 1)
     monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", 2)
 
 
@@ -30,7 +32,9 @@ def test_the_largest_group_counts_null_keys_too(spark):
 
 
 @pytest.mark.usefixtures("tiny_limits")
-def test_tiles_hold_every_pair_once(spark):
+@pytest.mark.parametrize("max_crowds", [1, 1_000])
+def test_tiles_hold_every_pair_once(spark, monkeypatch, max_crowds):
+    monkeypatch.setattr(partitions, "MAX_CROWDS", max_crowds)
     # The rows of each key on the left and on the right.
     sizes = {"both": (9, 7), "left": (9, 1), "right": (1, 9), "only left": (9, 0), "only right": (0, 9), None: (3, 3)}
     sizes |= {"few": (1, 1), "alone": (1, 0)}

@@ -12,7 +12,7 @@ from tests import brute_force
 FRAGMENTS = [
     *("<div>", "</div>", "<DIV CLASS='x y'>", '<div class=" x  y " title="a>b">', "<div class=y title=T>", "<div/>"),
     *("<li>", "</li>", "<a>", "</a>", "</A >", "<a href=/x/>", "<b>", "</b>", "</p>"),
-    *("<br>", "</br>", "<img src='>'/>"),
+    *("<br>", "</br>", "<img src='>'/>", "<b title='<a>'>", '<b title="<!--">'),
     *("<!-- <a>no</a> -->", "<script>s='<a>'</script>", "<STYLE>a>b{}</STYLE>", "<!DOCTYPE html>"),
     *("word", " ", "\n", "&amp;", "&nbsp;", "&#233;", "1 < 2", "é🔥"),
 ]
@@ -30,6 +30,15 @@ def test_agrees_with_a_document_tree(fragments, card):
     assert PageReader(layout).read(html) == brute_force.read_page(html, layout)
 
 
+@settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=12))
+def test_earlier_pages_never_change_how_a_page_is_read(fragments):
+    html, layout = "".join(fragments), Layout(FIELDS)
+    reader = PageReader(layout)
+    for cut in range(len(html) + 1):
+        assert reader.read(html[:cut]) == PageReader(layout).read(html[:cut])
+
+
 @pytest.mark.parametrize(
     ("html", "expected"),
     [
