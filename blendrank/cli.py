@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from blendrank import schemas
-from blendrank.jobs import repairs
+from blendrank.jobs import repairs, status
 from blendrank.jobs.backfill import backfill
 from blendrank.jobs.export import export_histories
 from blendrank.jobs.ingest import run_daily_ingest
@@ -56,6 +56,15 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     log.info("replaced %d ADP snapshots and restated %d projection snapshots", len(replaced), len(restated))
 
 
+def _status(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the newest stored and refused records. Fails if a history lacks one of the given dates."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for report in (status.snapshot_totals(warehouse, args.dates), status.refusal_counts(warehouse, args.dates)):
+        report.orderBy(report["date"].desc(), *report.columns).show(args.rows, truncate=False)
+    if missing := status.missing_snapshots(warehouse, args.dates or []):
+        raise SystemExit("no rows are stored for " + ", ".join(f"{name} on {date}" for name, date in missing))
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the dashboard's tables."""
     refresh_dashboard(spark, args.warehouse, args.roster, args.output, args.roster_format)
@@ -112,6 +121,10 @@ def _parser() -> argparse.ArgumentParser:
     repair = command(_repair, "tables", "warehouse")
     repair.add_argument("--loaded-since", type=dt.date.fromisoformat, help="ignore late rows loaded before this day")
 
+    check = command(_status, "warehouse")
+    check.add_argument("--dates", **dates)
+    check.add_argument("--rows", type=int, default=20, help="rows to show")
+
     refresh = command(_refresh, "warehouse", "roster", "output")
     refresh.add_argument("--roster-format", choices=["parquet", "csv"], default="parquet")
 

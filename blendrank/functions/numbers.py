@@ -56,3 +56,10 @@ def _value(text: str) -> str:
 def rounded(value: Column | str) -> Column:
     """Six decimals, so that sums which differ only by floating-point noise compare as equal."""
     return F.round(value, 6)
+
+
+def correlation(x: str, y: str) -> Column:
+    """Aggregate: Pearson's r, null for a constant side, where Spark's ``corr`` fails in ANSI mode."""
+    paired_x, paired_y = F.when(F.isnotnull(y), F.col(x)), F.when(F.isnotnull(x), F.col(y))
+    both_vary = (F.min(paired_x) < F.max(paired_x)) & (F.min(paired_y) < F.max(paired_y))
+    return F.when(both_vary, F.regr_sxy(y, x) / F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))

@@ -4,12 +4,13 @@ import datetime as dt
 import logging
 import zlib
 from collections.abc import Collection, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blendrank.concurrency import concurrently
 from blendrank.functions.dates import is_dated
 from blendrank.operators.views import on_dates, snapshot_dates
 from blendrank.plans.adp import adp_from_pages
@@ -67,14 +68,17 @@ def ingest(
     needed = [F.col("source").isin(*_SOURCES[name]) & is_dated(dates) for name, dates in due.items()]
     sources = [source for name in due for source in _SOURCES[name]]
     parsed = materialize(parse_captures(captures.where(reduce(or_, needed)), sources))
-    for name, dates in due.items():
+
+    def load(name: str, dates: list[dt.date]) -> None:
+        log.info("%s: loading %d dates, %s to %s", name, len(dates), dates[0], dates[-1])
         with warehouse.quarantine(run_label(name, dates)) as quarantine:
             rows = _BUILDERS[name](parsed, quarantine)
         if replace:
             warehouse.history(name).replace(rows, dates)
         else:
             warehouse.history(name).append_snapshots(rows)
-        log.info("%s: loaded %d dates, %s to %s", name, len(dates), dates[0], dates[-1])
+
+    concurrently(warehouse.spark, *(partial(load, name, dates) for name, dates in due.items()))
 
 
 def run_label(job: str, dates: Sequence[dt.date]) -> str:

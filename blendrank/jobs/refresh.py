@@ -24,13 +24,18 @@ def publish_dashboard(
     adp: DataFrame, projections: DataFrame, roster: DataFrame, output: str
 ) -> dict[str, VersionedTable]:
     """Replace both boards, the summary and the directory. Readers keep a table's old rows until the new are whole."""
+    spark = adp.sparkSession
     contents = {
-        "projections_board": board(projections),
-        "adp_board": board(adp),
-        "player_summary": player_summary(adp, projections, roster),
-        "player_directory": player_directory(adp, roster),
+        "projections_board": partial(board, projections),
+        "adp_board": partial(board, adp),
+        "player_summary": partial(player_summary, adp, projections, roster),
+        "player_directory": partial(player_directory, adp, roster),
     }
-    spark = adp.sparkSession
-    tables = {name: VersionedTable(spark, f"{output}/{name}", rows.schema) for name, rows in contents.items()}
-    concurrently(spark, *(partial(tables[name].publish, rows) for name, rows in contents.items()))
-    return tables
+
+    def publish(name: str) -> VersionedTable:
+        rows = contents[name]()
+        table = VersionedTable(spark, f"{output}/{name}", rows.schema)
+        table.publish(rows)
+        return table
+
+    return dict(zip(contents, concurrently(spark, *(partial(publish, name) for name in contents))))

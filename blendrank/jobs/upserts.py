@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendrank.operators.reshape import last_per_key
-from blendrank.plans.lines import SERIES, named_numbers
+from blendrank.plans.lines import NEWEST_CARD, SERIES, named_numbers
 from blendrank.schemas import DATE, DOUBLE, LONG, TEXT, TIMESTAMP, schema
 from blendrank.sources.quarantine import Quarantine, screen
 from blendrank.sources.scratch import materialize
@@ -21,7 +21,6 @@ CURRENT_ROSTER = schema(
     gsis_id=TEXT, display_name=TEXT, team_abbr=TEXT, position=TEXT, status=TEXT, updated_at=TIMESTAMP
 )
 
-_NEWEST_CARD = ("date", "captured_at", "line_id")
 _EPOCH = dt.datetime(1900, 1, 1)
 _MICROSECOND = dt.timedelta(microseconds=1)
 
@@ -49,14 +48,14 @@ def merge_lines_by_week(lines: DataFrame, table: VersionedTable) -> None:
     if (version := table.version()) >= 0:
         lines = lines.where(load_day >= (_EPOCH + version * _MICROSECOND).date())
     pending = named_numbers(lines).withColumn("week", F.trunc(load_day, "week"))
-    newest = last_per_key(pending.select("week", "loaded_at", *CURRENT_LINES.names), ["week", *SERIES], _NEWEST_CARD)
+    newest = last_per_key(pending.select("week", "loaded_at", *CURRENT_LINES.names), ["week", *SERIES], NEWEST_CARD)
     batches = materialize(newest.sortWithinPartitions("week"))
     for week, last_arrival in sorted(batches.groupBy("week").agg(F.max("loaded_at")).collect()):
         _merge_numbers(batches.where(F.col("week") == week), table, (last_arrival - _EPOCH) // _MICROSECOND)
 
 
 def _merge_numbers(cards: DataFrame, table: VersionedTable, version: int | None = None) -> None:
-    table.publish(last_per_key(table.read().union(cards.select(*CURRENT_LINES.names)), SERIES, _NEWEST_CARD), version)
+    table.publish(last_per_key(table.read().union(cards.select(*CURRENT_LINES.names)), SERIES, NEWEST_CARD), version)
 
 
 def merge_roster(delivery: DataFrame, table: VersionedTable, quarantine: Quarantine | None = None) -> None:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blendrank.football import IDENTITY, STATS
+from blendrank.football import IDENTITY, LEAGUES, STATS, Weights
+from blendrank.functions.scoring import score
 from blendrank.operators.joins import join_on
 from blendrank.operators.reshape import stack
 from blendrank.sources.scratch import materialize
@@ -40,6 +41,24 @@ def learn_blend_weights(unpaired: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
+def weighted_points(unpaired: DataFrame, line_weights: Weights, rules: Weights = LEAGUES["l1"]) -> DataFrame:
+    """Each player's best ``baseline_points`` and best ``weighted_points``, over their rows with all eight figures.
+
+    Every figure is moved towards its line by the stat's weight, or all the way if no weight was learned for it.
+    """
+
+    def mixed(stat: str) -> Column:
+        figure = F.col(f"{stat}_espn")
+        return figure + (F.coalesce(f"{stat}_dk", figure) - figure) * line_weights.get(stat, 1.0)
+
+    complete = unpaired.dropna(subset=["player", *(f"{stat}_espn" for stat in STATS)])
+    return (
+        complete.withColumns({stat: mixed(stat) for stat in STATS})
+        .groupBy(*IDENTITY)
+        .agg(F.max(score(rules, "_espn")).alias("baseline_points"), F.max(score(rules)).alias("weighted_points"))
+    )
+
+
 def _bundled_examples(unpaired: DataFrame, results: DataFrame) -> DataFrame:
     """One row for the ``n`` examples that share a player, a stat and a baseline figure.
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from blendrank.football import IDENTITY
 from blendrank.models.linear import LinearModel, indicator, position_indicators
 from blendrank.operators.joins import join_on
+from blendrank.plans.accuracy import scored_results
 from blendrank.plans.draft import draft_sheet
-from blendrank.plans.market import scored_results
 
 
 def season_examples(projections: DataFrame, adp: DataFrame, results: DataFrame) -> DataFrame:

@@ -72,6 +72,24 @@ def best_available_by_pick(sheet: DataFrame, picks: int = 150, choices: int = 3)
     return best.select("pick", "position", "choice", "player", "team", "points_l1", "adp")
 
 
+def cost_of_waiting(sheet: DataFrame, teams: int = 12, picks: int = 150) -> DataFrame:
+    """For each pick of a snake draft and each position, the points lost by leaving it until the team's next turn.
+
+    The teams pick in turn, forwards and then backwards. ``cost`` is null where nobody of the position should be
+    left by then, and a team's last pick has no rows.
+    """
+    if teams < 1:
+        raise ValueError("a draft needs at least one team")
+    best = materialize(best_available_by_pick(sheet, picks, choices=1).drop("choice", "team", "adp"))
+    teams_behind = teams - 1 - (F.col("pick") - 1) % teams
+    now = best.withColumn("next_pick", F.col("pick") + 2 * teams_behind + 1).where(F.col("next_pick") <= picks)
+    later = best.withColumnsRenamed({name: f"next_{name}" for name in ("pick", "player", "points_l1")})
+    cost = rounded(F.col("points_l1") - F.col("next_points_l1")).alias("cost")
+    return now.join(later, ["next_pick", "position"], "left").select(
+        "pick", "next_pick", "position", "player", "points_l1", "next_player", "next_points_l1", cost
+    )
+
+
 def team_position_totals(sheet: DataFrame) -> DataFrame:
     """Projected points by team and position, with subtotals. ``level`` tells a subtotal from a null in the data."""
     level = F.lit(["team_position", "team", "position", "all"])[F.grouping_id().cast("int")]

@@ -14,6 +14,7 @@ from blendrank.operators.reshape import last_per_key, pivot_unique
 from blendrank.sources.quarantine import Quarantine
 
 SERIES = ("player", "stat")
+NEWEST_CARD = ("date", "captured_at", "line_id")
 
 
 def with_line(lines: DataFrame) -> DataFrame:

@@ -1,12 +1,11 @@
-"""The sportsbook against the baseline: how much it covers, where it disagrees, and which of the two was right."""
+"""The sportsbook against the baseline: how much it covers, where it disagrees, and whether drafters follow it."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blendrank.football import ENTRY, IDENTITY, LEAGUES, STATS
-from blendrank.functions.numbers import parse_number, rounded
-from blendrank.functions.scoring import score
-from blendrank.operators.joins import join_on, join_suffixed
+from blendrank.football import IDENTITY, LEAGUES, STATS
+from blendrank.functions.numbers import correlation, parse_number, rounded
+from blendrank.operators.joins import join_suffixed
 from blendrank.operators.ranking import with_ranks
 from blendrank.operators.reshape import stack
 from blendrank.plans.identity import without_periods
@@ -69,49 +68,6 @@ def source_gap_by_stat(wide_lines: DataFrame, baseline: DataFrame) -> DataFrame:
     )
 
 
-def scored_results(results: DataFrame) -> DataFrame:
-    """The season results that have all eight stats, with their ``actual_points`` in the first league."""
-    points = score(LEAGUES["l1"]).alias("actual_points")
-    return results.dropna(subset=list(STATS)).select("result_id", *IDENTITY, points)
-
-
-def forecast_accuracy(unpaired: DataFrame, results: DataFrame) -> DataFrame:
-    """Per date and position, the mean error of both forecasts against the real season, and how often the blend won.
-
-    As in the history, each baseline score of a player and date competes with each of their blended scores. These
-    pairs are counted, not built: when the errors are ranked, a baseline error's rank among both forecasts minus its
-    rank among its own kind is the number of blends that beat it.
-    """
-    outcomes = scored_results(results).where(F.isnotnull("player")).groupBy(*IDENTITY, "actual_points")
-    sides = {False: {"points": "espn_projections_l1"}, True: {"points": "vegas_projections_l1"}}
-    contest = [*ENTRY, "actual_points", "n_results"]
-    judged = join_on(unpaired, outcomes.agg(F.count("*").alias("n_results")), IDENTITY)
-    error = F.abs(F.col("points") - F.col("actual_points"))
-    errors = (
-        stack(judged, contest, "is_blend", sides)
-        .where(F.isnotnull("points"))
-        .select(*contest, "is_blend", error.alias("error"), rounded(error).alias("compared"))
-    )
-    ranks = {"among_both": [], "among_own": ["is_blend"]}
-    ranked = with_ranks(materialize(errors), "compared", ranks, by=contest, ties="first")
-    contests = ranked.groupBy(*contest).agg(
-        F.expr("n_results * count_if(is_blend) * count_if(NOT is_blend) AS n_pairs"),
-        F.expr("avg(error) FILTER (WHERE NOT is_blend) AS baseline_error"),
-        F.expr("avg(error) FILTER (WHERE is_blend) AS blend_error"),
-        F.expr("n_results * sum(BIGINT(among_both - among_own)) FILTER (WHERE NOT is_blend) AS n_won"),
-    )
-    return (
-        contests.where("n_pairs > 0")
-        .groupBy("date", "position")
-        .agg(
-            F.expr("sum(n_pairs) AS n_pairs"),
-            F.expr("sum(baseline_error * n_pairs) / sum(n_pairs) AS mae_baseline"),
-            F.expr("sum(blend_error * n_pairs) / sum(n_pairs) AS mae_blend"),
-            F.expr("sum(n_won) AS n_blend_closer"),
-        )
-    )
-
-
 def lines_lead_draft_position(projections: DataFrame, adp: DataFrame, max_lag_days: int = 3) -> DataFrame:
     """The correlation of a day's change in blended score with the change in ADP 0 to ``max_lag_days`` days later.
 
@@ -136,13 +92,6 @@ def lines_lead_draft_position(projections: DataFrame, adp: DataFrame, max_lag_da
     paired = changes.withColumns({f"adp_change_{lag}": days_away("adp_change", lag) for lag in lags})
     measured = paired.where(F.isnotnull("score_change")).agg(
         *(F.count(f"adp_change_{lag}").alias(f"n_{lag}") for lag in lags),
-        *(_correlation("score_change", f"adp_change_{lag}").alias(f"r_{lag}") for lag in lags),
+        *(correlation("score_change", f"adp_change_{lag}").alias(f"r_{lag}") for lag in lags),
     )
     return stack(measured, [], "lag_days", {lag: {"n_pairs": f"n_{lag}", "correlation": f"r_{lag}"} for lag in lags})
-
-
-def _correlation(x: str, y: str) -> Column:
-    """Pearson's r, null for a constant side, where Spark's ``corr`` fails in ANSI mode."""
-    paired_x = F.when(F.isnotnull(y), F.col(x))
-    both_vary = (F.min(paired_x) < F.max(paired_x)) & (F.min(y) < F.max(y))
-    return F.when(both_vary, F.regr_sxy(y, x) / F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))

@@ -106,11 +106,15 @@ def unpaired_projections(lines: DataFrame, baseline: DataFrame, only_blended: bo
     return select_columns(add_suffix(scored, STATS, "_dk"), projections_history().names)
 
 
+def carded_players(lines: DataFrame) -> DataFrame:
+    """The names and dates that get a blend, because they have a card for one of the stats."""
+    return lines.where(F.col("stat").isin(*LABELS.values())).select("player", "date").distinct()
+
+
 def projection_counts(lines: DataFrame, baseline: DataFrame) -> DataFrame:
     """``n_projections``: the rows that :func:`build_projections` gives each player, team, position and date."""
-    carded = lines.where(F.col("stat").isin(*LABELS.values())).select("player", "date").distinct()
     listed = usable_baseline(baseline).groupBy(*ENTRY).count()
-    both = merge_join(listed, stamp(carded, carded=True), ["player", "date"], "left")
+    both = merge_join(listed, stamp(carded_players(lines), carded=True), ["player", "date"], "left")
     return both.selectExpr(*ENTRY, "if(carded, count * count, count) AS n_projections")
 
 

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blendrank.football import ENTRY
 from blendrank.functions.text import name_key, normalize_name
 from blendrank.operators.components import connected_components
 from blendrank.operators.edit_distance import edit_distance_join
-from blendrank.operators.joins import join_on
+from blendrank.operators.joins import join_on, merge_join
 from blendrank.operators.reshape import first_per_key, union_batches
+from blendrank.plans.projections import carded_players, unpaired_projections
 from blendrank.sources.scratch import materialize
 
 
@@ -39,6 +41,19 @@ def suggest_name_matches(lines: DataFrame, baseline: DataFrame, max_distance: in
     return unmatched.join(nearest, "folded").select("player", "suggestion", "distance", "n_nearest")
 
 
+def recovered_blends(lines: DataFrame, baseline: DataFrame, max_distance: int = 1) -> DataFrame:
+    """The blended scores that players lack only because the sportsbook spells their name differently.
+
+    A name that the baseline never has is read as its suggestion, unless several are equally near. There is one row
+    per player and date that has cards under such spellings only, with the best score of each forecast.
+    """
+    suggestions = suggest_name_matches(lines, baseline, max_distance).where(F.col("n_nearest") == 1)
+    respelled = lines.join(materialize(suggestions), "player").withColumn("player", F.col("suggestion"))
+    blended = unpaired_projections(respelled, baseline, only_blended=True)
+    scores = [F.max(name).alias(name) for name in ("espn_projections_l1", "vegas_projections_l1")]
+    return merge_join(blended.groupBy(*ENTRY).agg(*scores), carded_players(lines), ["player", "date"], "anti")
+
+
 def player_identity_clusters(sources: Sequence[DataFrame], roster: DataFrame) -> DataFrame:
     """Every spelling with the least name and the size of its cluster.
 

@@ -22,6 +22,11 @@ def best_available_by_pick(spark: SparkSession, data_dir: str, picks: int = 150,
     return draft.best_available_by_pick(draft_sheet(spark, data_dir), picks, choices)
 
 
+def cost_of_waiting(spark: SparkSession, data_dir: str, teams: int = 12, picks: int = 150) -> DataFrame:
+    """Which position to fill now: the points that each loses by the same team's next pick in a snake draft."""
+    return draft.cost_of_waiting(draft_sheet(spark, data_dir), teams, picks)
+
+
 def team_position_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projected points by team and position, with subtotals."""
     return draft.team_position_totals(draft_sheet(spark, data_dir))

@@ -1,14 +1,13 @@
 """Queries that start from saved pages."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blendrank.functions.markup import Layout, Selector
+from blendrank.jobs import status
 from blendrank.jobs.ingest import ingest, run_daily_ingest
-from blendrank.operators.columns import stamp
 from blendrank.operators.extract import extract_cards
 from blendrank.plans.captures import line_cards, list_rows, parse_captures
-from blendrank.queries.common import output_warehouse
+from blendrank.queries.common import output_folder, output_warehouse
 from blendrank.sources.scratch import materialize
 from blendrank.sources.tables import Tables
 
@@ -20,18 +19,13 @@ def daily_ingest_run(spark: SparkSession, data_dir: str, output: str | None = No
     tables, warehouse = Tables(spark, data_dir), output_warehouse(spark, output)
     ingest(tables.page_captures, warehouse, ["projections"])
     run_daily_ingest(spark, tables.path("page_captures"), warehouse.root)
+    return status.snapshot_totals(warehouse)
 
-    projections = warehouse.projections.read().select(
-        "date", "player", F.col("espn_projections_l1").alias("value"), F.col("vegas_projections_l1").alias("blended")
-    )
-    adp = warehouse.adp.read().select("date", "player", F.col("adp").alias("value"))
-    stored = stamp(projections, history="projections").unionByName(stamp(adp, history="adp"), allowMissingColumns=True)
-    return stored.groupBy("history", "date").agg(
-        F.count("*").alias("n_rows"),
-        F.countDistinct("player").alias("n_players"),
-        F.sum("value").alias("total"),
-        F.sum("blended").alias("blended_total"),
-    )
+
+def quarantine_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """What the collection run refused: the pages, cards, cells and rows of each date, by reason."""
+    captures = Tables(spark, data_dir).path("page_captures")
+    return status.refusal_counts(run_daily_ingest(spark, captures, output_folder(spark, output)))
 
 
 def ingest_projections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blendrank.plans import adp_trends, lines, market
+from blendrank.plans import accuracy, adp_trends, lines, market
 from blendrank.plans.adp import typed_adp, with_adp_ranks
 from blendrank.plans.projections import unpaired_projections
 from blendrank.queries.common import publish
@@ -29,7 +29,13 @@ def source_gap_by_stat(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether blended scores came closer to the real season than baseline scores, by date and position."""
     tables = Tables(spark, data_dir)
-    return market.forecast_accuracy(_blended(tables), tables.season_results)
+    return accuracy.forecast_accuracy(_blended(tables), tables.season_results)
+
+
+def adp_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the order in which players were drafted foretold their real season, by date and position."""
+    tables = Tables(spark, data_dir)
+    return accuracy.adp_accuracy(typed_adp(tables.adp_raw), tables.season_results)
 
 
 def lines_lead_draft_position(spark: SparkSession, data_dir: str, max_lag_days: int = 3) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blendrank.football import IDENTITY
+from blendrank.football import IDENTITY, Weights
 from blendrank.models import blend_weights, fair_adp, missing_lines, season_points
 from blendrank.queries.common import draft_day_snapshots, latest_unpaired_projections, output_folder, publish
 from blendrank.queries.draft import draft_sheet
@@ -20,6 +20,16 @@ def learn_blend_weights(spark: SparkSession, data_dir: str, output: str | None =
     return publish(blend_weights.learn_blend_weights(blended, tables.season_results), output, "blend_weights")
 
 
+def weighted_blend_board(spark: SparkSession, data_dir: str, line_weights: Weights | None = None) -> DataFrame:
+    """The latest projections with each line trusted only as far as its stat's weight says.
+
+    Before a season, pass the weights that were learned from the last one. By default they come from these tables.
+    """
+    if line_weights is None:
+        line_weights = dict(learn_blend_weights(spark, data_dir).select("stat", "line_weight").collect())
+    return blend_weights.weighted_points(latest_unpaired_projections(Tables(spark, data_dir)), line_weights)
+
+
 def predict_missing_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The line that the sportsbook would post for each figure on the latest baseline list."""
     tables = Tables(spark, data_dir)

@@ -12,6 +12,12 @@ def suggest_name_matches(spark: SparkSession, data_dir: str, max_distance: int =
     return spellings.suggest_name_matches(tables.prop_lines, tables.baseline_raw, max_distance)
 
 
+def recovered_blends(spark: SparkSession, data_dir: str, max_distance: int = 1) -> DataFrame:
+    """The blended scores that the exact join loses, rebuilt under the suggested spellings."""
+    tables = Tables(spark, data_dir)
+    return spellings.recovered_blends(tables.prop_lines, tables.baseline_raw, max_distance)
+
+
 def player_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All spellings of a player, grouped through similar names and shared roster ids."""
     tables = Tables(spark, data_dir)

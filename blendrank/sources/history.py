@@ -19,11 +19,25 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT {columns} WHERE false")
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A Parquet table with its columns in the declared order. A table not yet written has no rows."""
-    if not files.exists(spark, path):
+def read_or_empty(
+    spark: SparkSession, path: str, schema: StructType, dates: Collection[dt.date] | None = None
+) -> DataFrame:
+    """A Parquet table with its columns in the declared order. A table not yet written has no rows.
+
+    With ``dates``, only their folders are listed and read, however many others there are.
+    """
+    folders = [path] if files.exists(spark, path) else []
+    if folders and dates is not None:
+        folders = [f"{path}/date={date}" for date in folder_dates(spark, path) if date in dates]
+    if not folders:
         return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(path).to(schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).to(schema)
+
+
+def folder_dates(spark: SparkSession, path: str) -> list[dt.date]:
+    """The dates that have a folder in a table, in ascending order."""
+    folders = [name for name in files.children(spark, path) if name.startswith("date=")]
+    return [dt.date.fromisoformat(name.removeprefix("date=")) for name in folders]
 
 
 def partition_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
@@ -41,8 +55,7 @@ class History:
 
     def read(self, dates: Collection[dt.date] | None = None) -> DataFrame:
         """All snapshots, or only the folders of ``dates``."""
-        rows = read_or_empty(self.spark, self.path, self.schema)
-        return rows if dates is None else rows.where(is_dated(dates))
+        return read_or_empty(self.spark, self.path, self.schema, dates)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are. Appending a run twice stores it twice."""

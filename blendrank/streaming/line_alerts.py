@@ -1,18 +1,25 @@
 """Raise an alert when a line moves sharply, and correct the alerts when late cards arrive."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from blendrank.operators.columns import stamp
 from blendrank.operators.reshape import last_per_key
-from blendrank.plans.lines import SERIES, daily_lines, line_move_alerts, named_numbers
-from blendrank.schemas import DATE, DOUBLE, LONG, TEXT, TIMESTAMP, schema
+from blendrank.plans.lines import NEWEST_CARD, SERIES, daily_lines, line_move_alerts, named_numbers
+from blendrank.schemas import DATE, DOUBLE, LONG, TEXT, TIMESTAMP, extended, schema
 from blendrank.sources.history import History
+from blendrank.sources.versioned import VersionedTable
 from blendrank.streaming.runner import BatchedTable, start_job
 
 DAILY_LINES = schema(player=TEXT, stat=TEXT, date=DATE, captured_at=TIMESTAMP, line_id=LONG, line=DOUBLE)
 ALERTS = schema(player=TEXT, stat=TEXT, date=DATE, line=DOUBLE, previous_date=DATE, previous_line=DOUBLE)
 
+# Cards that are later than this count all the same, but cost one read of the whole history.
+_USUAL_LATENESS = dt.timedelta(days=7)
+
 
 def alerts_table(spark: SparkSession, output: str) -> History:
     return History(spark, f"{output}/line_move_alerts", ALERTS)
@@ -24,20 +31,34 @@ def start_line_alerts(
     """Maintain :func:`alerts_table`.
 
     A card can change the alerts of its own date and of later ones, so a batch recomputes them from its first date
-    on. Of the time before, only each series' last line is shuffled.
+    on. It reads the last few days for that. Of the time before, each series' last line is kept in a table.
     """
-    seen = BatchedTable(lines.sparkSession, f"{output}/daily_lines", DAILY_LINES)
-    alerts = alerts_table(lines.sparkSession, output)
+    spark = lines.sparkSession
+    seen = BatchedTable(spark, f"{output}/daily_lines", DAILY_LINES)
+    condensed = VersionedTable(spark, f"{output}/earlier_lines", extended(DAILY_LINES, horizon=DATE))
+    alerts = alerts_table(spark, output)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         seen.append(daily_lines(batch), batch_id)
-        dates = seen.dates(batch_id)
-        if not dates:
+        touched, dates = seen.dates(batch_id), seen.dates()
+        if not touched:
             return
-        stored, is_recent = seen.read(), F.col("date") >= dates[0]
-        last_before = last_per_key(stored.where(~is_recent), SERIES, ["date", "captured_at", "line_id"])
-        daily = daily_lines(stored.where(is_recent)).unionByName(last_before)
-        alerts.replace(line_move_alerts(daily, min_move), [date for date in seen.dates() if date >= dates[0]])
+        horizon = min(touched[0], dates[-1] - _USUAL_LATENESS)
+        recent = seen.read([date for date in dates if date >= horizon])
+        daily = daily_lines(recent).unionByName(_last_lines_before(horizon, seen, condensed))
+        alerts.replace(line_move_alerts(daily, min_move), [date for date in dates if date >= touched[0]])
 
     posted = named_numbers(lines).where(F.col("line") > 0).select(*DAILY_LINES.names)
     return start_job(posted, handle_batch, output, "line_alerts", interval)
+
+
+def _last_lines_before(horizon: dt.date, seen: BatchedTable, condensed: VersionedTable) -> DataFrame:
+    """Move ``condensed`` to ``horizon``: forward by taking in the days between, backward by starting afresh."""
+    stored = condensed.read()
+    reached = row.horizon if (row := stored.first()) else dt.date.min
+    start = reached if reached <= horizon else dt.date.min
+    missing = [date for date in seen.dates() if start <= date < horizon]
+    if missing or reached > horizon:
+        earlier = stored.where(F.col("horizon") <= horizon).drop("horizon").unionByName(seen.read(missing))
+        condensed.publish(stamp(last_per_key(earlier, SERIES, NEWEST_CARD), horizon=horizon))
+    return condensed.read().drop("horizon")

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from blendrank.operators.views import on_dates
 from blendrank.schemas import LONG, extended
 from blendrank.sources import files
-from blendrank.sources.history import partition_writer, read_or_empty
+from blendrank.sources.history import folder_dates, partition_writer, read_or_empty
 from blendrank.sources.scratch import short_lived_tables
 
 
@@ -44,19 +43,17 @@ class BatchedTable:
     schema: StructType
 
     def read(self, dates: Collection[dt.date] | None = None, before_batch: int | None = None) -> DataFrame:
-        rows = read_or_empty(self.spark, self.path, extended(self.schema, batch=LONG))
-        if dates is not None:
-            rows = on_dates(rows, dates)
+        rows = read_or_empty(self.spark, self.path, extended(self.schema, batch=LONG), dates)
         if before_batch is not None:
             rows = rows.where(F.col("batch") < before_batch)
         return rows.drop("batch")
 
     def dates(self, batch_id: int | None = None) -> list[dt.date]:
         """The dates that have rows, or rows of one batch, in ascending order. Only folder names are read."""
-        folders = [name for name in files.children(self.spark, self.path) if name.startswith("date=")]
-        if batch_id is not None:
-            folders = [name for name in folders if files.exists(self.spark, f"{self.path}/{name}/batch={batch_id}")]
-        return [dt.date.fromisoformat(name.removeprefix("date=")) for name in folders]
+        dates = folder_dates(self.spark, self.path)
+        if batch_id is None:
+            return dates
+        return [date for date in dates if files.exists(self.spark, f"{self.path}/date={date}/batch={batch_id}")]
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         arranged = rows.select(*self.schema.names).hint("rebalance", "date").withColumn("batch", F.lit(batch_id))

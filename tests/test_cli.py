@@ -1,5 +1,7 @@
 import json
 
+import pytest
+
 from blendrank.cli import main
 from blendrank.jobs.export import import_histories
 from blendrank.queries.catalog import QUERIES
@@ -42,6 +44,15 @@ def test_from_rows_and_pages_to_the_dashboard_and_a_database(spark, tmp_path):
         assert_rows(import_histories(spark, database)["adp"].select("player", "adp"), [("Ann", 1.0)])
 
 
+def test_the_status_fails_for_a_date_whose_pages_were_all_refused(spark, tmp_path, capsys):
+    pages = [b.capture("adp", b.adp_page()), b.capture("baseline", "<h1>New look")]
+    captures = Tables(spark, b.write_tables(tmp_path, page_captures=pages)).path("page_captures")
+    run("ingest", "--captures", captures, "--warehouse", tmp_path / "warehouse")
+    with pytest.raises(SystemExit, match=f"^no rows are stored for projections on {b.day(1)}$"):
+        run("status", "--warehouse", tmp_path / "warehouse", "--dates", b.day(1))
+    assert "short page: 0 matches of player" in capsys.readouterr().out
+
+
 def test_a_stream_stops_when_the_waiting_files_are_done(spark, awkward_dir, tmp_path):
     rows = Tables(spark, awkward_dir).adp_raw
     rows.write.parquet(str(tmp_path / "inbox"))

@@ -12,7 +12,7 @@ from blendrank.layouts import LAYOUTS
 from blendrank.queries import audits, histories, ingest, sql, steps
 from blendrank.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.builders import CARD_CLASS, adp_page, capture, card, read_rows, write_tables
+from tests.builders import CARD_CLASS, adp_page, capture, card, day, read_rows, write_tables
 from tests.compare import assert_matches_sql, assert_rows, duckdb_over
 
 
@@ -150,3 +150,16 @@ def test_short_pages_are_quarantined_and_long_ones_cut(spark, tmp_path):
     assert_rows(rows.select("capture_id", "row_no"), [(long["capture_id"], at) for at in range(50)])
     expected = [("page", short["capture_id"], "short page: 49 matches of player")]
     assert_rows(warehouse.refused().select("kind", "capture_id", "reason"), expected)
+
+
+def test_the_quarantine_report_counts_every_kind_of_refusal(spark, tmp_path):
+    cards = capture("lines", card("Ann", "Over 1") + card("Ann", "Over 2") + card(None) * 2, page_key="Ints")
+    listed, lost = capture("adp", adp_page().replace(">3.5<", ">--<")), capture("baseline", None, on=2)
+    report = ingest.quarantine_report(spark, write_tables(tmp_path, page_captures=[cards, cards, listed, lost]))
+    expected = [
+        (day(1), "card", "no player", 2, cards["capture_id"]),
+        (day(1), "cell", "conflicting values", 1, None),
+        (day(1), "row", "adp is not a number", 2, listed["capture_id"]),
+        (day(2), "page", "no html", 1, lost["capture_id"]),
+    ]
+    assert_rows(report, expected)

@@ -54,6 +54,16 @@ def test_suggestions_equal_a_search_of_all_pairs(spark, request, tables):
     assert_rows(names.suggest_name_matches(spark, data_dir), expected)
 
 
+def test_blends_are_recovered_only_for_a_sole_suggestion_without_cards_of_its_own(spark, tmp_path):
+    listed = ["T.E. Dogwood", "Rae Birch", "Jon Alder", "Jan Alder"]
+    baseline = [b.baseline_row(name, {"rec_tds": "1"}, on) for name in listed for on in (1, 2)]
+    cards = [b.line(name, "Rec_TDs", "2") for name in ("TE Dogwood", "Ray Birch", "Rae Birch", "Jen Alder", None)]
+    cards += [b.line("Ray Birch", "Rec_TDs", "3", on=2)] * 2
+    recovered = names.recovered_blends(spark, b.write_tables(tmp_path, baseline_raw=baseline * 2, prop_lines=cards))
+    expected = [("T.E. Dogwood", b.day(1), 6.0, 12.0), ("Rae Birch", b.day(2), 6.0, 18.0)]
+    assert_rows(recovered.drop("team", "position"), expected)
+
+
 @pytest.fixture
 def tiny_arrow_batches(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
