@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from blendrank import schemas
 from blendrank.jobs import repairs, status
 from blendrank.jobs.backfill import backfill
-from blendrank.jobs.export import export_histories
+from blendrank.jobs.export import export_histories, load_from_database
 from blendrank.jobs.ingest import run_daily_ingest
 from blendrank.jobs.refresh import refresh_dashboard
 from blendrank.queries.catalog import QUERIES
@@ -72,10 +72,19 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append snapshots of both histories to a SQL database."""
-    options = json.loads(Path(args.connection).read_text(encoding="utf-8"))
     warehouse = Warehouse(spark, args.warehouse)
     histories = {name: warehouse.history(name).read(args.dates) for name in HISTORY_TABLES}
-    export_histories(spark, histories, SqlDatabase(options.pop("url"), options))
+    export_histories(spark, histories, _database(args.connection))
+
+
+def _import(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load both histories from a SQL database."""
+    load_from_database(_database(args.connection), Warehouse(spark, args.warehouse))
+
+
+def _database(connection_file: str) -> SqlDatabase:
+    options = json.loads(Path(connection_file).read_text(encoding="utf-8"))
+    return SqlDatabase(options.pop("url"), options)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,8 +138,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--roster-format", choices=["parquet", "csv"], default="parquet")
 
     export = command(_export, "warehouse")
-    export.add_argument("--connection", required=True, help="JSON file with the JDBC url, user and password")
     export.add_argument("--dates", **dates)
+    for transfer in (export, command(_import, "warehouse")):
+        transfer.add_argument("--connection", required=True, help="JSON file with the JDBC url, user and password")
 
     stream = command(_stream, "output")
     stream.add_argument("job", choices=STREAMS)

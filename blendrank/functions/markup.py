@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from html import unescape
 from itertools import islice
 from operator import itemgetter
+from typing import Self
 
 # The void elements of the HTML standard, which hold nothing and have no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -64,6 +65,12 @@ class Layout:
     fields: Mapping[str, Selector]
     card: Selector | None = None
 
+    @classmethod
+    def from_settings(cls, settings: Mapping) -> Self:
+        """From plain data, such as ``{"card": {"tag": "li"}, "fields": {"link": {"tag": "a", "title": "More"}}}``."""
+        fields = {name: Selector(**selector) for name, selector in settings["fields"].items()}
+        return cls(fields, Selector(**settings["card"]) if "card" in settings else None)
+
 
 class PageReader:
     """Reads pages of one layout. Pages repeat their tags and much of their text, so each is examined only once."""
@@ -100,6 +107,7 @@ class PageReader:
                 found = _TOKEN.match(html, offset)
                 offset, markup = found.end(), found[1] or ""
                 token = *(self._known_tags.get(markup) or self._examine(markup)), unescape(found[2])
+                # Markup that holds another "<", or is cut off, could end differently on another page.
                 if n_swallowed := found[0].count("<") - 1:
                     next(islice(pieces, n_swallowed - 1, None))
                 elif offset < len(html):

@@ -7,11 +7,13 @@ segment to most of the text, so a common first name alone brings no two names to
 does not depend on its length.
 """
 
+import json
 from itertools import combinations, combinations_with_replacement, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blendrank.functions.quoting import quoted
 from blendrank.operators.partitions import fan_out
 
 # The change in length, followed by each intact segment and how far it has moved.
@@ -55,13 +57,12 @@ def _alignments(max_distance: int, segments: int) -> list[Alignment]:
 def _keyed(texts: DataFrame, alignments: list[Alignment], segments: int) -> DataFrame:
     """Each text once per alignment, with a hash of the candidate's length and its intact segments."""
     (text,) = texts.columns
-    table = F.expr(f"array({', '.join(f'array{alignment}' for alignment in alignments)})")
-    alignment = F.col("_alignment")
-    length = F.col("_length") - alignment[0]
+    table = F.from_json(F.lit(json.dumps(alignments)), "array<array<int>>")
+    length = "(_length - _alignment[0])"
     parts = [length]
     for at in range(1, len(alignments[0]), 2):
-        segment, shift = alignment[at], alignment[at + 1]
-        start, end = ((length * edge / segments).cast("int") for edge in (segment, segment + 1))
-        parts += [segment, F.substring(text, start + shift + 1, end - start)]
+        segment, shift = f"_alignment[{at}]", f"_alignment[{at + 1}]"
+        start, end = (f"INT({length} * ({segment} + {edge}) DIV {segments})" for edge in (0, 1))
+        parts += [segment, f"substring({quoted(text)}, {start} + {shift} + 1, {end} - {start})"]
     aligned = fan_out(texts).withColumn("_length", F.length(text)).withColumn("_alignment", F.explode(table))
-    return aligned.select(text, F.xxhash64(*parts).alias("_key"))
+    return aligned.selectExpr(quoted(text), f"xxhash64({', '.join(parts)}) AS _key")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Any further crowd holds under a thousandth of the rows, and is handled like an ordinary key.
@@ -50,8 +50,10 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores * 0.75 else scan
 
 
+def full_parallelism(spark: SparkSession) -> int:
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Full parallelism for rows that are about to multiply, which adaptive execution would pack into few tasks."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(full_parallelism(rows.sparkSession), *keys)

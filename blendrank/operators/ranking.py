@@ -8,8 +8,6 @@ pieces says where each one starts.
 ``max_group_rows`` saves the first count where the caller has a bound on the size of a group.
 """
 
-import math
-import sys
 from collections.abc import Mapping, Sequence
 from typing import Literal
 
@@ -18,7 +16,7 @@ from pyspark.sql import functions as F
 
 from blendrank.functions.quoting import quoted, quoted_list
 from blendrank.operators.joins import join_on
-from blendrank.operators.partitions import largest_group
+from blendrank.operators.partitions import full_parallelism, largest_group
 from blendrank.sources.scratch import materialize
 
 Scopes = Mapping[str, Sequence[str]]
@@ -29,8 +27,8 @@ MAX_WINDOW_ROWS = 200_000
 # A rank table compresses so well that its bytes alone would let far too large a one be broadcast.
 _MAX_BROADCAST_VALUES = 500_000
 
-# A band spans 1.6% of its values, and all doubles together fill under 100,000 bands.
-_BANDS_PER_LOG_UNIT = 64
+# Windows reach their tasks by hash, which evens out only if each task gets several.
+_BANDS_PER_TASK = 4
 
 # The low bits of monotonically_increasing_id count the rows of a partition.
 _PLACE_MASK = (1 << 33) - 1
@@ -45,8 +43,7 @@ def with_ranks(
     ties: Literal["mean", "first"] = "mean",
     max_group_rows: int | None = None,
 ) -> DataFrame:
-    """Rank a numeric column from 1 within ``by``. Tied rows share the mean of their places (1, 2.5, 2.5, 4) or the
-    first of them (1, 2, 2, 4).
+    """Rank a numeric column within ``by``. Ties share their mean place (1, 2.5, 2.5, 4) or their first (1, 2, 2, 4).
 
     ``ranks`` maps each new column to the columns that narrow its group further, as in
     ``{"overall_rank": [], "position_rank": ["position"]}``. A null or NaN value, or a null in a narrowing column,
@@ -111,10 +108,12 @@ def _places(rows: DataFrame, value: str, by: Sequence[str], scopes: Scopes, desc
     # Ties collapse here, before the shuffle, so a value that most rows share is one row from now on.
     tallies = materialize(rows.dropna(subset=value).groupBy(*groups, value).agg(F.count("*").alias("_n")))
     n_values = tallies.count()
-    needs_bands = n_values > MAX_WINDOW_ROWS and not _fits_windows(tallies, by)
 
     ordered = tallies.withColumn("_order", -F.col(value) if descending else F.col(value))
-    places = (_running_counts_in_bands if needs_bands else _running_counts)(ordered, by, scopes)
+    if n_values <= MAX_WINDOW_ROWS or _fits_windows(tallies, by):
+        places = _running_counts(ordered, by, scopes)
+    else:
+        places = _running_counts_in_bands(ordered, by, scopes)
     return places if n_values <= _MAX_BROADCAST_VALUES else places.hint("merge")
 
 
@@ -131,9 +130,12 @@ def _running_counts(tallies: DataFrame, by: Sequence[str], scopes: Scopes) -> Da
 
 
 def _running_counts_in_bands(tallies: DataFrame, by: Sequence[str], scopes: Scopes) -> DataFrame:
-    """:func:`_running_counts` with each band of neighbouring values in a window of its own."""
-    magnitude = F.least(F.log1p(F.abs("_order")), F.lit(math.log(sys.float_info.max)))
-    banded = tallies.withColumn("_band", F.floor(F.signum("_order") * magnitude * _BANDS_PER_LOG_UNIT))
+    """:func:`_running_counts` with each band of neighbouring values in a window of its own.
+
+    Bands end at sampled bounds, so they are of even size however the values cluster.
+    """
+    ranges = tallies.repartitionByRange(_BANDS_PER_TASK * full_parallelism(tallies.sparkSession), *by, "_order")
+    banded = materialize(ranges.withColumn("_band", F.spark_partition_id()))
     band = [*_finest_group(by, scopes), "_band"]
     sizes = banded.groupBy(*band).agg(F.sum("_n").alias("_n")).withColumn("_order", F.col("_band"))
     starts = _running_counts(sizes, by, scopes).select(

@@ -9,6 +9,7 @@ Mentions are thus never paired with roster entries, however common a name is.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blendrank.concurrency import concurrently
 from blendrank.football import IDENTITY, STATS
 from blendrank.functions.numbers import parse_number
 from blendrank.functions.text import loose_name_key, normalize_team
@@ -55,8 +56,11 @@ def link_players(lines: DataFrame, baseline: DataFrame, adp_raw: DataFrame, rost
     entries = roster.select(
         loose_name_key("display_name").alias("key"), F.col("team_abbr").alias("team"), "position", "status", "gsis_id"
     )
-    people = materialize(entries).where(F.isnotnull("gsis_id") & (F.col("key") != ""))
-    mentions = materialize(rows.select(*_MENTION).distinct().withColumn("key", loose_name_key("player")))
+    people, mentions = concurrently(
+        roster.sparkSession,
+        lambda: materialize(entries).where(F.isnotnull("gsis_id") & (F.col("key") != "")),
+        lambda: materialize(rows.select(*_MENTION).distinct().withColumn("key", loose_name_key("player"))),
+    )
     links = materialize(_look_up(_with_typos_corrected(mentions, people), _roster_index(people)))
     links = materialize(_split_namesakes_by_figure(links, baseline))
 

@@ -1,5 +1,7 @@
 """Queries that start from saved pages."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from blendrank.functions.markup import Layout, Selector
@@ -61,9 +63,11 @@ def extract_baseline_rows(spark: SparkSession, data_dir: str, output: str | None
 
 
 def extract_cards_by_selector(
-    spark: SparkSession, data_dir: str, layout: Layout = LINK_LIST, output: str | None = None
+    spark: SparkSession, data_dir: str, layout: Layout | Mapping = LINK_LIST, output: str | None = None
 ) -> DataFrame:
     """Cards of any site's pages, by the caller's selectors. The default takes the first link of each list item."""
+    if isinstance(layout, Mapping):
+        layout = Layout.from_settings(layout)
     with output_warehouse(spark, output).quarantine() as quarantine:
         return extract_cards(Tables(spark, data_dir).pages.select("page_id", "html"), layout, quarantine)
 

@@ -31,7 +31,7 @@ def read_or_empty(
         folders = [f"{path}/date={date}" for date in folder_dates(spark, path) if date in dates]
     if not folders:
         return empty_table(spark, schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders).to(schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).selectExpr(*map(quoted, schema.names))
 
 
 def folder_dates(spark: SparkSession, path: str) -> list[dt.date]:

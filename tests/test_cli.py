@@ -7,6 +7,7 @@ from blendrank.jobs.export import import_histories
 from blendrank.queries.catalog import QUERIES
 from blendrank.sources.database import in_process_database
 from blendrank.sources.tables import Tables
+from blendrank.sources.warehouse import Warehouse
 from blendrank.streaming.monitors import runs_table
 from tests import builders as b
 from tests.compare import assert_rows
@@ -28,6 +29,14 @@ def test_a_query_takes_parameters_and_saves_its_result(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "result")), [("Ann", 2.0), ("Bo", 1.0)])
 
 
+def test_selectors_can_be_given_as_json(spark, tmp_path):
+    tables = b.write_tables(tmp_path, pages=[{"page_id": 1, "html": "<p class='x y'><b>1</b><b title=T>2</b></p>"}])
+    layout = {"card": {"tag": "p", "css_class": "y"}, "fields": {"figure": {"tag": "b", "title": "T"}}}
+    options = "--tables", tables, "--parameters", json.dumps({"layout": layout}), "--save", tmp_path / "result"
+    run("query extract_cards_by_selector", *options)
+    assert_rows(spark.read.parquet(str(tmp_path / "result")), [(1, 0, "2")])
+
+
 def test_from_rows_and_pages_to_the_dashboard_and_a_database(spark, tmp_path):
     rows = [b.adp_row("Ann", "2"), b.adp_row("Ann", "1", minute=90)]
     tables = Tables(spark, b.write_tables(tmp_path, adp_raw=rows, page_captures=[b.capture("adp", b.adp_page(), on=2)]))
@@ -42,6 +51,8 @@ def test_from_rows_and_pages_to_the_dashboard_and_a_database(spark, tmp_path):
         (tmp_path / "connection.json").write_text(json.dumps({"url": database.url}))
         run("export", "--connection", tmp_path / "connection.json", "--dates", b.day(1), *warehouse)
         assert_rows(import_histories(spark, database)["adp"].select("player", "adp"), [("Ann", 1.0)])
+        run("import", "--connection", tmp_path / "connection.json", "--warehouse", tmp_path / "copy")
+    assert_rows(Warehouse(spark, str(tmp_path / "copy")).adp.read().select("player", "date"), [("Ann", b.day(1))])
 
 
 def test_the_status_fails_for_a_date_whose_pages_were_all_refused(spark, tmp_path, capsys):

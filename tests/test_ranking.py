@@ -77,6 +77,15 @@ def test_ordinals_follow_the_order(spark, window_limit):
     assert_rows(numbered, [(group, page, n) for group in pages for n, page in enumerate(sorted(pages[group]))])
 
 
+def test_values_that_lie_close_together_are_ranked_by_many_tasks(spark):
+    values = spark.range(600_000).selectExpr("100 + id / 1e9 AS value")
+    places = value_places(values, "value", [])
+    misplaced = F.count_if(F.expr("first_place != rint((value - 100) * 1e9) + 1"))
+    per_band = places.groupBy(F.spark_partition_id()).agg(F.count("*"), misplaced).collect()
+    assert sum(row[1] for row in per_band) == 600_000 and not any(row[2] for row in per_band)
+    assert max(row[1] for row in per_band) <= ranking.MAX_WINDOW_ROWS
+
+
 def test_a_crowd_of_copies_is_numbered_by_many_tasks(spark):
     ballast = F.sha2(F.hex("id"), 256).alias("text")
     copies = spark.range(0, 400_000, numPartitions=8).select(F.lit(1).alias("page"), ballast)
