@@ -65,6 +65,13 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> None:
         raise SystemExit("no rows are stored for " + ", ".join(f"{name} on {date}" for name, date in missing))
 
 
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of replaced snapshots, which are no longer read and may be deleted."""
+    for name in HISTORY_TABLES:
+        for folder in Warehouse(spark, args.warehouse).history(name).superseded():
+            print(folder)
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the dashboard's tables."""
     refresh_dashboard(spark, args.warehouse, args.roster, args.output, args.roster_format)
@@ -134,6 +141,8 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("--dates", **dates)
     check.add_argument("--rows", type=int, default=20, help="rows to show")
 
+    command(_superseded, "warehouse")
+
     refresh = command(_refresh, "warehouse", "roster", "output")
     refresh.add_argument("--roster-format", choices=["parquet", "csv"], default="parquet")
 

@@ -1,11 +1,8 @@
 """Load the histories from rows that were extracted earlier, for dates whose pages were not kept."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from blendrank.concurrency import concurrently
-from blendrank.football import LEAGUES
 from blendrank.plans.adp import build_adp
 from blendrank.plans.projections import build_projections
 from blendrank.sources.tables import Tables
@@ -22,9 +19,10 @@ def backfill(tables: Tables, warehouse: Warehouse) -> None:
 
 
 def backfill_projections(lines: DataFrame, baseline: DataFrame, warehouse: Warehouse) -> None:
-    build = partial(build_projections, lines, baseline, LEAGUES)
-    warehouse.load("projections_backfill", build, warehouse.projections.append_snapshots)
+    quarantine = warehouse.quarantine("projections_backfill")
+    quarantine.store_beside(warehouse.projections.replace, build_projections(lines, baseline, quarantine=quarantine))
 
 
 def backfill_adp(adp_raw: DataFrame, warehouse: Warehouse) -> None:
-    warehouse.load("adp_backfill", partial(build_adp, adp_raw), warehouse.adp.append_snapshots)
+    quarantine = warehouse.quarantine("adp_backfill")
+    quarantine.store_beside(warehouse.adp.replace, build_adp(adp_raw, quarantine))

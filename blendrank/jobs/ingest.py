@@ -58,7 +58,7 @@ def ingest(
     captured = snapshot_dates(captures)
     due = {}
     for name in histories:
-        stored = [] if replace else snapshot_dates(warehouse.history(name).read(captured))
+        stored = [] if replace else warehouse.history(name).dates(captured)
         if dates := [date for date in captured if date not in stored]:
             due[name] = dates
     if not due:
@@ -76,7 +76,7 @@ def ingest(
         if replace:
             warehouse.history(name).replace(rows, dates)
         else:
-            warehouse.history(name).append_snapshots(rows)
+            warehouse.history(name).append(rows)
 
     concurrently(warehouse.spark, *(partial(load, name, dates) for name, dates in due.items()))
 

@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blendrank.football import LEAGUES
 from blendrank.functions.dates import missed_its_day
 from blendrank.jobs.ingest import run_label
 from blendrank.operators.columns import stamp
@@ -30,12 +29,12 @@ def catch_up_adp(captures: DataFrame, warehouse: Warehouse) -> list[dt.date]:
     """Add the dates that have saved list pages but no stored row, with origin ``pages``."""
     history = adp_with_origin(warehouse)
     captured = snapshot_dates(captures.where(F.col("source") == "adp"))
-    missing = sorted(set(captured) - set(snapshot_dates(history.read(captured))))
+    missing = sorted(set(captured) - set(history.dates(captured)))
     if missing:
         parsed = materialize(parse_captures(on_dates(captures, missing), ["adp"]))
         with warehouse.quarantine(run_label("adp", missing)) as quarantine:
             rows = adp_from_pages(parsed, quarantine)
-        history.append_snapshots(stamp(rows, origin="pages"))
+        history.append(stamp(rows, origin="pages"))
     return missing
 
 
@@ -45,8 +44,8 @@ def replace_rerun_snapshots(adp_raw: DataFrame, warehouse: Warehouse) -> list[dt
     repeated = snapshot_dates(adp_raw.groupBy(*place).count().where(F.col("count") > 1))
     if repeated:
         cleaned = materialize(last_per_key(on_dates(adp_raw, repeated), place, ["captured_at", "row_id"]))
-        replace = partial(warehouse.adp.replace, dates=repeated)
-        warehouse.load(run_label("reruns", repeated), partial(build_adp, cleaned), replace)
+        quarantine = warehouse.quarantine(run_label("reruns", repeated))
+        quarantine.store_beside(partial(warehouse.adp.replace, dates=repeated), build_adp(cleaned, quarantine))
     return repeated
 
 
@@ -60,6 +59,7 @@ def restate_late_projections(
     late = union_batches(*(rows.select("date", "loaded_at") for rows in (lines, baseline))).where(missed_its_day())
     dates = snapshot_dates(late.where(F.col("loaded_at").cast("date") >= loaded_since) if loaded_since else late)
     if dates:
-        build = partial(build_projections, on_dates(lines, dates), on_dates(baseline, dates), LEAGUES)
-        warehouse.load(run_label("restated", dates), build, partial(warehouse.projections.replace, dates=dates))
+        quarantine = warehouse.quarantine(run_label("restated", dates))
+        rows = build_projections(on_dates(lines, dates), on_dates(baseline, dates), quarantine=quarantine)
+        quarantine.store_beside(partial(warehouse.projections.replace, dates=dates), rows)
     return dates

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blendrank.operators.columns import stamp
-from blendrank.operators.views import on_dates, snapshot_dates
+from blendrank.operators.views import on_dates
 from blendrank.sources.warehouse import HISTORY_TABLES, Warehouse
 
 
@@ -27,7 +27,10 @@ def snapshot_totals(warehouse: Warehouse, dates: Collection[dt.date] | None = No
 
 
 def refusal_counts(warehouse: Warehouse, dates: Collection[dt.date] | None = None) -> DataFrame:
-    """The quarantined records per date, kind and reason, with the first capture to look at, if they have one."""
+    """The quarantined records per date, kind and reason, with the first capture to look at, if they have one.
+
+    A record that several runs have refused, such as a load and its repair, counts for each.
+    """
     refused = warehouse.refused() if dates is None else on_dates(warehouse.refused(), dates)
     return refused.groupBy("date", "kind", "reason").agg(
         F.count("*").alias("n_records"), F.min("capture_id").alias("first_capture_id")
@@ -36,8 +39,5 @@ def refusal_counts(warehouse: Warehouse, dates: Collection[dt.date] | None = Non
 
 def missing_snapshots(warehouse: Warehouse, dates: Collection[dt.date]) -> list[tuple[str, dt.date]]:
     """Each history and date without a stored row, as when a site changed its markup and all pages were refused."""
-    return [
-        (name, date)
-        for name in HISTORY_TABLES
-        for date in sorted(set(dates) - set(snapshot_dates(warehouse.history(name).read(dates))))
-    ]
+    stored = {name: warehouse.history(name).dates(dates) for name in HISTORY_TABLES}
+    return [(name, date) for name in stored for date in sorted(dates) if date not in stored[name]]

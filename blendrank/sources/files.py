@@ -1,12 +1,16 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
+import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from blendrank.functions.quoting import quoted
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -15,12 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if it is absent."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted paths below a folder that match a glob pattern, relative to the folder; none if it is absent."""
+    file_system, location = _locate(spark, re.sub(r"[*?[\]{}]", r"\\\g<0>", folder) + f"/{pattern}")
+    depth = pattern.count("/") + 1
+    paths = (status.getPath().toString() for status in file_system.globStatus(location) or [])
+    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
 def qualified_uri(spark: SparkSession, path: str) -> str:
@@ -34,15 +38,30 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimizer knows to be empty."""
+    columns = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
+    return spark.sql(f"SELECT {columns} WHERE false")
+
+
+def read_folders(spark: SparkSession, folders: list[str], schema: StructType, **options: str) -> DataFrame:
+    """The Parquet files of any number of folders, with their columns in the declared order."""
+    if not folders:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).options(**options).parquet(*folders).selectExpr(*map(quoted, schema.names))
+
+
 class OwnFolder:
     """A folder with a new, unique name. Only such folders are ever removed, and only by the run that made them."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self._spark = spark
-        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
 
-    def remove(self) -> None:
-        file_system, location = _locate(self._spark, self.path)
+    def remove(self, parent: str | None = None) -> None:
+        """Remove the folder, or its namesake in ``parent``, as a partitioned write leaves one in each partition."""
+        file_system, location = _locate(self._spark, f"{parent}/{self.name}" if parent else self.path)
         file_system.delete(location, True)
 
     def remove_at_exit(self) -> None:

@@ -1,10 +1,19 @@
-"""Dated histories: Parquet tables with one folder per snapshot date."""
+"""Dated histories: Parquet tables that are partitioned by snapshot date and only ever appended to.
+
+    <table>/date=2025-08-29/write=0000000007-replace-<id>/part-*.parquet
+    <table>/_complete/write=0000000007-replace-<id>
+
+A write counts once it is marked complete, so it appears whole or not at all, also on object stores. A replacement
+hides the earlier writes of its dates instead of deleting them, so it cannot lose a snapshot or break a reader.
+"""
 
 import datetime as dt
+from collections import defaultdict
 from collections.abc import Collection
-from dataclasses import dataclass
+from functools import cache
+from posixpath import basename, dirname
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,74 +21,87 @@ from blendrank.functions.dates import is_dated
 from blendrank.functions.quoting import quoted
 from blendrank.sources import files
 
+Dates = Collection[dt.date]
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, in a form that the optimizer knows to be empty."""
-    columns = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
-    return spark.sql(f"SELECT {columns} WHERE false")
 
+class History:
+    """A table of snapshots, created by its first write. It expects one writer at a time."""
 
-def read_or_empty(
-    spark: SparkSession, path: str, schema: StructType, dates: Collection[dt.date] | None = None
-) -> DataFrame:
-    """A Parquet table with its columns in the declared order. A table not yet written has no rows.
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark, self.path, self.schema = spark, path, schema
+        self._own_replacements: dict[dt.date, list[files.OwnFolder]] = defaultdict(list)
 
-    With ``dates``, only their folders are listed and read, however many others there are.
-    """
-    folders = [path] if files.exists(spark, path) else []
-    if folders and dates is not None:
-        folders = [f"{path}/date={date}" for date in folder_dates(spark, path) if date in dates]
-    if not folders:
-        return empty_table(spark, schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders).selectExpr(*map(quoted, schema.names))
+    def read(self, dates: Dates | None = None) -> DataFrame:
+        """All snapshots, or those of ``dates``. Other dates are not even listed."""
+        current = [folder for writes in self._complete_writes(dates).values() for folder in _current(writes)]
+        return files.read_folders(self.spark, current, self.schema, basePath=self.path)
 
+    def dates(self, among: Dates | None = None) -> list[dt.date]:
+        """The dates that have rows, in ascending order. No data is read."""
+        return [
+            date
+            for date, writes in self._complete_writes(among).items()
+            if not files.exists(self.spark, f"{writes[-1]}/_EMPTY")
+        ]
 
-def folder_dates(spark: SparkSession, path: str) -> list[dt.date]:
-    """The dates that have a folder in a table, in ascending order."""
-    folders = [name for name in files.children(spark, path) if name.startswith("date=")]
-    return [dt.date.fromisoformat(name.removeprefix("date=")) for name in folders]
+    def superseded(self) -> list[str]:
+        """The folders that replacements have hidden, which an operator may delete."""
+        return [folder for writes in self._complete_writes().values() for folder in writes[: -len(_current(writes))]]
 
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows as they are, so a run that is appended twice is stored twice.
 
-def partition_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
-    """A writer that replaces just the partitions in ``rows``, each moved into place whole once it is written."""
-    return rows.write.partitionBy(*columns).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        A stream passes its ``batch_id`` with every write; a batch that is stored already is then skipped.
+        """
+        if batch_id is None:
+            self._mark_complete(self._write(rows, self._next_number(), "append"))
+        elif not files.children(self.spark, f"{self.path}/_complete", f"write={batch_id:010d}-*"):
+            self._mark_complete(self._write(rows, batch_id, "append"))
+
+    def replace(self, rows: DataFrame, dates: Dates | None = None) -> None:
+        """Make the snapshots of ``dates``, by default those in ``rows``, hold exactly their part of ``rows``."""
+        write = self._write(rows if dates is None else rows.where(is_dated(dates)), self._next_number(), "replace")
+        filled = set(map(_date_of, files.children(self.spark, self.path, f"date=*/{write.name}")))
+        emptied = set(dates or []) - filled
+        for date in emptied:
+            files.touch(self.spark, f"{self.path}/date={date}/{write.name}/_EMPTY")
+        self._mark_complete(write)
+        # A stream replaces the same dates again and again. Of its own writes, it keeps one more for running readers.
+        for date in filled | emptied:
+            self._own_replacements[date].append(write)
+            if len(self._own_replacements[date]) > 2:
+                self._own_replacements[date].pop(0).remove(parent=f"{self.path}/date={date}")
+
+    def _write(self, rows: DataFrame, number: int, kind: str) -> files.OwnFolder:
+        write = files.OwnFolder(self.spark, self.path, f"write={number:010d}-{kind}")
+        # Rebalancing gives few, full files per date and still spreads a large date over many tasks.
+        arranged = rows.selectExpr(*map(quoted, self.schema.names)).hint("rebalance", "date")
+        labelled = arranged.withColumn("write", F.lit(write.name.removeprefix("write=")))
+        labelled.write.partitionBy("date", "write").mode("append").parquet(self.path)
+        return write
 
+    def _mark_complete(self, write: files.OwnFolder) -> None:
+        files.touch(self.spark, f"{self.path}/_complete/{write.name}")
 
-@dataclass(frozen=True)
-class History:
-    """A table of snapshots, created by its first write. It expects one writer at a time."""
+    def _next_number(self) -> int:
+        earlier = files.children(self.spark, self.path, "date=*/write=*")
+        return max((int(folder.rpartition("=")[2].split("-")[0]) + 1 for folder in earlier), default=0)
 
-    spark: SparkSession
-    path: str
-    schema: StructType
+    def _complete_writes(self, dates: Dates | None = None) -> dict[dt.date, list[str]]:
+        """Each date's folders, oldest first."""
+        is_complete = cache(lambda name: files.exists(self.spark, f"{self.path}/_complete/{name}"))
+        days = "*" if dates is None else "{" + ",".join(map(str, set(dates))) + "}"
+        writes = defaultdict(list)
+        for folder in files.children(self.spark, self.path, f"date={days}/write=*"):
+            if is_complete(basename(folder)):
+                writes[_date_of(folder)].append(f"{self.path}/{folder}")
+        return writes
 
-    def read(self, dates: Collection[dt.date] | None = None) -> DataFrame:
-        """All snapshots, or only the folders of ``dates``."""
-        return read_or_empty(self.spark, self.path, self.schema, dates)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows as they are. Appending a run twice stores it twice."""
-        self._arranged(rows).write.partitionBy("date").mode("append").parquet(self.path)
+def _date_of(folder: str) -> dt.date:
+    return dt.date.fromisoformat(dirname(folder).removeprefix("date="))
 
-    def append_snapshots(self, rows: DataFrame) -> None:
-        """Add whole snapshots of dates that are not stored yet.
 
-        A stopped job leaves each date complete or absent, so the stored dates tell a restart what is left to do.
-        """
-        partition_writer(self._arranged(rows), "date").parquet(self.path)
-
-    def replace(self, rows: DataFrame, dates: Collection[dt.date]) -> None:
-        """Make the snapshots of ``dates`` hold exactly their part of ``rows``. Other dates are not touched."""
-        if not dates:
-            return
-        written = Observation()
-        arranged = self._arranged(rows.where(is_dated(dates)))
-        partition_writer(arranged.observe(written, F.collect_set("date").alias("dates")), "date").parquet(self.path)
-        for emptied in set(dates) - set(written.get["dates"]):
-            folder = f"{self.path}/date={emptied.isoformat()}"
-            if files.exists(self.spark, folder):
-                empty_table(self.spark, self.schema).drop("date").write.mode("overwrite").parquet(folder)
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gives few, full files per date and still spreads a large date over many tasks.
-        return rows.selectExpr(*map(quoted, self.schema.names)).hint("rebalance", "date")
+def _current(writes: list[str]) -> list[str]:
+    """The writes that make up a snapshot: its last replacement and all that came after."""
+    return writes[max((at for at, folder in enumerate(writes) if "-replace-" in basename(folder)), default=0) :]

@@ -1,14 +1,17 @@
 """Where refused pages, cards, cells and rows go, so that one bad record neither stops a run nor vanishes."""
 
+from collections.abc import Callable
 from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from blendrank.concurrency import concurrently
 from blendrank.functions.quoting import literal, quoted_list
 from blendrank.schemas import DATE, LONG, TEXT, schema
-from blendrank.sources.history import partition_writer, read_or_empty
+from blendrank.sources import files
+from blendrank.sources.history import Dates, History
+from blendrank.sources.versioned import VersionedTable
 
 SCHEMA = schema(kind=TEXT, reason=TEXT, capture_id=LONG, date=DATE, record=TEXT, run=TEXT)
 
@@ -16,13 +19,13 @@ SCHEMA = schema(kind=TEXT, reason=TEXT, capture_id=LONG, date=DATE, record=TEXT,
 class Quarantine:
     """Gathers what the steps inside a ``with`` block refuse, and stores it in one write when the block ends.
 
-    Records are filed under ``run``, a name or an expression over their date. Repeating a run replaces its records
-    instead of doubling them.
+    Records are filed under the name of their ``run``. Repeating a run replaces its records instead of doubling them.
     """
 
-    def __init__(self, path: str, run: str | Column = "full"):
-        self._path, self._run = path, run
+    def __init__(self, path: str, run: str = "full"):
+        self._folder, self._run = f"{path}/{run}", run
         self._refused: list[DataFrame] = []
+        self._by_date: History | None = None
 
     def add(self, kind: str, rows: DataFrame, reason: Column) -> None:
         """Refuse the rows for which ``reason`` is not null. Each is kept whole, as JSON."""
@@ -30,23 +33,36 @@ class Quarantine:
             name if name in rows.columns else f"CAST(NULL AS {SCHEMA[name].dataType.simpleString()}) AS {name}"
             for name in ("capture_id", "date")
         ]
-        record = f"to_json(struct({quoted_list(rows.columns)})) AS record"
+        labels = f"{literal(self._run)} AS run", f"{literal(kind)} AS kind", "_reason AS reason"
         refused = rows.withColumn("_reason", reason).where("_reason IS NOT NULL")
-        self._refused.append(refused.selectExpr(f"{literal(kind)} AS kind", "_reason AS reason", *traces, record))
+        record = f"to_json(struct({quoted_list(rows.columns)})) AS record"
+        self._refused.append(refused.selectExpr(*labels, *traces, record))
+
+    def store_beside(self, write: Callable[[DataFrame], None], kept: DataFrame, dates: Dates | None = None) -> None:
+        """Store the refused records while ``write`` stores the ``kept`` rows, in place of a ``with`` block.
+
+        Either write can be the one that a stop cuts off, so this is for jobs that do both again when restarted. A
+        run that rebuilds a few ``dates`` at a time names them, and keeps its records of the others.
+        """
+        concurrently(kept.sparkSession, lambda: self._store(dates), lambda: write(kept))
 
-    def store(self) -> None:
-        """Write the run's records now, for a caller that does so beside its own write. Call it at most once."""
+    def _store(self, dates: Dates | None = None) -> None:
         refused, self._refused = self._refused, []
-        if refused:
-            records = reduce(DataFrame.union, refused).withColumn("run", F.lit(self._run))
-            partition_writer(records, "run").parquet(self._path)
+        if not refused:
+            return
+        records = reduce(DataFrame.union, refused)
+        if dates is None:
+            VersionedTable(records.sparkSession, self._folder, SCHEMA).publish(records)
+        else:
+            self._by_date = self._by_date or History(records.sparkSession, self._folder, SCHEMA)
+            self._by_date.replace(records, dates)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
         if error is None:
-            self.store()
+            self._store()
 
 
 def screen(rows: DataFrame, kind: str, reason: Column, quarantine: Quarantine | None) -> DataFrame:
@@ -57,4 +73,8 @@ def screen(rows: DataFrame, kind: str, reason: Column, quarantine: Quarantine |
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return read_or_empty(spark, path, SCHEMA)
+    """The current records of all runs."""
+    runs = [f"{path}/{run}" for run in files.children(spark, path)]
+    whole = [folder for run in runs if (folder := VersionedTable(spark, run, SCHEMA).current_folder())]
+    by_date = [history.read() for run in runs if (history := History(spark, run, SCHEMA)).dates()]
+    return reduce(DataFrame.union, by_date, files.read_folders(spark, whole, SCHEMA))

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from blendrank.schemas import PAGE_CAPTURES
 from blendrank.sources import files
-from blendrank.sources.history import empty_table
 
 _LABELS = ("capture_id", "source", "page_key", "page_no", "date")
 
@@ -54,14 +53,10 @@ def write_saved_pages(captures: DataFrame, root: str) -> None:
 def read_saved_pages(spark: SparkSession, root: str, dates: Collection[dt.date] | None = None) -> DataFrame:
     """One row per file, with the five labels of its path and its whole text. ``dates`` limits what is listed."""
     wanted = None if dates is None else {f"date={date.isoformat()}" for date in dates}
-    folders = [
-        f"{root}/{source}/{day}"
-        for source in files.children(spark, root)
-        for day in files.children(spark, f"{root}/{source}")
-        if day.startswith("date=") and (wanted is None or day in wanted)
-    ]
+    saved = files.children(spark, root, "*/date=*")
+    folders = [f"{root}/{folder}" for folder in saved if wanted is None or folder.split("/")[1] in wanted]
     if not folders:
-        return empty_table(spark, PAGE_CAPTURES).select(*_LABELS, "html")
+        return files.empty_table(spark, PAGE_CAPTURES).select(*_LABELS, "html")
     pages = spark.read.format("binaryFile").options(pathGlobFilter="*.html", recursiveFileLookup=True).load(folders)
     return pages.select(*map(_label_from_path, _LABELS), F.col("content").cast("string").alias("html"))
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from blendrank.functions.quoting import quoted
 from blendrank.sources import files
-from blendrank.sources.history import empty_table
 
 _MARKER = "_PUBLISHED"
 
@@ -24,14 +24,12 @@ class VersionedTable:
 
     def version(self) -> int:
         """The number of the current version, or -1 before the first."""
-        current = self._current_folder()
-        return int(current[1:].split("-")[0]) if current else -1
+        current = self.current_folder()
+        return int(current.rpartition("/v")[2].split("-")[0]) if current else -1
 
     def read(self) -> DataFrame:
-        current = self._current_folder()
-        if current is None:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{current}")
+        current = self.current_folder()
+        return files.read_folders(self.spark, [current] if current else [], self.schema)
 
     def publish(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the table's content.
@@ -45,14 +43,14 @@ class VersionedTable:
         if version <= current:
             return
         folder = files.OwnFolder(self.spark, self.path, f"v{version:020d}")
-        rows.select(*self.schema.names).write.parquet(folder.path)
+        rows.selectExpr(*map(quoted, self.schema.names)).write.parquet(folder.path)
         files.touch(self.spark, f"{folder.path}/{_MARKER}")
         self._published.append(folder)
         if len(self._published) > self._versions_kept:
             self._published.pop(0).remove()
 
-    def _current_folder(self) -> str | None:
-        for name in reversed(files.children(self.spark, self.path)):
+    def current_folder(self) -> str | None:
+        for name in reversed(files.children(self.spark, self.path, "v*")):
             if files.exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
-                return name
+                return f"{self.path}/{name}"
         return None

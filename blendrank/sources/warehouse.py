@@ -1,11 +1,9 @@
 """The folder that the collection run writes to and the dashboard reads from."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from blendrank.concurrency import concurrently
 from blendrank.schemas import ADP_HISTORY, PROJECTIONS_HISTORY
 from blendrank.sources.history import History
 from blendrank.sources.quarantine import Quarantine, read_quarantine
@@ -31,20 +29,9 @@ class Warehouse:
     def adp(self) -> History:
         return self.history("adp")
 
-    def quarantine(self, run: str | Column = "full") -> Quarantine:
+    def quarantine(self, run: str = "full") -> Quarantine:
         return Quarantine(f"{self.root}/quarantine", run)
 
-    def load(
-        self, run: str | Column, build: Callable[[Quarantine], DataFrame], store: Callable[[DataFrame], None]
-    ) -> None:
-        """Store the rows that ``build`` keeps and, at the same time, the records that it refuses.
-
-        Either write can be the one that a stop cuts off, so this is for jobs that do both again when restarted.
-        """
-        quarantine = self.quarantine(run)
-        rows = build(quarantine)
-        concurrently(self.spark, quarantine.store, lambda: store(rows))
-
     def refused(self) -> DataFrame:
         """Everything that any run has quarantined."""
         return read_quarantine(self.spark, f"{self.root}/quarantine")

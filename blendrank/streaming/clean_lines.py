@@ -1,5 +1,7 @@
 """Load arriving sportsbook cards into a typed table, each exactly once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,15 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from blendrank.operators.views import snapshot_dates
 from blendrank.plans.lines import with_line
 from blendrank.schemas import DATE, DOUBLE, LONG, TEXT, schema
-from blendrank.sources.quarantine import Quarantine, screen
+from blendrank.sources.history import History
+from blendrank.sources.quarantine import screen
 from blendrank.sources.warehouse import Warehouse
-from blendrank.streaming.runner import BatchedTable, start_job
+from blendrank.streaming.runner import start_job
 
 CLEAN_LINES = schema(line_id=LONG, player=TEXT, stat=TEXT, line=DOUBLE, date=DATE)
 
 
-def clean_lines_table(spark: SparkSession, output: str) -> BatchedTable:
-    return BatchedTable(spark, f"{output}/clean_lines", CLEAN_LINES)
+def clean_lines_table(spark: SparkSession, output: str) -> History:
+    return History(spark, f"{output}/clean_lines", CLEAN_LINES)
 
 
 def start_clean_lines(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -29,10 +32,9 @@ def start_clean_lines(lines: DataFrame, output: str, interval: str | None = None
     reason = F.when(F.isnull("value"), "no value").when(F.isnull("line"), "value is not a number")
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        def new_cards(quarantine: Quarantine) -> DataFrame:
-            usable = screen(with_line(batch), "row", reason, quarantine).select(*CLEAN_LINES.names).distinct()
-            return usable.join(table.read(snapshot_dates(batch), before_batch=batch_id), "line_id", "anti")
-
-        warehouse.load(f"clean_lines_{batch_id}", new_cards, lambda cards: table.append(cards, batch_id))
+        quarantine = warehouse.quarantine(f"clean_lines_{batch_id}")
+        usable = screen(with_line(batch), "row", reason, quarantine).select(*CLEAN_LINES.names).distinct()
+        new_cards = usable.join(table.read(snapshot_dates(batch)), "line_id", "anti")
+        quarantine.store_beside(partial(table.append, batch_id=batch_id), new_cards)
 
     return start_job(lines, handle_batch, output, "clean_lines", interval)

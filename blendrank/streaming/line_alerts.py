@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blendrank.operators.columns import stamp
 from blendrank.operators.reshape import last_per_key
+from blendrank.operators.views import snapshot_dates
 from blendrank.plans.lines import NEWEST_CARD, SERIES, daily_lines, line_move_alerts, named_numbers
 from blendrank.schemas import DATE, DOUBLE, LONG, TEXT, TIMESTAMP, extended, schema
 from blendrank.sources.history import History
 from blendrank.sources.versioned import VersionedTable
-from blendrank.streaming.runner import BatchedTable, start_job
+from blendrank.streaming.runner import start_job
 
 DAILY_LINES = schema(player=TEXT, stat=TEXT, date=DATE, captured_at=TIMESTAMP, line_id=LONG, line=DOUBLE)
 ALERTS = schema(player=TEXT, stat=TEXT, date=DATE, line=DOUBLE, previous_date=DATE, previous_line=DOUBLE)
@@ -34,15 +35,16 @@ def start_line_alerts(
     on. It reads the last few days for that. Of the time before, each series' last line is kept in a table.
     """
     spark = lines.sparkSession
-    seen = BatchedTable(spark, f"{output}/daily_lines", DAILY_LINES)
+    seen = History(spark, f"{output}/daily_lines", DAILY_LINES)
     condensed = VersionedTable(spark, f"{output}/earlier_lines", extended(DAILY_LINES, horizon=DATE))
     alerts = alerts_table(spark, output)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        seen.append(daily_lines(batch), batch_id)
-        touched, dates = seen.dates(batch_id), seen.dates()
+        touched = snapshot_dates(batch)
         if not touched:
             return
+        seen.append(daily_lines(batch), batch_id)
+        dates = seen.dates()
         horizon = min(touched[0], dates[-1] - _USUAL_LATENESS)
         recent = seen.read([date for date in dates if date >= horizon])
         daily = daily_lines(recent).unionByName(_last_lines_before(horizon, seen, condensed))
@@ -52,7 +54,7 @@ def start_line_alerts(
     return start_job(posted, handle_batch, output, "line_alerts", interval)
 
 
-def _last_lines_before(horizon: dt.date, seen: BatchedTable, condensed: VersionedTable) -> DataFrame:
+def _last_lines_before(horizon: dt.date, seen: History, condensed: VersionedTable) -> DataFrame:
     """Move ``condensed`` to ``horizon``: forward by taking in the days between, backward by starting afresh."""
     stored = condensed.read()
     reached = row.horizon if (row := stored.first()) else dt.date.min

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from blendrank.operators.views import snapshot_dates
 from blendrank.plans.captures import parse_captures
 from blendrank.plans.projections import projections_from_pages
+from blendrank.sources.history import History
 from blendrank.sources.warehouse import Warehouse
-from blendrank.streaming.runner import BatchedTable, start_job
+from blendrank.streaming.runner import start_job
 
 _SOURCES = ("lines", "baseline")
 
@@ -22,16 +23,16 @@ def start_page_ingest(captures: DataFrame, output: str, interval: str | None = N
     touches is rebuilt from all its texts so far, together with its part of the quarantine.
     """
     warehouse = Warehouse(captures.sparkSession, output)
-    run_of_date = F.concat(F.lit("page_stream_"), F.col("date").cast("string"))
+    history, quarantine = warehouse.projections, warehouse.quarantine("page_stream")
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         dates = snapshot_dates(batch)
         if not dates:
             return
         parsed = parse_captures(batch, _SOURCES)
-        pages = BatchedTable(warehouse.spark, f"{output}/parsed_pages", parsed.schema)
-        pages.append(parsed.join(pages.read(dates, before_batch=batch_id), "capture_id", "anti"), batch_id)
-        build = partial(projections_from_pages, pages.read(dates))
-        warehouse.load(run_of_date, build, partial(warehouse.projections.replace, dates=dates))
+        pages = History(warehouse.spark, f"{output}/parsed_pages", parsed.schema)
+        pages.append(parsed.join(pages.read(dates), "capture_id", "anti"), batch_id)
+        rows = projections_from_pages(pages.read(dates), quarantine)
+        quarantine.store_beside(partial(history.replace, dates=dates), rows, dates)
 
     return start_job(captures.where(F.col("source").isin(*_SOURCES)), handle_batch, output, "page_ingest", interval)

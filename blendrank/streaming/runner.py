@@ -1,17 +1,11 @@
-"""What the streaming jobs share: the source, the start and a table that takes each batch once."""
+"""What the streaming jobs share: their source and their start."""
 
-import datetime as dt
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from blendrank.schemas import LONG, extended
-from blendrank.sources import files
-from blendrank.sources.history import folder_dates, partition_writer, read_or_empty
 from blendrank.sources.scratch import short_lived_tables
 
 
@@ -32,29 +26,3 @@ def start_job(
     writer = stream.writeStream.outputMode(mode).foreachBatch(short_lived_tables()(handle_batch))
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{output}/_progress/{name}").start()
-
-
-@dataclass(frozen=True)
-class BatchedTable:
-    """A table in folders ``date=<day>/batch=<id>``. A batch that is run again replaces only its own folders."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-
-    def read(self, dates: Collection[dt.date] | None = None, before_batch: int | None = None) -> DataFrame:
-        rows = read_or_empty(self.spark, self.path, extended(self.schema, batch=LONG), dates)
-        if before_batch is not None:
-            rows = rows.where(F.col("batch") < before_batch)
-        return rows.drop("batch")
-
-    def dates(self, batch_id: int | None = None) -> list[dt.date]:
-        """The dates that have rows, or rows of one batch, in ascending order. Only folder names are read."""
-        dates = folder_dates(self.spark, self.path)
-        if batch_id is None:
-            return dates
-        return [date for date in dates if files.exists(self.spark, f"{self.path}/date={date}/batch={batch_id}")]
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        arranged = rows.select(*self.schema.names).hint("rebalance", "date").withColumn("batch", F.lit(batch_id))
-        partition_writer(arranged, "date", "batch").parquet(self.path)

@@ -37,12 +37,14 @@ def test_selectors_can_be_given_as_json(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "result")), [(1, 0, "2")])
 
 
-def test_from_rows_and_pages_to_the_dashboard_and_a_database(spark, tmp_path):
+def test_from_rows_and_pages_to_the_dashboard_and_a_database(spark, tmp_path, capsys):
     rows = [b.adp_row("Ann", "2"), b.adp_row("Ann", "1", minute=90)]
     tables = Tables(spark, b.write_tables(tmp_path, adp_raw=rows, page_captures=[b.capture("adp", b.adp_page(), on=2)]))
     warehouse = "--warehouse", tmp_path / "warehouse"
     run("backfill", "--tables", tables.folder, *warehouse)
     run("repair", "--tables", tables.folder, *warehouse)
+    run("superseded", *warehouse)
+    assert f"nfl_adp/date={b.day(1)}/" in capsys.readouterr().out
     run("ingest", "--captures", tables.path("page_captures"), "--dates", b.day(2), *warehouse)
     run("refresh", "--roster", tables.path("players"), "--output", tmp_path / "dashboard", *warehouse)
     assert spark.read.parquet(str(tmp_path / "dashboard" / "player_summary" / "v*")).count() == 51

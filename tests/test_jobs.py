@@ -34,15 +34,15 @@ def pages_of(on: int) -> list[dict]:
 
 def test_a_run_that_dies_between_its_writes_goes_on_without_doubling(spark, tmp_path, warehouse, monkeypatch):
     captures = Tables(spark, b.write_tables(tmp_path, page_captures=pages_of(1) + pages_of(2))).path("page_captures")
-    append = History.append_snapshots
+    append = History.append
 
     def die_before_adp(history, rows):
-        if history == warehouse.adp:
+        if history.path == warehouse.adp.path:
             raise ConnectionError("cluster lost")
         append(history, rows)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(History, "append_snapshots", die_before_adp)
+        patch.setattr(History, "append", die_before_adp)
         run_daily_ingest(spark, captures, warehouse.root)
     written = set(warehouse.projections.read().inputFiles())
     assert written and warehouse.adp.read().isEmpty()

@@ -45,6 +45,10 @@ def test_replacing_touches_only_its_dates_and_can_empty_them(spark, history, new
     history.replace(materialize(frame(spark, [*new_rows, ("b", day(1), 9)], SNAPSHOTS)), [day(2), day(3), day(4)])
     assert_rows(history.read(), ROWS[:1] + new_rows)
     assert untouched in history.read().inputFiles()
+    assert history.dates() == [row[1] for row in ROWS[:1] + new_rows]
+    history.append(frame(spark, ROWS[-1:], SNAPSHOTS))
+    assert_rows(history.read([day(3)]), ROWS[-1:])
+    assert history.read([]).isEmpty()
 
 
 def test_a_failed_replacement_leaves_the_old_snapshots(spark, history):
@@ -54,6 +58,29 @@ def test_a_failed_replacement_leaves_the_old_snapshots(spark, history):
     assert_rows(history.read(), ROWS)
 
 
+def test_a_write_that_stops_before_its_mark_is_never_read(spark, history, monkeypatch):
+    def die(*_):
+        raise ConnectionError("cluster lost")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(files, "touch", die)
+        history.append(frame(spark, ROWS, SNAPSHOTS), batch_id=0)
+    assert history.dates() == [] and history.read().isEmpty()
+    for _ in range(2):
+        history.append(frame(spark, ROWS, SNAPSHOTS), batch_id=0)
+    assert_rows(history.read(), ROWS)
+
+
+def test_replacing_removes_nothing_that_an_earlier_run_wrote(spark, history):
+    History(spark, history.path, SNAPSHOTS).append(frame(spark, ROWS[:1], SNAPSHOTS))
+    (inherited,) = history.read().inputFiles()
+    for place in range(4):
+        history.replace(frame(spark, [("b", day(1), place)], SNAPSHOTS))
+    assert_rows(history.read(), [("b", day(1), 3)])
+    assert files.exists(spark, inherited)
+    assert_rows(spark.read.parquet(*history.superseded()).select("player", "place"), [("a", 1), ("b", 2)])
+
+
 def test_readers_never_see_an_unfinished_version(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SNAPSHOTS)
     assert table.read().isEmpty()
@@ -90,6 +117,9 @@ def test_repeating_a_run_does_not_double_its_quarantine(spark, tmp_path):
     assert kept.count() == 3
     expected = [("monday", "no name", day(2)), ("tuesday", "no name", day(2))]
     assert_rows(read_quarantine(spark, path).select("run", "reason", "date"), expected)
+    with Quarantine(path, "monday") as quarantine:
+        screen(kept, "row", F.when(F.isnull("player"), "no name"), quarantine)
+    assert_rows(read_quarantine(spark, path).select("run", "reason", "date"), expected[1:])
 
 
 def test_state_is_written_to_the_shared_folder_once_it_is_large(spark):
