@@ -1 +1 @@
-"""Column expressions: numbers, names and scores, and the helper that finds elements in one page."""
+"""Column expressions: numbers, dates, names and scores, and the helper that finds elements in one page."""

@@ -10,9 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendrank.football import STARTER_SLOTS
+from blendrank.functions.quoting import literal
+from blendrank.schemas import DOUBLE, TEXT, schema
+from blendrank.sources.versioned import VersionedTable
 
 Features = Mapping[str, Column]
 
+_TERMS = schema(term=TEXT, weight=DOUBLE)
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -35,14 +40,17 @@ class LinearModel:
         return sum((features[name] * weight for name, weight in self.weights.items()), F.lit(self.intercept))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """One row, with a column for the intercept and one for each weight."""
+        """Publish a table with a row for the intercept and one for each weight. Earlier models stay beside it."""
         terms = {"intercept": self.intercept, **self.weights}
-        row = spark.range(0, 1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in terms.items()))
-        row.write.parquet(path)
+        rows = ", ".join(f"struct({literal(term)}, {literal(float(weight))})" for term, weight in terms.items())
+        table = spark.range(0, 1, numPartitions=1).selectExpr(f"inline(array({rows}))").toDF(*_TERMS.names)
+        VersionedTable(spark, path, _TERMS).publish(table)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        terms = spark.read.parquet(path).first().asDict()
+        terms = dict(VersionedTable(spark, path, _TERMS).read().collect())
+        if not terms:
+            raise FileNotFoundError(f"no model was saved at {path}")
         return cls(terms.pop("intercept"), terms)
 
 

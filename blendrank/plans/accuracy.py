@@ -30,10 +30,10 @@ def forecast_accuracy(unpaired: DataFrame, results: DataFrame) -> DataFrame:
     outcomes = scored_results(results).where(F.isnotnull("player")).groupBy(*IDENTITY, "actual_points")
     sides = {False: {"points": "espn_projections_l1"}, True: {"points": "vegas_projections_l1"}}
     contest = [*ENTRY, "actual_points", "n_results"]
-    judged = join_on(unpaired, outcomes.agg(F.count("*").alias("n_results")), IDENTITY)
+    with_outcomes = join_on(unpaired, outcomes.agg(F.count("*").alias("n_results")), IDENTITY)
     error = F.abs(F.col("points") - F.col("actual_points"))
     errors = (
-        stack(judged, contest, "is_blend", sides)
+        stack(with_outcomes, contest, "is_blend", sides)
         .where(F.isnotnull("points"))
         .select(*contest, "is_blend", error.alias("error"), rounded(error).alias("compared"))
     )

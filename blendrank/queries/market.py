@@ -1,4 +1,4 @@
-"""Queries on how lines and draft positions move, and on how the sportsbook compares with the baseline."""
+"""Queries on how lines and draft positions move, and on how the forecasts compare with each other and the season."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,4 +1,4 @@
-"""Queries that train a model, store it and apply it. One row in five is held out of training, to judge it by."""
+"""Queries that train a model, store it and apply it. One row in five is held out of training, to test it on."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""The models, judged on rows that they were not trained on."""
+"""The models, measured on rows that they were not trained on."""
 
 import numpy as np
 import pytest
@@ -18,27 +18,27 @@ PREDICTIONS = [
 
 def test_predicted_lines_beat_the_baseline(spark, large_dir):
     rows = models.predict_missing_lines(spark, large_dir).toPandas()
-    judged = rows[rows.held_out & rows.line.notna()]
-    scale = judged.baseline.clip(lower=1)
-    model, naive = (((judged[guess] - judged.line).abs() / scale).mean() for guess in ("predicted_line", "baseline"))
-    assert len(judged) > 1_000 and (rows.predicted_line >= 0).all()
+    unseen = rows[rows.held_out & rows.line.notna()]
+    scale = unseen.baseline.clip(lower=1)
+    model, naive = (((unseen[guess] - unseen.line).abs() / scale).mean() for guess in ("predicted_line", "baseline"))
+    assert len(unseen) > 1_000 and (rows.predicted_line >= 0).all()
     assert not rows.duplicated(["player", "stat"]).any()
     assert model <= 0.9 * naive
 
 
 def test_predicted_points_beat_the_draft_sheet(spark, large_dir):
-    judged = models.predict_season_points(spark, large_dir).where("held_out").toPandas()
-    model, naive = (((judged[guess] - judged.actual_points) ** 2).mean() for guess in ("predicted_points", "points_l1"))
-    assert len(judged) > 500
+    unseen = models.predict_season_points(spark, large_dir).where("held_out").toPandas()
+    model, naive = (((unseen[guess] - unseen.actual_points) ** 2).mean() for guess in ("predicted_points", "points_l1"))
+    assert len(unseen) > 500
     assert model < naive
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "large_dir"])
 def test_fair_adp_halves_the_error_of_the_mean(spark, request, tables):
     rows = models.learn_fair_draft_position(spark, request.getfixturevalue(tables)).toPandas().dropna(subset="adp")
-    judged, mean = rows[rows.held_out], rows[~rows.held_out].adp.mean()
-    assert len(judged) > 50
-    assert (judged.fair_adp - judged.adp).abs().mean() <= 0.5 * (judged.adp - mean).abs().mean()
+    unseen, mean = rows[rows.held_out], rows[~rows.held_out].adp.mean()
+    assert len(unseen) > 50
+    assert (unseen.fair_adp - unseen.adp).abs().mean() <= 0.5 * (unseen.adp - mean).abs().mean()
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
@@ -72,3 +72,11 @@ def test_a_linear_relation_is_recovered(spark):
     features = {"x": F.col("id").cast("double"), "constant": F.lit(1.0)}
     model = LinearModel.fit(spark.range(100), features, F.col("id") * 3.0 + 7, ridge=1e-6)
     assert spark.range(200, 201).select(model.predict(features)).first()[0] == pytest.approx(607)
+
+
+def test_a_model_can_be_saved_again_in_the_same_place(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        LinearModel.load(spark, str(tmp_path))
+    for model in (LinearModel(1.0, {"x": 2.0}), LinearModel(-0.1, {"x": 1e-17, "it's new": 3.0})):
+        model.save(spark, str(tmp_path))
+        assert LinearModel.load(spark, str(tmp_path)) == model
