@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the hot keys of a join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One run generates more classes than the default of 100, so a stream would compile them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every expression takes longer than planning the wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,7 +1,6 @@
 """Keys that hold a large share of the rows: the plans that split them give the same results, spread over tasks."""
 
 import random
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,4 +80,4 @@ def test_reports_never_build_the_pairs_of_a_crowd(spark, tmp_path):
         ("score_all_leagues", "points"): n - 1,
     }
     for (name, column), value in expected.items():
-        assert Counter(row[column] for row in QUERIES[name](spark, tables).collect()) == {value: 1}, name
+        assert [row[column] for row in QUERIES[name](spark, tables).collect()] == [value], name
