@@ -1,8 +1,11 @@
 """Load the histories from rows that were extracted earlier, for dates whose pages were not kept."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from blendrank.concurrency import concurrently
+from blendrank.operators.views import snapshot_dates
 from blendrank.plans.adp import build_adp
 from blendrank.plans.projections import build_projections
 from blendrank.sources.tables import Tables
@@ -19,10 +22,8 @@ def backfill(tables: Tables, warehouse: Warehouse) -> None:
 
 
 def backfill_projections(lines: DataFrame, baseline: DataFrame, warehouse: Warehouse) -> None:
-    quarantine = warehouse.quarantine("projections_backfill")
-    quarantine.store_beside(warehouse.projections.replace, build_projections(lines, baseline, quarantine=quarantine))
+    warehouse.rebuild("projections", snapshot_dates(baseline), partial(build_projections, lines, baseline))
 
 
 def backfill_adp(adp_raw: DataFrame, warehouse: Warehouse) -> None:
-    quarantine = warehouse.quarantine("adp_backfill")
-    quarantine.store_beside(warehouse.adp.replace, build_adp(adp_raw, quarantine))
+    warehouse.rebuild("adp", snapshot_dates(adp_raw), partial(build_adp, adp_raw))

@@ -2,7 +2,6 @@
 
 import datetime as dt
 import logging
-import zlib
 from collections.abc import Collection, Sequence
 from functools import partial, reduce
 from operator import or_
@@ -71,16 +70,12 @@ def ingest(
 
     def load(name: str, dates: list[dt.date]) -> None:
         log.info("%s: loading %d dates, %s to %s", name, len(dates), dates[0], dates[-1])
-        with warehouse.quarantine(run_label(name, dates)) as quarantine:
-            rows = _BUILDERS[name](parsed, quarantine)
+        quarantine = warehouse.quarantine(name)
+        rows = _BUILDERS[name](parsed, quarantine)
+        quarantine.store(dates)
         if replace:
             warehouse.history(name).replace(rows, dates)
         else:
             warehouse.history(name).append(rows)
 
     concurrently(warehouse.spark, *(partial(load, name, dates) for name, dates in due.items()))
-
-
-def run_label(job: str, dates: Sequence[dt.date]) -> str:
-    """A name under which to quarantine, the same whenever the job is run for the same dates."""
-    return f"{job}_{dates[0]}_{dates[-1]}_{zlib.crc32(' '.join(map(str, dates)).encode()):08x}"

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blendrank.functions.dates import missed_its_day
-from blendrank.jobs.ingest import run_label
 from blendrank.operators.columns import stamp
 from blendrank.operators.reshape import last_per_key, union_batches
 from blendrank.operators.views import on_dates, snapshot_dates
@@ -32,8 +31,9 @@ def catch_up_adp(captures: DataFrame, warehouse: Warehouse) -> list[dt.date]:
     missing = sorted(set(captured) - set(history.dates(captured)))
     if missing:
         parsed = materialize(parse_captures(on_dates(captures, missing), ["adp"]))
-        with warehouse.quarantine(run_label("adp", missing)) as quarantine:
-            rows = adp_from_pages(parsed, quarantine)
+        quarantine = warehouse.quarantine("adp")
+        rows = adp_from_pages(parsed, quarantine)
+        quarantine.store(missing)
         history.append(stamp(rows, origin="pages"))
     return missing
 
@@ -44,8 +44,7 @@ def replace_rerun_snapshots(adp_raw: DataFrame, warehouse: Warehouse) -> list[dt
     repeated = snapshot_dates(adp_raw.groupBy(*place).count().where(F.col("count") > 1))
     if repeated:
         cleaned = materialize(last_per_key(on_dates(adp_raw, repeated), place, ["captured_at", "row_id"]))
-        quarantine = warehouse.quarantine(run_label("reruns", repeated))
-        quarantine.store_beside(partial(warehouse.adp.replace, dates=repeated), build_adp(cleaned, quarantine))
+        warehouse.rebuild("adp", repeated, partial(build_adp, cleaned))
     return repeated
 
 
@@ -56,10 +55,8 @@ def restate_late_projections(
 
     A scheduled repair passes the day of its last run as ``loaded_since``, so that older arrivals are not redone.
     """
-    late = union_batches(*(rows.select("date", "loaded_at") for rows in (lines, baseline))).where(missed_its_day())
+    inputs = lines, baseline
+    late = union_batches(*(rows.select("date", "loaded_at") for rows in inputs)).where(missed_its_day())
     dates = snapshot_dates(late.where(F.col("loaded_at").cast("date") >= loaded_since) if loaded_since else late)
-    if dates:
-        quarantine = warehouse.quarantine(run_label("restated", dates))
-        rows = build_projections(on_dates(lines, dates), on_dates(baseline, dates), quarantine=quarantine)
-        quarantine.store_beside(partial(warehouse.projections.replace, dates=dates), rows)
+    warehouse.rebuild("projections", dates, partial(build_projections, *(on_dates(rows, dates) for rows in inputs)))
     return dates

@@ -39,14 +39,14 @@ class Quarantine:
         self._refused.append(refused.selectExpr(*labels, *traces, record))
 
     def store_beside(self, write: Callable[[DataFrame], None], kept: DataFrame, dates: Dates | None = None) -> None:
-        """Store the refused records while ``write`` stores the ``kept`` rows, in place of a ``with`` block.
+        """:meth:`store` the refused records while ``write`` stores the ``kept`` rows.
 
-        Either write can be the one that a stop cuts off, so this is for jobs that do both again when restarted. A
-        run that rebuilds a few ``dates`` at a time names them, and keeps its records of the others.
+        Either write can be the one that a stop cuts off, so this is for jobs that do both again when restarted.
         """
-        concurrently(kept.sparkSession, lambda: self._store(dates), lambda: write(kept))
+        concurrently(kept.sparkSession, lambda: self.store(dates), lambda: write(kept))
 
-    def _store(self, dates: Dates | None = None) -> None:
+    def store(self, dates: Dates | None = None) -> None:
+        """Store what was gathered. A run that always names its ``dates`` keeps its records of the other dates."""
         refused, self._refused = self._refused, []
         if not refused:
             return
@@ -62,7 +62,7 @@ class Quarantine:
 
     def __exit__(self, error_type, error, traceback) -> None:
         if error is None:
-            self._store()
+            self.store()
 
 
 def screen(rows: DataFrame, kind: str, reason: Column, quarantine: Quarantine | None) -> DataFrame:

@@ -1,11 +1,13 @@
 """The folder that the collection run writes to and the dashboard reads from."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blendrank.schemas import ADP_HISTORY, PROJECTIONS_HISTORY
-from blendrank.sources.history import History
+from blendrank.sources.history import Dates, History
 from blendrank.sources.quarantine import Quarantine, read_quarantine
 
 # Each history with the name of its table, in a folder or a database, and its schema.
@@ -14,6 +16,8 @@ HISTORY_TABLES = {"projections": ("nfl_projections", PROJECTIONS_HISTORY), "adp"
 
 @dataclass(frozen=True)
 class Warehouse:
+    """Both histories. What was refused for a snapshot is quarantined under its history's name and replaced with it."""
+
     spark: SparkSession
     root: str
 
@@ -32,6 +36,12 @@ class Warehouse:
     def quarantine(self, run: str = "full") -> Quarantine:
         return Quarantine(f"{self.root}/quarantine", run)
 
+    def rebuild(self, name: str, dates: Dates, build: Callable[..., DataFrame]) -> None:
+        """Replace some snapshots of a history with the rows of ``build(quarantine=...)``."""
+        if dates:
+            quarantine, replace = self.quarantine(name), partial(self.history(name).replace, dates=dates)
+            quarantine.store_beside(replace, build(quarantine=quarantine), dates)
+
     def refused(self) -> DataFrame:
         """Everything that any run has quarantined."""
         return read_quarantine(self.spark, f"{self.root}/quarantine")

@@ -23,7 +23,7 @@ def start_page_ingest(captures: DataFrame, output: str, interval: str | None = N
     touches is rebuilt from all its texts so far, together with its part of the quarantine.
     """
     warehouse = Warehouse(captures.sparkSession, output)
-    history, quarantine = warehouse.projections, warehouse.quarantine("page_stream")
+    history, quarantine = warehouse.projections, warehouse.quarantine("projections")
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         dates = snapshot_dates(batch)

@@ -84,6 +84,15 @@ def test_late_rows_restate_their_dates(spark, awkward_dir, warehouse):
         assert_matches_sql(warehouse.projections.read(), sql.definition("build_projections"), awkward_dir)
 
 
+def test_a_rebuilt_date_keeps_only_the_refusals_of_its_new_snapshot(spark, warehouse):
+    rows = [b.adp_row("Ann", "--", on) for on in (1, 2, 3)]
+    rows += [b.adp_row("Ann", "4", 2, minute=90), b.adp_row("Ann", "--", 3, minute=90)]
+    adp_raw = b.frame(spark, rows, schemas.ADP_RAW)
+    backfill_adp(adp_raw, warehouse)
+    repairs.replace_rerun_snapshots(adp_raw, warehouse)
+    assert_rows(warehouse.refused().select("date"), [(b.day(1),), (b.day(3),)])
+
+
 def test_a_refresh_replaces_what_was_published(spark, tmp_path, warehouse):
     roster = Tables(spark, b.write_tables(tmp_path, players=[b.roster_entry("Ann", "ID-1")])).path("players")
     for on in (1, 2):
