@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blendrank.operators.joins import join_on
+from blendrank.operators.joins import join_on, salted_join
 from blendrank.sources.scratch import materialize
 
 
@@ -37,7 +37,7 @@ def _least_parents(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from the parent to the parent's own least parent."""
-    grandparents = join_on(links, _least_parents(links), {"parent": "node"}, "left")
+    grandparents = salted_join(links, _least_parents(links), {"parent": "node"}, spread_by=["node"], how="left")
     return grandparents.select("node", F.coalesce("least", "parent").alias("parent"))
 
 

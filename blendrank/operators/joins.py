@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from blendrank.concurrency import concurrently
 from blendrank.functions.quoting import quoted, quoted_list
 from blendrank.operators.columns import add_suffix, stamp
-from blendrank.operators.partitions import Crowds, fan_out
+from blendrank.operators.partitions import Crowds, fan_out, salt
 from blendrank.sources.scratch import materialize
 
 # About the most rows of either side that meet in one tile of a crowded key.
@@ -40,6 +40,23 @@ def merge_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     return join_on(left, right.hint("merge"), on, how)
 
 
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str] | Mapping[str, str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """:func:`join_on` in which one key may hold most of ``rows``, whatever the session's settings.
+
+    The rows of a key are dealt over all tasks by ``spread_by``, and the key's few ``lookup`` rows follow to just
+    the tasks that got any. ``rows`` is read twice.
+    """
+    salted = rows.withColumn("_salt", salt(rows.sparkSession, *spread_by))
+    keys = [*on, "_salt"]
+    return join_on(salted, join_on(salted.select(*keys).distinct(), lookup, on), keys, how).drop("_salt")
+
+
 def suffix_shared(
     left: DataFrame, right: DataFrame, on: Sequence[str], suffixes: tuple[str, str]
 ) -> tuple[DataFrame, DataFrame]:

@@ -54,6 +54,11 @@ def full_parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def salt(spark: SparkSession, *columns: str) -> Column:
+    """A number per task, drawn from the values of ``columns`` so that a retried task draws the same."""
+    return F.pmod(F.xxhash64(*columns), F.lit(full_parallelism(spark)))
+
+
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Full parallelism for rows that are about to multiply, which adaptive execution would pack into few tasks."""
     return rows.repartition(full_parallelism(rows.sparkSession), *keys)

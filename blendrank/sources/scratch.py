@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blendrank.sources.files import OwnFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -34,7 +36,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return OwnFolder(spark, shared_folder(spark), label).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` now, once, into a table that lasts until the application ends.
 
     Unlike a cache, the table survives the loss of executors and cuts the lineage. Spark also knows its true size
@@ -42,7 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "stage")
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, compression=compression)
     if cleanup := _cleanup.get():
         cleanup.callback(folder.remove)
     else:
@@ -58,6 +60,17 @@ def short_lived_tables() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block when it ends, not at some garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def settle(state: DataFrame, max_local_rows: int = 1_000) -> DataFrame:
     """:func:`materialize` for the state of an iteration, which skips the write while the state is tiny."""
     head = state.limit(max_local_rows + 1).toArrow()
