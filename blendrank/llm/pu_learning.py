@@ -8,10 +8,13 @@ from collections.abc import Callable
 
 import numpy as np
 
-_STEPS = 500
+_STEPS = 250
 _LEARNING_RATE = 0.1
 _WEIGHT_DECAY = 1e-3
 
+# Much stronger, since a contrast that learned its positives by heart would make the prior look too low.
+_CONTRAST_WEIGHT_DECAY = 0.1
+
 # How unlikely it may be that the true share of positives lies above the bound that chooses the estimate.
 _ERROR_CHANCE = 0.1
 
@@ -19,7 +22,12 @@ _ERROR_CHANCE = 0.1
 def fit_contrast(positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
     """Logistic regression of positive against unlabelled. It ranks by quality, though its scores are no chances."""
     positives, unlabelled = _with_intercept(positives), _with_intercept(unlabelled)
-    return _descend(lambda weights: _risk(positives, weights, +1)[1] + _risk(unlabelled, weights, -1)[1], positives)
+
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        towards_positives = _losses(positives, weights, +1) @ positives / len(positives)
+        return _losses(unlabelled, weights, -1) @ unlabelled / len(unlabelled) - towards_positives
+
+    return _descend(gradient, positives.shape[1], _CONTRAST_WEIGHT_DECAY)
 
 
 def estimate_prior(positives_by_bin: np.ndarray, unlabelled_by_bin: np.ndarray) -> float:
@@ -38,7 +46,7 @@ def estimate_prior(positives_by_bin: np.ndarray, unlabelled_by_bin: np.ndarray)
 
 
 def fit_non_negative(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """Minimise the non-negative risk estimate of Kiryo et al. (2017) under the logistic loss.
+    """Minimise the non-negative risk estimate of Kiryo et al. (2017) under the sigmoid loss.
 
     The risk on the unseen negatives is that on the unlabelled less the positives' part of it. An estimate below zero
     can only come from overfitting, so such a step raises it again instead of descending further.
@@ -53,24 +61,29 @@ def fit_non_negative(positives: np.ndarray, unlabelled: np.ndarray, prior: float
             return -negative_slope
         return prior * _risk(positives, weights, +1)[1] + negative_slope
 
-    return _descend(gradient, positives)
+    return _descend(gradient, positives.shape[1], _WEIGHT_DECAY)
 
 
 def _with_intercept(examples: np.ndarray) -> np.ndarray:
     return np.column_stack([examples, np.ones(len(examples))])
 
 
+def _losses(examples: np.ndarray, weights: np.ndarray, label: int) -> np.ndarray:
+    """The sigmoid loss of each example if its label were +1 or -1: the score of the other label."""
+    return (1 - np.tanh(label * (examples @ weights) / 2)) / 2
+
+
 def _risk(examples: np.ndarray, weights: np.ndarray, label: int) -> tuple[float, np.ndarray]:
-    """The mean logistic loss if all examples had the label +1 or -1, and its gradient."""
-    losses = np.logaddexp(0, -label * (examples @ weights))
-    return losses.mean(), label * np.expm1(-losses) @ examples / len(examples)
+    """The mean loss if all examples had that label, and its gradient."""
+    losses = _losses(examples, weights, label)
+    return losses.mean(), -label * losses * (1 - losses) @ examples / len(examples)
 
 
-def _descend(gradient: Callable[[np.ndarray], np.ndarray], examples: np.ndarray) -> np.ndarray:
+def _descend(gradient: Callable[[np.ndarray], np.ndarray], n_weights: int, decay: float) -> np.ndarray:
     """Adam from zero on whole samples, with a falling rate. Nothing is random, so equal samples give equal weights."""
-    weights, mean, square = np.zeros((3, examples.shape[1]))
+    weights, mean, square = np.zeros((3, n_weights))
     for step in range(1, _STEPS + 1):
-        slope = gradient(weights) + _WEIGHT_DECAY * np.append(weights[:-1], 0)
+        slope = gradient(weights) + decay * np.append(weights[:-1], 0)
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
         weights = weights - _LEARNING_RATE * (1 - step / _STEPS) * direction
