@@ -11,6 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from blendrank.llm.arrays import bounded_batches, bytes_and_offsets
@@ -26,8 +27,9 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 def cut_into_segments(texts: DataFrame, length: int, reach: int) -> DataFrame:
     """For rows of ``key`` and ``bytes``, a row per segment, without its bytes.
 
-    The columns are ``key``, the ``first`` of its ``n_windows``, its ``bucket``, a 128-bit ``digest`` of its bytes, and
-    how many ``copies`` of it follow one another, as they do in periodic text. Texts under ``length`` bytes have none.
+    The columns are ``key``, the ``first`` of its ``n_windows``, how many ``copies`` of it follow one another as they do
+    in periodic text, the place of the ``anchor`` in it, its ``bucket`` and a 128-bit ``digest`` of its bytes. Texts
+    under ``length`` bytes have no segment.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,8 +37,9 @@ def cut_into_segments(texts: DataFrame, length: int, reach: int) -> DataFrame:
             owners, columns = _segments(*bytes_and_offsets(batch["bytes"]), length, reach)
             yield pa.record_batch({"key": batch["key"].take(owners), **columns})
 
-    columns = f"key {dict(texts.dtypes)['key']}, first INT, n_windows INT, copies INT, bucket BIGINT, digest BINARY"
-    return texts.where(f"octet_length(bytes) >= {length}").mapInArrow(cut, columns)
+    columns = "first INT, n_windows INT, copies INT, anchor INT, bucket BIGINT, digest BINARY"
+    long_enough = texts.where(F.octet_length("bytes") >= length)
+    return long_enough.mapInArrow(cut, f"key {dict(texts.dtypes)['key']}, {columns}")
 
 
 def _segments(data: np.ndarray, offsets: np.ndarray, length: int, reach: int) -> tuple[np.ndarray, dict]:
@@ -51,13 +54,14 @@ def _segments(data: np.ndarray, offsets: np.ndarray, length: int, reach: int) ->
     stretches = zip(firsts.tolist(), (ends + length - 1).tolist())
     digests = np.fromiter((xxh3_128_digest(view[first:end]) for first, end in stretches), "V16", len(firsts))
     heads = np.flatnonzero(np.append(True, (digests[1:] != digests[:-1]) | (owners[1:] != owners[:-1])))
-    seeds = anchors[np.searchsorted(changes, firsts[heads], "right") - 1].tolist()
-    buckets = np.fromiter((xxh3_64_intdigest(view[seed : seed + length - reach + 1]) for seed in seeds), np.uint64)
+    anchors = anchors[np.searchsorted(changes, firsts[heads], "right") - 1]
+    seeds = (view[anchor : anchor + length - reach + 1] for anchor in anchors.tolist())
     return owners[heads], {
         "first": (firsts - offsets[owners])[heads].astype(np.int32),
         "n_windows": (ends - firsts)[heads].astype(np.int32),
         "copies": np.diff(heads, append=len(firsts)).astype(np.int32),
-        "bucket": buckets.view(np.int64),
+        "anchor": (anchors - firsts[heads]).astype(np.int32),
+        "bucket": np.fromiter(map(xxh3_64_intdigest, seeds), np.uint64).view(np.int64),
         "digest": pa.array(digests[heads].tolist(), pa.binary()),
     }
 

@@ -114,7 +114,7 @@ def _with_bytes(segments: DataFrame, texts: DataFrame, length: int) -> DataFrame
         cut = [[text[first : first + size + length - 1] for first, size in zip(*places)] for text, *places in rows]
         return pa.array(cut, pa.list_(pa.binary()))
 
-    wanted = F.collect_list(F.struct("segment", "bucket", "n_suffixes", "first", "n_windows")).alias("wanted")
+    wanted = F.collect_list(F.struct("segment", "bucket", "n_suffixes", "first", "n_windows", "anchor")).alias("wanted")
     asked = texts.join(segments.groupBy("key").agg(wanted), "key")
     answered = asked.select("key", "wanted", excerpts("bytes", "wanted.first", "wanted.n_windows").alias("bytes"))
     return answered.select("key", F.inline(F.arrays_zip("wanted", "bytes"))).select("key", "wanted.*", "bytes")
@@ -126,23 +126,30 @@ def _sorted_repeats(segments: DataFrame, length: int) -> DataFrame:
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for buckets in _whole_buckets(batches):
             data, offsets = bytes_and_offsets(buckets["bytes"])
-            sizes = buckets["n_windows"].to_numpy().astype(np.int64)
-            starts = ranges(offsets[:-1], sizes)
-            ranks = suffix_ranks(data, starts, np.add.reduceat(sizes, _bucket_heads(buckets)), length)
-            repeated = starts[np.bincount(ranks)[ranks] > 1]
+            starts, group_sizes = _suffixes_by_seed(buckets, offsets, length)
+            ranks = suffix_ranks(data, starts, group_sizes, length)
+            repeated = np.sort(starts[np.bincount(ranks)[ranks] > 1])
             heads = np.flatnonzero(np.diff(repeated, prepend=-2) > 1)
             owners = np.searchsorted(offsets, repeated[heads], "right") - 1
             firsts = buckets["first"].to_numpy()[owners] + repeated[heads] - offsets[owners]
             runs = [firsts.astype(np.int32), np.diff(heads, append=len(repeated)).astype(np.int32)]
             yield pa.record_batch([buckets["key"].take(owners), *runs], names=["key", "first", "n_windows"])
 
-    dealt = fan_out(segments.select("bucket", "key", "first", "n_windows", "bytes"), "bucket")
+    dealt = fan_out(segments.drop("segment", "n_suffixes"), "bucket")
     return dealt.sortWithinPartitions("bucket").mapInArrow(sort, segments.select("key", "first", "n_windows").schema)
 
 
-def _bucket_heads(segments: pa.RecordBatch) -> np.ndarray:
+def _opens_bucket(segments: pa.RecordBatch) -> np.ndarray:
     buckets = segments["bucket"].to_numpy()
-    return np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1]))
+    return np.append(True, buckets[1:] != buckets[:-1])
+
+
+def _suffixes_by_seed(segments: pa.RecordBatch, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts of all suffixes, in groups that have the same seed at the same distance, and the groups' sizes."""
+    sizes = segments["n_windows"].to_numpy().astype(np.int64)
+    groups = ranges(np.cumsum(_opens_bucket(segments)) * length - segments["anchor"].to_numpy(), sizes)
+    group_sizes = np.bincount(groups)
+    return ranges(offsets[:-1], sizes)[np.argsort(groups, kind="stable")], group_sizes[group_sizes > 0]
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +157,7 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     unfinished = []
     for batch in batches:
         segments = pa.concat_batches([*unfinished, batch])
-        heads = _bucket_heads(segments)
+        heads = np.flatnonzero(_opens_bucket(segments))
         n_suffixes = np.diff(starts_of(segments["n_windows"].to_numpy())[heads])
         for buckets in bounded_slices(n_suffixes, _SUFFIXES_PER_SORT):
             yield segments[heads[buckets.start] : heads[buckets.stop]]
