@@ -1,6 +1,5 @@
 """What the quality classifier sees of a text: its make-up and how it repeats itself, in no particular language."""
 
-import math
 import string
 from collections import Counter
 from itertools import pairwise, starmap
@@ -14,27 +13,29 @@ _SET_OF_BYTE = np.array(
     [next((number for number, members in enumerate(_BYTE_SETS, 1) if chr(byte) in members), 0) for byte in range(256)]
 )
 
-N_FEATURES = len(_BYTE_SETS) + 9
+# Repeats are counted within stretches of this many words, since any long text repeats its vocabulary.
+_STRETCH_WORDS = 200
+
+N_FEATURES = len(_BYTE_SETS) + 7
 
 
 def text_features(text: bytes) -> np.ndarray | None:
-    """``N_FEATURES`` numbers that describe a whole UTF-8 text; None if it has no word.
+    """``N_FEATURES`` shares from 0 to 1 that describe a whole UTF-8 text; None if it has no word.
 
-    They are the shares of kinds of bytes; of words, word pairs and lines that occurred before; of words that equal the
-    one before or are the most frequent; and the logarithms of the lengths of the text, its words and its lines.
+    They are the shares of kinds of bytes; of words and word pairs that occurred shortly before; of words that equal the
+    one before or repeat the most frequent one; and of repeated lines. The last, one word's share, marks short texts.
+    None of them grows with the length of a text, so a model holds for texts longer than any that it has seen.
     """
     words = text.split()
     if not words:
         return None
+    stretches = (words[at : at + _STRETCH_WORDS] for at in range(0, len(words), _STRETCH_WORDS))
+    repeats = np.sum([_repeats(stretch) for stretch in stretches], axis=0) / len(words)
+    kinds = np.bincount(_SET_OF_BYTE, np.bincount(np.frombuffer(text, np.uint8), minlength=256)) / len(text)
     lines = [line for line in text.split(b"\n") if line.strip()]
-    n_words, counts = len(words), Counter(words)
-    byte_counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
-    repeats = [
-        1 - len(counts) / n_words,
-        1 - (len(set(pairwise(words))) + 1) / n_words,
-        1 - len(set(lines)) / len(lines),
-        sum(starmap(eq, pairwise(words))) / n_words,
-        (max(counts.values()) - 1) / n_words,
-    ]
-    lengths = [math.log(value) for value in (n_words, len(text) / n_words, n_words / len(lines))]
-    return np.concatenate([np.bincount(_SET_OF_BYTE, byte_counts) / len(text), repeats, lengths], dtype=np.float32)
+    return np.concatenate([kinds, repeats, [1 - len(set(lines)) / len(lines), 1 / len(words)]], dtype=np.float32)
+
+
+def _repeats(words: list[bytes]) -> tuple[int, int, int, int]:
+    counts, pairs = Counter(words), list(pairwise(words))
+    return len(words) - len(counts), len(pairs) - len(set(pairs)), sum(starmap(eq, pairs)), max(counts.values()) - 1
