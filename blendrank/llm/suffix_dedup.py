@@ -12,7 +12,7 @@ repeats just where two neighbours in the suffix array agree that far. The array
    seed is the whole string, which leaves nothing to crowd a bucket.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +33,13 @@ MAX_BUCKET_SUFFIXES = 250_000
 _LEAST_LENGTH = 24
 _SUFFIXES_PER_SORT = 100_000
 
+Spans = Iterable[tuple[int, int]]
+
 
 def remove_repeats(
     docs: DataFrame, min_length: int = MIN_LENGTH, max_bucket_suffixes: int = MAX_BUCKET_SUFFIXES
 ) -> DataFrame:
-    """Per row: ``doc_id``, its ``n_bytes`` in UTF-8, the removed ``spans`` (``first`` up to ``end``) and the ``kept`` bytes.
+    """Per row: ``doc_id``, its ``n_bytes`` in UTF-8, the removed ``spans`` (``first``, ``end``) and the ``kept`` bytes.
 
     A byte is removed if it lies in a string of ``min_length`` bytes that also starts anywhere else: in another row, a
     repeated one included, or in the same text, overlapping or not. Every occurrence goes. Strings never cross texts and
@@ -46,22 +48,28 @@ def remove_repeats(
     """
     spans = _repeated_spans(docs, min_length, max_bucket_suffixes)
     marked = _texts(docs).join(spans, "key", "left").withColumn("spans", F.coalesce("spans", F.array()))
-    kept = _outside(F.col("bytes"), F.col("spans"), whole_characters=False)
-    return marked.select("key.doc_id", F.octet_length("bytes").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
+    kept = _outside(F.col("bytes"), F.col("spans"), _bytes_between).alias("kept")
+    return marked.select("key.doc_id", F.octet_length("bytes").cast("long").alias("n_bytes"), "spans", kept)
 
 
 def drop_repeated_passages(
-    docs: DataFrame, min_length: int = MIN_LENGTH, max_bucket_suffixes: int = MAX_BUCKET_SUFFIXES
+    docs: DataFrame, min_length: int = MIN_LENGTH, min_words: int = 50, search_length: int = 200
 ) -> DataFrame:
-    """The rows with all their columns, and with what :func:`remove_repeats` keeps as their ``text``.
+    """The rows with all their columns, and with the long passages that repeat cut out of their ``text``.
 
-    A character that loses a byte goes whole, and so does a row that loses all its text. Untouched texts, null and empty
-    ones included, stay exactly as they are.
+    Passages are the spans that :func:`remove_repeats` finds at ``search_length``. One is long if it has ``min_length``
+    bytes or, as may take fewer, ``min_words`` words. A character that loses a byte goes whole, and so does a row that
+    loses all its text. Untouched texts, null and empty ones included, stay exactly as they are.
     """
-    spans = _repeated_spans(docs, min_length, max_bucket_suffixes)
+
+    def without_long_spans(text: bytes, spans: Spans) -> Iterator[bytes]:
+        long = [(a, b) for a, b in spans if b - a >= min_length or len(text[a:b].split()) >= min_words]
+        return (piece.decode(errors="ignore").encode() for piece in _bytes_between(text, long))
+
+    spans = _repeated_spans(docs, min(search_length, min_length), MAX_BUCKET_SUFFIXES)
     rows = docs.select(document_key(docs).alias("key"), F.struct("*").alias("row")).join(spans, "key", "left")
     touched = F.when(F.col("spans").isNotNull(), utf8("row.text"))
-    cut = rows.withColumn("kept", _outside(touched, F.col("spans"), whole_characters=True).cast("string"))
+    cut = rows.withColumn("kept", _outside(touched, F.col("spans"), without_long_spans).cast("string"))
     columns = {name: F.col(f"row.{quoted(name)}") for name in docs.columns} | {"text": F.coalesce("kept", "row.text")}
     return cut.where("kept IS DISTINCT FROM ''").select(*(column.alias(name) for name, column in columns.items()))
 
@@ -165,14 +173,19 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield from unfinished
 
 
-def _outside(content: Column, spans: Column, whole_characters: bool) -> Column:
-    """The bytes of ``content`` outside its ordered ``spans``; null if either is null."""
+def _bytes_between(text: bytes, spans: Spans) -> Iterator[bytes]:
+    start = 0
+    for first, end in spans:
+        yield text[start:first]
+        start = end
+    yield text[start:]
+
+
+def _outside(content: Column, spans: Column, pieces: Callable[[bytes, Spans], Iterator[bytes]]) -> Column:
+    """The ``pieces`` of ``content`` that its ordered ``spans`` leave, joined; null if either is null."""
 
     def cut(text: bytes | None, firsts: list[int] | None, ends: list[int] | None) -> bytes | None:
-        if text is None or firsts is None:
-            return None
-        pieces = (text[start:stop] for start, stop in zip([0, *ends], [*firsts, None]))
-        return b"".join(piece.decode(errors="ignore").encode() if whole_characters else piece for piece in pieces)
+        return None if text is None or firsts is None else b"".join(pieces(text, zip(firsts, ends)))
 
     @F.arrow_udf("binary")
     def remainder(contents: pa.Array, firsts: pa.Array, ends: pa.Array) -> pa.Array:

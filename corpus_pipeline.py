@@ -32,9 +32,9 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every long passage that occurs twice, drop documents that lose all, and bring ``n_chars`` up to date.
+    """Cut out every passage of 50 words or 400 bytes that occurs twice, and bring ``n_chars`` up to date.
 
-    Null, empty and short texts stay as they are.
+    Documents that lose all their text go, as repeated long rows do. Null, empty and short texts stay as they are.
     """
     cut = drop_repeated_passages(spread(docs))
     if "n_chars" not in cut.columns:
