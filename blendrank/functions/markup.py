@@ -2,7 +2,7 @@
 
 Saved pages are not well-formed, which rules out Spark's ``xpath``. The rules here are few: an end tag closes
 the nearest open element of its name and all inside it, an element without an end tag lasts as long as the
-one around it, and comments, scripts and styles hold neither elements nor text.
+one around it even if it is written as ``<a/>``, and comments, scripts and styles hold neither elements nor text.
 
 The module imports only the standard library, so it can be sent to executors inside the task.
 """
@@ -138,14 +138,9 @@ class PageReader:
         name = tag[2].lower() if tag else ""
         if name in ("", "script", "style"):
             return _EMPTY, [], []
-        effect = _CLOSES if tag[1] else _EMPTY if name in _VOID or _closes_itself(tag[3]) else _OPENS
+        effect = _CLOSES if tag[1] else _EMPTY if name in _VOID else _OPENS
         selected = [at for at, selector in enumerate(self._selectors) if selector.tag.lower() == name]
         if selected:
             attributes = {key.lower(): unescape("".join(value)) for key, *value in _ATTRIBUTE.findall(tag[3])}
             selected = [at for at in selected if self._selectors[at].accepts(attributes)]
         return self._known_tags.setdefault(markup, (effect, self._open_by_name[name], selected))
-
-
-def _closes_itself(attributes: str) -> bool:
-    """True for ``<a/>``, but not for ``<a href=/news/>``, where the slash belongs to the value."""
-    return attributes.endswith("/") and _ATTRIBUTE.sub(" ", attributes).endswith("/")

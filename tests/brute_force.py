@@ -45,6 +45,8 @@ class _TreeBuilder(HTMLParser):
         if tag not in ("br", "img", "meta", "hr", "input", "link"):
             self.open.append(element)
 
+    handle_startendtag = handle_starttag
+
     def handle_endtag(self, tag):
         depths = [depth for depth, element in enumerate(self.open) if element.tag == tag]
         if depths:

@@ -45,6 +45,7 @@ def test_earlier_pages_never_change_how_a_page_is_read(fragments):
         ("<a> A<b>l</b>&amp;\n</a>", [" Al&\n"]),
         ("<p><a>open</p>after", ["open"]),
         ("<a>to the end<p>of the page", ["to the endof the page"]),
+        ('<li><a href="x"/>Name</li>after', ["Name"]),
         ("<a>stray</b> end tag</a>", ["stray end tag"]),
         ("<a>&am<!-- -->p;</a>", ["&amp;"]),
         ("<a>cut<b class='of", ["cut"]),
