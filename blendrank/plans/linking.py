@@ -34,17 +34,22 @@ POSITIONS_BY_STAT = {
 }
 
 _MENTION = (*IDENTITY, "stat", "value")
-_MAX_TYPOS = 2
-# Shorter names lie too close together for a typo to point at one of them.
-_MIN_LENGTH_FOR_TYPOS = 8
 
 
-def link_players(lines: DataFrame, baseline: DataFrame, adp_raw: DataFrame, roster: DataFrame) -> DataFrame:
+def link_players(
+    lines: DataFrame,
+    baseline: DataFrame,
+    adp_raw: DataFrame,
+    roster: DataFrame,
+    max_typos: int = 2,
+    max_typo_share: float = 0.25,
+) -> DataFrame:
     """One row per input row, with its ``gsis_id`` and what the link rests on.
 
     ``matched_on`` is ``team_and_position``, ``position``, ``team``, ``kind_of_stat``, ``projected_figure`` or
     ``name``. No id is guessed: it is null for ``ambiguous`` and ``unmatched`` rows. ``respelled`` marks the links
-    that needed a typo corrected.
+    that needed a typo corrected. Every unknown name is searched for, up to ``max_typos`` edits away. The nearest name
+    is refused if another is as near, or if the edits are over ``max_typo_share`` of the longer name's letters.
     """
     cards = stamp(lines.withColumnRenamed("line_id", "row_id"), table_name="prop_lines")
     lists = union_batches(
@@ -61,7 +66,8 @@ def link_players(lines: DataFrame, baseline: DataFrame, adp_raw: DataFrame, rost
         lambda: materialize(entries).where(F.isnotnull("gsis_id") & (F.col("key") != "")),
         lambda: materialize(rows.select(*_MENTION).distinct().withColumn("key", loose_name_key("player"))),
     )
-    links = materialize(_look_up(_with_typos_corrected(mentions, people), _roster_index(people)))
+    corrected = _with_typos_corrected(mentions, people, max_typos, max_typo_share)
+    links = materialize(_look_up(corrected, _roster_index(people)))
     links = materialize(_split_namesakes_by_figure(links, baseline))
 
     linked = join_on(rows, links, _MENTION, "left").fillna({"matched_on": "unmatched", "respelled": False})
@@ -95,16 +101,13 @@ def _roster_index(people: DataFrame) -> DataFrame:
     return entries.groupBy("key", "matched_on", "trait").agg(_sole_best("gsis_id", "retired"))
 
 
-def _with_typos_corrected(mentions: DataFrame, people: DataFrame) -> DataFrame:
+def _with_typos_corrected(mentions: DataFrame, people: DataFrame, max_typos: int, max_share: float) -> DataFrame:
     """Replace each key that the roster lacks with its single nearest roster key, if that is close."""
     known = people.select(F.col("key").alias("known")).distinct()
-    unknown = (
-        mentions.where(F.length("key") >= _MIN_LENGTH_FOR_TYPOS)
-        .groupBy("key")
-        .agg(F.bool_or(F.isnull("stat")).alias("listed"))
-    )
+    unknown = mentions.where(F.col("key") != "").groupBy("key").agg(F.bool_or(F.isnull("stat")).alias("listed"))
     unknown = materialize(join_on(unknown, known, {"key": "known"}, "anti"))
-    near = edit_distance_join(unknown.select("key"), known, _MAX_TYPOS)
+    near = edit_distance_join(unknown.select("key"), known, max_typos)
+    near = near.where(F.col("distance") <= max_share * F.greatest(F.length("key"), F.length("known")))
     corrections = near.groupBy("key").agg(_sole_best("known", "distance")).join(unknown, "key")
     # A card that is spelled as in the lists has no typo: its player is just not on the roster.
     respelled = F.isnotnull("known") & (F.isnull("stat") | ~F.col("listed"))

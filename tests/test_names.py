@@ -121,6 +121,15 @@ def test_links_tell_namesakes_apart_and_never_guess(spark):
     assert_rows(linked.select("row_id", "gsis_id", "matched_on", "respelled"), expected)
 
 
+def test_a_short_name_is_corrected_unless_the_match_is_doubtful(spark):
+    roster = [b.roster_entry(name, name) for name in ("Bo Tav", "Al Ray", "Al Roy", "Ty Zorn")]
+    expected = {"Bo Tev": "Bo Tav", "Al Rey": None, "Ty Zaln": None}
+    adp = b.frame(spark, [b.adp_row(name, "1") for name in expected], schemas.ADP_RAW)
+    nothing = b.frame(spark, [], schemas.PROP_LINES), b.frame(spark, [], schemas.BASELINE_RAW)
+    links = link_players(*nothing, adp, b.frame(spark, roster, schemas.PLAYERS))
+    assert_rows(links.select("player", "gsis_id"), expected.items())
+
+
 def test_linking_keeps_every_row_and_finds_most_ids(spark, medium_dir):
     linked = names.link_players_across_sources(spark, medium_dir).toPandas()
     for table, rows in linked.groupby("table_name"):
