@@ -1,29 +1,49 @@
-"""The collection run: from saved pages of all three sources to both dated histories."""
+"""The collection run: from saved pages of all three sources to both dated histories.
+
+A date's pages can arrive at any time, in batch or by stream. Each page is parsed once and its texts are kept in the
+warehouse, and a snapshot is always built from all the texts of its date.
+"""
 
 import datetime as dt
 import logging
 from collections.abc import Collection, Sequence
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendrank.concurrency import concurrently
 from blendrank.functions.dates import is_dated
+from blendrank.operators.columns import stamp
 from blendrank.operators.views import on_dates, snapshot_dates
 from blendrank.plans.adp import adp_from_pages
-from blendrank.plans.captures import parse_captures
+from blendrank.plans.captures import PAGE_LABELS, parse_captures, parsed_schema
 from blendrank.plans.projections import projections_from_pages
 from blendrank.schemas import PAGE_CAPTURES
+from blendrank.sources.history import History, number_of, origin_of
 from blendrank.sources.saved_pages import read_saved_pages
 from blendrank.sources.scratch import materialize
-from blendrank.sources.warehouse import Warehouse
+from blendrank.sources.warehouse import FROM_PAGES, Warehouse
 
 log = logging.getLogger(__name__)
 
-_SOURCES = {"projections": ("lines", "baseline"), "adp": ("adp",)}
-_BUILDERS = {"projections": projections_from_pages, "adp": adp_from_pages}
+SOURCES = {"projections": ("lines", "baseline"), "adp": ("adp",)}
+BUILDERS = {"projections": projections_from_pages, "adp": adp_from_pages}
+
+# A snapshot's origin goes on with the number of the last write of texts that it includes.
+_UP_TO = f"{FROM_PAGES}_up_to_"
+
+
+def read_captures(
+    spark: SparkSession, path: str, dates: Collection[dt.date] | None = None, captures_format: str = "parquet"
+) -> DataFrame:
+    """The pages of ``dates``, or of all dates, from a Parquet table or a tree of ``html`` files."""
+    if captures_format == "html":
+        return read_saved_pages(spark, path, dates)
+    if captures_format != "parquet":
+        raise ValueError(f"captures are 'parquet' or 'html', not {captures_format!r}")
+    captures = spark.read.schema(PAGE_CAPTURES).parquet(path)
+    return captures if dates is None else on_dates(captures, dates)
 
 
 def run_daily_ingest(
@@ -34,48 +54,77 @@ def run_daily_ingest(
     captures_format: str = "parquet",
     replace: bool = False,
 ) -> Warehouse:
-    """Load the pages of ``dates``, or of all dates, from a Parquet table or a tree of ``html`` files."""
-    if captures_format == "html":
-        captures = read_saved_pages(spark, captures_path, dates)
-    elif captures_format == "parquet":
-        captures = spark.read.schema(PAGE_CAPTURES).parquet(captures_path)
-    else:
-        raise ValueError(f"captures are 'parquet' or 'html', not {captures_format!r}")
+    """:func:`ingest` the pages of :func:`read_captures` into the warehouse at ``output``."""
     warehouse = Warehouse(spark, output)
-    ingest(captures if dates is None else on_dates(captures, dates), warehouse, replace=replace)
+    ingest(read_captures(spark, captures_path, dates, captures_format), warehouse, replace=replace)
     return warehouse
 
 
 def ingest(
-    captures: DataFrame, warehouse: Warehouse, histories: Sequence[str] = tuple(_BUILDERS), replace: bool = False
+    captures: DataFrame, warehouse: Warehouse, histories: Sequence[str] = tuple(BUILDERS), replace: bool = False
 ) -> None:
-    """Append to each history the dates of ``captures`` that it lacks; with ``replace``, rebuild stored dates too.
-
-    Each history is asked for itself what it lacks, so a run that stopped between the two writes simply goes on.
-    Refused records are stored before the rows, so a stored date never misses its quarantine.
-    """
-    captured = snapshot_dates(captures)
-    due = {}
-    for name in histories:
-        stored = [] if replace else warehouse.history(name).dates(captured)
-        if dates := [date for date in captured if date not in stored]:
-            due[name] = dates
-    if not due:
-        log.info("nothing to ingest")
-        return
-
-    needed = [F.col("source").isin(*_SOURCES[name]) & is_dated(dates) for name, dates in due.items()]
-    sources = [source for name in due for source in _SOURCES[name]]
-    parsed = materialize(parse_captures(captures.where(reduce(or_, needed)), sources))
-
-    def load(name: str, dates: list[dt.date]) -> None:
-        log.info("%s: loading %d dates, %s to %s", name, len(dates), dates[0], dates[-1])
-        quarantine = warehouse.quarantine(name)
-        rows = _BUILDERS[name](parsed, quarantine)
-        quarantine.store(dates)
-        if replace:
-            warehouse.history(name).replace(rows, dates)
+    """Load the pages into each history, side by side; see :meth:`PageLoader.load`."""
+    concurrently(warehouse.spark, *(partial(PageLoader(warehouse, name).load, captures, replace) for name in histories))
+
+
+class PageLoader:
+    """Keeps one history of a warehouse in step with the pages that it is given."""
+
+    def __init__(self, warehouse: Warehouse, name: str, history: History | None = None):
+        self._name, self._history = name, history or warehouse.history(name)
+        self._texts = History(warehouse.spark, f"{warehouse.root}/parsed_pages/{name}", parsed_schema(SOURCES[name]))
+        self._refused, self._held_back = warehouse.quarantine(name), warehouse.quarantine(f"{name}_held_back")
+
+    def load(self, captures: DataFrame, replace: bool = False) -> None:
+        """Store the texts of the captures that are new, and build the snapshots of their dates.
+
+        What is due follows from what is stored, so a run that stopped anywhere simply goes on, and one that brings
+        nothing new writes nothing. A snapshot with rows from elsewhere is not touched; the pages of its date are held
+        back in the quarantine. ``replace`` overrides that, and also parses known captures again.
+        """
+        captures = captures.where(F.col("source").isin(*SOURCES[self._name]))
+        dates = snapshot_dates(captures)
+        self._store_texts(captures, dates, replace)
+        latest = {date: number_of(pieces[-1]) for date, pieces in self._texts.pieces(dates).items()}
+        built = {date: _texts_included(pieces) for date, pieces in self._history.pieces(dates).items()}
+        foreign = [date for date in built if built[date] is None]
+        if foreign:
+            log.warning("%s: the snapshots of %s hold rows from elsewhere", self._name, ", ".join(map(str, foreign)))
+            waiting = self._texts.read([] if replace else foreign).select(*PAGE_LABELS)
+            self._held_back.add("page", waiting, F.lit("the snapshot of its date holds rows from elsewhere"))
+            self._held_back.store(foreign)
+        due = [date for date in dates if replace or (date not in foreign and built.get(date, -1) < latest[date])]
+        log.info("%s: %d of %d dates are due", self._name, len(due), len(dates))
+        if due:
+            self._build(due, f"{_UP_TO}{max(latest.values())}", any(date in built for date in due))
+
+    def _store_texts(self, captures: DataFrame, dates: list[dt.date], parse_again: bool) -> None:
+        parse = partial(parse_captures, sources=SOURCES[self._name])
+        begun = self._texts.dates(dates)
+        stored = self._texts.read(begun)
+        if begun and parse_again:
+            others = stored.join(captures.select("capture_id"), "capture_id", "anti")
+            self._texts.replace(others.unionByName(parse(captures)))
+        elif begun:
+            # Ids are compared on their own, so that Spark can send the few new ones to the pages.
+            late = materialize(on_dates(captures, begun).select("capture_id").join(stored, "capture_id", "anti"))
+            if begun != dates or not late.isEmpty():
+                late_pages = on_dates(captures, begun).join(late, "capture_id", "semi")
+                self._texts.append(parse(captures.where(~is_dated(begun)).unionByName(late_pages)))
+        elif dates:
+            self._texts.append(parse(captures))
+
+    def _build(self, dates: list[dt.date], origin: str, replacing: bool) -> None:
+        """Refused records are stored before the rows, so a stored snapshot never misses its quarantine."""
+        rows = stamp(BUILDERS[self._name](self._texts.read(dates), self._refused), origin=FROM_PAGES)
+        self._refused.store(dates)
+        if replacing:
+            self._history.replace(rows, dates, origin=origin)
         else:
-            warehouse.history(name).append(rows)
+            self._history.append(rows, origin=origin)
+
 
-    concurrently(warehouse.spark, *(partial(load, name, dates) for name, dates in due.items()))
+def _texts_included(pieces: list[str]) -> int | None:
+    """The last write of texts that a snapshot includes; None if it holds anything else."""
+    origin = origin_of(pieces[0])
+    return int(origin.removeprefix(_UP_TO)) if len(pieces) == 1 and origin.startswith(_UP_TO) else None

@@ -1,4 +1,7 @@
-"""Repairs of stored histories. Each rebuilds only the dates concerned, returns them, and may be repeated."""
+"""Repairs of stored histories. Each rebuilds only the dates concerned, returns them, and may be repeated.
+
+Repairs from extracted rows leave alone the dates that came from pages.
+"""
 
 import datetime as dt
 from functools import partial
@@ -7,11 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blendrank.functions.dates import missed_its_day
-from blendrank.operators.columns import stamp
+from blendrank.jobs.ingest import PageLoader
 from blendrank.operators.reshape import last_per_key, union_batches
 from blendrank.operators.views import on_dates, snapshot_dates
-from blendrank.plans.adp import adp_from_pages, build_adp
-from blendrank.plans.captures import parse_captures
+from blendrank.plans.adp import build_adp
 from blendrank.plans.projections import build_projections
 from blendrank.schemas import TEXT, extended
 from blendrank.sources.history import History
@@ -30,11 +32,7 @@ def catch_up_adp(captures: DataFrame, warehouse: Warehouse) -> list[dt.date]:
     captured = snapshot_dates(captures.where(F.col("source") == "adp"))
     missing = sorted(set(captured) - set(history.dates(captured)))
     if missing:
-        parsed = materialize(parse_captures(on_dates(captures, missing), ["adp"]))
-        quarantine = warehouse.quarantine("adp")
-        rows = adp_from_pages(parsed, quarantine)
-        quarantine.store(missing)
-        history.append(stamp(rows, origin="pages"))
+        PageLoader(warehouse, "adp", history).load(on_dates(captures, missing), replace=bool(history.pieces(missing)))
     return missing
 
 
@@ -42,10 +40,10 @@ def replace_rerun_snapshots(adp_raw: DataFrame, warehouse: Warehouse) -> list[dt
     """Rebuild the dates on which a place in the list was delivered more than once, from each place's last capture."""
     place = ["date", "page_no", "row_no"]
     repeated = snapshot_dates(adp_raw.groupBy(*place).count().where(F.col("count") > 1))
-    if repeated:
-        cleaned = materialize(last_per_key(on_dates(adp_raw, repeated), place, ["captured_at", "row_id"]))
-        warehouse.rebuild("adp", repeated, partial(build_adp, cleaned))
-    return repeated
+    if not repeated:
+        return []
+    cleaned = materialize(last_per_key(on_dates(adp_raw, repeated), place, ["captured_at", "row_id"]))
+    return warehouse.rebuild("adp", repeated, partial(build_adp, cleaned))
 
 
 def restate_late_projections(
@@ -58,5 +56,5 @@ def restate_late_projections(
     inputs = lines, baseline
     late = union_batches(*(rows.select("date", "loaded_at") for rows in inputs)).where(missed_its_day())
     dates = snapshot_dates(late.where(F.col("loaded_at").cast("date") >= loaded_since) if loaded_since else late)
-    warehouse.rebuild("projections", dates, partial(build_projections, *(on_dates(rows, dates) for rows in inputs)))
-    return dates
+    build = partial(build_projections, *(on_dates(rows, dates) for rows in inputs))
+    return warehouse.rebuild("projections", dates, build)

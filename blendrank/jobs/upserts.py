@@ -4,8 +4,6 @@ A merge keeps the newest of the stored and the delivered rows. It therefore does
 in which order they come, or how often.
 """
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +19,6 @@ CURRENT_ROSTER = schema(
     gsis_id=TEXT, display_name=TEXT, team_abbr=TEXT, position=TEXT, status=TEXT, updated_at=TIMESTAMP
 )
 
-_EPOCH = dt.datetime(1900, 1, 1)
-_MICROSECOND = dt.timedelta(microseconds=1)
-
 
 def current_lines_table(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/current_lines", CURRENT_LINES)
@@ -39,23 +34,22 @@ def merge_lines(delivery: DataFrame, table: VersionedTable) -> None:
 
 
 def merge_lines_by_week(lines: DataFrame, table: VersionedTable) -> None:
-    """Merge cards one week of ``loaded_at`` at a time, oldest first, going on from where the table stands.
+    """Merge cards one week of ``loaded_at`` at a time, oldest first.
 
-    One scan reduces all weeks to their newest cards. A week's version is the time at which the last of these
-    arrived, so a week that is merged already is skipped, while one that has brought news since is merged again.
+    One scan reduces all weeks to their newest cards. A week is skipped only if none of these is newer than the stored
+    card of its key, so a restart goes on where the table stands and no card is lost for arriving out of turn.
     """
-    load_day = F.col("loaded_at").cast("date")
-    if (version := table.version()) >= 0:
-        lines = lines.where(load_day >= (_EPOCH + version * _MICROSECOND).date())
-    pending = named_numbers(lines).withColumn("week", F.trunc(load_day, "week"))
-    newest = last_per_key(pending.select("week", "loaded_at", *CURRENT_LINES.names), ["week", *SERIES], NEWEST_CARD)
-    batches = materialize(newest.sortWithinPartitions("week"))
-    for week, last_arrival in sorted(batches.groupBy("week").agg(F.max("loaded_at")).collect()):
-        _merge_numbers(batches.where(F.col("week") == week), table, (last_arrival - _EPOCH) // _MICROSECOND)
-
-
-def _merge_numbers(cards: DataFrame, table: VersionedTable, version: int | None = None) -> None:
-    table.publish(last_per_key(table.read().union(cards.select(*CURRENT_LINES.names)), SERIES, NEWEST_CARD), version)
+    cards = named_numbers(lines).selectExpr("trunc(DATE(loaded_at), 'week') AS week", *CURRENT_LINES.names)
+    age = F.struct(*NEWEST_CARD)
+    stored = table.read().select(*SERIES, age.alias("stored_age"))
+    offered = last_per_key(cards, ["week", *SERIES], NEWEST_CARD).join(stored, list(SERIES), "left")
+    news = materialize(offered.where(F.isnull("stored_age") | (age > F.col("stored_age"))).sortWithinPartitions("week"))
+    for (week,) in sorted(news.select("week").distinct().collect()):
+        _merge_numbers(news.where(F.col("week") == week), table)
+
+
+def _merge_numbers(cards: DataFrame, table: VersionedTable) -> None:
+    table.publish(last_per_key(table.read().union(cards.select(*CURRENT_LINES.names)), SERIES, NEWEST_CARD))
 
 
 def merge_roster(delivery: DataFrame, table: VersionedTable, quarantine: Quarantine | None = None) -> None:

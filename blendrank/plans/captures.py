@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from blendrank.functions.text import nth_token
 from blendrank.layouts import LAYOUTS, ROWS_PER_PAGE
 from blendrank.operators.columns import select_columns
 from blendrank.operators.extract import align_fields, explode_fields, find_fields_by, missing_field
+from blendrank.schemas import PAGE_CAPTURES, TEXT, extended
 from blendrank.sources.quarantine import Quarantine, screen
 
 PAGE_LABELS = ("capture_id", "source", "page_key", "page_no", "date")
@@ -24,6 +26,27 @@ def parse_captures(captures: DataFrame, sources: Sequence[str] = tuple(LAYOUTS))
     return find_fields_by(pages, "source", {source: LAYOUTS[source] for source in sources}).distinct()
 
 
+def parsed_schema(sources: Sequence[str]) -> StructType:
+    """The columns of :func:`parse_captures`."""
+    fields = {field: ArrayType(TEXT) for source in sources for field in LAYOUTS[source].fields}
+    return extended(StructType([PAGE_CAPTURES[label] for label in PAGE_LABELS]), **fields)
+
+
+def collection_runs(captures: DataFrame, max_gap_hours: int = 2) -> DataFrame:
+    """Each ``date``'s runs: the ``run_no`` from 1, and the times of the ``first`` and the ``last`` capture.
+
+    A longer pause than ``max_gap_hours`` starts a new run. Captures are first reduced to one row per hour.
+    """
+    hour = F.expr("timestampdiff(HOUR, CAST(`date` AS TIMESTAMP_NTZ), captured_at)")
+    span = F.min("first").alias("first"), F.max("last").alias("last")
+    times = captures.select("date", hour.alias("hour"), *(F.col("captured_at").alias(end) for end in ("first", "last")))
+    in_order = Window.partitionBy("date").orderBy("hour")
+    after_pause = F.col("first") > F.lag("last").over(in_order) + F.expr(f"INTERVAL {max_gap_hours} HOURS")
+    hours = times.groupBy("date", "hour").agg(*span).withColumn("after_pause", after_pause)
+    run_no = (F.count_if("after_pause").over(in_order) + 1).cast("int")
+    return hours.withColumn("run_no", run_no).groupBy("date", "run_no").agg(*span)
+
+
 def label_value(label: Column | str) -> Column:
     """The figure in a card's label: ``850.5`` in ``Over 850.5``."""
     return nth_token(label, 2)

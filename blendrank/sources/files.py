@@ -27,6 +27,12 @@ def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The path as a full URI, which means the same on every machine."""
     file_system, location = _locate(spark, path)

@@ -5,6 +5,7 @@
 
 A write counts once it is marked complete, so it appears whole or not at all, also on object stores. A replacement
 hides the earlier writes of its dates instead of deleting them, so it cannot lose a snapshot or break a reader.
+A write may state its ``origin``, a word that goes before the id and is thus stored together with the rows.
 """
 
 import datetime as dt
@@ -29,11 +30,11 @@ class History:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark, self.path, self.schema = spark, path, schema
-        self._own_replacements: dict[dt.date, list[files.OwnFolder]] = defaultdict(list)
+        self._own_writes: dict[str, files.OwnFolder] = {}
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         """All snapshots, or those of ``dates``. Other dates are not even listed."""
-        current = [folder for writes in self._complete_writes(dates).values() for folder in _current(writes)]
+        current = [folder for folders in self.pieces(dates).values() for folder in folders]
         return files.read_folders(self.spark, current, self.schema, basePath=self.path)
 
     def dates(self, among: Dates | None = None) -> list[dt.date]:
@@ -44,39 +45,54 @@ class History:
             if not files.exists(self.spark, f"{writes[-1]}/_EMPTY")
         ]
 
+    def pieces(self, dates: Dates | None = None) -> dict[dt.date, list[str]]:
+        """The folders that make up each snapshot, oldest first."""
+        return {date: _current(writes) for date, writes in self._complete_writes(dates).items()}
+
     def superseded(self) -> list[str]:
         """The folders that replacements have hidden, which an operator may delete."""
-        return [folder for writes in self._complete_writes().values() for folder in writes[: -len(_current(writes))]]
+        return [folder for writes in self._complete_writes().values() for folder in _hidden(writes)]
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def append(self, rows: DataFrame, batch_id: int | None = None, origin: str = "rows") -> None:
         """Add rows as they are, so a run that is appended twice is stored twice.
 
-        A stream passes its ``batch_id`` with every write; a batch that is stored already is then skipped.
+        A stream that never replaces may pass its ``batch_id`` with every write; a stored batch is then skipped.
         """
         if batch_id is None:
-            self._mark_complete(self._write(rows, self._next_number(), "append"))
+            self._mark_complete(self._write(rows, self._next_number(), f"append-{origin}"))
         elif not files.children(self.spark, f"{self.path}/_complete", f"write={batch_id:010d}-*"):
-            self._mark_complete(self._write(rows, batch_id, "append"))
+            self._mark_complete(self._write(rows, batch_id, f"append-{origin}"))
+
+    def replace(self, rows: DataFrame, dates: Dates | None = None, origin: str = "rows", arranged: bool = False) -> None:
+        """Make the snapshots of ``dates``, by default those in ``rows``, hold exactly their part of ``rows``.
 
-    def replace(self, rows: DataFrame, dates: Dates | None = None) -> None:
-        """Make the snapshots of ``dates``, by default those in ``rows``, hold exactly their part of ``rows``."""
-        write = self._write(rows if dates is None else rows.where(is_dated(dates)), self._next_number(), "replace")
+        Rows that are ``arranged`` keep their partitions, each of which gives a file per date.
+        """
+        wanted = rows if dates is None else rows.where(is_dated(dates))
+        write = self._write(wanted, self._next_number(), f"replace-{origin}", arranged)
         filled = set(map(_date_of, files.children(self.spark, self.path, f"date=*/{write.name}")))
         emptied = set(dates or []) - filled
         for date in emptied:
             files.touch(self.spark, f"{self.path}/date={date}/{write.name}/_EMPTY")
         self._mark_complete(write)
-        # A stream replaces the same dates again and again. Of its own writes, it keeps one more for running readers.
-        for date in filled | emptied:
-            self._own_replacements[date].append(write)
-            if len(self._own_replacements[date]) > 2:
-                self._own_replacements[date].pop(0).remove(parent=f"{self.path}/date={date}")
-
-    def _write(self, rows: DataFrame, number: int, kind: str) -> files.OwnFolder:
+        # A stream replaces the same dates again and again, and would otherwise fill the disk.
+        if len(self._own_writes) > 2:
+            self.remove_own_superseded(filled | emptied, spare_previous=True)
+
+    def remove_own_superseded(self, dates: Dates, spare_previous: bool = False) -> None:
+        """Remove the hidden writes that this very object made, if need be sparing those that readers may still use."""
+        for writes in self._complete_writes(dates).values():
+            for folder in _hidden(_hidden(writes) if spare_previous else writes):
+                if own := self._own_writes.get(basename(folder)):
+                    own.remove(parent=dirname(folder))
+
+    def _write(self, rows: DataFrame, number: int, kind: str, arranged: bool = False) -> files.OwnFolder:
         write = files.OwnFolder(self.spark, self.path, f"write={number:010d}-{kind}")
+        self._own_writes[write.name] = write
+        rows = rows.selectExpr(*map(quoted, self.schema.names))
         # Rebalancing gives few, full files per date and still spreads a large date over many tasks.
-        arranged = rows.selectExpr(*map(quoted, self.schema.names)).hint("rebalance", "date")
-        labelled = arranged.withColumn("write", F.lit(write.name.removeprefix("write=")))
+        rows = rows if arranged else rows.hint("rebalance", "date")
+        labelled = rows.withColumn("write", F.lit(write.name.removeprefix("write=")))
         labelled.write.partitionBy("date", "write").mode("append").parquet(self.path)
         return write
 
@@ -85,7 +101,7 @@ class History:
 
     def _next_number(self) -> int:
         earlier = files.children(self.spark, self.path, "date=*/write=*")
-        return max((int(folder.rpartition("=")[2].split("-")[0]) + 1 for folder in earlier), default=0)
+        return max(map(number_of, earlier), default=-1) + 1
 
     def _complete_writes(self, dates: Dates | None = None) -> dict[dt.date, list[str]]:
         """Each date's folders, oldest first."""
@@ -98,6 +114,14 @@ class History:
         return writes
 
 
+def number_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2].split("-")[0])
+
+
+def origin_of(folder: str) -> str:
+    return basename(folder).split("-")[-2]
+
+
 def _date_of(folder: str) -> dt.date:
     return dt.date.fromisoformat(dirname(folder).removeprefix("date="))
 
@@ -105,3 +129,7 @@ def _date_of(folder: str) -> dt.date:
 def _current(writes: list[str]) -> list[str]:
     """The writes that make up a snapshot: its last replacement and all that came after."""
     return writes[max((at for at, folder in enumerate(writes) if "-replace-" in basename(folder)), default=0) :]
+
+
+def _hidden(writes: list[str]) -> list[str]:
+    return writes[: -len(_current(writes))]

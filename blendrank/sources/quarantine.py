@@ -20,10 +20,11 @@ class Quarantine:
     """Gathers what the steps inside a ``with`` block refuse, and stores it in one write when the block ends.
 
     Records are filed under the name of their ``run``. Repeating a run replaces its records instead of doubling them.
+    A ``strict`` quarantine takes nothing in: the first record that is refused stops the job.
     """
 
-    def __init__(self, path: str, run: str = "full"):
-        self._folder, self._run = f"{path}/{run}", run
+    def __init__(self, path: str, run: str = "full", strict: bool = False):
+        self._folder, self._run, self._strict = f"{path}/{run}", run, strict
         self._refused: list[DataFrame] = []
         self._by_date: History | None = None
 
@@ -36,7 +37,11 @@ class Quarantine:
         labels = f"{literal(self._run)} AS run", f"{literal(kind)} AS kind", "_reason AS reason"
         refused = rows.withColumn("_reason", reason).where("_reason IS NOT NULL")
         record = f"to_json(struct({quoted_list(rows.columns)})) AS record"
-        self._refused.append(refused.selectExpr(*labels, *traces, record))
+        records = refused.selectExpr(*labels, *traces, record)
+        if not self._strict:
+            self._refused.append(records)
+        elif first := records.first():
+            raise ValueError(f"a {kind} is refused ({first.reason}): {first.record[:500]}")
 
     def store_beside(self, write: Callable[[DataFrame], None], kept: DataFrame, dates: Dates | None = None) -> None:
         """:meth:`store` the refused records while ``write`` stores the ``kept`` rows.
@@ -54,8 +59,18 @@ class Quarantine:
         if dates is None:
             VersionedTable(records.sparkSession, self._folder, SCHEMA).publish(records)
         else:
-            self._by_date = self._by_date or History(records.sparkSession, self._folder, SCHEMA)
-            self._by_date.replace(records, dates)
+            self.by_date(records.sparkSession).replace(records, dates)
+
+    def store_new(self, dates: Dates) -> None:
+        """Add what was gathered to the records of its ``dates``, for a stream. Equal records are kept once."""
+        records, self._refused = reduce(DataFrame.union, self._refused).distinct(), []
+        stored = self.by_date(records.sparkSession)
+        stored.append(records.join(stored.read(dates), ["kind", "record"], "anti"))
+
+    def by_date(self, spark: SparkSession) -> History:
+        """The run's records, if it files them by date."""
+        self._by_date = self._by_date or History(spark, self._folder, SCHEMA)
+        return self._by_date
 
     def __enter__(self) -> Self:
         return self
@@ -66,7 +81,10 @@ class Quarantine:
 
 
 def screen(rows: DataFrame, kind: str, reason: Column, quarantine: Quarantine | None) -> DataFrame:
-    """The rows for which ``reason`` is null. The others go to the quarantine, if there is one."""
+    """The rows for which ``reason`` is null. The others go to the quarantine.
+
+    Only a report whose definition leaves such rows out may pass None; a job that loads data must account for them.
+    """
     if quarantine:
         quarantine.add(kind, rows, reason)
     return rows.where(reason.isNull())

@@ -1,5 +1,7 @@
 """The folder that the collection run writes to and the dashboard reads from."""
 
+import datetime as dt
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -7,9 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from blendrank.schemas import ADP_HISTORY, PROJECTIONS_HISTORY
-from blendrank.sources.history import Dates, History
+from blendrank.sources.history import Dates, History, origin_of
 from blendrank.sources.quarantine import Quarantine, read_quarantine
 
+log = logging.getLogger(__name__)
+
+# How the origin of a write begins if its rows came from saved pages.
+FROM_PAGES = "pages"
+
 # Each history with the name of its table, in a folder or a database, and its schema.
 HISTORY_TABLES = {"projections": ("nfl_projections", PROJECTIONS_HISTORY), "adp": ("nfl_adp", ADP_HISTORY)}
 
@@ -33,14 +40,23 @@ class Warehouse:
     def adp(self) -> History:
         return self.history("adp")
 
-    def quarantine(self, run: str = "full") -> Quarantine:
-        return Quarantine(f"{self.root}/quarantine", run)
+    def quarantine(self, run: str = "full", strict: bool = False) -> Quarantine:
+        return Quarantine(f"{self.root}/quarantine", run, strict)
+
+    def rebuild(self, name: str, dates: Dates, build: Callable[..., DataFrame]) -> list[dt.date]:
+        """Replace snapshots with what ``build(quarantine=...)`` makes of extracted rows, and return their dates.
 
-    def rebuild(self, name: str, dates: Dates, build: Callable[..., DataFrame]) -> None:
-        """Replace some snapshots of a history with the rows of ``build(quarantine=...)``."""
+        A snapshot that came from pages stays as it is, since the extracted rows are not what it was made of.
+        """
+        history, dates = self.history(name), sorted(dates)
+        for date, pieces in history.pieces(dates).items():
+            if any(origin_of(piece).startswith(FROM_PAGES) for piece in pieces):
+                log.warning("%s: %s came from pages and is not rebuilt from rows", name, date)
+                dates.remove(date)
         if dates:
-            quarantine, replace = self.quarantine(name), partial(self.history(name).replace, dates=dates)
-            quarantine.store_beside(replace, build(quarantine=quarantine), dates)
+            quarantine = self.quarantine(name)
+            quarantine.store_beside(partial(history.replace, dates=dates), build(quarantine=quarantine), dates)
+        return dates
 
     def refused(self) -> DataFrame:
         """Everything that any run has quarantined."""

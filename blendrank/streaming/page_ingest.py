@@ -1,38 +1,18 @@
 """Keep the projections history current as saved pages arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blendrank.operators.views import snapshot_dates
-from blendrank.plans.captures import parse_captures
-from blendrank.plans.projections import projections_from_pages
-from blendrank.sources.history import History
+from blendrank.jobs.ingest import PageLoader
 from blendrank.sources.warehouse import Warehouse
 from blendrank.streaming.runner import start_job
 
-_SOURCES = ("lines", "baseline")
-
 
 def start_page_ingest(captures: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Maintain the projections history of the warehouse at ``output``.
 
-    A date's pages can come in any batches. Each is parsed once and its texts are kept, and every date that a batch
-    touches is rebuilt from all its texts so far, together with its part of the quarantine.
+    Each batch is loaded just as the batch job would load it, so the two can take turns on one warehouse: every date
+    that gets a new page is rebuilt from all its pages so far, together with its part of the quarantine.
     """
-    warehouse = Warehouse(captures.sparkSession, output)
-    history, quarantine = warehouse.projections, warehouse.quarantine("projections")
-
-    def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        dates = snapshot_dates(batch)
-        if not dates:
-            return
-        parsed = parse_captures(batch, _SOURCES)
-        pages = History(warehouse.spark, f"{output}/parsed_pages", parsed.schema)
-        pages.append(parsed.join(pages.read(dates), "capture_id", "anti"), batch_id)
-        rows = projections_from_pages(pages.read(dates), quarantine)
-        quarantine.store_beside(partial(history.replace, dates=dates), rows, dates)
-
-    return start_job(captures.where(F.col("source").isin(*_SOURCES)), handle_batch, output, "page_ingest", interval)
+    loader = PageLoader(Warehouse(captures.sparkSession, output), "projections")
+    return start_job(captures, lambda batch, _batch_id: loader.load(batch), output, "page_ingest", interval)
