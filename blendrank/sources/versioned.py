@@ -1,5 +1,7 @@
 """Tables that are published whole, again and again: boards, current lines, live scores."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -25,7 +27,7 @@ class VersionedTable:
     def version(self) -> int:
         """The number of the current version, or -1 before the first."""
         current = self.current_folder()
-        return int(current.rpartition("/v")[2].split("-")[0]) if current else -1
+        return _number(current) if current else -1
 
     def read(self) -> DataFrame:
         current = self.current_folder()
@@ -50,7 +52,15 @@ class VersionedTable:
             self._published.pop(0).remove()
 
     def current_folder(self) -> str | None:
+        return next(self.folders_after(-1), None)
+
+    def folders_after(self, version: int) -> Iterator[str]:
+        """The published versions with greater numbers, newest first."""
         for name in reversed(files.children(self.spark, self.path, "v*")):
-            if files.exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
-                return f"{self.path}/{name}"
-        return None
+            folder = f"{self.path}/{name}"
+            if _number(folder) > version and files.exists(self.spark, f"{folder}/{_MARKER}"):
+                yield folder
+
+
+def _number(folder: str) -> int:
+    return int(folder.rpartition("/v")[2].split("-")[0])

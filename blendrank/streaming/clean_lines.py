@@ -1,11 +1,11 @@
 """Load arriving sportsbook cards into a typed table, each exactly once."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from blendrank.concurrency import concurrently
+from blendrank.jobs.compaction import compact
 from blendrank.operators.views import snapshot_dates
 from blendrank.plans.lines import with_line
 from blendrank.schemas import DATE, DOUBLE, LONG, TEXT, schema
@@ -21,20 +21,25 @@ def clean_lines_table(spark: SparkSession, output: str) -> History:
     return History(spark, f"{output}/clean_lines", CLEAN_LINES)
 
 
-def start_clean_lines(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def start_clean_lines(
+    lines: DataFrame, output: str, interval: str | None = None, max_pieces: int = 32
+) -> StreamingQuery:
     """Append the cards that hold a number to :func:`clean_lines_table`, and quarantine the others.
 
-    Copies share their date, so a card is checked only against the stored ids of that date. No state has to remember
-    every id, and a copy is recognised however late it comes.
+    Copies share their date, so a card is checked only against the stored ones of that date. No state has to remember
+    every id, and a copy or a repeated batch is recognised however late it comes. A date that lies in more than
+    ``max_pieces`` folders is compacted, in the table and in the quarantine, so no batch ever reads more.
     """
-    warehouse = Warehouse(lines.sparkSession, output)
-    table = clean_lines_table(lines.sparkSession, output)
+    spark = lines.sparkSession
+    table, quarantine = clean_lines_table(spark, output), Warehouse(spark, output).quarantine("clean_lines")
     reason = F.when(F.isnull("value"), "no value").when(F.isnull("line"), "value is not a number")
 
-    def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        quarantine = warehouse.quarantine(f"clean_lines_{batch_id}")
+    def handle_batch(batch: DataFrame, _batch_id: int) -> None:
+        dates = snapshot_dates(batch)
         usable = screen(with_line(batch), "row", reason, quarantine).select(*CLEAN_LINES.names).distinct()
-        new_cards = usable.join(table.read(snapshot_dates(batch)), "line_id", "anti")
-        quarantine.store_beside(partial(table.append, batch_id=batch_id), new_cards)
+        new_cards = usable.join(table.read(dates), "line_id", "anti")
+        concurrently(spark, lambda: quarantine.store_new(dates), lambda: table.append(new_cards))
+        for history in (table, quarantine.by_date(spark)):
+            compact(history, among=dates, max_pieces=max_pieces, spare_previous=True)
 
     return start_job(lines, handle_batch, output, "clean_lines", interval)

@@ -9,12 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blendrank.football import LABELS, LEAGUES, STATS
 from blendrank.functions.scoring import score
-from blendrank.operators.columns import stamp
-from blendrank.operators.reshape import last_per_key
 from blendrank.plans.lines import named_numbers
 from blendrank.plans.projections import complete_baseline
 from blendrank.schemas import DOUBLE, INT, TEXT, schema
-from blendrank.sources.versioned import VersionedTable
+from blendrank.sources.keyed import KeyedTable
 from blendrank.streaming.runner import start_job
 
 CURRENT_SCORES = schema(
@@ -22,8 +20,8 @@ CURRENT_SCORES = schema(
 )
 
 
-def current_scores_table(spark: SparkSession, output: str) -> VersionedTable:
-    return VersionedTable(spark, f"{output}/current_scores", CURRENT_SCORES)
+def current_scores_table(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/current_scores", CURRENT_SCORES, "player")
 
 
 def start_current_scores(
@@ -31,14 +29,14 @@ def start_current_scores(
 ) -> StreamingQuery:
     """Score every player who has a complete baseline row, with their newest line per stat in place of its figure.
 
-    The two streams are united rather than joined, so the state is one row per player however long they run.
+    The two streams are united rather than joined, so the state is one row per player however long they run. A batch
+    writes only the players that it changed.
     """
     table = current_scores_table(lines.sparkSession, output)
 
     def handle_batch(changed: DataFrame, _batch_id: int) -> None:
-        # A repeated batch is merged again rather than skipped: Spark saves its state only while it is being read.
-        scores = stamp(table.read(), changed=False).unionByName(stamp(changed, changed=True))
-        table.publish(last_per_key(scores, ["player"], ["changed"]))
+        # A repeated batch is written again rather than skipped: Spark saves its state only while it is being read.
+        table.update(changed)
 
     return start_job(_scores(_newest(lines, baseline)), handle_batch, output, "current_scores", interval, "update")
 
