@@ -27,21 +27,20 @@ cloudpickle.register_pickle_by_value(markup)
 def extract_cards(pages: DataFrame, layout: Layout, quarantine: Quarantine | None = None) -> DataFrame:
     """One row per card: the page's columns but ``html``, then ``card_no`` and the fields.
 
-    A card that lacks a field is refused, but uses up its number.
+    A card that lacks a field has null there. Given a quarantine, it goes there instead, but uses up its number.
     """
     if layout.card is None:
         raise ValueError("the layout has no card selector")
-    found = find_fields(pages, layout)
-    cards = explode_fields(materialize(found) if quarantine else found, list(layout.fields), "card_no")
-    return screen(cards, "card", missing_field(list(layout.fields)), quarantine)
+    found, fields = find_fields(pages, layout), list(layout.fields)
+    if quarantine is None:
+        return explode_fields(found, fields, "card_no")
+    return screen(explode_fields(materialize(found), fields, "card_no"), "card", missing_field(fields), quarantine)
 
 
-def extract_rows(
-    pages: DataFrame, layout: Layout, rows_per_page: int, quarantine: Quarantine | None = None
-) -> DataFrame:
-    """``rows_per_page`` rows per page of a list; see :func:`align_fields`."""
-    found = find_fields(pages, layout)
-    return align_fields(materialize(found) if quarantine else found, list(layout.fields), rows_per_page, quarantine)
+def extract_rows(pages: DataFrame, layout: Layout, rows_per_page: int, quarantine: Quarantine) -> DataFrame:
+    """``rows_per_page`` rows per distinct page of a list; see :func:`align_fields`."""
+    found = materialize(find_fields(pages, layout).distinct())
+    return align_fields(found, list(layout.fields), rows_per_page, quarantine)
 
 
 def find_fields(pages: DataFrame, layout: Layout) -> DataFrame:

@@ -90,9 +90,9 @@ def left_join_many(
     if crowds is None:
         crowds = Crowds.among(right, on, more_than=TILE_ROWS)
     if not crowds:
-        return plain_join(left, right, on, "left")
+        return plain_join(left, right, on, how="left")
     ordinary, crowded = zip(crowds.split(left), crowds.split(right))
-    return plain_join(*ordinary, on, "left").unionByName(_left_join_in_tiles(*crowded, on))
+    return plain_join(*ordinary, on, how="left").unionByName(_left_join_in_tiles(*crowded, on))
 
 
 def _left_join_in_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

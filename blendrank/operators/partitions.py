@@ -1,14 +1,16 @@
 """Sizing work for tasks where Spark cannot see its cost in the bytes of the input."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Any further crowd holds under a thousandth of the rows, and is handled like an ordinary key.
-MAX_CROWDS = 1_000
+from blendrank.sources.scratch import settle
+
+# Up to this many hashes with their counts are kept in the plan. More are written out as a table.
+_MAX_HASHES_IN_PLAN = 20_000
 
 
 def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
@@ -24,24 +26,30 @@ def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
 
 @dataclass(frozen=True)
 class Crowds:
-    """The most frequent keys of a table, by their hashes. It is false if there are none."""
+    """All keys that a table repeats more than some number of times, by their hashes. It is false if there are none.
+
+    A key that shares the hash of a crowd counts as one too, which costs time but changes no result.
+    """
 
     key_hash: Column
-    hashes: Sequence[int]
+    sizes: DataFrame
 
     @classmethod
     def among(cls, rows: DataFrame, keys: Sequence[Column | str], more_than: int) -> Self:
         key_hash = F.xxhash64(*keys)
-        sizes = rows.groupBy(key_hash).count().where(f"count > {more_than}")
-        return cls(key_hash, [row[0] for row in sizes.orderBy(F.desc("count")).take(MAX_CROWDS)])
+        sizes = rows.groupBy(key_hash.alias("_crowd")).agg(F.count("*").alias("_size")).where(f"_size > {more_than}")
+        return cls(key_hash, settle(sizes, _MAX_HASHES_IN_PLAN))
+
+    def larger_than(self, size: int) -> Self:
+        return replace(self, sizes=self.sizes.where(f"_size > {size}"))
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return not self.sizes.isEmpty()
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys and those of the crowds, from any table that has the key columns."""
-        is_member = self.key_hash.isin(*self.hashes)
-        return rows.where(~is_member), rows.where(is_member)
+        is_member = self.key_hash == F.col("_crowd")
+        return rows.join(self.sizes, is_member, "anti"), rows.join(self.sizes, is_member, "semi")
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
 """Forecasts against the real season: the baseline, the blend and the drafters themselves."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blendrank.concurrency import concurrently
 from blendrank.football import ENTRY, IDENTITY, LEAGUES, STATS
 from blendrank.functions.numbers import correlation, rounded
 from blendrank.functions.scoring import score
-from blendrank.operators.joins import join_on
+from blendrank.operators.joins import join_on, left_join_many, salted_join
 from blendrank.operators.partitions import largest_group
 from blendrank.operators.ranking import with_ranks
 from blendrank.operators.reshape import stack
@@ -20,6 +23,22 @@ def scored_results(results: DataFrame) -> DataFrame:
     return results.dropna(subset=list(STATS)).select("result_id", *IDENTITY, points)
 
 
+def with_outcomes(unpaired: DataFrame, results: DataFrame) -> DataFrame:
+    """Both scores of each row beside each different season total of its player, which ``n_results`` results share.
+
+    A player with many totals is joined in tiles, and the rows of any other are salted over the tasks.
+    """
+    totals = scored_results(results).where(F.isnotnull("player")).groupBy(*IDENTITY, "actual_points")
+    number = F.monotonically_increasing_id().alias("_number")
+    forecasts, outcomes = concurrently(
+        results.sparkSession,
+        lambda: materialize(unpaired.select(*ENTRY, "espn_projections_l1", "vegas_projections_l1", number)),
+        lambda: materialize(totals.agg(F.count("*").alias("n_results"))),
+    )
+    joined = left_join_many(forecasts, outcomes, IDENTITY, plain_join=partial(salted_join, spread_by=["_number"]))
+    return joined.where(F.isnotnull("n_results")).drop("_number")
+
+
 def forecast_accuracy(unpaired: DataFrame, results: DataFrame) -> DataFrame:
     """Per date and position, the mean error of both forecasts against the real season, and how often the blend won.
 
@@ -27,13 +46,11 @@ def forecast_accuracy(unpaired: DataFrame, results: DataFrame) -> DataFrame:
     pairs are counted, not built: when the errors are ranked, a baseline error's rank among both forecasts minus its
     rank among its own kind is the number of blends that beat it.
     """
-    outcomes = scored_results(results).where(F.isnotnull("player")).groupBy(*IDENTITY, "actual_points")
     sides = {False: {"points": "espn_projections_l1"}, True: {"points": "vegas_projections_l1"}}
     contest = [*ENTRY, "actual_points", "n_results"]
-    with_outcomes = join_on(unpaired, outcomes.agg(F.count("*").alias("n_results")), IDENTITY)
     error = F.abs(F.col("points") - F.col("actual_points"))
     errors = (
-        stack(with_outcomes, contest, "is_blend", sides)
+        stack(with_outcomes(unpaired, results), contest, "is_blend", sides)
         .where(F.isnotnull("points"))
         .select(*contest, "is_blend", error.alias("error"), rounded(error).alias("compared"))
     )

@@ -13,6 +13,7 @@ from blendrank.operators.ranking import with_ordinal
 from blendrank.operators.reshape import first_per_key
 from blendrank.operators.views import latest_snapshot
 from blendrank.plans.identity import named, roster_entries, with_roster_team, without_periods
+from blendrank.plans.projections import least_pairs
 from blendrank.sources.scratch import materialize
 
 PROJECTIONS_BOARD = (*IDENTITY, "espn_projections_l1", "vegas_projections_l1")
@@ -68,12 +69,30 @@ def player_directory(adp: DataFrame, roster: DataFrame) -> DataFrame:
     Projections neither add nor remove list rows, and an id's first row is the first of some name, team and
     position. So the roster is joined to those first rows, and the summary is never built.
     """
-    listed = with_roster_team(without_periods(adp)).select(*IDENTITY, *_HISTORY_ORDER, "adp")
-    debuts, entries = first_per_key(listed, IDENTITY, _HISTORY_ORDER), roster_entries(roster)
+    listed = without_periods(adp).select(*IDENTITY, *_HISTORY_ORDER, "adp")
+    return _first_list_rows(listed, roster).select("gsis_id", *IDENTITY, "date", "adp")
+
+
+def first_summary_rows(adp: DataFrame, unpaired: DataFrame, roster: DataFrame) -> DataFrame:
+    """:func:`player_directory` with all columns of the summary. Of a list row's projections, the least is taken.
+
+    Only the projections of these first rows are looked up, and their pairs are never built.
+    """
+    listed = without_periods(adp).withColumn("listed_team", F.col("team"))
+    firsts = materialize(_first_list_rows(listed, roster).withColumn("team", F.col("listed_team")).drop("listed_team"))
+    spelled = without_periods(unpaired.withColumn("spelling", F.col("player")))
+    wanted = join_on(spelled, firsts.select(*ENTRY).distinct(), ENTRY, "semi")
+    least = least_pairs(wanted.withColumn("player", F.col("spelling")).drop("spelling"))
+    joined = join_on(firsts, first_per_key(without_periods(least), ENTRY, []), ENTRY, "left")
+    return with_roster_team(joined).select(*joined.drop("gsis_id").columns, "gsis_id")
+
+
+def _first_list_rows(listed: DataFrame, roster: DataFrame) -> DataFrame:
+    debuts, entries = first_per_key(with_roster_team(listed), IDENTITY, _HISTORY_ORDER), roster_entries(roster)
     # Both joins have unique keys on the right, so a name with very many ids can be split.
     unknown = join_on(debuts, entries.select(*IDENTITY).distinct(), IDENTITY, "anti")
     with_ids = join_on(entries, debuts, IDENTITY).unionByName(unknown, allowMissingColumns=True)
-    return first_per_key(with_ids, ["gsis_id"], _HISTORY_ORDER).select("gsis_id", *IDENTITY, "date", "adp")
+    return first_per_key(with_ids, ["gsis_id"], _HISTORY_ORDER).select(*listed.columns, "gsis_id")
 
 
 def lookup_player_ids(directory: DataFrame, players: Collection[str] | None = None) -> DataFrame:

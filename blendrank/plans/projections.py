@@ -17,7 +17,7 @@ from blendrank.plans.lines import pivot_lines
 from blendrank.schemas import projections_history
 from blendrank.sources.quarantine import Quarantine
 
-# A player with more baseline rows than this on one date has too many pairs for an ordinary join.
+# A player with more baseline rows than this on one date has too many pairs for one task.
 MAX_PLAIN_REPEATS = 100
 
 
@@ -61,9 +61,14 @@ def with_scores(rows: DataFrame, forecast: str, leagues: Leagues = LEAGUES, suff
 
 
 def repeated_entries(baseline: DataFrame) -> Crowds:
-    """The players and dates that crowd the history. Periods are ignored, so the summary's join can use them too."""
+    """The players and dates with several rows. Periods are ignored, so the summary's join can use them too."""
     key = [normalize_name(name) if name == "player" else name for name in ENTRY]
-    return Crowds.among(baseline, key, more_than=MAX_PLAIN_REPEATS)
+    return Crowds.among(baseline, key, more_than=1)
+
+
+def crowded_entries(repeated: Crowds) -> Crowds:
+    """Those of the :func:`repeated_entries` whose pairs have to be spread over tasks."""
+    return repeated.larger_than(MAX_PLAIN_REPEATS)
 
 
 def pair_with_blends(own: DataFrame, blended: DataFrame, crowds: Crowds) -> DataFrame:
@@ -76,29 +81,55 @@ def build_projections(
     baseline: DataFrame,
     leagues: Leagues = LEAGUES,
     quarantine: Quarantine | None = None,
-    crowds: Crowds | None = None,
+    repeated: Crowds | None = None,
 ) -> DataFrame:
     """The projections history, from cards and baseline rows as text.
 
     A player without cards has null blended columns, and one with only cards is absent. The lists have no ids to
     tell repeats or namesakes apart, so k rows of one player, team, position and date give k * k rows. A caller
-    that has found the :func:`repeated_entries` already passes them as ``crowds``.
+    that has found the :func:`repeated_entries` already passes them as ``repeated``.
     """
     typed, wide_lines, repeated = concurrently(
         baseline.sparkSession,
         lambda: select_columns(typed_baseline(baseline, quarantine), [*ENTRY, *STATS]),
         lambda: pivot_lines(lines, quarantine),
-        lambda: repeated_entries(baseline) if crowds is None else crowds,
+        lambda: repeated_entries(baseline) if repeated is None else repeated,
+    )
+    if crowds := crowded_entries(repeated):
+        ordinary, crowded = crowds.split(typed)
+        tiled = pair_with_blends(crowded, blends(crowded, wide_lines), crowds)
+        paired = _pair_in_one_join(ordinary, wide_lines, repeated).unionByName(tiled)
+    else:
+        paired = _pair_in_one_join(typed, wide_lines, repeated)
+    scored = with_scores(with_scores(paired, "espn", leagues, "_espn"), "vegas", leagues, "_dk")
+    return select_columns(scored, projections_history(leagues).names)
+
+
+def _pair_in_one_join(typed: DataFrame, wide_lines: DataFrame, repeated: Crowds) -> DataFrame:
+    """:func:`pair_with_blends` for entries with few rows.
+
+    Each entry meets its lines once, with the stats of all its rows in an array. Only the repeated entries need a
+    shuffle to gather these, and their pairs unfold after the join.
+    """
+    stats = f"struct({', '.join(STATS)})"
+    single, several = repeated.split(typed)
+    gathered = several.groupBy(*ENTRY).agg(F.expr(f"collect_list({stats}) AS rows"))
+    entries = single.selectExpr(*ENTRY, f"array({stats}) AS rows").union(gathered)
+    met = merge_join(entries, wide_lines.selectExpr("player", "date", f"{stats} AS line"), ["player", "date"], "left")
+    pairs = met.selectExpr("*", "explode(rows) AS own").selectExpr(
+        "*", "explode_outer(if(line IS NULL, NULL, rows)) AS partner"
+    )
+    return pairs.selectExpr(
+        *ENTRY,
+        *(f"own.{stat} AS {stat}_espn" for stat in STATS),
+        *(f"if(line.{stat} = 0, partner.{stat}, line.{stat}) AS {stat}_dk" for stat in STATS),
     )
-    blended = with_scores(blends(typed, wide_lines), "vegas", leagues)
-    paired = pair_with_blends(with_scores(typed, "espn", leagues), blended, repeated)
-    return select_columns(paired, projections_history(leagues).names)
 
 
 def unpaired_projections(lines: DataFrame, baseline: DataFrame, only_blended: bool = False) -> DataFrame:
     """:func:`build_projections` with each baseline row beside its own blend only.
 
-    Both forecasts take the same values as in the history, with one join less and no growth from repeats. Reports
+    Both forecasts take the same values as in the history, with no growth from repeats. Reports
     start from this and work out what the pairs would give. ``only_blended`` leaves out players without cards.
     """
     side_by_side = join_lines(typed_baseline(baseline), pivot_lines(lines), "inner" if only_blended else "left")
@@ -106,6 +137,15 @@ def unpaired_projections(lines: DataFrame, baseline: DataFrame, only_blended: bo
     return select_columns(add_suffix(scored, STATS, "_dk"), projections_history().names)
 
 
+def least_pairs(unpaired: DataFrame) -> DataFrame:
+    """The least row that :func:`build_projections` gives each entry: its least baseline beside its least blend."""
+    figures = [name for name in unpaired.columns if name not in ENTRY]
+    own = [name for name in figures if "espn" in name]
+    sides = {"own": own, "blend": [name for name in figures if name not in own]}
+    least = unpaired.groupBy(*ENTRY).agg(*(F.min(F.struct(*names)).alias(side) for side, names in sides.items()))
+    return select_columns(least.select(*ENTRY, "own.*", "blend.*"), unpaired.columns)
+
+
 def carded_players(lines: DataFrame) -> DataFrame:
     """The names and dates that get a blend, because they have a card for one of the stats."""
     return lines.where(F.col("stat").isin(*LABELS.values())).select("player", "date").distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blendrank.functions.dates import date_range, is_delayed
 from blendrank.functions.numbers import is_bad_number
 from blendrank.operators.columns import stamp
-from blendrank.operators.joins import join_on
+from blendrank.operators.joins import join_on, salted_join
 from blendrank.operators.ranking import value_places
 from blendrank.operators.reshape import union_batches
 from blendrank.plans.lines import SERIES, named_numbers, with_line
@@ -56,7 +56,7 @@ def outlier_lines(lines: DataFrame, factor: float = 2.0) -> DataFrame:
     places = value_places(posted.drop("date").distinct(), "line", SERIES)
     medians = places.where(covers_middle).groupBy(*SERIES).agg(F.avg(line).alias("median_line"))
     is_far = (line > median * factor) | (line < median / factor)
-    outliers = posted.join(materialize(medians), list(SERIES)).where(is_far)
+    outliers = salted_join(posted, materialize(medians), SERIES, spread_by=["line_id"]).where(is_far)
     return outliers.select(*posted.columns, median).distinct()
 
 

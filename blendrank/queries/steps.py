@@ -1,9 +1,11 @@
 """The single steps of the collection run and of the dashboard, each as a query of its own.
 
-When a figure on a board looks wrong, these show the rows at every stage on the way there.
+When a figure on a board looks wrong, these show the rows at every stage on the way there. No step loses input:
+what it cannot return goes to the quarantine under ``output`` or, with ``strict``, stops it.
 """
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +20,9 @@ from blendrank.plans import adp, dashboard, lines, projections
 from blendrank.plans.captures import PAGE_LABELS, label_value
 from blendrank.plans.identity import without_periods
 from blendrank.queries.common import latest_projections, output_warehouse, projections_and_crowds
-from blendrank.queries.dashboard import FEATURED_PLAYER, adp_board, player_directory, player_summary, projections_board
-from blendrank.sources.database import in_process_database
+from blendrank.queries.dashboard import FEATURED_PLAYER, adp_board, player_directory, projections_board
+from blendrank.sources.database import SqlDatabase, in_process_database
+from blendrank.sources.quarantine import Quarantine
 from blendrank.sources.roster import read_roster
 from blendrank.sources.scratch import materialize
 from blendrank.sources.tables import Tables
@@ -36,34 +39,45 @@ def scan_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).page_captures.select(*PAGE_LABELS, F.octet_length("html").alias("n_bytes"))
 
 
-def extract_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The player and the whole label of each sportsbook card."""
-    return extract.extract_cards(_pages(spark, data_dir, "lines"), LAYOUTS["lines"]).distinct()
+def extract_cards(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The player and the whole label of each sportsbook card; null where a card lacks one."""
+    guard = _quarantine(spark, None, strict) if strict else None
+    return extract.extract_cards(_pages(spark, data_dir, "lines"), LAYOUTS["lines"], guard).distinct()
 
 
-def label_token(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct card label, how often it occurs and the figure that is read from it."""
+def label_token(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Each distinct card label, null included, how often it occurs and the figure that is read from it."""
     labels = extract_cards(spark, data_dir).groupBy("label").agg(F.count("*").alias("n_cards"))
-    return labels.withColumn("value", label_value("label"))
+    figures = labels.withColumn("value", label_value("label"))
+    if strict:
+        _quarantine(spark, None, strict).add("label", figures, F.when(F.isnull("value"), "fewer than two words"))
+    return figures
 
 
-def extract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who stands in each row of the pages of both lists."""
-    return _list_fields(_pages(spark, data_dir, "adp", "baseline"), IDENTITY)
+def extract_rows(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
+    """Who stands in each row of the pages of both lists. Short pages are quarantined."""
+    return _list_fields(_pages(spark, data_dir, "adp", "baseline"), IDENTITY, _quarantine(spark, output, strict))
 
 
-def extract_titled_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stat cells of the baseline pages, which share classes and are told apart by their titles."""
-    return _list_fields(_pages(spark, data_dir, "baseline"), STATS)
+def extract_titled_cells(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
+    """The stat cells of the baseline pages, told apart by their titles. Short pages are quarantined."""
+    return _list_fields(_pages(spark, data_dir, "baseline"), STATS, _quarantine(spark, output, strict))
 
 
 def _pages(spark: SparkSession, data_dir: str, *sources: str) -> DataFrame:
     return Tables(spark, data_dir).page_captures.where(F.col("source").isin(*sources)).select("capture_id", "html")
 
 
-def _list_fields(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
+def _quarantine(spark: SparkSession, output: str | None, strict: bool) -> Quarantine:
+    return output_warehouse(spark, output).quarantine(strict=strict)
+
+
+def _list_fields(pages: DataFrame, fields: Sequence[str], quarantine: Quarantine) -> DataFrame:
     layout = Layout({field: LAYOUTS["baseline"].fields[field] for field in fields})
-    return extract.extract_rows(pages, layout, ROWS_PER_PAGE).distinct()
+    with quarantine:
+        return extract.extract_rows(pages, layout, ROWS_PER_PAGE, quarantine)
 
 
 def head_per_page(spark: SparkSession, data_dir: str, pages: int = 3, rows_per_page: int = 50) -> DataFrame:
@@ -82,10 +96,13 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 # From text to projections
 
 
-def cast_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The baseline rows that pass screening, cast so that any bad number left among them stops the job."""
-    usable = projections.usable_baseline(_baseline_text(spark, data_dir))
-    return columns.cast_columns(usable, dict.fromkeys(STATS, "double"))
+def cast_strict(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
+    """The baseline rows under a cast that stops at any bad number. Unless ``strict``, such rows are quarantined first."""
+    rows = _baseline_text(spark, data_dir)
+    if not strict:
+        with _quarantine(spark, output, strict) as quarantine:
+            rows = projections.usable_baseline(rows, quarantine)
+    return columns.cast_columns(rows, dict.fromkeys(STATS, "double"))
 
 
 def cast_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,8 +155,8 @@ def linear_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_baseline_blended(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each baseline row, by ``row_id``, with the blends that it is paired with."""
     listed = _baseline_text(spark, data_dir)
-    typed, crowds = projections.typed_baseline(listed), projections.repeated_entries(listed)
-    return projections.pair_with_blends(typed, drop_source_columns(spark, data_dir), crowds)
+    crowds = projections.crowded_entries(projections.repeated_entries(listed))
+    return projections.pair_with_blends(projections.typed_baseline(listed), drop_source_columns(spark, data_dir), crowds)
 
 
 def _blend_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -186,12 +203,15 @@ def scan_history(spark: SparkSession, data_dir: str, output: str | None = None)
     return warehouse.adp.read()
 
 
-def jdbc_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of the ADP history as an in-process SQL database gives it back."""
+def jdbc_roundtrip(spark: SparkSession, data_dir: str, database: SqlDatabase | None = None) -> DataFrame:
+    """Every row of the ADP history as a SQL database gives it back.
+
+    Without ``database``, an in-process one is used, which only a local session can reach.
+    """
     table, schema = HISTORY_TABLES["adp"]
-    with in_process_database(spark) as database:
-        database.append(adp.build_adp(Tables(spark, data_dir).adp_raw), table)
-        return materialize(database.read(spark, table, schema))
+    with nullcontext(database) if database else in_process_database(spark) as target:
+        target.append(adp.build_adp(Tables(spark, data_dir).adp_raw), table)
+        return materialize(target.read(spark, table, schema))
 
 
 def scan_players(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,7 +273,9 @@ def join_roster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first summary row of each roster id, with all its columns."""
-    return reshape.first_per_key(player_summary(spark, data_dir), ["gsis_id"], ["date", "index"])
+    tables = Tables(spark, data_dir)
+    unpaired = projections.unpaired_projections(tables.prop_lines, tables.baseline_raw)
+    return dashboard.first_summary_rows(adp.build_adp(tables.adp_raw), unpaired, tables.players)
 
 
 def lookup_player_id(spark: SparkSession, data_dir: str, player: str = FEATURED_PLAYER) -> DataFrame:

@@ -5,11 +5,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from blendrank import schemas
 from blendrank.football import STARTER_SLOTS, STATS
 from blendrank.operators import joins, partitions, ranking
 from blendrank.operators.joins import left_join_many
 from blendrank.operators.partitions import largest_group
-from blendrank.plans import projections
+from blendrank.plans import accuracy, projections, row_audits
 from blendrank.queries import sql
 from blendrank.queries.catalog import QUERIES
 from tests import builders as b
@@ -31,9 +32,9 @@ def test_the_largest_group_counts_null_keys_too(spark):
 
 
 @pytest.mark.usefixtures("tiny_limits")
-@pytest.mark.parametrize("max_crowds", [1, 1_000])
-def test_tiles_hold_every_pair_once(spark, monkeypatch, max_crowds):
-    monkeypatch.setattr(partitions, "MAX_CROWDS", max_crowds)
+@pytest.mark.parametrize("max_in_plan", [1, 1_000])
+def test_tiles_hold_every_pair_once(spark, monkeypatch, max_in_plan):
+    monkeypatch.setattr(partitions, "_MAX_HASHES_IN_PLAN", max_in_plan)
     # The rows of each key on the left and on the right.
     sizes = {"both": (9, 7), "left": (9, 1), "right": (1, 9), "only left": (9, 0), "only right": (0, 9), None: (3, 3)}
     sizes |= {"few": (1, 1), "alone": (1, 0)}
@@ -43,6 +44,57 @@ def test_tiles_hold_every_pair_once(spark, monkeypatch, max_crowds):
     assert_rows(left_join_many(*sides, ["key"]), expected)
 
 
+@pytest.mark.usefixtures("tiny_limits")
+def test_every_crowd_is_tiled_however_many_there_are(spark):
+    left, right = (spark.range(1_500 * n).selectExpr("id % 1500 AS key", f"id AS side_{n}") for n in (2, 3))
+    left_to_plain_join = []
+
+    def plain_join(one, other, on, how):
+        left_to_plain_join.append(one.count() + other.count())
+        return joins.join_on(one, other, on, how)
+
+    assert left_join_many(left, right, ["key"], plain_join=plain_join).distinct().count() == 1_500 * 6
+    assert left_to_plain_join == [0]
+
+
+@pytest.fixture
+def plain_session(spark):
+    """A session that neither broadcasts nor splits hot keys by itself."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def largest_share_of_a_task(rows) -> float:
+    rows_per_task = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(rows_per_task) / sum(rows_per_task)
+
+
+def test_the_cards_of_one_player_meet_their_median_in_many_tasks(plain_session, monkeypatch):
+    shares = []
+
+    def watched_join(*arguments, **options):
+        joined = joins.salted_join(*arguments, **options)
+        shares.append(largest_share_of_a_task(joined))
+        return joined
+
+    monkeypatch.setattr(row_audits, "salted_join", watched_join)
+    cards = [b.line("Ann", "Ints", "9" if number else "90") for number in range(2_000)]
+    outliers = row_audits.outlier_lines(b.frame(plain_session, cards, schemas.PROP_LINES))
+    assert_rows(outliers.select("line", "median_line"), [(90.0, 9.0)])
+    assert len(shares) == 1 and shares[0] < 0.55
+
+
+@pytest.mark.parametrize(("n_rows", "n_totals"), [(4_000, 3), (3, 8_000)])
+def test_one_players_forecasts_meet_their_totals_in_many_tasks(plain_session, n_rows, n_totals):
+    ann = ["'Ann' AS player", "'Buf' AS team", "'WR' AS position"]
+    scores = ["DATE '2025-08-01' AS date", "id AS espn_projections_l1", "id AS vegas_projections_l1"]
+    totals = plain_session.range(n_totals).selectExpr("id AS result_id", *ann, *(f"id AS {stat}" for stat in STATS))
+    joined = accuracy.with_outcomes(plain_session.range(n_rows).selectExpr(*ann, *scores), totals)
+    assert joined.count() == n_rows * n_totals and largest_share_of_a_task(joined) < 0.55
+
+
 @pytest.mark.usefixtures("tiny_limits")
 @pytest.mark.parametrize("name", ["player_summary", "player_trend", "forecast_accuracy", "draft_value_gap"])
 def test_split_groups_give_the_same_results(spark, awkward_dir, name):

@@ -4,6 +4,7 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.errors import PySparkException
 
 from blendrank import schemas
 from blendrank.football import IDENTITY, STATS
@@ -96,23 +97,48 @@ def test_cards_with_whole_labels(spark, data_dir, found):
         for page, texts in found
         if page["source"] == "lines"
         for at, fields in enumerate(zip(*texts.values()))
-        if None not in fields
     ]
     assert_rows(steps.extract_cards(spark, data_dir), cards)
     labels = Counter(label for *_, label in cards)
-    expected = [(label, n, [*label.split(), None, None][1]) for label, n in labels.items()]
+    expected = [(label, n, [*(label or "").split(), None, None][1]) for label, n in labels.items()]
     assert_rows(steps.label_token(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize(("query", "fields"), [(steps.extract_rows, IDENTITY), (steps.extract_titled_cells, STATS)])
-def test_some_fields_of_the_lists(spark, data_dir, found, query, fields):
+def test_some_fields_of_the_lists(spark, data_dir, captures, found, query, fields, tmp_path):
     expected = [
         (page["capture_id"], at, *(texts[field][at] for field in fields))
         for page, texts in found
         if all(len(texts.get(field, [])) >= 50 for field in fields)
         for at in range(50)
     ]
-    assert_rows(query(spark, data_dir), expected)
+    assert_rows(query(spark, data_dir, str(tmp_path)), expected)
+    sources = ("adp", "baseline") if query is steps.extract_rows else ("baseline",)
+    returned, refused = {row[:1] for row in expected}, Warehouse(spark, str(tmp_path)).refused().select("capture_id")
+    offered = [(page["capture_id"],) for page in captures if page["source"] in sources]
+    assert_rows([*returned, *refused.collect()], offered)
+
+
+def test_every_baseline_row_is_cast_or_quarantined(spark, data_dir, tmp_path):
+    returned = steps.cast_strict(spark, data_dir, str(tmp_path)).select("row_id").collect()
+    refused = [(json.loads(row.record)["row_id"],) for row in Warehouse(spark, str(tmp_path)).refused().collect()]
+    assert refused
+    assert_rows(returned + refused, [(row["row_id"],) for row in read_rows(data_dir, "baseline_raw")])
+
+
+@pytest.mark.parametrize(
+    ("query", "complaint"),
+    [
+        (steps.extract_cards, "a card is refused"),
+        (steps.label_token, "fewer than two words"),
+        (steps.extract_rows, "a page is refused"),
+        (steps.extract_titled_cells, "a page is refused"),
+        (steps.cast_strict, "is no double"),
+    ],
+)
+def test_a_strict_step_stops_at_bad_input(spark, medium_dir, query, complaint):
+    with pytest.raises((ValueError, PySparkException), match=complaint):
+        query(spark, medium_dir, strict=True).collect()
 
 
 @pytest.mark.parametrize(

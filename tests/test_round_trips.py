@@ -4,12 +4,14 @@ import datetime as dt
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from blendrank import schemas
+from blendrank.queries.steps import jdbc_roundtrip
 from blendrank.sources.database import SqlDatabase, in_process_database
 from blendrank.sources.roster import JOIN_COLUMNS, read_roster, write_roster_csv
 from blendrank.sources.saved_pages import read_saved_pages, write_saved_pages
-from tests.builders import capture, day, frame, roster_entry
+from tests.builders import adp_row, capture, day, frame, roster_entry, write_tables
 from tests.compare import assert_rows
 
 
@@ -65,6 +67,15 @@ def test_a_database_table_is_created_then_appended_to(spark):
         assert spark.read.jdbc(database.url, "nfl_adp").columns[-2:] == ["position rank", "overall rank"]
 
 
+def test_the_callers_database_is_used_and_a_single_date_is_read_in_parallel(spark, tmp_path):
+    tables = write_tables(tmp_path, adp_raw=[adp_row("Ann", "1", row_no=row_no) for row_no in range(40)])
+    with in_process_database(spark) as database:
+        assert_rows(jdbc_roundtrip(spark, tables, database).select("index"), zip(range(40)))
+        stored = database.read(spark, "nfl_adp", schemas.ADP_HISTORY)
+        rows_per_task = [row["count"] for row in stored.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(rows_per_task) == database.connections and sum(rows_per_task) == 40
+
+
 def test_credentials_stay_out_of_logs():
     # The address and the password are made up for the test.
     database = SqlDatabase("jdbc:postgresql://db.example/x?password=made-up", {"password": "made-up"})
