@@ -8,17 +8,20 @@ import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from blendrank import schemas
-from blendrank.jobs import repairs, status
+from blendrank.jobs import repairs, runs, status
 from blendrank.jobs.backfill import backfill
+from blendrank.jobs.compaction import compact
 from blendrank.jobs.export import export_histories, load_from_database
-from blendrank.jobs.ingest import run_daily_ingest
+from blendrank.jobs.ingest import read_captures, run_daily_ingest
 from blendrank.jobs.refresh import refresh_dashboard
+from blendrank.jobs.serve import REQUESTS, StoredDashboard
 from blendrank.queries.catalog import QUERIES
 from blendrank.session import get_session
 from blendrank.sources.database import SqlDatabase
+from blendrank.sources.roster import read_roster
 from blendrank.sources.tables import Tables
 from blendrank.sources.warehouse import HISTORY_TABLES, Warehouse
 from blendrank.streaming import adp_board, clean_lines, current_scores, line_alerts, monitors, page_ingest
@@ -43,6 +46,17 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     run_daily_ingest(spark, args.captures, args.warehouse, args.dates, args.format, args.replace)
 
 
+def _add_run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append collection runs to both histories, also on dates that they hold already."""
+    captures, warehouse = read_captures(spark, args.captures, args.dates, args.format), Warehouse(spark, args.warehouse)
+    if args.run_no:
+        runs.add_run(captures, warehouse, args.run_no)
+    elif args.format == "html":
+        raise SystemExit("files do not say when they were captured, so they need --run-no")
+    else:
+        runs.ingest_runs(captures, warehouse)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load both histories from extracted rows."""
     backfill(Tables(spark, args.tables), Warehouse(spark, args.warehouse))
@@ -72,6 +86,19 @@ def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
             print(folder)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the snapshots that lie in several pieces."""
+    for name in HISTORY_TABLES:
+        dates = compact(Warehouse(spark, args.warehouse).history(name), args.target_mb << 20)
+        log.info("%s: compacted %d dates", name, len(dates))
+
+
+def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer a request of the dashboard from the stored histories."""
+    stored = StoredDashboard(Warehouse(spark, args.warehouse), read_roster(spark, args.roster, args.roster_format))
+    _show_or_save(stored.answer(args.request, **args.parameters), args)
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the dashboard's tables."""
     refresh_dashboard(spark, args.warehouse, args.roster, args.output, args.roster_format)
@@ -105,7 +132,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query, and show or save its result."""
-    result = QUERIES[args.name](spark, args.tables, **args.parameters)
+    _show_or_save(QUERIES[args.name](spark, args.tables, **args.parameters), args)
+
+
+def _show_or_save(result: DataFrame, args: argparse.Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -119,7 +149,8 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the ready-made queries.")
 
     def command(run: Callable[[SparkSession, argparse.Namespace], None], *paths: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        name = run.__name__.lstrip("_").replace("_", "-")
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for path in paths:
             added.add_argument(f"--{path}", required=True, metavar="PATH")
@@ -128,9 +159,12 @@ def _parser() -> argparse.ArgumentParser:
     dates = {"nargs": "+", "type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "default: all dates"}
 
     ingest = command(_ingest, "captures", "warehouse")
-    ingest.add_argument("--dates", **dates)
-    ingest.add_argument("--format", choices=["parquet", "html"], default="parquet")
-    ingest.add_argument("--replace", action="store_true", help="rebuild dates that are stored already")
+    ingest.add_argument("--replace", action="store_true", help="parse known pages again, and rebuild any stored date")
+    add_run = command(_add_run, "captures", "warehouse")
+    add_run.add_argument("--run-no", type=int, help="default: tell the runs apart by the pauses between them")
+    for load in (ingest, add_run):
+        load.add_argument("--dates", **dates)
+        load.add_argument("--format", choices=["parquet", "html"], default="parquet")
 
     command(_backfill, "tables", "warehouse")
 
@@ -143,8 +177,12 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_superseded, "warehouse")
 
-    refresh = command(_refresh, "warehouse", "roster", "output")
-    refresh.add_argument("--roster-format", choices=["parquet", "csv"], default="parquet")
+    command(_compact, "warehouse").add_argument("--target-mb", type=int, default=128, help="size of the new files")
+
+    serve = command(_serve, "warehouse", "roster")
+    serve.add_argument("request", choices=REQUESTS)
+    for view in (serve, command(_refresh, "warehouse", "roster", "output")):
+        view.add_argument("--roster-format", choices=["parquet", "csv"], default="parquet")
 
     export = command(_export, "warehouse")
     export.add_argument("--dates", **dates)
@@ -158,9 +196,10 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command(_query, "tables")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
-    query.add_argument("--parameters", type=json.loads, default={}, help="keyword arguments, as a JSON object")
-    query.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
-    query.add_argument("--rows", type=int, default=20, help="rows to show")
+    for report in (query, serve):
+        report.add_argument("--parameters", type=json.loads, default={}, help="keyword arguments, as a JSON object")
+        report.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
+        report.add_argument("--rows", type=int, default=20, help="rows to show")
     return parser
 
 

@@ -1,6 +1,11 @@
-"""The dashboard's views, straight from the extracted rows. Each builds only the part of a history that it shows."""
+"""The dashboard's views.
+
+Each builds, from the extracted rows, only the part of a history that it shows. Given the folder of a ``warehouse``, it
+reads the stored histories instead, with the dates that came from pages, and takes only the roster from the tables.
+"""
 
 from collections.abc import Collection, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +14,10 @@ from blendrank.concurrency import concurrently
 from blendrank.football import IDENTITY
 from blendrank.functions.dates import date_range
 from blendrank.jobs.backfill import backfill
+from blendrank.jobs.ingest import ingest
 from blendrank.jobs.refresh import refresh_dashboard
-from blendrank.operators.columns import select_columns
+from blendrank.jobs.serve import StoredDashboard
+from blendrank.operators.columns import select_columns, stamp
 from blendrank.operators.reshape import union_batches
 from blendrank.operators.views import search_many, sorted_page
 from blendrank.plans import dashboard
@@ -18,11 +25,17 @@ from blendrank.plans.adp import build_adp, latest_list, typed_adp, with_adp_rank
 from blendrank.plans.identity import named
 from blendrank.queries.common import latest_projections, output_warehouse, projections_and_crowds
 from blendrank.sources.tables import Tables
+from blendrank.sources.warehouse import Warehouse
 
 FEATURED_PLAYER = "DJ Quorvane"
 SAVED_SEARCHES = ("quor QB", "j. wr", "AN")
 BEST_FIRST = ("-vegas_projections_l1", "-espn_projections_l1", *IDENTITY)
 
+_SESSION = (
+    *("request", "search_text", "point_no", "place", *IDENTITY, "date", "adp", "overall_rank", "position_rank"),
+    *("espn_projections_l1", "vegas_projections_l1", "n_ids", "gsis_ids"),
+)
+
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store both histories, publish the dashboard's four tables from them, and return the size of each."""
@@ -35,30 +48,59 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = N
     )
 
 
+def serve_stored_dashboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store both histories from rows and pages, and answer a trend, a search, a page and an id lookup from them."""
+    tables, warehouse = Tables(spark, data_dir), output_warehouse(spark, output)
+    backfill(tables, warehouse)
+    ingest(tables.page_captures, warehouse)
+    requests = (board_search, player_trend, board_sorted_page, lookup_player_ids)
+    answers = concurrently(spark, *(partial(ask, spark, data_dir, warehouse=warehouse.root) for ask in requests))
+    labelled = [stamp(rows, request=ask.__name__) for ask, rows in zip(requests, answers)]
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), labelled).select(*_SESSION)
+
+
 def projections_board(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] = dashboard.PROJECTIONS_BOARD
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str] = dashboard.PROJECTIONS_BOARD,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """The latest projections, with any of the history's columns."""
+    if warehouse:
+        return _stored(spark, data_dir, warehouse).projections_board(columns)
     return select_columns(latest_projections(Tables(spark, data_dir)), columns)
 
 
-def adp_board(spark: SparkSession, data_dir: str, columns: Sequence[str] = dashboard.ADP_BOARD) -> DataFrame:
+def adp_board(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = dashboard.ADP_BOARD, warehouse: str | None = None
+) -> DataFrame:
     """The latest draft positions, with any of the history's columns."""
+    if warehouse:
+        return _stored(spark, data_dir, warehouse).adp_board(columns)
     return build_adp(latest_list(Tables(spark, data_dir).adp_raw), columns=columns)
 
 
 def board_search(
-    spark: SparkSession, data_dir: str, texts: Sequence[str] = SAVED_SEARCHES, columns: Sequence[str] = IDENTITY
+    spark: SparkSession,
+    data_dir: str,
+    texts: Sequence[str] = SAVED_SEARCHES,
+    columns: Sequence[str] = IDENTITY,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """The rows of the ADP board that match each search text, ignoring case."""
-    return search_many(adp_board(spark, data_dir), texts, columns)
+    return search_many(adp_board(spark, data_dir, warehouse=warehouse), texts, columns)
 
 
 def board_sorted_page(
-    spark: SparkSession, data_dir: str, order_by: Sequence[str] = BEST_FIRST, page: int = 2, page_size: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    order_by: Sequence[str] = BEST_FIRST,
+    page: int = 2,
+    page_size: int = 10,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """One page of the sorted projections board. A leading ``-`` sorts a column in descending order."""
-    return sorted_page(projections_board(spark, data_dir), order_by, page, page_size)
+    return sorted_page(projections_board(spark, data_dir, warehouse=warehouse), order_by, page, page_size)
 
 
 def player_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +112,12 @@ def player_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.player_summary(adp, projections, tables.players, crowds)
 
 
-def player_trend(spark: SparkSession, data_dir: str, player: str = FEATURED_PLAYER) -> DataFrame:
+def player_trend(
+    spark: SparkSession, data_dir: str, player: str = FEATURED_PLAYER, warehouse: str | None = None
+) -> DataFrame:
     """One player's ADP and ranks over time. The name is given without periods."""
+    if warehouse:
+        return _stored(spark, data_dir, warehouse).player_trend(player)
     tables = Tables(spark, data_dir)
     adp, (projections, crowds) = concurrently(
         spark,
@@ -81,12 +127,20 @@ def player_trend(spark: SparkSession, data_dir: str, player: str = FEATURED_PLAY
     return dashboard.player_trend(adp, projections, tables.players, player, crowds)
 
 
-def player_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_directory(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The selectable players: the first list row of each roster id."""
+    if warehouse:
+        return _stored(spark, data_dir, warehouse).player_directory()
     tables = Tables(spark, data_dir)
     return dashboard.player_directory(with_list_order(typed_adp(tables.adp_raw)), tables.players)
 
 
-def lookup_player_ids(spark: SparkSession, data_dir: str, players: Collection[str] | None = None) -> DataFrame:
+def lookup_player_ids(
+    spark: SparkSession, data_dir: str, players: Collection[str] | None = None, warehouse: str | None = None
+) -> DataFrame:
     """The roster ids of every selectable name, or of the chosen ones."""
-    return dashboard.lookup_player_ids(player_directory(spark, data_dir), players)
+    return dashboard.lookup_player_ids(player_directory(spark, data_dir, warehouse), players)
+
+
+def _stored(spark: SparkSession, data_dir: str, warehouse: str) -> StoredDashboard:
+    return StoredDashboard(Warehouse(spark, warehouse), Tables(spark, data_dir).players)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blendrank.plans import draft, leagues
+from blendrank.plans import backtest, draft, leagues
 from blendrank.queries.common import draft_day_snapshots, latest_unpaired_projections
 from blendrank.sources.tables import Tables
 
@@ -52,3 +52,9 @@ def value_over_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
     """In every league, each player's points above the best one of their position whom nobody would start."""
     tables = Tables(spark, data_dir)
     return leagues.value_over_replacement(latest_unpaired_projections(tables), tables.league_rules)
+
+
+def draft_strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each seat of each league would have finished the real season, drafting by blend, baseline or ADP."""
+    tables = Tables(spark, data_dir)
+    return backtest.draft_strategy_backtest(*draft_day_snapshots(tables), tables.league_rules, tables.season_results)

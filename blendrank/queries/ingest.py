@@ -17,11 +17,9 @@ LINK_LIST = Layout(card=Selector("li"), fields={"link_text": Selector("a")})
 
 
 def daily_ingest_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The whole collection run, halted after its first write and started again; totals per history and date."""
-    tables, warehouse = Tables(spark, data_dir), output_warehouse(spark, output)
-    ingest(tables.page_captures, warehouse, ["projections"])
-    run_daily_ingest(spark, tables.path("page_captures"), warehouse.root)
-    return status.snapshot_totals(warehouse)
+    """The whole collection run; totals per history and date of what it stored."""
+    captures = Tables(spark, data_dir).path("page_captures")
+    return status.snapshot_totals(run_daily_ingest(spark, captures, output_folder(spark, output)))
 
 
 def quarantine_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -49,6 +49,12 @@ def test_from_rows_and_pages_to_the_dashboard_and_a_database(spark, tmp_path, ca
     run("refresh", "--roster", tables.path("players"), "--output", tmp_path / "dashboard", *warehouse)
     assert spark.read.parquet(str(tmp_path / "dashboard" / "player_summary" / "v*")).count() == 51
 
+    trend = "--parameters", json.dumps({"player": "Player 3"}), "--save", tmp_path / "trend"
+    run("add-run", "--captures", tables.path("page_captures"), "--run-no", 2, *warehouse)
+    run("compact", *warehouse)
+    run("serve player_trend", "--roster", tables.path("players"), *trend, *warehouse)
+    assert_rows(spark.read.parquet(str(tmp_path / "trend")).select("date", "adp"), [(b.day(2), 2.5)] * 2)
+
     with in_process_database(spark) as database:
         (tmp_path / "connection.json").write_text(json.dumps({"url": database.url}))
         run("export", "--connection", tmp_path / "connection.json", "--dates", b.day(1), *warehouse)

@@ -6,15 +6,17 @@ import pytest
 
 from blendrank import schemas
 from blendrank.functions.dates import missed_its_day
-from blendrank.jobs import repairs, upserts
+from blendrank.jobs import repairs, runs, upserts
 from blendrank.jobs.backfill import backfill_adp, backfill_projections
-from blendrank.jobs.ingest import run_daily_ingest
+from blendrank.jobs.compaction import compact
+from blendrank.jobs.ingest import ingest, run_daily_ingest
 from blendrank.jobs.refresh import refresh_dashboard
 from blendrank.queries import sql
+from blendrank.queries.catalog import QUERIES
 from blendrank.sources.history import History
 from blendrank.sources.saved_pages import write_saved_pages
 from blendrank.sources.tables import Tables
-from blendrank.sources.warehouse import Warehouse
+from blendrank.sources.warehouse import HISTORY_TABLES, Warehouse
 from tests import builders as b
 from tests.compare import assert_matches_sql, assert_rows
 
@@ -36,10 +38,10 @@ def test_a_run_that_dies_between_its_writes_goes_on_without_doubling(spark, tmp_
     captures = Tables(spark, b.write_tables(tmp_path, page_captures=pages_of(1) + pages_of(2))).path("page_captures")
     append = History.append
 
-    def die_before_adp(history, rows):
+    def die_before_adp(history, rows, **options):
         if history.path == warehouse.adp.path:
             raise ConnectionError("cluster lost")
-        append(history, rows)
+        append(history, rows, **options)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(History, "append", die_before_adp)
@@ -65,6 +67,89 @@ def test_chosen_dates_are_loaded_from_html_files_and_can_be_replaced(spark, tmp_
     assert_rows(warehouse.projections.read().groupBy("ints_dk").count(), [(None, 49), (7.5, 1)])
 
 
+def test_pages_that_come_late_give_the_histories_of_one_full_run(spark, medium_dir, tmp_path, warehouse):
+    captures, at_once = Tables(spark, medium_dir).page_captures, Warehouse(spark, str(tmp_path / "at_once"))
+    ingest(captures.where(~missed_its_day()), warehouse)
+    n_on_time = warehouse.projections.read().count()
+    ingest(captures, warehouse)
+    ingest(captures, at_once)
+    assert n_on_time < at_once.projections.read().count()
+    for name in HISTORY_TABLES:
+        assert_rows(warehouse.history(name).read(), at_once.history(name).read().collect())
+    assert_rows(warehouse.refused(), at_once.refused().collect())
+
+
+def test_rows_and_pages_never_replace_each_others_dates_unasked(spark, warehouse):
+    late = [b.baseline_row("Ann", on=on, delay_hours=48) for on in (1, 2)]
+    pages = [b.capture("baseline", b.baseline_page(), on) for on in (1, 2)]
+    no_lines, captures = b.frame(spark, [], schemas.PROP_LINES), b.frame(spark, pages, schemas.PAGE_CAPTURES)
+    backfill_projections(no_lines, b.frame(spark, late[:1], schemas.BASELINE_RAW), warehouse)
+    ingest(captures, warehouse)
+    restated = repairs.restate_late_projections(no_lines, b.frame(spark, late, schemas.BASELINE_RAW), warehouse)
+    assert restated == [b.day(1)]
+    assert_rows(warehouse.projections.read().groupBy("date").count(), [(b.day(1), 1), (b.day(2), 50)])
+    assert_rows(warehouse.refused().select("kind", "capture_id"), [("page", pages[0]["capture_id"])])
+
+    ingest(captures, warehouse, replace=True)
+    assert warehouse.projections.read().count() == 100 and warehouse.refused().isEmpty()
+
+
+def test_a_second_run_is_added_to_its_day_once(spark, warehouse):
+    first = [b.capture("adp", b.adp_page()), b.capture("baseline", b.baseline_page(), minute=120)]
+    second = [b.capture("adp", b.adp_page(), minute=240.01), b.capture("baseline", b.baseline_page(), minute=241)]
+    second.append(b.capture("lines", b.card("Player 1", "Over 7.5"), 1, "Ints", minute=242))
+    captures = b.frame(spark, first + second + second, schemas.PAGE_CAPTURES)
+    runs.ingest_runs(captures, warehouse, [1])
+    written = set(warehouse.adp.read().inputFiles())
+    runs.ingest_runs(captures, warehouse)
+    runs.add_run(b.frame(spark, second, schemas.PAGE_CAPTURES), warehouse, run_no=2)
+    assert written < set(warehouse.adp.read().inputFiles())
+
+    assert compact(warehouse.adp) == [b.day(1)]
+    adp, projections = (runs.history_with_runs(warehouse, name).read() for name in ("adp", "projections"))
+    assert_rows(adp.select("run_no", "index"), [(run_no, index) for run_no in (1, 2) for index in range(50)])
+    assert_rows(projections.groupBy("run_no", "ints_dk").count(), [(1, None, 50), (2, None, 49), (2, 7.5, 1)])
+
+
+def test_compaction_changes_no_row_even_if_it_is_stopped(spark, tmp_path, monkeypatch):
+    history = History(spark, str(tmp_path), schemas.PROP_LINES)
+    copies = [b.line("Ann", "Ints", " 1", on=1)] * 200
+    for batch in (copies, copies, [b.line(None, "Ints", None, on=2)]):
+        history.append(b.frame(spark, batch, schemas.PROP_LINES))
+    rows, untouched = history.read().collect(), history.pieces()[b.day(2)]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(History, "_mark_complete", lambda *_: 1 / 0)
+        compact(history)
+    assert_rows(history.read(), rows)
+
+    assert compact(history) == [b.day(1)] and compact(history) == []
+    assert len(history.read([b.day(1)]).inputFiles()) == 1 and history.pieces()[b.day(2)] == untouched
+    assert history.superseded() == []
+    assert_rows(history.read(), rows)
+
+    history.append(b.frame(spark, copies, schemas.PROP_LINES))
+    assert compact(history, target_file_bytes=1_500) == [b.day(1)]
+    assert len(history.read([b.day(1)]).inputFiles()) > 1 and history.read().count() == 601
+
+
+def test_the_dashboard_is_served_from_the_warehouse_alone(spark, tmp_path, warehouse):
+    folder = str(tmp_path / "only_the_roster")
+    b.frame(spark, [b.roster_entry("Player 1", "ID-1")], schemas.PLAYERS).write.parquet(f"{folder}/players.parquet")
+
+    def ask(name: str, **parameters):
+        return QUERIES[name](spark, folder, warehouse=warehouse.root, **parameters)
+
+    backfill_adp(b.frame(spark, [b.adp_row("Player 1", "7")], schemas.ADP_RAW), warehouse)
+    assert_rows(ask("adp_board").select("adp"), [(7.0,)])
+    ingest(b.frame(spark, pages_of(2), schemas.PAGE_CAPTURES), warehouse)
+    trend = ask("player_trend", player="Player 1").select("point_no", "date", "adp")
+    assert_rows(trend, [(1, b.day(1), 7.0), (2, b.day(2), 1.5)])
+    assert_rows(ask("board_search", texts=["ER 17"]).select("player"), [("Player 17",)])
+    # The only player with a blend comes first, and then the best baseline.
+    assert_rows(ask("board_sorted_page", page=2, page_size=1).select("place", "player"), [(2, "Player 49")])
+    assert_rows(ask("lookup_player_ids", players=["Player 1"]), [("Player 1", 1, "ID-1")])
+
+
 def test_a_second_run_replaces_the_first_even_if_nothing_usable_remains(spark, warehouse):
     rows = [b.adp_row("Ann", "1", on) for on in (1, 2, 3)]
     rows += [b.adp_row("Bo", "2", 2, minute=90), b.adp_row("Bo", "--", 3, minute=90)]
@@ -124,6 +209,16 @@ def test_weekly_merges_resume_and_a_late_card_never_wins(spark, tmp_path):
     assert_rows(table.read().select("player", "line"), [("Ann", 0.0), ("Bo", 5.0)])
 
 
+def test_weekly_merges_do_not_depend_on_where_the_sittings_end(spark, tmp_path):
+    # The first two cards were loaded at the same moment, and the third weeks before them.
+    cards = [b.line("Ann", "Ints", "1", on=20), b.line("Bo", "Ints", "2", on=20), b.line("Cy", "Ints", "3", on=1)]
+    table = upserts.current_lines_table(spark, str(tmp_path))
+    for sitting in (cards[:1], cards[1:2], cards[2:], cards):
+        upserts.merge_lines_by_week(b.frame(spark, sitting, schemas.PROP_LINES), table)
+    assert_rows(table.read().select("player", "line"), [("Ann", 1.0), ("Bo", 2.0), ("Cy", 3.0)])
+    assert table.version() == 2
+
+
 def test_roster_deliveries_merge_whole_entries(spark, warehouse):
     july, august = dt.datetime(2025, 7, 1), dt.datetime(2025, 8, 1)
     older = [b.roster_entry("Ann", "1", updated_at=july), b.roster_entry("Bo", "2"), b.roster_entry("Nobody", None)]
