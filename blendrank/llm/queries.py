@@ -82,7 +82,7 @@ def training_order(
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each page is allowed: by the site rules, and where none fits by the wildcard blocklist."""
-    return judge_urls(read_table(spark, sf_dir, "pages"), SITE_RULES)
+    return judge_urls(read_table(spark, sf_dir, "pages"), SITE_RULES).drop("pattern")
 
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def line_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document shares 13 words, but for two at most, with an item of the benchmark."""
-    return contamination_report(_documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
+    return contamination_report(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
 
 
 def hilbert_shards(spark: SparkSession, sf_dir: str, n_shards: int = 40) -> DataFrame:

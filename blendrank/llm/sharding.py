@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from blendrank.functions.quoting import quoted
-from blendrank.llm.frames import stage, with_running_totals, workspace
+from blendrank.llm.frames import with_running_totals, workspace
 
 # One bound per cell and one count per shard are collected.
 MAX_BITS = 12
@@ -98,7 +98,8 @@ def with_curve_index(cells: DataFrame, axes: Sequence[str], bits: int) -> DataFr
         lower = (1 << bit) - 1
         for axis in axes:
             is_set, exchange = f"bit_get({axis}, {bit}) = 1", f"(({first} ^ {axis}) & {lower})"
-            step = {axis: f"{axis} ^ if({is_set}, 0, {exchange})", first: f"{first} ^ if({is_set}, {lower}, {exchange})"}
+            step = {axis: f"{axis} ^ if({is_set}, 0, {exchange})"}
+            step[first] = f"{first} ^ if({is_set}, {lower}, {exchange})"
             cells = cells.withColumns({name: F.expr(value) for name, value in step.items()})
     interleaved = " | ".join(
         f"shiftleft(BIGINT(bit_get({axis}, {bit})), {bit * len(axes) + place})"

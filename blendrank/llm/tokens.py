@@ -77,7 +77,8 @@ def _byte_ranks(vocabulary: dict[str, int], added: tuple[str, ...]) -> dict[byte
     """Undo the byte-level alphabet, in which printable bytes stand for themselves and the others follow from 256."""
     hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
     alphabet = dict(enumerate(hidden, start=256))
-    return {token.translate(alphabet).encode("latin-1"): rank for token, rank in vocabulary.items() if token not in added}
+    ordinary = (token for token in vocabulary if token not in added)
+    return {token.translate(alphabet).encode("latin-1"): vocabulary[token] for token in ordinary}
 
 
 class Encoder:
@@ -95,7 +96,8 @@ class Encoder:
         else:
             cuts = _word_bounds(data, text_bounds)
             words = binaries(data, cuts).view(pa.string()).dictionary_encode()
-            bounds, encoded = np.searchsorted(cuts, text_bounds), self._encode_words(words.dictionary).take(words.indices)
+            bounds = np.searchsorted(cuts, text_bounds)
+            encoded = self._encode_words(words.dictionary).take(words.indices)
         ids, offsets = bytes_and_offsets(encoded)
         dtype = self._vocabulary.dtype
         return ids.view(dtype), offsets[bounds] // dtype.itemsize
@@ -124,7 +126,7 @@ class Encoder:
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Places at which the pattern is sure to cut: where white space begins, and between a letter and a stop or comma."""
+    """Where the pattern is sure to cut: at the start of white space, and between a letter and a stop or comma."""
     cuts = np.zeros(len(data) + 1, bool)
     before, after = data[:-1], data[1:]
     cuts[1:-1] = (before > ord(" ")) & ((after == ord(" ")) | (after == ord("\n")))
@@ -162,4 +164,5 @@ def map_token_ids(
             yield batch["doc_id"], np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     texts = docs.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
-    return texts.mapInArrow(lambda batches: to_rows(encoded(batches)), f"doc_id {dict(texts.dtypes)['doc_id']}, {columns}")
+    schema = f"doc_id {dict(texts.dtypes)['doc_id']}, {columns}"
+    return texts.mapInArrow(lambda batches: to_rows(encoded(batches)), schema)

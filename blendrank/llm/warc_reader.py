@@ -61,7 +61,8 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int | None = No
     with workspace() as keep:
         scanned = stage(_with_candidates(splits))
         entries = _entries(scanned, max_hops=(largest - 1) // split_bytes)
-        entered = keep(scanned.join(entries.withColumn("start", F.expr(f"entry - entry % {split_bytes}")), ["file", "start"]))
+        entries = entries.withColumn("start", F.expr(f"entry - entry % {split_bytes}"))
+        entered = keep(scanned.join(entries, ["file", "start"]))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, n_bytes = [], 0
@@ -133,7 +134,7 @@ def _entries(scanned: DataFrame, max_hops: int) -> DataFrame:
     links = scanned.selectExpr("file", "end", "inline(arrays_zip(offsets, exits))").where("exits >= end")
     links = links.selectExpr("file", "offsets AS entry", "exits AS jump")
     targets = links.select("file", "jump").union(scanned.where("start = 0").select("file", "start")).distinct()
-    nodes = targets.toDF("file", "entry").join(links, ["file", "entry"], "left").withColumn("reached", F.expr("entry = 0"))
+    nodes = targets.selectExpr("file", "jump AS entry", "jump = 0 AS reached").join(links, ["file", "entry"], "left")
     for _ in range(max_hops.bit_length()):
         nodes = stage(nodes)
         marks = nodes.where("reached").selectExpr("file", "jump AS entry", "true AS marked")

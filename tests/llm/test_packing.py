@@ -1,8 +1,6 @@
 import math
 import random
-from collections import defaultdict
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -10,19 +8,10 @@ from hypothesis import strategies as st
 
 from blendrank.llm.packing import assemble_sequences, best_fit, cut_into_pieces, pack
 from tests.compare import assert_rows
+from tests.llm.brute_force import fills, pieces
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, prose, table
 
 
-def fills(placed: list, capacity: int) -> list[int]:
-    """The length of each sequence, after checking that it has no gap and fits."""
-    ends = defaultdict(int)
-    for piece in sorted(placed, key=lambda piece: (piece.offset, piece.length or 0)):
-        assert piece.offset == ends[piece.sequence_id]
-        ends[piece.sequence_id] += piece.length or 0
-    assert max(ends.values()) <= capacity
-    return list(ends.values())
-
-
 @given(st.lists(st.integers(0, 20), max_size=40))
 def test_best_fit_takes_the_fullest_bin_with_room(lengths):
     bins, offsets = [], []
@@ -43,15 +32,9 @@ def test_an_item_that_cannot_fit_is_an_error():
 
 def test_sequences_hold_exactly_the_documents_tokens(spark, vocabulary, plain_ids):
     rows = [(1, prose(1, 20_000)), (2, " a" * 63), (3, " a" * 64), (4, " a" * 127), *ODD_ROWS]
-    expected = []
-    for doc_id, text in rows:
-        ids = plain_ids(text)
-        for piece, end in enumerate(range(len(ids), 0, -64)[::-1]):
-            start = max(end - 64, 0)
-            expected.append((doc_id, piece, start, end - start, np.array(ids[start:end], "<u4").tobytes()))
     packed = pack(cut_into_pieces(documents(spark, rows), vocabulary, capacity=64), capacity=64)
     placed = packed.collect()
-    assert_rows([piece[:5] for piece in placed], expected)
+    assert_rows([piece[:5] for piece in placed], pieces(rows, plain_ids, 64))
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     assert sorted(len(ids) // 4 for ids in sequences.values()) == sorted(fills(placed, 64))
     assert all(sequences[piece.sequence_id][4 * piece.offset :].startswith(piece.ids) for piece in placed)

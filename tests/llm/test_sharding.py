@@ -12,7 +12,8 @@ from tests.llm.corpus import table, with_extras
 COLUMNS = {"doc_id": pa.int64(), "source": pa.string(), "size": pa.int64(), "shard": pa.string()}
 
 # A third of the rows share one cell. Others are null, empty, repeated or very large.
-SKEWED = [(number, f"s{number % 7}", number % 50, "stale") if number % 3 else (number, "hot", 9, "stale") for number in range(997)]
+SKEWED = [(number, f"s{number % 7}", number % 50, "stale") for number in range(664)]
+SKEWED += [(number, "hot", 9, "stale") for number in range(664, 997)]
 SKEWED += [(None, None, None, None), (5, "", 0, None), (5, "", 0, None), (6, "x" * 100_000, 300, None)]
 
 

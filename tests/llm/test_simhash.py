@@ -1,45 +1,18 @@
 import random
-import re
-from itertools import combinations
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from xxhash import xxh64_intdigest
 
 from blendrank.llm.anchor_points import flips_by_syndrome, link_close_fingerprints, spanning_forest
 from blendrank.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
 from tests.compare import assert_rows
+from tests.llm.brute_force import close_pairs, groups_of, plain_fingerprint, signed, simhash_groups
 from tests.llm.corpus import ODD_ROWS, documents, prose, table, with_extras
 
-ALL_BITS = (1 << 64) - 1
-
-
-def plain_fingerprint(text: str | None) -> int:
-    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-    shingles = [words[at : at + 4] for at in range(max(len(words) - 3, 1))] if words else []
-    hashes = [xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
-
-
-def signed(value: int) -> int:
-    return value - (value >> 63 << 64)
-
-
-def groups_of(nodes, links) -> dict:
-    groups = {node: {node} for node in nodes}
-    for one, other in links:
-        if groups[one] is not groups[other]:
-            united = groups[one] | groups[other]
-            groups |= dict.fromkeys(united, united)
-    return groups
-
-
-def close_pairs(values, max_distance):
-    return [pair for pair in combinations(values, 2) if ((pair[0] ^ pair[1]) & ALL_BITS).bit_count() <= max_distance]
-
 
 @given(st.text("aB É\xa0\x1c\x85\t\n\v\f\r", max_size=40))
 def test_fingerprints_follow_their_definition(text):
@@ -79,15 +52,8 @@ def test_links_connect_what_all_close_pairs_connect(spark, max_distance, tile_re
 def test_groups_equal_brute_force(spark):
     rows = [(number, prose(number % 6, 400) + " " + prose(number, number // 6)) for number in range(60)]
     rows += [(None, rows[7][1].upper()), (99, prose(99, 30_000)), *ODD_ROWS]
-    prints = [signed(plain_fingerprint(text)) for _, text in rows]
-    groups = groups_of(prints, close_pairs(set(prints), 4))
-    assert max(map(len, groups.values())) > 3
-
-    def least_id(value: int) -> int | None:
-        ids = (doc_id for (doc_id, _), other in zip(rows, prints) if other in groups[value] and doc_id is not None)
-        return min(ids, default=None)
-
-    expected = [(doc_id, value, least_id(value)) for (doc_id, _), value in zip(rows, prints)]
+    expected = simhash_groups(rows)
+    assert max(Counter(least for _, least in {row[1:] for row in expected}).values()) > 3
     assert_rows(near_duplicate_groups(documents(spark, rows)), expected)
 
 

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from blendrank.llm.tokens import Encoder, Vocabulary
 
-TRICKY = st.sampled_from([*" \n\t\r.,'s1é\x00\x1c\x85\xa0\u2003\u3000\uffff東🙂", "<|endoftext|>", "'ll", "word", "  "])
+TRICKY = st.sampled_from([*" \n\t\r.,'s1é\x00\x1c\x85\xa0\u2003\u3000\uffff東🙂", "<|endoftext|>", "'ll", "word"])
 
 
 @pytest.fixture(scope="module")

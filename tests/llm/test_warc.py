@@ -43,13 +43,11 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path, compress):
         kind = ("revisit", 7, None) if html == large and page_id != 7 else ("response", None, payload)
         return page_id, len(payload), f"sha1:{hashlib.sha1(payload).hexdigest()}", *kind
 
-    assert_rows(
-        [
-            (row.page_id, row.payload_bytes, row.fields["warc-payload-digest"], row.record_type, row.refers_to, row.payload)
-            for row in found
-        ],
-        [expected(page_id, html) for page_id, _, html in rows],
-    )
+    def actual(row):
+        kind = row.record_type, row.refers_to, row.payload
+        return row.page_id, row.payload_bytes, row.fields["warc-payload-digest"], *kind
+
+    assert_rows(map(actual, found), [expected(page_id, html) for page_id, _, html in rows])
     by_id = {row.page_id: row for row in found}
     assert by_id[1].fields["warc-refers-to"] == by_id[7].fields["warc-record-id"]
     assert (by_id[2].url, by_id[3].url) == ("https://example.org/a%20b%0D%0AWARC-Type:%20forged", "about:blank")
