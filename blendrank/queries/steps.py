@@ -97,7 +97,7 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_strict(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
-    """The baseline rows under a cast that stops at any bad number. Unless ``strict``, such rows are quarantined first."""
+    """The baseline rows under a cast that stops at a bad number. Unless ``strict``, such rows are quarantined."""
     rows = _baseline_text(spark, data_dir)
     if not strict:
         with _quarantine(spark, output, strict) as quarantine:
@@ -155,8 +155,9 @@ def linear_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_baseline_blended(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each baseline row, by ``row_id``, with the blends that it is paired with."""
     listed = _baseline_text(spark, data_dir)
+    typed = projections.typed_baseline(listed)
     crowds = projections.crowded_entries(projections.repeated_entries(listed))
-    return projections.pair_with_blends(projections.typed_baseline(listed), drop_source_columns(spark, data_dir), crowds)
+    return projections.pair_with_blends(typed, drop_source_columns(spark, data_dir), crowds)
 
 
 def _blend_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -63,7 +63,9 @@ class History:
         elif not files.children(self.spark, f"{self.path}/_complete", f"write={batch_id:010d}-*"):
             self._mark_complete(self._write(rows, batch_id, f"append-{origin}"))
 
-    def replace(self, rows: DataFrame, dates: Dates | None = None, origin: str = "rows", arranged: bool = False) -> None:
+    def replace(
+        self, rows: DataFrame, dates: Dates | None = None, origin: str = "rows", arranged: bool = False
+    ) -> None:
         """Make the snapshots of ``dates``, by default those in ``rows``, hold exactly their part of ``rows``.
 
         Rows that are ``arranged`` keep their partitions, each of which gives a file per date.

@@ -20,14 +20,16 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors see. Only a local session may leave it unset."""
+    """The folder that all executors see. Only a local session may leave it unset, and gets one until it ends."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="blendrank-"))
+    fallback = OwnFolder(spark, tempfile.gettempdir(), "blendrank")
+    context.setCheckpointDir(fallback.path)
+    fallback.remove_at_exit()
     return context.getCheckpointDir()
 
 

@@ -72,7 +72,8 @@ def test_market_edge(report):
 def test_value_over_replacement(report):
     # Two receivers start, so the third is the replacement. The only tight end stands in for themselves.
     receivers = [catching(name, n) for name, n in (("Ann", 90), ("Bo", 70), ("Cy", 70), ("Di", 40))]
-    tables = {"baseline_raw": [*receivers, catching("Ed", 30, "TE")], "league_rules": [league(1, 2, 1, wr_slots=1, te_slots=1)]}
+    rules = [league(1, 2, 1, wr_slots=1, te_slots=1)]
+    tables = {"baseline_raw": [*receivers, catching("Ed", 30, "TE")], "league_rules": rules}
     valued = report("value_over_replacement", tables).select("player", "replacement_points", "surplus", "surplus_rank")
     expected = [("Ann", 70, 20, 1), ("Bo", 70, 0, 3), ("Cy", 70, 0, 3), ("Di", 70, -30, 5), ("Ed", 30, 0, 3)]
     assert_rows(valued, expected)
@@ -122,7 +123,8 @@ def test_cost_of_waiting(report):
 
 def test_weighted_blend_board(report):
     # A quarter of the way from 40 to 80 is 50 receptions.
-    tables = {"baseline_raw": [catching("Ann", 40), catching("Bo", 10)], "prop_lines": [b.line("Ann", "Receptions", "80")]}
+    cards = [b.line("Ann", "Receptions", "80")]
+    tables = {"baseline_raw": [catching("Ann", 40), catching("Bo", 10)], "prop_lines": cards}
     board = report("weighted_blend_board", tables, line_weights={"receptions": 0.25})
     assert_rows(board.select("player", "baseline_points", "weighted_points"), [("Ann", 20, 25), ("Bo", 5, 5)])
 
