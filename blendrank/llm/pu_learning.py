@@ -24,8 +24,7 @@ def fit_contrast(positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
     positives, unlabelled = _with_intercept(positives), _with_intercept(unlabelled)
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        towards_positives = _losses(positives, weights, +1) @ positives / len(positives)
-        return _losses(unlabelled, weights, -1) @ unlabelled / len(unlabelled) - towards_positives
+        return _logistic_slope(positives, weights, label=1) + _logistic_slope(unlabelled, weights, label=0)
 
     return _descend(gradient, positives.shape[1], _CONTRAST_WEIGHT_DECAY)
 
@@ -46,20 +45,21 @@ def estimate_prior(positives_by_bin: np.ndarray, unlabelled_by_bin: np.ndarray)
 
 
 def fit_non_negative(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """Minimise the non-negative risk estimate of Kiryo et al. (2017) under the sigmoid loss.
+    """Minimise the non-negative risk estimate of Kiryo et al. (2017).
 
     The risk on the unseen negatives is that on the unlabelled less the positives' part of it. An estimate below zero
-    can only come from overfitting, so such a step raises it again instead of descending further.
+    can only come from overfitting, so such a step raises it again instead of descending further. A negative costs its
+    score, which is bounded. A positive costs the logistic loss, so that no kind of trusted text is ever given up.
     """
     positives, unlabelled = _with_intercept(positives), _with_intercept(unlabelled)
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        unlabelled_risk, unlabelled_slope = _risk(unlabelled, weights, -1)
-        hidden_risk, hidden_slope = _risk(positives, weights, -1)
+        unlabelled_risk, unlabelled_slope = _mean_score(unlabelled, weights)
+        hidden_risk, hidden_slope = _mean_score(positives, weights)
         negative_slope = unlabelled_slope - prior * hidden_slope
         if unlabelled_risk < prior * hidden_risk:
             return -negative_slope
-        return prior * _risk(positives, weights, +1)[1] + negative_slope
+        return prior * _logistic_slope(positives, weights, label=1) + negative_slope
 
     return _descend(gradient, positives.shape[1], _WEIGHT_DECAY)
 
@@ -68,15 +68,19 @@ def _with_intercept(examples: np.ndarray) -> np.ndarray:
     return np.column_stack([examples, np.ones(len(examples))])
 
 
-def _losses(examples: np.ndarray, weights: np.ndarray, label: int) -> np.ndarray:
-    """The sigmoid loss of each example if its label were +1 or -1: the score of the other label."""
-    return (1 - np.tanh(label * (examples @ weights) / 2)) / 2
+def _scores(examples: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(examples @ weights / 2)) / 2
 
 
-def _risk(examples: np.ndarray, weights: np.ndarray, label: int) -> tuple[float, np.ndarray]:
-    """The mean loss if all examples had that label, and its gradient."""
-    losses = _losses(examples, weights, label)
-    return losses.mean(), -label * losses * (1 - losses) @ examples / len(examples)
+def _logistic_slope(examples: np.ndarray, weights: np.ndarray, label: int) -> np.ndarray:
+    """The gradient of the mean logistic loss if all examples had that label."""
+    return (_scores(examples, weights) - label) @ examples / len(examples)
+
+
+def _mean_score(examples: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The mean score and its gradient."""
+    scores = _scores(examples, weights)
+    return scores.mean(), scores * (1 - scores) @ examples / len(examples)
 
 
 def _descend(gradient: Callable[[np.ndarray], np.ndarray], n_weights: int, decay: float) -> np.ndarray:

@@ -24,10 +24,13 @@ _SCORE_BINS = 1_000
 # Keeps a feature that hardly ever varies from being blown up into a decisive one.
 _LEAST_SPREAD = 0.02
 
+# The estimate of the prior errs upwards. Too high a prior lets junk pass for good, and a slightly low one is harmless.
+_PRIOR_DISCOUNT = 0.95
+
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A linear model over :func:`~blendrank.llm.text_features.text_features`, and the prior that it was fitted with."""
+    """A linear model over :func:`~blendrank.llm.text_features.text_features`, and the estimated class prior."""
 
     weights: tuple[float, ...] = (0.0,) * N_FEATURES
     intercept: float = 0.0
@@ -69,7 +72,7 @@ def fit_quality_model(positives: DataFrame, unlabelled: DataFrame, max_examples:
 
     contrast = as_model(fit_contrast(*examples), prior=0.5)
     prior = estimate_prior(_score_histogram(positives, contrast), _score_histogram(unlabelled, contrast))
-    return as_model(fit_non_negative(*examples, prior), prior)
+    return as_model(fit_non_negative(*examples, _PRIOR_DISCOUNT * prior), prior)
 
 
 def score_documents(
