@@ -42,7 +42,7 @@ _WORD_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_w
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _MENU_SEPARATOR = r" [|>»›•·/] "
-_SENTENCE_END = r"""[.!?…:;。！？؟।]["'”’»)\]]?\s*+\z"""
+_SENTENCE_END = r"""[.!?…:;。！？؟।]["'”’»)\]]?(\s++\S++)?\s*+\z"""
 _MARK_RUN = r"[!?#*$%&=~^+_<>]{2,}"
 
 
@@ -52,7 +52,8 @@ class Rules:
 
     * navigation: at least two menu separators, and over ``max_separators_per_word`` of them.
     * boilerplate: one of the ``phrases``, in any case, in a line of at most ``max_boilerplate_chars``.
-    * punctuation: no end of a sentence at its end, or over ``max_mark_runs_per_word`` runs such as ``!!`` or ``###``.
+    * punctuation: no sentence ends with its last word or the one before, which allows for a footnote mark or a credit;
+      or it has over ``max_mark_runs_per_word`` runs such as ``!!`` or ``###``.
     * A document fails if those lines hold over ``max_loss`` of the characters of its lines. Whatever its lines, it also
       fails with under ``min_words`` words, or over ``max_repeat_percent`` of them in five-word windows that it repeats.
     """

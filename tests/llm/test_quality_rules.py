@@ -28,7 +28,7 @@ def test_failed_lines_go_and_heavy_losses_reject(spark):
     junk = ["Home | News | Contact.", "All Rights Reserved.", "no end in sight", "BUY!! NOW!! CHEAP!!"]
     half = " ".join(words(3, 12)) + "."
     rows = [
-        (1, "\n".join([junk[0], good, "", *junk[1:], "“Is that so?”\r"])),
+        (1, "\n".join([junk[0], good, "", *junk[1:], "“Is that so?” [1]\r"])),
         (2, f"{good}\n{menu}"),
         (3, f"{half}\n{'x' * len(half)}"),
         (4, f"{half}\n{'x' * (len(half) + 1)}"),
@@ -42,7 +42,7 @@ def test_failed_lines_go_and_heavy_losses_reject(spark):
     assert Counter(row.doc_id for row in results) == Counter(doc_id for doc_id, _ in rows)
     assert {row.doc_id for row in results if row.kept} == {1, 3, 6, 7}
     assert {row.doc_id for row in results if not row.base_failed} == {1, 2, 3, 4, 6, 7}
-    assert by_id[1].clean_text == f"{good}\n\n“Is that so?”\r"
+    assert by_id[1].clean_text == f"{good}\n\n“Is that so?” [1]\r"
     assert (by_id[1].n_navigation_lines, by_id[1].n_boilerplate_lines, by_id[1].n_punctuation_lines) == (1, 1, 2)
     assert by_id[3].loss == 0.5 and by_id[6].clean_text == rows[5][1] and by_id[7].n_words == 100_000
     assert [(by_id[odd].n_words, by_id[odd].loss, by_id[odd].clean_text) for odd in (9001, 9002)] == [(0, 0.0, "")] * 2
