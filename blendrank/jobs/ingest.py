@@ -7,22 +7,23 @@ warehouse, and a snapshot is always built from all the texts of its date.
 import datetime as dt
 import logging
 from collections.abc import Collection, Sequence
-from functools import partial
+from functools import cache, partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendrank.concurrency import concurrently
 from blendrank.functions.dates import is_dated
 from blendrank.operators.columns import stamp
-from blendrank.operators.views import on_dates, snapshot_dates
+from blendrank.operators.views import on_dates
 from blendrank.plans.adp import adp_from_pages
-from blendrank.plans.captures import PAGE_LABELS, parse_captures, parsed_schema
+from blendrank.plans.captures import PAGE_LABELS, PARSED_PAGES, parse_captures
 from blendrank.plans.projections import projections_from_pages
 from blendrank.schemas import PAGE_CAPTURES
 from blendrank.sources.history import History, number_of, origin_of
 from blendrank.sources.saved_pages import read_saved_pages
-from blendrank.sources.scratch import materialize
+from blendrank.sources.scratch import settle
 from blendrank.sources.warehouse import FROM_PAGES, Warehouse
 
 log = logging.getLogger(__name__)
@@ -63,68 +64,89 @@ def run_daily_ingest(
 def ingest(
     captures: DataFrame, warehouse: Warehouse, histories: Sequence[str] = tuple(BUILDERS), replace: bool = False
 ) -> None:
-    """Load the pages into each history, side by side; see :meth:`PageLoader.load`."""
-    concurrently(warehouse.spark, *(partial(PageLoader(warehouse, name).load, captures, replace) for name in histories))
+    """Load the pages into the named histories; see :meth:`PageLoader.load`."""
+    PageLoader(warehouse, **{name: warehouse.history(name) for name in histories}).load(captures, replace)
 
 
 class PageLoader:
-    """Keeps one history of a warehouse in step with the pages that it is given."""
+    """Keeps some histories of a warehouse in step with the pages that it is given.
 
-    def __init__(self, warehouse: Warehouse, name: str, history: History | None = None):
-        self._name, self._history = name, history or warehouse.history(name)
-        self._texts = History(warehouse.spark, f"{warehouse.root}/parsed_pages/{name}", parsed_schema(SOURCES[name]))
-        self._refused, self._held_back = warehouse.quarantine(name), warehouse.quarantine(f"{name}_held_back")
+    Each write of texts names, as its origin, the histories that it concerns. Each snapshot names the last such write
+    that it includes. What is due thus follows from what is stored, and a run that stopped anywhere simply goes on.
+    """
+
+    def __init__(self, warehouse: Warehouse, **histories: History):
+        self._spark, self._histories = warehouse.spark, histories
+        self._texts = History(warehouse.spark, f"{warehouse.root}/parsed_pages", PARSED_PAGES)
+        self._quarantine = cache(warehouse.quarantine)
 
     def load(self, captures: DataFrame, replace: bool = False) -> None:
         """Store the texts of the captures that are new, and build the snapshots of their dates.
 
-        What is due follows from what is stored, so a run that stopped anywhere simply goes on, and one that brings
-        nothing new writes nothing. A snapshot with rows from elsewhere is not touched; the pages of its date are held
-        back in the quarantine. ``replace`` overrides that, and also parses known captures again.
+        A snapshot with rows from elsewhere is not touched, and the pages of its date are held back in the quarantine.
+        ``replace`` overrides that, and also parses known captures again.
         """
-        captures = captures.where(F.col("source").isin(*SOURCES[self._name]))
-        dates = snapshot_dates(captures)
-        self._store_texts(captures, dates, replace)
-        latest = {date: number_of(pieces[-1]) for date, pieces in self._texts.pieces(dates).items()}
-        built = {date: _texts_included(pieces) for date, pieces in self._history.pieces(dates).items()}
-        foreign = [date for date in built if built[date] is None]
-        if foreign:
-            log.warning("%s: the snapshots of %s hold rows from elsewhere", self._name, ", ".join(map(str, foreign)))
-            waiting = self._texts.read([] if replace else foreign).select(*PAGE_LABELS)
-            self._held_back.add("page", waiting, F.lit("the snapshot of its date holds rows from elsewhere"))
-            self._held_back.store(foreign)
-        due = [date for date in dates if replace or (date not in foreign and built.get(date, -1) < latest[date])]
-        log.info("%s: %d of %d dates are due", self._name, len(due), len(dates))
-        if due:
-            self._build(due, f"{_UP_TO}{max(latest.values())}", any(date in built for date in due))
-
-    def _store_texts(self, captures: DataFrame, dates: list[dt.date], parse_again: bool) -> None:
-        parse = partial(parse_captures, sources=SOURCES[self._name])
-        begun = self._texts.dates(dates)
-        stored = self._texts.read(begun)
-        if begun and parse_again:
+        captures = captures.where(_is_for(*self._histories))
+        offered = _dates_by_history(captures)
+        if offered:
+            self._store_texts(captures, offered, replace)
+            concurrently(self._spark, *(partial(self._build, *due, replace) for due in offered.items()))
+
+    def _store_texts(self, captures: DataFrame, offered: dict[str, list[dt.date]], parse_again: bool) -> None:
+        begun = {name: list(self._last_texts(name, dates)) for name, dates in offered.items()}
+        if not any(begun.values()):
+            self._texts.append(parse_captures(captures), origin="_".join(offered))
+            return
+        stored = self._texts.read(set().union(*offered.values()))
+        if parse_again:
             others = stored.join(captures.select("capture_id"), "capture_id", "anti")
-            self._texts.replace(others.unionByName(parse(captures)))
-        elif begun:
-            # Ids are compared on their own, so that Spark can send the few new ones to the pages.
-            late = materialize(on_dates(captures, begun).select("capture_id").join(stored, "capture_id", "anti"))
-            if begun != dates or not late.isEmpty():
-                late_pages = on_dates(captures, begun).join(late, "capture_id", "semi")
-                self._texts.append(parse(captures.where(~is_dated(begun)).unionByName(late_pages)))
-        elif dates:
-            self._texts.append(parse(captures))
-
-    def _build(self, dates: list[dt.date], origin: str, replacing: bool) -> None:
-        """Refused records are stored before the rows, so a stored snapshot never misses its quarantine."""
-        rows = stamp(BUILDERS[self._name](self._texts.read(dates), self._refused), origin=FROM_PAGES)
-        self._refused.store(dates)
-        if replacing:
-            self._history.replace(rows, dates, origin=origin)
-        else:
-            self._history.append(rows, origin=origin)
-
-
-def _texts_included(pieces: list[str]) -> int | None:
-    """The last write of texts that a snapshot includes; None if it holds anything else."""
+            self._texts.replace(others.unionByName(parse_captures(captures)), origin="_".join(SOURCES))
+            return
+        # Ids are compared on their own and only where some are known, so that the html can stay where it is.
+        is_begun = reduce(or_, (_is_for(name) & is_dated(dates) for name, dates in begun.items()))
+        late = settle(captures.where(is_begun).select(*PAGE_LABELS).join(stored, "capture_id", "anti"))
+        new_pages = captures.where(~is_begun).unionByName(captures.where(is_begun).join(late, "capture_id", "semi"))
+        if concerned := {name for name in offered if begun[name] != offered[name]} | set(_dates_by_history(late)):
+            self._texts.append(parse_captures(new_pages), origin="_".join(concerned))
+
+    def _last_texts(self, name: str, dates: list[dt.date]) -> dict[dt.date, int]:
+        """For each date that has any, the number of the last write of texts that concerns a history."""
+        pieces = ((date, piece) for date, pieces in self._texts.pieces(dates).items() for piece in pieces)
+        return {date: number_of(piece) for date, piece in pieces if name in origin_of(piece).split("_")}
+
+    def _build(self, name: str, dates: list[dt.date], replace: bool) -> None:
+        history, latest = self._histories[name], self._last_texts(name, dates)
+        included = {date: _texts_included(pieces) for date, pieces in history.pieces(dates).items()}
+        foreign = [date for date in history.dates(dates) if included[date] < 0]
+        if foreign:
+            log.warning("%s: the snapshots of %s hold rows from elsewhere", name, ", ".join(map(str, foreign)))
+            waiting = self._texts.read([] if replace else foreign).where(_is_for(name)).select(*PAGE_LABELS)
+            held_back = self._quarantine(f"{name}_held_back")
+            held_back.add("page", waiting, F.lit("the snapshot of its date holds rows from elsewhere"))
+            held_back.store(foreign)
+        due = [date for date in dates if replace or (date not in foreign and included.get(date, -1) < latest[date])]
+        log.info("%s: %d of %d dates are due", name, len(due), len(dates))
+        if not due:
+            return
+        rows = stamp(BUILDERS[name](self._texts.read(due), self._quarantine(name)), origin=FROM_PAGES)
+        # Refused records are stored before the rows, so a stored snapshot never misses its quarantine.
+        self._quarantine(name).store(due)
+        write = partial(history.replace, dates=due) if included.keys() & due else history.append
+        write(rows, origin=f"{_UP_TO}{max(latest.values())}")
+
+
+def _is_for(*histories: str) -> Column:
+    return F.col("source").isin(*(source for name in histories for source in SOURCES[name]))
+
+
+def _dates_by_history(pages: DataFrame) -> dict[str, list[dt.date]]:
+    """The ascending dates of the pages of each history that has any. The calendar bounds what is collected."""
+    found = pages.select("source", "date").distinct().collect()
+    dates = {name: sorted({date for source, date in found if source in SOURCES[name]}) for name in SOURCES}
+    return {name: dates[name] for name in SOURCES if dates[name]}
+
+
+def _texts_included(pieces: list[str]) -> int:
+    """The number of the last write of texts that a snapshot includes; -1 if it holds anything else."""
     origin = origin_of(pieces[0])
-    return int(origin.removeprefix(_UP_TO)) if len(pieces) == 1 and origin.startswith(_UP_TO) else None
+    return int(origin.removeprefix(_UP_TO)) if len(pieces) == 1 and origin.startswith(_UP_TO) else -1

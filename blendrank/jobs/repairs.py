@@ -32,7 +32,7 @@ def catch_up_adp(captures: DataFrame, warehouse: Warehouse) -> list[dt.date]:
     captured = snapshot_dates(captures.where(F.col("source") == "adp"))
     missing = sorted(set(captured) - set(history.dates(captured)))
     if missing:
-        PageLoader(warehouse, "adp", history).load(on_dates(captures, missing), replace=bool(history.pieces(missing)))
+        PageLoader(warehouse, adp=history).load(on_dates(captures, missing))
     return missing
 
 

@@ -15,6 +15,12 @@ from blendrank.sources.quarantine import Quarantine, screen
 
 PAGE_LABELS = ("capture_id", "source", "page_key", "page_no", "date")
 
+# The columns of parse_captures over all sources.
+PARSED_PAGES = extended(
+    StructType([PAGE_CAPTURES[label] for label in PAGE_LABELS]),
+    **{field: ArrayType(TEXT) for layout in LAYOUTS.values() for field in layout.fields},
+)
+
 
 def parse_captures(captures: DataFrame, sources: Sequence[str] = tuple(LAYOUTS)) -> DataFrame:
     """One row per capture of ``sources``, with the texts of its fields in place of its html.
@@ -26,12 +32,6 @@ def parse_captures(captures: DataFrame, sources: Sequence[str] = tuple(LAYOUTS))
     return find_fields_by(pages, "source", {source: LAYOUTS[source] for source in sources}).distinct()
 
 
-def parsed_schema(sources: Sequence[str]) -> StructType:
-    """The columns of :func:`parse_captures`."""
-    fields = {field: ArrayType(TEXT) for source in sources for field in LAYOUTS[source].fields}
-    return extended(StructType([PAGE_CAPTURES[label] for label in PAGE_LABELS]), **fields)
-
-
 def collection_runs(captures: DataFrame, max_gap_hours: int = 2) -> DataFrame:
     """Each ``date``'s runs: the ``run_no`` from 1, and the times of the ``first`` and the ``last`` capture.
 

@@ -14,5 +14,6 @@ def start_page_ingest(captures: DataFrame, output: str, interval: str | None = N
     Each batch is loaded just as the batch job would load it, so the two can take turns on one warehouse: every date
     that gets a new page is rebuilt from all its pages so far, together with its part of the quarantine.
     """
-    loader = PageLoader(Warehouse(captures.sparkSession, output), "projections")
+    warehouse = Warehouse(captures.sparkSession, output)
+    loader = PageLoader(warehouse, projections=warehouse.projections)
     return start_job(captures, lambda batch, _batch_id: loader.load(batch), output, "page_ingest", interval)

@@ -13,6 +13,7 @@ from blendrank.jobs.ingest import ingest, run_daily_ingest
 from blendrank.jobs.refresh import refresh_dashboard
 from blendrank.queries import sql
 from blendrank.queries.catalog import QUERIES
+from blendrank.queries.dashboard import FEATURED_PLAYER
 from blendrank.sources.history import History
 from blendrank.sources.saved_pages import write_saved_pages
 from blendrank.sources.tables import Tables
@@ -150,6 +151,15 @@ def test_the_dashboard_is_served_from_the_warehouse_alone(spark, tmp_path, wareh
     assert_rows(ask("lookup_player_ids", players=["Player 1"]), [("Player 1", 1, "ID-1")])
 
 
+def test_a_dashboard_session_spans_the_dates_from_rows_and_from_pages(spark, tmp_path):
+    listed = b.adp_page().replace("Player 0", FEATURED_PLAYER)
+    # The rows of the 2nd are all refused, so only on the 1st do stored rows keep the pages out.
+    rows = [b.adp_row(FEATURED_PLAYER, "7", on=1), b.adp_row(FEATURED_PLAYER, "--", on=2)]
+    tables = b.write_tables(tmp_path, adp_raw=rows, page_captures=[b.capture("adp", listed, on) for on in (1, 2, 3)])
+    trend = QUERIES["serve_stored_dashboard"](spark, tables).where("request = 'player_trend'")
+    assert_rows(trend.select("point_no", "date", "adp"), [(1, b.day(1), 7.0), (2, b.day(2), 1.5), (3, b.day(3), 1.5)])
+
+
 def test_a_second_run_replaces_the_first_even_if_nothing_usable_remains(spark, warehouse):
     rows = [b.adp_row("Ann", "1", on) for on in (1, 2, 3)]
     rows += [b.adp_row("Bo", "2", 2, minute=90), b.adp_row("Bo", "--", 3, minute=90)]
