@@ -30,6 +30,9 @@ cloudpickle.register_pickle_by_value(snake_draft)
 # Each strategy with the column whose greatest value it picks first. All of them then go by ADP.
 STRATEGIES = {"adp": (), "blend": ("points",), "baseline": ("baseline_points",)}
 
+# One task replays all drafts of a league, and their picks grow with the square of its teams.
+MAX_TEAMS = 256
+
 _PLAYER = ("league_id", *IDENTITY)
 _DRAFT = ("league_id", "seat", "strategy")
 
@@ -38,9 +41,13 @@ def draft_strategy_backtest(unpaired: DataFrame, adp: DataFrame, rules: DataFram
     """Per league, seat and strategy: the seat's ``n_picks``, their ``real_points`` and its ``finish`` among all seats.
 
     The seat follows the strategy while all others take the least ADP. A player earns their best complete season
-    result, or 0 without one.
+    result, or 0 without one. A league of over ``MAX_TEAMS`` teams is an error.
     """
-    pool = _reachable_players(unpaired, adp, rules)
+    starters = F.col("teams").cast("long") * F.greatest(*STARTER_SLOTS.values())
+    most_teams, most_starters = (max(value or 0, 0) for value in rules.agg(F.max("teams"), F.max(starters)).first())
+    if most_teams > MAX_TEAMS:
+        raise ValueError(f"a league has {most_teams} teams; drafts are replayed for at most {MAX_TEAMS}")
+    pool = _reachable_players(unpaired, adp, rules, most_starters)
     teams = _replayed(rules, join_on(pool, _earnings(pool, rules, results), _PLAYER, "left").fillna({"earned": 0}))
     real_points = rounded("earned")
     finish = F.rank().over(Window.partitionBy(*_DRAFT).orderBy(real_points.desc()))
@@ -52,21 +59,16 @@ def _preference(strategy: str) -> list[Column]:
     return [*map(F.desc_nulls_last, STRATEGIES[strategy]), *map(F.asc_nulls_last, ("adp", *IDENTITY))]
 
 
-def _reachable_players(unpaired: DataFrame, adp: DataFrame, rules: DataFrame) -> DataFrame:
-    """The players that some strategy ranks within the number of starters at their position, with these ranks."""
+def _reachable_players(unpaired: DataFrame, adp: DataFrame, rules: DataFrame, depth: int) -> DataFrame:
+    """The players that some strategy counts among the first ``depth`` of their position, with their ranks."""
     unpaired = materialize(unpaired.where(F.col("position").isin(*STARTER_SLOTS)))
     unblended = unpaired.withColumns({f"{stat}_dk": F.lit(None).cast("double") for stat in STATS})
-    most_starters = F.max(F.col("teams").cast("long") * F.greatest(*STARTER_SLOTS.values()))
-    points, baseline_points, (depth,) = concurrently(
-        rules.sparkSession,
-        partial(league_points, unpaired, rules),
-        partial(league_points, unblended, rules),
-        rules.agg(most_starters).first,
-    )
+    scorings = (partial(league_points, forecast, rules) for forecast in (unpaired, unblended))
+    points, baseline_points = concurrently(rules.sparkSession, *scorings)
     drafted = draft_sheet(unpaired, adp).where(F.isnotnull("adp")).select(*IDENTITY, "adp")
     pool = join_on(points, drafted, IDENTITY)
     pool = materialize(join_on(pool, baseline_points.withColumnRenamed("points", "baseline_points"), _PLAYER, "left"))
-    tops = (top_per_key(pool, ["league_id", "position"], _preference(name), depth or 0, "place") for name in STRATEGIES)
+    tops = (top_per_key(pool, ["league_id", "position"], _preference(name), depth, "place") for name in STRATEGIES)
     in_league = Window.partitionBy("league_id")
     ranks = {f"{name}_rank": F.row_number().over(in_league.orderBy(*_preference(name))) for name in STRATEGIES}
     return materialize(union_batches(*tops).drop("place").distinct().withColumns(ranks))

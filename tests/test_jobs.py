@@ -11,6 +11,7 @@ from blendrank.jobs.backfill import backfill_adp, backfill_projections
 from blendrank.jobs.compaction import compact
 from blendrank.jobs.ingest import ingest, run_daily_ingest
 from blendrank.jobs.refresh import refresh_dashboard
+from blendrank.plans.captures import collection_runs
 from blendrank.queries import sql
 from blendrank.queries.catalog import QUERIES
 from blendrank.queries.dashboard import FEATURED_PLAYER
@@ -112,6 +113,20 @@ def test_a_second_run_is_added_to_its_day_once(spark, warehouse):
     assert_rows(projections.groupBy("run_no", "ints_dk").count(), [(1, None, 50), (2, None, 49), (2, 7.5, 1)])
 
 
+def test_runs_end_at_pauses_of_over_two_hours(spark, medium_dir):
+    statement = """
+    WITH paused AS (
+        SELECT date, captured_at,
+            captured_at > lag(captured_at) OVER (PARTITION BY date ORDER BY captured_at) + INTERVAL 2 HOUR AS starts
+        FROM page_captures
+    ), numbered AS (
+        SELECT *, 1 + count(*) FILTER (starts) OVER (PARTITION BY date ORDER BY captured_at) AS run_no FROM paused
+    )
+    SELECT date, run_no, min(captured_at) AS first, max(captured_at) AS last FROM numbered GROUP BY ALL
+    """
+    assert_matches_sql(collection_runs(Tables(spark, medium_dir).page_captures), statement, medium_dir)
+
+
 def test_compaction_changes_no_row_even_if_it_is_stopped(spark, tmp_path, monkeypatch):
     history = History(spark, str(tmp_path), schemas.PROP_LINES)
     copies = [b.line("Ann", "Ints", " 1", on=1)] * 200
