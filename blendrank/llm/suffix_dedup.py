@@ -85,18 +85,15 @@ def _repeated_spans(docs: DataFrame, length: int, max_bucket_suffixes: int) -> D
     with workspace() as keep:
         windows = _repeated_windows(_texts(docs), length, [2 * length // 3, length // 24, 1], max_bucket_suffixes)
         spans = merge_runs(windows.withColumn("end", F.col("first") + F.col("n_windows") + (length - 1)), "key")
-        return keep(spans.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("first", "end"))).alias("spans")))
+        by_text = keep(spans.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("first", "end"))).alias("spans")))
+    # The spans grow with the corpus, and their compressed size is no bound on what a broadcast would take.
+    return by_text.hint("merge")
 
 
 def _repeated_windows(texts: DataFrame, length: int, reaches: Sequence[int], max_bucket_suffixes: int) -> DataFrame:
     """Runs of ``n_windows`` places, from ``first`` in the text of ``key``, at which a repeated string starts."""
     reach, *finer = reaches
-    segments = stage(cut_into_segments(texts, length, reach).withColumn("segment", F.monotonically_increasing_id()))
-    in_buckets = with_group_totals(
-        segments, "bucket", "segment", n_in_bucket=(F.sum, "copies"), n_suffixes=(F.sum, "n_windows")
-    )
-    shared = stage(in_buckets.where("n_in_bucket > 1"))
-    counted = stage(with_group_totals(shared, "digest", "segment", n_equal=(F.sum, "copies"), proxy=(F.min, "segment")))
+    counted = _shared_segments(texts, length, reach)
     copied = counted.where("n_equal > 1").selectExpr("key", "first", "n_windows * copies AS n_windows")
 
     contested = counted.where("segment = proxy AND n_in_bucket > n_equal")
@@ -113,6 +110,21 @@ def _repeated_windows(texts: DataFrame, length: int, reaches: Sequence[int], max
     return found.unionByName(placed.selectExpr("key", "first + shift AS first", "n_windows"))
 
 
+def _shared_segments(texts: DataFrame, length: int, reach: int) -> DataFrame:
+    """The segments that are not alone in their buckets, with the buckets' sizes and the ``proxy`` of ``n_equal`` ones.
+
+    The far larger table of all segments is dropped again before any text is shuffled.
+    """
+    with workspace() as keep:
+        segments = cut_into_segments(texts, length, reach).withColumn("segment", F.monotonically_increasing_id())
+        in_buckets = with_group_totals(
+            stage(segments), "bucket", "segment", n_in_bucket=(F.sum, "copies"), n_suffixes=(F.sum, "n_windows")
+        )
+        shared = stage(in_buckets.where("n_in_bucket > 1"))
+        counted = with_group_totals(shared, "digest", "segment", n_equal=(F.sum, "copies"), proxy=(F.min, "segment"))
+        return keep(counted.drop("digest"))
+
+
 def _with_bytes(segments: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """Send the segments to their texts, one row per text, and cut out their ``bytes``."""
 
