@@ -27,7 +27,7 @@ from blendrank.llm.segments import cut_into_segments
 from blendrank.operators.partitions import fan_out
 
 MIN_LENGTH = 400
-MAX_BUCKET_SUFFIXES = 250_000
+MAX_BUCKET_BYTES = 250_000
 
 # Below this length, a seed would be shorter than the bytes that choose its anchor.
 _LEAST_LENGTH = 24
@@ -37,7 +37,7 @@ Spans = Iterable[tuple[int, int]]
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = MIN_LENGTH, max_bucket_suffixes: int = MAX_BUCKET_SUFFIXES
+    docs: DataFrame, min_length: int = MIN_LENGTH, max_bucket_bytes: int = MAX_BUCKET_BYTES
 ) -> DataFrame:
     """Per row: ``doc_id``, its ``n_bytes`` in UTF-8, the removed ``spans`` (``first``, ``end``) and the ``kept`` bytes.
 
@@ -46,7 +46,7 @@ def remove_repeats(
     are judged on the input alone. A null text is empty, and one under ``min_length`` bytes stays as it is. Texts are
     read whole, null ids are kept, other columns are ignored, and no rows give no rows.
     """
-    spans = _repeated_spans(docs, min_length, max_bucket_suffixes)
+    spans = _repeated_spans(docs, min_length, max_bucket_bytes)
     marked = _texts(docs).join(spans, "key", "left").withColumn("spans", F.coalesce("spans", F.array()))
     kept = _outside(F.col("bytes"), F.col("spans"), _bytes_between).alias("kept")
     return marked.select("key.doc_id", F.octet_length("bytes").cast("long").alias("n_bytes"), "spans", kept)
@@ -66,7 +66,7 @@ def drop_repeated_passages(
         long = [(a, b) for a, b in spans if b - a >= min_length or len(text[a:b].split()) >= min_words]
         return (piece.decode(errors="ignore").encode() for piece in _bytes_between(text, long))
 
-    spans = _repeated_spans(docs, min(search_length, min_length), MAX_BUCKET_SUFFIXES)
+    spans = _repeated_spans(docs, min(search_length, min_length), MAX_BUCKET_BYTES)
     rows = docs.select(document_key(docs).alias("key"), F.struct("*").alias("row")).join(spans, "key", "left")
     touched = F.when(F.col("spans").isNotNull(), utf8("row.text"))
     cut = rows.withColumn("kept", _outside(touched, F.col("spans"), without_long_spans).cast("string"))
@@ -78,19 +78,19 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(docs).alias("key"), utf8("text").alias("bytes"))
 
 
-def _repeated_spans(docs: DataFrame, length: int, max_bucket_suffixes: int) -> DataFrame:
+def _repeated_spans(docs: DataFrame, length: int, max_bucket_bytes: int) -> DataFrame:
     """A staged row for each ``key`` that has repeats, with its maximal ``spans`` in order."""
     if length < _LEAST_LENGTH:
         raise ValueError(f"repeats must be at least {_LEAST_LENGTH} bytes long")
     with workspace() as keep:
-        windows = _repeated_windows(_texts(docs), length, [2 * length // 3, length // 24, 1], max_bucket_suffixes)
+        windows = _repeated_windows(_texts(docs), length, [2 * length // 3, length // 24, 1], max_bucket_bytes)
         spans = merge_runs(windows.withColumn("end", F.col("first") + F.col("n_windows") + (length - 1)), "key")
         by_text = keep(spans.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("first", "end"))).alias("spans")))
     # The spans grow with the corpus, and their compressed size is no bound on what a broadcast would take.
     return by_text.hint("merge")
 
 
-def _repeated_windows(texts: DataFrame, length: int, reaches: Sequence[int], max_bucket_suffixes: int) -> DataFrame:
+def _repeated_windows(texts: DataFrame, length: int, reaches: Sequence[int], max_bucket_bytes: int) -> DataFrame:
     """Runs of ``n_windows`` places, from ``first`` in the text of ``key``, at which a repeated string starts."""
     reach, *finer = reaches
     counted = _shared_segments(texts, length, reach)
@@ -100,12 +100,12 @@ def _repeated_windows(texts: DataFrame, length: int, reaches: Sequence[int], max
     if contested.isEmpty():
         return copied
     fetched = stage(_with_bytes(contested, texts, length))
-    is_crowded = (F.col("n_suffixes") > max_bucket_suffixes) & F.lit(bool(finer))
+    is_crowded = (F.col("bucket_bytes") > max_bucket_bytes) & F.lit(bool(finer))
     found = copied.unionByName(_sorted_repeats(fetched.where(~is_crowded), length))
     crowded = fetched.where(is_crowded)
     if crowded.isEmpty():
         return found
-    inner = _repeated_windows(crowded.selectExpr("segment AS key", "bytes"), length, finer, max_bucket_suffixes)
+    inner = _repeated_windows(crowded.selectExpr("segment AS key", "bytes"), length, finer, max_bucket_bytes)
     placed = inner.toDF("segment", "shift", "n_windows").join(crowded.select("segment", "key", "first"), "segment")
     return found.unionByName(placed.selectExpr("key", "first + shift AS first", "n_windows"))
 
@@ -122,7 +122,8 @@ def _shared_segments(texts: DataFrame, length: int, reach: int) -> DataFrame:
         )
         shared = stage(in_buckets.where("n_in_bucket > 1"))
         counted = with_group_totals(shared, "digest", "segment", n_equal=(F.sum, "copies"), proxy=(F.min, "segment"))
-        return keep(counted.drop("digest"))
+        bucket_bytes = F.col("n_suffixes") + (length - 1) * F.col("n_in_bucket")
+        return keep(counted.withColumn("bucket_bytes", bucket_bytes).drop("digest", "n_suffixes"))
 
 
 def _with_bytes(segments: DataFrame, texts: DataFrame, length: int) -> DataFrame:
@@ -134,7 +135,7 @@ def _with_bytes(segments: DataFrame, texts: DataFrame, length: int) -> DataFrame
         cut = [[text[first : first + size + length - 1] for first, size in zip(*places)] for text, *places in rows]
         return pa.array(cut, pa.list_(pa.binary()))
 
-    wanted = F.collect_list(F.struct("segment", "bucket", "n_suffixes", "first", "n_windows", "anchor")).alias("wanted")
+    wanted = F.collect_list(F.struct("segment", "bucket", "bucket_bytes", "first", "n_windows", "anchor")).alias("wanted")
     asked = texts.join(segments.groupBy("key").agg(wanted), "key")
     answered = asked.select("key", "wanted", excerpts("bytes", "wanted.first", "wanted.n_windows").alias("bytes"))
     return answered.select("key", F.inline(F.arrays_zip("wanted", "bytes"))).select("key", "wanted.*", "bytes")
@@ -155,7 +156,7 @@ def _sorted_repeats(segments: DataFrame, length: int) -> DataFrame:
             runs = [firsts.astype(np.int32), np.diff(heads, append=len(repeated)).astype(np.int32)]
             yield pa.record_batch([buckets["key"].take(owners), *runs], names=["key", "first", "n_windows"])
 
-    dealt = fan_out(segments.drop("segment", "n_suffixes"), "bucket")
+    dealt = fan_out(segments.drop("segment", "bucket_bytes"), "bucket")
     return dealt.sortWithinPartitions("bucket").mapInArrow(sort, segments.select("key", "first", "n_windows").schema)
 
 
