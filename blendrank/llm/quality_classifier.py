@@ -44,12 +44,7 @@ class QualityModel:
 
 def describe(docs: DataFrame) -> DataFrame:
     """A staged row of ``key`` and ``features`` per document, for :func:`fit_quality_model` and its scores."""
-
-    @F.arrow_udf("array<float>")
-    def features(texts: pa.Array) -> pa.Array:
-        return pa.array([text_features(text.as_py()) for text in texts], pa.list_(pa.float32()))
-
-    return stage(docs.select(document_key(docs).alias("key"), features(utf8("text")).alias("features")))
+    return stage(docs.select(document_key(docs).alias("key"), _features()))
 
 
 def fit_quality_model(positives: DataFrame, unlabelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> QualityModel:
@@ -84,25 +79,36 @@ def score_documents(
     depends on the whole text and on nothing else, so equal texts and repeated rows tie. Null, empty and blank texts
     score 0. A null id is scored but never trusted. Other columns are ignored, and no rows give no rows.
     """
-    scored = _scored(docs, trusted, max_examples)
-    return scored.select("key.doc_id", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+    described = describe(docs)
+    scored = described.select("key.doc_id", _fit_to_trusted(described, trusted, max_examples).score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_low_quality(
     docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD, max_examples: int = MAX_EXAMPLES
 ) -> DataFrame:
-    """The rows, with all their columns, for which :func:`score_documents` predicts 1."""
-    with workspace() as keep:
-        rejected = keep(_scored(docs, trusted, max_examples).where(F.col("score") < threshold).select("key"))
-    return without_keys(docs, rejected)
+    """The rows, with all their columns, for which :func:`score_documents` predicts 1.
+
+    They are judged in a second scan, which costs their features once more but moves no text.
+    """
+    with workspace():
+        model = _fit_to_trusted(describe(docs), trusted, max_examples)
+    return docs.select(F.struct("*").alias("row"), _features()).where(model.score() >= threshold).select("row.*")
 
 
-def _scored(docs: DataFrame, trusted: DataFrame, max_examples: int) -> DataFrame:
-    described = describe(docs)
+def _features() -> Column:
+    @F.arrow_udf("array<float>")
+    def features(texts: pa.Array) -> pa.Array:
+        return pa.array([text_features(text.as_py()) for text in texts], pa.list_(pa.float32()))
+
+    # The mark keeps Spark from copying the function into each term of a filter on the score.
+    return features.asNondeterministic()(utf8("text")).alias("features")
+
+
+def _fit_to_trusted(described: DataFrame, trusted: DataFrame, max_examples: int) -> QualityModel:
     with workspace():
         positives = stage(described.join(trusted.select("doc_id"), F.col("key.doc_id") == F.col("doc_id"), "semi"))
-        model = fit_quality_model(positives, described, max_examples)
-    return described.select("key", model.score().alias("score"))
+        return fit_quality_model(positives, described, max_examples)
 
 
 def _sample(described: DataFrame, max_examples: int) -> np.ndarray:

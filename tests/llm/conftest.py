@@ -1,6 +1,8 @@
+import re
 from collections.abc import Callable
 
 import pytest
+from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from blendrank.llm.tokens import Vocabulary
@@ -16,3 +18,14 @@ def plain_ids(vocabulary) -> Callable[[str | None], list[int]]:
     """A document's ids straight from the tokenizers library, followed by id 0."""
     tokenizer = Tokenizer.from_str(vocabulary.definition)
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+
+
+@pytest.fixture
+def text_shuffles(capsys) -> Callable[[DataFrame], int]:
+    """How many shuffles of a plan carry whole rows or their texts."""
+
+    def count(rows: DataFrame) -> int:
+        rows.explain("formatted")
+        return len(re.findall(r"\) Exchange\nInput .*\b(row|text)#", capsys.readouterr().out))
+
+    return count

@@ -47,9 +47,11 @@ def test_odd_rows_are_scored_by_their_texts_alone(spark):
     assert by_id[5_000] == by_id[0] and by_id[5_001] > 0.3 and by_id[9001] == by_id[9002] == by_id[9003] == 0
 
 
-def test_without_trusted_documents_only_texts_without_words_go(spark):
+def test_without_trusted_documents_only_texts_without_words_go(spark, text_shuffles):
     nobody = documents(spark, [])
-    assert_rows(drop_low_quality(documents(spark, ODD_ROWS), nobody), with_extras(ODD_ROWS[3:]))
+    kept = drop_low_quality(documents(spark, ODD_ROWS), nobody)
+    assert text_shuffles(kept) == 0
+    assert_rows(kept, with_extras(ODD_ROWS[3:]))
     assert score_documents(nobody, nobody).collect() == []
 
 
