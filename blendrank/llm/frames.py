@@ -36,7 +36,9 @@ def utf8(text: Column | str) -> Column:
 
 def document_key(docs: DataFrame) -> Column:
     """A join key that is never null and that only rows with the same id and text share. Its ``doc_id`` is the id."""
-    return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
+    # Typed as it is read back from a table. A cast inside a join would keep the next step from sharing its shuffle.
+    stored_type = f"struct<doc_id: {dict(docs.dtypes)['doc_id']}, text_hash: bigint>"
+    return F.struct(docs["doc_id"], F.xxhash64(docs["text"])).cast(stored_type)
 
 
 def without_keys(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -57,10 +57,12 @@ def test_groups_equal_brute_force(spark):
     assert_rows(near_duplicate_groups(documents(spark, rows)), expected)
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays_and_texts_are_shuffled_once(spark, text_shuffles):
     rows = [(3, prose(1, 50)), (None, prose(1, 50)), (2, prose(1, 50) + "\n"), *ODD_ROWS]
     expected = [rows[2], ODD_ROWS[0], *ODD_ROWS[3:5], *ODD_ROWS[6:]]
-    assert_rows(drop_near_duplicates(documents(spark, rows)), with_extras(expected))
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert text_shuffles(kept) == 1
+    assert_rows(kept, with_extras(expected))
 
 
 def test_no_documents(spark):
