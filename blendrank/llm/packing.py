@@ -66,7 +66,8 @@ def pack(
     with workspace() as keep:
         lengths = numbered.select("item", F.coalesce(F.col("row.length").cast("long"), F.lit(0)).alias("length"))
         places = keep(_resolve(list(_levels(lengths, capacity, min_fill, group_items))))
-    return numbered.join(places, "item").select("row.*", F.col("bin").alias("sequence_id"), "offset")
+    # The places grow with the corpus, and their compressed size is no bound on what a broadcast would take.
+    return numbered.join(places.hint("merge"), "item").select("row.*", F.col("bin").alias("sequence_id"), "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
