@@ -108,7 +108,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
 def _staged_windows(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, summary: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """A staged summary of the verified stretches, which are rows of ``key``, ``item_id``, ``first`` and ``end``."""
+    """A staged summary of the verified windows, which are rows of ``key``, ``item_id``, ``first`` and ``end``."""
     with workspace() as keep:
         items = stage(_seeded(benchmark.select(F.col("item_id").alias("key"), "text"), seeds))
         wanted = stage(items.select("seed").distinct())
@@ -141,7 +141,7 @@ def _seeded(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
 
 
 def _verified(hits: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """Per hit and item, the stretch of the windows around it that lie in both texts and have few substitutions."""
+    """The windows around the hits that lie in both the document and an item, and have few substitutions."""
     tolerances = ", ".join(str(seeds.tolerance(length)) for length in range(seeds.window + 1))
     sides = items.selectExpr("seed", "key AS item_id", "around AS other", f"least(n_words, {seeds.window}) AS length")
 
@@ -154,10 +154,6 @@ def _verified(hits: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataFram
     )
     window = "shiftleft(shiftleft(1L, length) - 1, shift)"
     is_overlap = f"outside & {window} = 0 AND bit_count(differing & {window}) <= array({tolerances})[length]"
-    shifted = compared.withColumn("shifts", F.expr(f"filter(sequence(0, {seeds.margin}), shift -> {is_overlap})"))
-    return shifted.where("size(shifts) > 0").selectExpr(
-        "key",
-        "item_id",
-        f"at - {seeds.margin} + array_min(shifts) AS first",
-        f"at - {seeds.margin} + array_max(shifts) + length AS end",
-    )
+    overlaps = compared.selectExpr("*", f"explode(sequence(0, {seeds.margin})) AS shift").where(is_overlap)
+    first = f"at - {seeds.margin} + shift"
+    return overlaps.selectExpr("key", "item_id", f"{first} AS first", f"{first} + length AS end").distinct()
