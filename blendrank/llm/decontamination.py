@@ -8,7 +8,6 @@ missed and none is reported on a seed alone.
 Everything is expressed in Spark's own functions. The corpus is probed next to the scan, and only hits are shuffled.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -69,56 +68,55 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     read whole, and repeated rows report their runs once. Null ids are kept, other columns are ignored, and an empty
     table on either side gives no rows.
     """
-    runs = _staged_windows(docs, benchmark, seeds, lambda windows: merge_runs(windows, "key", "item_id"))
+    with workspace() as keep:
+        runs = keep(merge_runs(_windows(docs, benchmark, seeds, every_item=True), "key", "item_id"))
     return runs.selectExpr("key.doc_id", "item_id", "first AS first_word", "end - first AS n_words")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """:func:`find_overlaps` summed up for every row of ``docs``, repeated ones included.
 
-    The columns are ``doc_id``, ``contaminated``, the ``n_items`` that it overlaps, the least of them as
-    ``first_item_id``, and the ``n_overlap_words`` that lie in any overlap.
+    The columns are ``doc_id``, ``contaminated``, the least id of an item that it overlaps as ``first_item_id``, and the
+    ``n_passages`` and ``n_overlap_words`` that lie in any overlap.
     """
-
-    def summary(windows: DataFrame) -> DataFrame:
-        runs = stage(merge_runs(windows, "key", "item_id"))
-        n_items = F.count_distinct(F.struct("item_id")).alias("n_items")
-        items = runs.groupBy("key").agg(n_items, F.min("item_id").alias("first_item_id"))
-        return items.join(merge_runs(runs, "key").groupBy("key").agg(F.expr("sum(end - first) AS n_words")), "key")
-
-    found = _staged_windows(docs, benchmark, seeds, summary)
+    with workspace() as keep:
+        windows = stage(_windows(docs, benchmark, seeds))
+        sizes = F.count("*").alias("n_passages"), F.expr("sum(end - first) AS n_overlap_words")
+        items = windows.groupBy("key").agg(F.min("item_id").alias("first_item_id"))
+        found = keep(items.join(merge_runs(windows, "key").groupBy("key").agg(*sizes), "key"))
     return (
         docs.select(document_key(docs).alias("key"))
         .join(found, "key", "left")
-        .selectExpr(
-            "key.doc_id",
-            "n_items IS NOT NULL AS contaminated",
-            "coalesce(n_items, 0) AS n_items",
-            "first_item_id",
-            "coalesce(n_words, 0) AS n_overlap_words",
-        )
+        .fillna(0, ["n_passages", "n_overlap_words"])
+        .selectExpr("key.doc_id", "n_passages > 0 AS contaminated", "first_item_id", "n_passages", "n_overlap_words")
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """The rows, with all their columns, for which :func:`find_overlaps` finds nothing."""
-    return without_keys(docs, _staged_windows(docs, benchmark, seeds, lambda windows: windows.select("key").distinct()))
+    with workspace() as keep:
+        return without_keys(docs, keep(_windows(docs, benchmark, seeds).select("key").distinct()))
 
 
-def _staged_windows(
-    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, summary: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """A staged summary of the verified windows, which are rows of ``key``, ``item_id``, ``first`` and ``end``."""
-    with workspace() as keep:
-        items = stage(_seeded(benchmark.select(F.col("item_id").alias("key"), "text"), seeds))
-        wanted = stage(items.select("seed").distinct())
-        n_passes = wanted.count() // MAX_BROADCAST_SEEDS + 1
-        probes = _seeded(docs.select(document_key(docs).alias("key"), "text"), seeds).drop("n_words")
-        hits = [
-            stage(probes.join(F.broadcast(wanted.where(f"pmod(seed, {n_passes}) = {number}")), "seed", "semi"))
-            for number in range(n_passes)
-        ]
-        return keep(summary(_verified(reduce(DataFrame.union, hits), items, seeds)))
+def _windows(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, every_item: bool = False) -> DataFrame:
+    """The verified windows, as rows of ``key``, ``item_id``, ``first`` and ``end``.
+
+    Without ``every_item``, words that many items share, as those of a template, are compared once, for the least id.
+    """
+    items = _seeded(benchmark.select(F.col("item_id").alias("key"), "text"), seeds).selectExpr(
+        "key AS item_id", "seed", "around AS other", f"least(n_words, {seeds.window}) AS length"
+    )
+    if not every_item:
+        items = items.groupBy("seed", "other", "length").agg(F.min("item_id").alias("item_id"))
+    items = stage(items)
+    wanted = stage(items.select("seed").distinct())
+    n_passes = wanted.count() // MAX_BROADCAST_SEEDS + 1
+    probes = _seeded(docs.select(document_key(docs).alias("key"), "text"), seeds).drop("n_words")
+    hits = [
+        stage(probes.join(F.broadcast(wanted.where(f"pmod(seed, {n_passes}) = {number}")), "seed", "semi"))
+        for number in range(n_passes)
+    ]
+    return _verified(reduce(DataFrame.union, hits), items, seeds)
 
 
 def _seeded(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
@@ -143,13 +141,12 @@ def _seeded(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
 def _verified(hits: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """The windows around the hits that lie in both the document and an item, and have few substitutions."""
     tolerances = ", ".join(str(seeds.tolerance(length)) for length in range(seeds.window + 1))
-    sides = items.selectExpr("seed", "key AS item_id", "around AS other", f"least(n_words, {seeds.window}) AS length")
 
     def bits(condition: str) -> str:
         places = range(seeds.margin + seeds.window)
         return " | ".join(f"if((around[{place}] = other[{place}]) {condition}, {1 << place}L, 0L)" for place in places)
 
-    compared = salted_join(hits, sides, ["seed"], spread_by=["key", "at"]).selectExpr(
+    compared = salted_join(hits, items, ["seed"], spread_by=["key", "at"]).selectExpr(
         "key", "item_id", "at", "length", f"{bits('IS FALSE')} AS differing", f"{bits('IS NULL')} AS outside"
     )
     window = "shiftleft(shiftleft(1L, length) - 1, shift)"

@@ -64,8 +64,8 @@ def test_overlaps_equal_brute_force_in_several_passes(spark, monkeypatch):
 def test_the_report_has_a_row_for_every_row(spark):
     leaks = [(1, f"{prose(7, 100_000)} {prose(1, 40)} and {prose(2, 13)}"), (2, prose(2, 13)), (2, prose(2, 13))]
     report = contamination_report(documents(spark, leaks + ODD_ROWS), benchmark(spark, [*ITEMS, (None, ITEMS[0][1])]))
-    clean = [(doc_id, False, 0, None, 0) for doc_id, _ in ODD_ROWS]
-    assert_rows(report, [(1, True, 3, 1, 53), *[(2, True, 1, 2, 13)] * 2, *clean])
+    clean = [(doc_id, False, None, 0, 0) for doc_id, _ in ODD_ROWS]
+    assert_rows(report, [(1, True, 1, 2, 53), *[(2, True, 2, 1, 13)] * 2, *clean])
 
 
 def test_only_contaminated_rows_are_dropped(spark):
