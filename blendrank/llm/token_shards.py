@@ -87,6 +87,8 @@ def write_token_shards(
     """Write all documents, each followed by ``end_id``, into a new or empty folder. ``key`` chooses the order.
 
     The shards are written in up to ``passes`` shuffles, so that only that share of the tokens is in flight at a time.
+    A pass still takes a shard for every core.
+
     The stream's last sequence is filled up with ``end_id``. A null or empty text adds ``end_id`` alone, and a long one
     runs on through as many sequences as it needs. Null ids come first, equal ids follow the hash of their texts, and a
     repeated row is written twice. Other columns are ignored. No rows give a manifest and no shard.
@@ -100,7 +102,7 @@ def write_token_shards(
         layout = Layout(n_tokens, sequence_length, sequences_per_shard, vocabulary.dtype.str, end_id, key)
         stream.drop("ids").write.parquet(f"{folder}/documents")
         filled = stream.unionByName(_filling(spark, layout), allowMissingColumns=True)
-        shards_per_pass = max(1, -(-layout.n_shards // passes))
+        shards_per_pass = max(spark.sparkContext.defaultParallelism, -(-layout.n_shards // passes))
         for first in range(0, layout.n_shards, shards_per_pass):
             _write_shards(filled, layout, range(layout.n_shards)[first : first + shards_per_pass], folder_uri)
     with whole_file(folder_uri, _MANIFEST) as file:

@@ -9,7 +9,7 @@ from tests.compare import assert_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
 ROWS = [*((number, prose(number, 5 * number)) for number in range(30)), (30, prose(30, 20_000)), *ODD_ROWS]
-SHAPE = {"key": "test", "sequence_length": 50, "sequences_per_shard": 300}
+SHAPE = {"key": "test", "sequence_length": 50, "sequences_per_shard": 100}
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +20,7 @@ def written(spark, vocabulary, tmp_path_factory):
 
 def stored(folder, layout) -> np.ndarray:
     shards = [np.fromfile(folder / shard_name(shard), layout.dtype) for shard in range(layout.n_shards)]
-    assert {len(shard) for shard in shards[:-1]} == {50 * 300}
+    assert {len(shard) for shard in shards[:-1]} == {50 * 100}
     return np.concatenate(shards).reshape(layout.n_sequences, 50)
 
 
@@ -56,7 +56,7 @@ def test_reading_resumes_at_any_slot(spark, written):
     assert np.array_equal(np.concatenate([ids for _, ids in iterate_slots(folder.as_uri(), 451)]), rest)
     slots = read_token_shards(spark, str(folder), start=451).orderBy("slot").collect()
     assert [row.ids for row in slots] == [ids.tobytes() for ids in rest]
-    assert slots[0][:4] == (451, 1, 151 * 100, layout.order.backward(np.array([451]))[0])
+    assert slots[0][:4] == (451, 4, 51 * 100, layout.order.backward(np.array([451]))[0])
 
 
 def test_the_files_do_not_depend_on_partitioning(spark, vocabulary, written, tmp_path):
