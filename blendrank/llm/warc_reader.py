@@ -62,7 +62,7 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int | None = No
         scanned = stage(_with_candidates(splits))
         entries = _entries(scanned, max_hops=(largest - 1) // split_bytes)
         entries = entries.withColumn("start", F.expr(f"entry - entry % {split_bytes}"))
-        entered = keep(scanned.join(entries, ["file", "start"]))
+        entered = keep(_join(scanned, entries, "start", "inner"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, n_bytes = [], 0
@@ -134,16 +134,21 @@ def _entries(scanned: DataFrame, max_hops: int) -> DataFrame:
     links = scanned.selectExpr("file", "end", "inline(arrays_zip(offsets, exits))").where("exits >= end")
     links = links.selectExpr("file", "offsets AS entry", "exits AS jump")
     targets = links.select("file", "jump").union(scanned.where("start = 0").select("file", "start")).distinct()
-    nodes = targets.selectExpr("file", "jump AS entry", "jump = 0 AS reached").join(links, ["file", "entry"], "left")
+    nodes = _join(targets.selectExpr("file", "jump AS entry", "jump = 0 AS reached"), links, "entry")
     for _ in range(max_hops.bit_length()):
         nodes = stage(nodes)
         marks = nodes.where("reached").selectExpr("file", "jump AS entry", "true AS marked")
         onward = nodes.selectExpr("file", "entry AS jump", "jump AS double_jump")
-        stepped = nodes.join(marks, ["file", "entry"], "left").join(onward, ["file", "jump"], "left")
+        stepped = _join(_join(nodes, marks, "entry"), onward, "jump")
         nodes = stepped.selectExpr("file", "entry", "double_jump AS jump", "reached OR marked IS NOT NULL AS reached")
     return nodes.where("reached").select("file", "entry")
 
 
+def _join(left: DataFrame, right: DataFrame, offset: str, how: str = "left") -> DataFrame:
+    """Join on a file and an offset in it. Both sides grow with the archives, so neither is ever broadcast."""
+    return left.join(right.hint("merge"), ["file", offset], how)
+
+
 def _read_split(split: dict, strict: bool) -> Iterator[dict]:
     """The records among a split's candidates, and the damage if their chain ends inside the split."""
     file, size, position = split["file"], split["size"], split["entry"]
