@@ -15,7 +15,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blendrank.llm.frames import document_key, merge_runs, stage, without_keys, workspace
+from blendrank.llm.frames import document_key, merge_runs, stage, workspace
 from blendrank.operators.joins import salted_join
 
 # The most seeds, of eight bytes each, in one broadcast. A larger benchmark is probed in several passes.
@@ -95,7 +95,8 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSee
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """The rows, with all their columns, for which :func:`find_overlaps` finds nothing."""
     with workspace() as keep:
-        return without_keys(docs, keep(_windows(docs, benchmark, seeds).select("key").distinct()))
+        contaminated = keep(_windows(docs, benchmark, seeds).select("key").distinct())
+    return docs.join(contaminated, document_key(docs) == contaminated["key"], "anti")
 
 
 def _windows(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, every_item: bool = False) -> DataFrame:

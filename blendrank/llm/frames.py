@@ -41,11 +41,6 @@ def document_key(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"], F.xxhash64(docs["text"])).cast(stored_type)
 
 
-def without_keys(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose :func:`document_key` is no ``key`` of a staged table."""
-    return docs.join(unwanted, document_key(docs) == unwanted["key"], "anti")
-
-
 def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: Total) -> DataFrame:
     """Add aggregates over all rows of a non-null key, as a window would, but without bringing those rows together.
 

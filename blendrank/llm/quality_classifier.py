@@ -1,6 +1,6 @@
 """A quality classifier that is learned from trusted good documents and from web text that nobody has labelled.
 
-The texts are read once, for a small table of features. The scale of the features and the share of good documents in
+Learning reads the texts once, for a table of features. The scale of the features and the share of good documents in
 the web text, the class prior, are measured on all of it. Only the weights are fitted on samples of bounded size.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blendrank.functions.quoting import literal
-from blendrank.llm.frames import document_key, stage, utf8, without_keys, workspace
+from blendrank.llm.frames import document_key, stage, utf8, workspace
 from blendrank.llm.pu_learning import estimate_prior, fit_contrast, fit_non_negative
 from blendrank.llm.text_features import N_FEATURES, text_features
 

@@ -135,8 +135,8 @@ def _with_bytes(segments: DataFrame, texts: DataFrame, length: int) -> DataFrame
         cut = [[text[first : first + size + length - 1] for first, size in zip(*places)] for text, *places in rows]
         return pa.array(cut, pa.list_(pa.binary()))
 
-    wanted = F.collect_list(F.struct("segment", "bucket", "bucket_bytes", "first", "n_windows", "anchor")).alias("wanted")
-    asked = texts.join(segments.groupBy("key").agg(wanted), "key")
+    wanted = F.collect_list(F.struct("segment", "bucket", "bucket_bytes", "first", "n_windows", "anchor"))
+    asked = texts.join(segments.groupBy("key").agg(wanted.alias("wanted")), "key")
     answered = asked.select("key", "wanted", excerpts("bytes", "wanted.first", "wanted.n_windows").alias("bytes"))
     return answered.select("key", F.inline(F.arrays_zip("wanted", "bytes"))).select("key", "wanted.*", "bytes")
 

@@ -138,7 +138,7 @@ def _filling(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 def _fragments(stream: DataFrame, layout: Layout, shards: range) -> DataFrame:
-    """The parts of documents that lie in the given shards, with their ``shard``, ``slot`` and ``start`` in the stream."""
+    """The parts of documents in the given shards, with their ``shard``, ``slot`` and ``start`` in the stream."""
     length = layout.sequence_length
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,8 +203,8 @@ def read_token_shards(spark: SparkSession, folder: str, start: int = 0) -> DataF
                 stored = binaries(ids.ravel(), np.arange(len(ids) + 1) * length)
                 yield pa.record_batch({"slot": slots, "sequence": layout.order.backward(slots), "ids": stored})
 
-    stored = spark.range(start // per_shard, layout.n_shards).mapInArrow(read, "slot BIGINT, sequence BIGINT, ids BINARY")
-    return stored.selectExpr(
+    shards = spark.range(start // per_shard, layout.n_shards)
+    return shards.mapInArrow(read, "slot BIGINT, sequence BIGINT, ids BINARY").selectExpr(
         "slot",
         f"INT(slot DIV {per_shard}) AS shard",
         f"slot % {per_shard} * {layout.stride} AS byte_offset",

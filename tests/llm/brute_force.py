@@ -60,10 +60,6 @@ def without_repeats(rows: list[tuple], length: int) -> list[tuple]:
     return results
 
 
-def found(docs, **options):
-    return remove_repeats(docs, **options).selectExpr("doc_id", "n_bytes", "size(spans)", "kept")
-
-
 def pieces(rows: list[tuple], ids_of: Callable[[str | None], list[int]], capacity: int) -> list[tuple]:
     found = []
     for doc_id, text in rows:
