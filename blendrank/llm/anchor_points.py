@@ -33,6 +33,7 @@ MAX_DISTANCE = 6
 # A tile takes this many visitors per resident, since an anchor has many more of them.
 _VISITORS_PER_RESIDENT = 16
 _PAIRS_PER_STEP = 1 << 20
+_LINKS_PER_MERGE = 1 << 20
 
 
 def link_close_fingerprints(fingerprints: DataFrame, max_distance: int, tile_residents: int = 2048) -> DataFrame:
@@ -53,7 +54,8 @@ def link_close_fingerprints(fingerprints: DataFrame, max_distance: int, tile_res
         f"shiftleft(anchor, 31) + 2 * {tile} + INT(visits) AS seat", "fingerprint"
     )
     gathered = seats.repartition(F.shiftright("seat", 1)).sortWithinPartitions("seat")
-    return gathered.mapInArrow(lambda batches: _compare(batches, max_distance), "one BIGINT, other BIGINT")
+    forests = stage(gathered.mapInArrow(lambda batches: _compare(batches, max_distance), "one BIGINT, other BIGINT"))
+    return forests.coalesce(forests.count() // _LINKS_PER_MERGE + 1).mapInArrow(_merge_forests, forests.schema)
 
 
 def flips_by_syndrome(radius: int) -> list[list[int]]:
@@ -124,6 +126,17 @@ def _compare(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[p
         yield pa.record_batch({"one": links[0], "other": links[1]})
 
 
+def _merge_forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the small forests of many anchors, a bounded number of links at a time, which shortens their chains."""
+    for first in batches:
+        held, n_links = [first], first.num_rows
+        while n_links < _LINKS_PER_MERGE and (batch := next(batches, None)) is not None:
+            held.append(batch)
+            n_links += batch.num_rows
+        links = spanning_forest(np.stack([ends.to_numpy() for ends in pa.concat_batches(held).columns]))
+        yield pa.record_batch({"one": links[0], "other": links[1]})
+
+
 def spanning_forest(links: np.ndarray) -> np.ndarray:
     """From two rows of linked nodes, two rows that link each node just to the least one of its component."""
     nodes, ends = np.unique(links, return_inverse=True)
