@@ -116,7 +116,7 @@ def _pair_in_one_join(typed: DataFrame, wide_lines: DataFrame, repeated: Crowds)
     gathered = several.groupBy(*ENTRY).agg(F.expr(f"collect_list({stats}) AS rows"))
     entries = single.selectExpr(*ENTRY, f"array({stats}) AS rows").union(gathered)
     met = merge_join(entries, wide_lines.selectExpr("player", "date", f"{stats} AS line"), ["player", "date"], "left")
-    pairs = met.selectExpr("*", "explode(rows) AS own").selectExpr(
+    pairs = met.selectExpr("*", "explode_outer(rows) AS own").selectExpr(
         "*", "explode_outer(if(line IS NULL, NULL, rows)) AS partner"
     )
     return pairs.selectExpr(
