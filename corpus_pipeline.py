@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendrank.llm.decontamination import drop_contaminated
-from blendrank.llm.frames import stage, workspace
+from blendrank.llm.frames import workspace
 from blendrank.llm.packing import cut_into_pieces, pack
 from blendrank.llm.quality_classifier import drop_low_quality
 from blendrank.llm.queries import read_table, trusted_documents
