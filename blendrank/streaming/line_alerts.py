@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from blendrank.jobs.compaction import compact
 from blendrank.operators.columns import stamp
 from blendrank.operators.reshape import last_per_key
 from blendrank.operators.views import snapshot_dates
@@ -27,23 +28,26 @@ def alerts_table(spark: SparkSession, output: str) -> History:
 
 
 def start_line_alerts(
-    lines: DataFrame, output: str, interval: str | None = None, min_move: float = 0.1
+    lines: DataFrame, output: str, interval: str | None = None, min_move: float = 0.1, max_pieces: int = 32
 ) -> StreamingQuery:
     """Maintain :func:`alerts_table`.
 
     A card can change the alerts of its own date and of later ones, so a batch recomputes them from its first date
-    on. It reads the last few days for that. Of the time before, each series' last line is kept in a table.
+    on. It reads the last few days for that. Of the time before, each series' last line is kept in a table. Only a
+    day's newest card counts, so a batch that runs twice changes nothing. A day whose cards lie in more than
+    ``max_pieces`` folders is compacted.
     """
     spark = lines.sparkSession
     seen = History(spark, f"{output}/daily_lines", DAILY_LINES)
     condensed = VersionedTable(spark, f"{output}/earlier_lines", extended(DAILY_LINES, horizon=DATE))
     alerts = alerts_table(spark, output)
 
-    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+    def handle_batch(batch: DataFrame, _batch_id: int) -> None:
         touched = snapshot_dates(batch)
         if not touched:
             return
-        seen.append(daily_lines(batch), batch_id)
+        seen.append(daily_lines(batch))
+        compact(seen, among=touched, max_pieces=max_pieces)
         dates = seen.dates()
         horizon = min(touched[0], dates[-1] - _USUAL_LATENESS)
         recent = seen.read([date for date in dates if date >= horizon])
