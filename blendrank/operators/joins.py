@@ -40,6 +40,22 @@ def merge_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     return join_on(left, right.hint("merge"), on, how)
 
 
+def left_join_by_hash(left: DataFrame, right: DataFrame, on: Sequence[str], hash_column: str) -> DataFrame:
+    """A left :func:`merge_join` whose result is partitioned by a new ``hash_column``, the hash of the keys.
+
+    A window or an aggregate over that column and any others then needs no shuffle. In return, it keeps adaptive
+    execution from splitting a key, so the caller must have set the crowded ones aside.
+    """
+    if any(left.schema[key].dataType != right.schema[key].dataType for key in on):
+        raise ValueError(f"the types of {list(on)} differ between the two sides")
+    aliases = {key: f"_right_{key}" for key in (hash_column, *on)}
+    left, right = (side.withColumn(hash_column, F.xxhash64(*map(quoted, on))) for side in (left, right))
+    # Inside least(), the keys are still compared but do not become part of the partitioning.
+    same_keys = ", ".join(f"{quoted(key)} <=> {quoted(aliases[key])}" for key in on)
+    matches = F.expr(f"{quoted(hash_column)} = {quoted(aliases[hash_column])} AND least(true, {same_keys})")
+    return left.join(right.withColumnsRenamed(aliases).hint("merge"), matches, "left").drop(*aliases.values())
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

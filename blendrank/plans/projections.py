@@ -1,6 +1,6 @@
 """The blend: a player's sportsbook lines where there are any, the baseline elsewhere, scored for each league."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blendrank.concurrency import concurrently
@@ -9,7 +9,7 @@ from blendrank.functions.numbers import bad_number_reason, is_bad_number, number
 from blendrank.functions.scoring import score
 from blendrank.functions.text import normalize_name
 from blendrank.operators.columns import add_suffix, blend, drop_suffixed, select_columns, stamp
-from blendrank.operators.joins import join_suffixed, left_join_many, merge_join, suffix_shared
+from blendrank.operators.joins import join_suffixed, left_join_by_hash, left_join_many, merge_join, suffix_shared
 from blendrank.operators.partitions import Crowds
 from blendrank.operators.views import latest_date, on_dates
 from blendrank.plans.captures import line_cards, list_rows
@@ -60,15 +60,10 @@ def with_scores(rows: DataFrame, forecast: str, leagues: Leagues = LEAGUES, suff
     )
 
 
-def repeated_entries(baseline: DataFrame) -> Crowds:
-    """The players and dates with several rows. Periods are ignored, so the summary's join can use them too."""
+def crowded_entries(baseline: DataFrame) -> Crowds:
+    """The entries whose pairs have to be spread over tasks. Periods are ignored, so the summary can use them too."""
     key = [normalize_name(name) if name == "player" else name for name in ENTRY]
-    return Crowds.among(baseline, key, more_than=1)
-
-
-def crowded_entries(repeated: Crowds) -> Crowds:
-    """Those of the :func:`repeated_entries` whose pairs have to be spread over tasks."""
-    return repeated.larger_than(MAX_PLAIN_REPEATS)
+    return Crowds.among(baseline, key, more_than=MAX_PLAIN_REPEATS)
 
 
 def pair_with_blends(own: DataFrame, blended: DataFrame, crowds: Crowds) -> DataFrame:
@@ -81,49 +76,41 @@ def build_projections(
     baseline: DataFrame,
     leagues: Leagues = LEAGUES,
     quarantine: Quarantine | None = None,
-    repeated: Crowds | None = None,
+    crowds: Crowds | None = None,
 ) -> DataFrame:
     """The projections history, from cards and baseline rows as text.
 
     A player without cards has null blended columns, and one with only cards is absent. The lists have no ids to
     tell repeats or namesakes apart, so k rows of one player, team, position and date give k * k rows. A caller
-    that has found the :func:`repeated_entries` already passes them as ``repeated``.
+    that has found the :func:`crowded_entries` already passes them as ``crowds``.
     """
-    typed, wide_lines, repeated = concurrently(
+    typed, wide_lines, crowds = concurrently(
         baseline.sparkSession,
         lambda: select_columns(typed_baseline(baseline, quarantine), [*ENTRY, *STATS]),
         lambda: pivot_lines(lines, quarantine),
-        lambda: repeated_entries(baseline) if repeated is None else repeated,
+        lambda: crowded_entries(baseline) if crowds is None else crowds,
     )
-    if crowds := crowded_entries(repeated):
+    if crowds:
         ordinary, crowded = crowds.split(typed)
         tiled = pair_with_blends(crowded, blends(crowded, wide_lines), crowds)
-        paired = _pair_in_one_join(ordinary, wide_lines, repeated).unionByName(tiled)
+        paired = _pair_in_one_join(ordinary, wide_lines).unionByName(tiled)
     else:
-        paired = _pair_in_one_join(typed, wide_lines, repeated)
+        paired = _pair_in_one_join(typed, wide_lines)
     scored = with_scores(with_scores(paired, "espn", leagues, "_espn"), "vegas", leagues, "_dk")
     return select_columns(scored, projections_history(leagues).names)
 
 
-def _pair_in_one_join(typed: DataFrame, wide_lines: DataFrame, repeated: Crowds) -> DataFrame:
+def _pair_in_one_join(typed: DataFrame, wide_lines: DataFrame) -> DataFrame:
     """:func:`pair_with_blends` for entries with few rows.
 
-    Each entry meets its lines once, with the stats of all its rows in an array. Only the repeated entries need a
-    shuffle to gather these, and their pairs unfold after the join.
+    The join to the lines already brings an entry's rows into one task, so the repeated ones are paired right there.
     """
-    stats = f"struct({', '.join(STATS)})"
-    single, several = repeated.split(typed)
-    gathered = several.groupBy(*ENTRY).agg(F.expr(f"collect_list({stats}) AS rows"))
-    entries = single.selectExpr(*ENTRY, f"array({stats}) AS rows").union(gathered)
-    met = merge_join(entries, wide_lines.selectExpr("player", "date", f"{stats} AS line"), ["player", "date"], "left")
-    pairs = met.selectExpr("*", "explode_outer(rows) AS own").selectExpr(
-        "*", "explode_outer(if(line IS NULL, NULL, rows)) AS partner"
-    )
-    return pairs.selectExpr(
-        *ENTRY,
-        *(f"own.{stat} AS {stat}_espn" for stat in STATS),
-        *(f"if(line.{stat} = 0, partner.{stat}, line.{stat}) AS {stat}_dk" for stat in STATS),
-    )
+    lines = wide_lines.select("player", "date", F.struct(*STATS).alias("line"))
+    met = left_join_by_hash(typed, lines, ["player", "date"], "player_day")
+    figures = ", ".join(f"if(line.{stat} = 0, {stat}, line.{stat}) AS {stat}_dk" for stat in STATS)
+    gathered = F.expr(f"collect_list(if(line IS NULL, NULL, struct({figures})))")
+    entries = met.withColumn("blends", gathered.over(Window.partitionBy("player_day", *ENTRY)))
+    return entries.selectExpr(*ENTRY, *(f"{stat} AS {stat}_espn" for stat in STATS), "inline_outer(blends)")
 
 
 def unpaired_projections(lines: DataFrame, baseline: DataFrame, only_blended: bool = False) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from blendrank.operators import views
 from blendrank.operators.columns import blend, cast_columns, lowercase_columns
-from blendrank.operators.joins import join_on, join_suffixed
+from blendrank.operators.joins import join_on, join_suffixed, left_join_by_hash
 from blendrank.operators.reshape import first_per_key, last_per_key, pivot_unique
 from blendrank.plans.row_audits import bad_number_report
 from blendrank.sources.quarantine import Quarantine, read_quarantine
@@ -26,6 +26,15 @@ def test_a_strict_cast_names_the_column_and_a_lenient_one_goes_on(spark):
         cast_columns(rows, {"yards": "double"}).collect()
 
 
+def test_keys_that_share_a_hash_do_not_meet(spark):
+    # Spark's hash skips nulls, so the first two keys collide.
+    left = frame(spark, [("Ann", None), (None, "Ann"), (None, None)], "player STRING, team STRING")
+    right = frame(spark, [("Ann", None, 1), (None, None, 2)], "player STRING, team STRING, n INT")
+    joined = left_join_by_hash(left, right, ["player", "team"], "hash")
+    assert joined.select("hash").distinct().count() == 2
+    assert_rows(joined.drop("hash"), [("Ann", None, 1), (None, "Ann", None), (None, None, 2)])
+
+
 def test_a_strict_number_report_stops_at_a_bad_value(spark):
     rows = frame(spark, [("1", "--", day(1)), (None, "2", day(1))], "ints STRING, yards STRING, date DATE")
     assert_rows(bad_number_report({"list": (rows, ["ints"])}, strict=True), [])

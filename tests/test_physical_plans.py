@@ -34,16 +34,15 @@ def test_joins_are_equi_joins(spark, small_dir, plan_of, name):
 def test_a_board_pushes_its_date_into_every_scan(spark, small_dir, plan_of):
     plan = plan_of(QUERIES["projections_board"](spark, small_dir))
     pushed = re.findall("PushedFilters: .*", plan)
-    assert len(pushed) == 3 and all("EqualTo(date," in filters for filters in pushed)
-    assert "loaded_at" not in plan
-    assert plan.count(") BroadcastExchange") == plan.count(") BroadcastExchange\nInput [1]: [_crowd#")
+    assert len(pushed) == 2 and all("EqualTo(date," in filters for filters in pushed)
+    assert "loaded_at" not in plan and "BroadcastExchange" not in plan
 
 
-@pytest.mark.parametrize(("name", "n_joins", "n_shuffles"), [("build_projections", 1, 3), ("player_summary", 2, 7)])
-def test_only_repeated_entries_are_shuffled_twice(spark, small_dir, plan_of, name, n_joins, n_shuffles):
+@pytest.mark.parametrize(("name", "n_joins", "n_shuffles"), [("build_projections", 1, 2), ("player_summary", 2, 6)])
+def test_repeated_entries_are_paired_without_a_shuffle_of_their_own(spark, small_dir, plan_of, name, n_joins, n_shuffles):
     plan = plan_of(QUERIES[name](spark, small_dir))
     assert (plan.count(") SortMergeJoin"), plan.count(") Exchange")) == (n_joins, n_shuffles)
-    assert re.search(r"ObjectHashAggregate.*\n.*Project.*\n.*BroadcastHashJoin LeftSemi", plan)
+    assert re.search(r"Window.*\n.*Sort.*\n.*Project.*\n.*SortMergeJoin LeftOuter", plan)
 
 
 def test_a_stored_board_reads_one_partition(spark, small_dir, plan_of):
