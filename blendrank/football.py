@@ -50,3 +50,6 @@ IDENTITY = ("player", "team", "position")
 
 # A player's place in a history.
 ENTRY = (*IDENTITY, "date")
+
+# The columns that say which rows are blended and ranked together, unless a day's runs are kept apart.
+WHOLE_DAY = ("date",)

@@ -108,10 +108,10 @@ def left_join_many(
     if not crowds:
         return plain_join(left, right, on, how="left")
     ordinary, crowded = zip(crowds.split(left), crowds.split(right))
-    return plain_join(*ordinary, on, how="left").unionByName(_left_join_in_tiles(*crowded, on))
+    return plain_join(*ordinary, on, how="left").unionByName(left_join_in_tiles(*crowded, on))
 
 
-def _left_join_in_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def left_join_in_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Cut each key's pairs into a grid. A left row is dealt to one stripe of it and a right row to a crossing one."""
     left, right = concurrently(left.sparkSession, partial(materialize, left), partial(materialize, right))
     keys = stamp(left.select(*on), _is_left=True).union(stamp(right.select(*on), _is_left=False))

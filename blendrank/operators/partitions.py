@@ -7,9 +7,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blendrank.sources.scratch import settle
+from blendrank.sources.scratch import materialize
 
-# Up to this many hashes with their counts are kept in the plan. More are written out as a table.
+# Up to this many hashes of crowds are kept in the plan. More are written out as a table.
 _MAX_HASHES_IN_PLAN = 20_000
 
 
@@ -28,25 +28,46 @@ def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
 class Crowds:
     """All keys that a table repeats more than some number of times, by their hashes. It is false if there are none.
 
-    A key that shares the hash of a crowd counts as one too, which costs time but changes no result.
+    A key that shares the hash of a crowd counts as one too, which costs time but changes no result. The ``largest``
+    crowds are a bounded list that is broadcast. Any ``others`` are met in a shuffle, which they are too small to skew.
     """
 
     key_hash: Column
-    sizes: DataFrame
+    largest: DataFrame | None = None
+    others: DataFrame | None = None
 
     @classmethod
-    def among(cls, rows: DataFrame, keys: Sequence[Column | str], more_than: int) -> Self:
-        key_hash = F.xxhash64(*keys)
-        sizes = rows.groupBy(key_hash.alias("_crowd")).agg(F.count("*").alias("_size")).where(f"_size > {more_than}")
-        return cls(key_hash, settle(sizes, _MAX_HASHES_IN_PLAN))
+    def among(cls, rows: DataFrame, keys: Sequence[Column | str], more_than: int, weight: Column | int = 1) -> Self:
+        return cls.by_hash(rows, F.xxhash64(*keys), more_than, weight)
+
+    @classmethod
+    def by_hash(cls, rows: DataFrame, key_hash: Column, more_than: int, weight: Column | int = 1) -> Self:
+        """The values of ``key_hash`` whose rows weigh ``more_than`` the limit."""
+        sizes = rows.groupBy(key_hash.alias("_crowd")).agg(F.sum(F.lit(weight)).alias("_size"))
+        crowded = sizes.where(F.col("_size") > more_than)
+        largest = crowded.orderBy(F.desc("_size")).limit(_MAX_HASHES_IN_PLAN).select("_crowd").toArrow()
+        if not largest.num_rows:
+            return cls(key_hash)
+        others = materialize(crowded.select("_crowd")) if largest.num_rows == _MAX_HASHES_IN_PLAN else None
+        return cls(key_hash, rows.sparkSession.createDataFrame(largest), others)
 
     def __bool__(self) -> bool:
-        return not self.sizes.isEmpty()
+        return self.largest is not None
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys and those of the crowds, from any table that has the key columns."""
-        is_member = self.key_hash == F.col("_crowd")
-        return rows.join(self.sizes, is_member, "anti"), rows.join(self.sizes, is_member, "semi")
+
+        def parted(table: DataFrame, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+            is_member = self.key_hash == F.col("_crowd")
+            return table.join(hashes, is_member, "anti"), table.join(hashes, is_member, "semi")
+
+        if self.largest is None:
+            return rows, rows.where("false")
+        ordinary, crowded = parted(rows, F.broadcast(self.largest))
+        if self.others is None:
+            return ordinary, crowded
+        ordinary, less_crowded = parted(ordinary, self.others.hint("merge"))
+        return ordinary, crowded.union(less_crowded)
 
 
 def spread(scan: DataFrame) -> DataFrame:

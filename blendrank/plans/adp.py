@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blendrank.football import IDENTITY
+from blendrank.football import IDENTITY, WHOLE_DAY
 from blendrank.functions.numbers import is_bad_number, number_value
 from blendrank.operators.columns import select_columns
 from blendrank.operators.partitions import largest_group
@@ -22,20 +22,22 @@ RANKS = {"position_rank": ["position"], "overall_rank": []}
 _PAGES_PER_BLOCK_LOG2 = 10
 
 
-def typed_adp(adp_raw: DataFrame, quarantine: Quarantine | None = None) -> DataFrame:
+def typed_adp(adp_raw: DataFrame, quarantine: Quarantine | None = None, by: Sequence[str] = WHOLE_DAY) -> DataFrame:
     """List rows with ``adp`` as a double. A null stays; a row with any other non-number is refused."""
     usable = screen(adp_raw, "row", F.when(is_bad_number("adp"), "adp is not a number"), quarantine)
-    return usable.select(*LIST_ORDER, *IDENTITY, number_value("adp").alias("adp"), "date")
+    return usable.select(*LIST_ORDER, *IDENTITY, number_value("adp").alias("adp"), *by)
 
 
-def with_adp_ranks(typed: DataFrame, ranks: Sequence[str] = tuple(RANKS), list_size: int | None = None) -> DataFrame:
+def with_adp_ranks(
+    typed: DataFrame, ranks: Sequence[str] = tuple(RANKS), list_size: int | None = None, by: Sequence[str] = WHOLE_DAY
+) -> DataFrame:
     """Add the ranks by ascending ADP within each date. ``list_size`` bounds the rows of a date, if that is known."""
-    return with_ranks(typed, "adp", {name: RANKS[name] for name in ranks}, by=["date"], max_group_rows=list_size)
+    return with_ranks(typed, "adp", {name: RANKS[name] for name in ranks}, by, max_group_rows=list_size)
 
 
-def with_index(typed: DataFrame, list_size: int | None = None) -> DataFrame:
+def with_index(typed: DataFrame, list_size: int | None = None, by: Sequence[str] = WHOLE_DAY) -> DataFrame:
     """Add ``index``: the row's place in its date's list, from 0."""
-    return with_ordinal(typed, "index", ["date"], LIST_ORDER, F.shiftright("page_no", _PAGES_PER_BLOCK_LOG2), list_size)
+    return with_ordinal(typed, "index", by, LIST_ORDER, F.shiftright("page_no", _PAGES_PER_BLOCK_LOG2), list_size)
 
 
 def with_list_order(typed: DataFrame) -> DataFrame:
@@ -44,16 +46,19 @@ def with_list_order(typed: DataFrame) -> DataFrame:
 
 
 def build_adp(
-    adp_raw: DataFrame, quarantine: Quarantine | None = None, columns: Sequence[str] = tuple(ADP_HISTORY.names)
+    adp_raw: DataFrame,
+    quarantine: Quarantine | None = None,
+    columns: Sequence[str] = tuple(ADP_HISTORY.names),
+    by: Sequence[str] = WHOLE_DAY,
 ) -> DataFrame:
-    """The ADP history, one snapshot per date. The index and the ranks are computed only if ``columns`` has them."""
-    rows = typed_adp(adp_raw, quarantine)
+    """The ADP history, one list per value of ``by``. The index and ranks are computed only if ``columns`` has them."""
+    rows = typed_adp(adp_raw, quarantine, by)
     ranks = [name for name in RANKS if name in columns]
-    list_size = largest_group(adp_raw, ["date"]) if ranks or "index" in columns else None
+    list_size = largest_group(adp_raw, by) if ranks or "index" in columns else None
     if "index" in columns:
-        rows = with_index(rows, list_size)
+        rows = with_index(rows, list_size, by)
     if ranks:
-        rows = with_adp_ranks(rows, ranks, list_size)
+        rows = with_adp_ranks(rows, ranks, list_size, by)
     return select_columns(rows, columns)
 
 
@@ -67,7 +72,7 @@ def top_of_draft_list(adp_raw: DataFrame, pages: int = 3, rows_per_page: int = 5
     return build_adp(head_per_page(adp_raw, pages, rows_per_page))
 
 
-def adp_from_pages(parsed: DataFrame, quarantine: Quarantine | None = None) -> DataFrame:
+def adp_from_pages(parsed: DataFrame, quarantine: Quarantine | None = None, by: Sequence[str] = WHOLE_DAY) -> DataFrame:
     """The ADP history of parsed list pages. Rows of a page that was saved twice follow the order of the captures."""
-    rows = list_rows(parsed, "adp", quarantine)
-    return build_adp(rows.withColumn("row_id", F.col("capture_id")), quarantine)
+    rows = list_rows(parsed, "adp", quarantine, by).withColumn("row_id", F.col("capture_id"))
+    return build_adp(rows, quarantine, list(dict.fromkeys([*ADP_HISTORY.names, *by])), by)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from blendrank.football import WHOLE_DAY
 from blendrank.functions.text import nth_token
 from blendrank.layouts import LAYOUTS, ROWS_PER_PAGE
 from blendrank.operators.columns import select_columns
@@ -52,20 +53,22 @@ def label_value(label: Column | str) -> Column:
     return nth_token(label, 2)
 
 
-def line_cards(parsed: DataFrame, quarantine: Quarantine | None = None) -> DataFrame:
+def line_cards(parsed: DataFrame, quarantine: Quarantine | None = None, by: Sequence[str] = WHOLE_DAY) -> DataFrame:
     """One row per sportsbook card, under the stat of its page. A broken card is refused but uses up its number."""
     fields = list(LAYOUTS["lines"].fields)
-    pages = parsed.where(F.col("source") == "lines").select("capture_id", "page_key", "date", *fields)
+    pages = parsed.where(F.col("source") == "lines").select("capture_id", "page_key", *by, *fields)
     unusable = F.when(F.isnull("player"), "no html").when(F.size("player") == 0, "no cards")
     cards = explode_fields(screen(pages, "page", unusable, quarantine), fields, "card_no")
     broken = F.coalesce(missing_field(fields), F.when(F.isnull("value"), "label has fewer than two words"))
     complete = screen(cards.withColumn("value", label_value("label")), "card", broken, quarantine)
-    return complete.selectExpr("capture_id", "card_no", "player", "page_key AS stat", "value", "date")
+    return complete.selectExpr("capture_id", "card_no", "player", "page_key AS stat", "value", *by)
 
 
-def list_rows(parsed: DataFrame, source: str, quarantine: Quarantine | None = None) -> DataFrame:
+def list_rows(
+    parsed: DataFrame, source: str, quarantine: Quarantine | None = None, by: Sequence[str] = WHOLE_DAY
+) -> DataFrame:
     """The rows of the ``adp`` or the ``baseline`` list. A short or missing page is refused whole."""
     fields = list(LAYOUTS[source].fields)
-    pages = select_columns(parsed.where(F.col("source") == source), ["capture_id", "page_no", "date", *fields])
+    pages = select_columns(parsed.where(F.col("source") == source), ["capture_id", "page_no", *by, *fields])
     rows = align_fields(pages, fields, ROWS_PER_PAGE, quarantine)
-    return select_columns(rows, ["capture_id", "page_no", "row_no", *fields, "date"])
+    return select_columns(rows, ["capture_id", "page_no", "row_no", *fields, *by])

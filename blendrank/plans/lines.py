@@ -3,10 +3,12 @@
 Every window here runs over daily lines, so it holds at most one row per date however often a card is repeated.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from blendrank.football import LABELS, STATS
+from blendrank.football import LABELS, STATS, WHOLE_DAY
 from blendrank.functions.numbers import is_number, number_value, parse_number, rounded
 from blendrank.operators.columns import fill_missing
 from blendrank.operators.joins import merge_join
@@ -27,15 +29,19 @@ def named_numbers(lines: DataFrame) -> DataFrame:
     return lines.where(F.isnotnull("player") & is_number("value")).withColumn("line", number_value("value"))
 
 
-def line_cells(lines: DataFrame, quarantine: Quarantine | None = None, strict: bool = False) -> DataFrame:
+def line_cells(
+    lines: DataFrame, quarantine: Quarantine | None = None, strict: bool = False, by: Sequence[str] = WHOLE_DAY
+) -> DataFrame:
     """One row per player and date with a column per stat, null unless its cards agree on one number."""
     columns = dict(sorted(LABELS.items()))
-    return pivot_unique(with_line(lines), ["player", "date"], "stat", "line", columns, quarantine, strict)
+    return pivot_unique(with_line(lines), ["player", *by], "stat", "line", columns, quarantine, strict)
 
 
-def pivot_lines(lines: DataFrame, quarantine: Quarantine | None = None, strict: bool = False) -> DataFrame:
+def pivot_lines(
+    lines: DataFrame, quarantine: Quarantine | None = None, strict: bool = False, by: Sequence[str] = WHOLE_DAY
+) -> DataFrame:
     """:func:`line_cells` with 0 for "no line". ``strict`` stops at conflicting cards instead of refusing the cell."""
-    return fill_missing(line_cells(lines, quarantine, strict), STATS)
+    return fill_missing(line_cells(lines, quarantine, strict, by), STATS)
 
 
 def daily_lines(numbered: DataFrame) -> DataFrame:

@@ -1,23 +1,34 @@
 """The blend: a player's sportsbook lines where there are any, the baseline elsewhere, scored for each league."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blendrank.concurrency import concurrently
-from blendrank.football import ENTRY, LABELS, LEAGUES, STATS, Leagues
+from blendrank.football import ENTRY, IDENTITY, LABELS, LEAGUES, STATS, WHOLE_DAY, Leagues
 from blendrank.functions.numbers import bad_number_reason, is_bad_number, number_value
 from blendrank.functions.scoring import score
 from blendrank.functions.text import normalize_name
 from blendrank.operators.columns import add_suffix, blend, drop_suffixed, select_columns, stamp
-from blendrank.operators.joins import join_suffixed, left_join_by_hash, left_join_many, merge_join, suffix_shared
+from blendrank.operators.joins import (
+    join_suffixed,
+    left_join_by_hash,
+    left_join_in_tiles,
+    left_join_many,
+    merge_join,
+    salted_join,
+    suffix_shared,
+)
 from blendrank.operators.partitions import Crowds
 from blendrank.operators.views import latest_date, on_dates
 from blendrank.plans.captures import line_cards, list_rows
 from blendrank.plans.lines import pivot_lines
 from blendrank.schemas import projections_history
 from blendrank.sources.quarantine import Quarantine
+from blendrank.sources.scratch import materialize
 
-# A player with more baseline rows than this on one date has too many pairs for one task.
+# A player with more baseline rows than this on one date may have too many pairs for one task.
 MAX_PLAIN_REPEATS = 100
 
 
@@ -60,10 +71,12 @@ def with_scores(rows: DataFrame, forecast: str, leagues: Leagues = LEAGUES, suff
     )
 
 
-def crowded_entries(baseline: DataFrame) -> Crowds:
-    """The entries whose pairs have to be spread over tasks. Periods are ignored, so the summary can use them too."""
-    key = [normalize_name(name) if name == "player" else name for name in ENTRY]
-    return Crowds.among(baseline, key, more_than=MAX_PLAIN_REPEATS)
+def crowded_players(baseline: DataFrame) -> Crowds:
+    """The players and dates whose rows have to be spread over tasks, whether they are under one team or many.
+
+    Periods are ignored, so that the summary can use them too.
+    """
+    return Crowds.among(baseline, [normalize_name("player"), "date"], more_than=MAX_PLAIN_REPEATS)
 
 
 def pair_with_blends(own: DataFrame, blended: DataFrame, crowds: Crowds) -> DataFrame:
@@ -77,40 +90,49 @@ def build_projections(
     leagues: Leagues = LEAGUES,
     quarantine: Quarantine | None = None,
     crowds: Crowds | None = None,
+    by: Sequence[str] = WHOLE_DAY,
 ) -> DataFrame:
-    """The projections history, from cards and baseline rows as text.
+    """The projections history, from cards and baseline rows as text. They meet only if they agree in ``by``.
 
     A player without cards has null blended columns, and one with only cards is absent. The lists have no ids to
     tell repeats or namesakes apart, so k rows of one player, team, position and date give k * k rows. A caller
-    that has found the :func:`crowded_entries` already passes them as ``crowds``.
+    that has found the :func:`crowded_players` already passes them as ``crowds``.
     """
     typed, wide_lines, crowds = concurrently(
         baseline.sparkSession,
-        lambda: select_columns(typed_baseline(baseline, quarantine), [*ENTRY, *STATS]),
-        lambda: pivot_lines(lines, quarantine),
-        lambda: crowded_entries(baseline) if crowds is None else crowds,
+        lambda: select_columns(typed_baseline(baseline, quarantine), [*IDENTITY, *by, *STATS]),
+        lambda: pivot_lines(lines, quarantine, by=by),
+        lambda: crowded_players(baseline) if crowds is None else crowds,
     )
     if crowds:
         ordinary, crowded = crowds.split(typed)
-        tiled = pair_with_blends(crowded, blends(crowded, wide_lines), crowds)
-        paired = _pair_in_one_join(ordinary, wide_lines).unionByName(tiled)
+        paired = _pair_in_one_join(ordinary, wide_lines, by).unionByName(_pair_in_tiles(crowded, wide_lines, by))
     else:
-        paired = _pair_in_one_join(typed, wide_lines)
+        paired = _pair_in_one_join(typed, wide_lines, by)
     scored = with_scores(with_scores(paired, "espn", leagues, "_espn"), "vegas", leagues, "_dk")
-    return select_columns(scored, projections_history(leagues).names)
+    return select_columns(scored, list(dict.fromkeys([*projections_history(leagues).names, *by])))
 
 
-def _pair_in_one_join(typed: DataFrame, wide_lines: DataFrame) -> DataFrame:
-    """:func:`pair_with_blends` for entries with few rows.
+def _pair_in_one_join(typed: DataFrame, wide_lines: DataFrame, by: Sequence[str]) -> DataFrame:
+    """:func:`pair_with_blends` for players with few rows.
 
     The join to the lines already brings an entry's rows into one task, so the repeated ones are paired right there.
     """
-    lines = wide_lines.select("player", "date", F.struct(*STATS).alias("line"))
-    met = left_join_by_hash(typed, lines, ["player", "date"], "player_day")
+    lines = wide_lines.select("player", *by, F.struct(*STATS).alias("line"))
+    met = left_join_by_hash(typed, lines, ["player", *by], "player_day")
     figures = ", ".join(f"if(line.{stat} = 0, {stat}, line.{stat}) AS {stat}_dk" for stat in STATS)
     gathered = F.expr(f"collect_list(if(line IS NULL, NULL, struct({figures})))")
-    entries = met.withColumn("blends", gathered.over(Window.partitionBy("player_day", *ENTRY)))
-    return entries.selectExpr(*ENTRY, *(f"{stat} AS {stat}_espn" for stat in STATS), "inline_outer(blends)")
+    entries = met.withColumn("blends", gathered.over(Window.partitionBy("player_day", *IDENTITY, *by)))
+    return entries.selectExpr(*IDENTITY, *by, *(f"{stat} AS {stat}_espn" for stat in STATS), "inline_outer(blends)")
+
+
+def _pair_in_tiles(crowded: DataFrame, wide_lines: DataFrame, by: Sequence[str]) -> DataFrame:
+    """:func:`pair_with_blends` for players with many rows, none of whose steps brings a player into one task."""
+    own = add_suffix(materialize(crowded), STATS, "_espn")
+    lines = add_suffix(wide_lines, STATS, "_vegas").hint("merge")
+    blended = blend_stats(salted_join(own, lines, ["player", *by], spread_by=own.columns))
+    entry = [*IDENTITY, *by]
+    return left_join_in_tiles(own, add_suffix(blended.select(*entry, *STATS), STATS, "_dk"), entry)
 
 
 def unpaired_projections(lines: DataFrame, baseline: DataFrame, only_blended: bool = False) -> DataFrame:
@@ -152,8 +174,8 @@ def latest_inputs(lines: DataFrame, baseline: DataFrame) -> tuple[DataFrame, Dat
 
 
 def projections_from_pages(
-    parsed: DataFrame, quarantine: Quarantine | None = None, leagues: Leagues = LEAGUES
+    parsed: DataFrame, quarantine: Quarantine | None = None, leagues: Leagues = LEAGUES, by: Sequence[str] = WHOLE_DAY
 ) -> DataFrame:
     """The projections history of parsed sportsbook and baseline pages."""
-    lines, baseline = line_cards(parsed, quarantine), list_rows(parsed, "baseline", quarantine)
-    return build_projections(lines, baseline, leagues, quarantine)
+    lines, baseline = line_cards(parsed, quarantine, by), list_rows(parsed, "baseline", quarantine, by)
+    return build_projections(lines, baseline, leagues, quarantine, by=by)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blendrank.concurrency import concurrently
 from blendrank.operators.partitions import Crowds
 from blendrank.plans.adp import latest_list, typed_adp
-from blendrank.plans.projections import build_projections, crowded_entries, latest_inputs, unpaired_projections
+from blendrank.plans.projections import build_projections, crowded_players, latest_inputs, unpaired_projections
 from blendrank.sources.scratch import new_folder
 from blendrank.sources.tables import Tables
 from blendrank.sources.versioned import VersionedTable
@@ -34,7 +34,7 @@ def latest_projections(tables: Tables) -> DataFrame:
 
 def projections_and_crowds(lines: DataFrame, baseline: DataFrame) -> tuple[DataFrame, Crowds]:
     """The projections history, with the keys that a join to it has to split."""
-    crowds = crowded_entries(baseline)
+    crowds = crowded_players(baseline)
     return build_projections(lines, baseline, crowds=crowds), crowds
 
 

@@ -156,7 +156,7 @@ def join_baseline_blended(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each baseline row, by ``row_id``, with the blends that it is paired with."""
     listed = _baseline_text(spark, data_dir)
     typed = projections.typed_baseline(listed)
-    crowds = projections.crowded_entries(listed)
+    crowds = projections.crowded_players(listed)
     return projections.pair_with_blends(typed, drop_source_columns(spark, data_dir), crowds)
 
 

@@ -13,6 +13,7 @@ from blendrank.operators.partitions import largest_group
 from blendrank.plans import accuracy, projections, row_audits
 from blendrank.queries import sql
 from blendrank.queries.catalog import QUERIES
+from blendrank.sources.scratch import materialize
 from tests import builders as b
 from tests.compare import assert_matches_sql, assert_rows
 
@@ -95,6 +96,24 @@ def test_one_players_forecasts_meet_their_totals_in_many_tasks(plain_session, n_
     assert joined.count() == n_rows * n_totals and largest_share_of_a_task(joined) < 0.55
 
 
+def test_one_player_under_many_teams_is_never_brought_into_one_task(plain_session, monkeypatch):
+    shares = []
+
+    def watched(rows):
+        shares.append(largest_share_of_a_task(rows))
+        return materialize(rows)
+
+    for module in (joins, projections):
+        monkeypatch.setattr(module, "materialize", watched)
+    listed = ["if(id < 9000, 'Ann', STRING(id)) AS player", "STRING(id) AS team", "'WR' AS position"]
+    figures = [f"'1' AS {stat}" for stat in STATS]
+    baseline = plain_session.range(10_000, numPartitions=8).selectExpr(*listed, "DATE '2025-08-01' AS date", *figures)
+    lines = b.frame(plain_session, [b.line("Ann", "Ints", "7")], schemas.PROP_LINES)
+    history = projections.build_projections(lines, baseline)
+    assert_rows(history.groupBy("ints_dk").count(), [(7.0, 9_000), (None, 1_000)])
+    assert shares and max(*shares, largest_share_of_a_task(history)) < 0.55
+
+
 @pytest.mark.usefixtures("tiny_limits")
 @pytest.mark.parametrize("name", ["player_summary", "player_trend", "forecast_accuracy", "draft_value_gap"])
 def test_split_groups_give_the_same_results(spark, awkward_dir, name):
