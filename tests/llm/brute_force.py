@@ -1,9 +1,11 @@
 """Slow and plain versions of the operators, to compare them with."""
 
+import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Callable
-from itertools import combinations, compress, groupby
+from itertools import combinations, compress, groupby, pairwise
 
 import numpy as np
 from xxhash import xxh64_intdigest
@@ -78,3 +80,88 @@ def fills(placed: list, capacity: int) -> list[int]:
         ends[piece.sequence_id] += piece.length or 0
     assert max(ends.values()) <= capacity
     return list(ends.values())
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def clusters(rows: list[tuple], n_clusters: int = 16, dimensions: int = 64) -> list[tuple]:
+    def is_usable(vector: list | None) -> bool:
+        return len(vector or []) == dimensions and all(x is not None and math.isfinite(x) for x in vector)
+
+    def assign() -> list[tuple[int, int]]:
+        squares = [[sum((x - y) ** 2 for x, y in zip(vector, centre)) for centre in centres] for vector in vectors]
+        return [(row.index(min(row)), min(row)) for row in squares]
+
+    def as_long(value: int) -> int | None:
+        return value if value < 2**63 else None
+
+    kept = [row for row in rows if is_usable(row[1])]
+    kept.sort(key=lambda row: (row[0] is None, sha256(f"1:{row[0]}"), row[1]))
+    vectors = [[math.floor(64 * x) for x in vector] for _, vector in kept]
+    centres = vectors[:n_clusters]
+    for _ in range(3):
+        nearest = assign()
+        for number in {number for number, _ in nearest}:
+            members = [vector for vector, (cluster, _) in zip(vectors, nearest) if cluster == number]
+            centres[number] = [sum(column) // len(members) for column in zip(*members)]
+    nearest, inertias = assign(), Counter()
+    for number, distance in nearest:
+        inertias[number] += distance
+    digests = [sha256(",".join(map(str, centre))) for centre in centres]
+    return [
+        (vec_id, number, *map(as_long, (distance, inertias[number], inertias.total())), digests[number])
+        for (vec_id, _), (number, distance) in zip(kept, nearest)
+    ]
+
+
+def cheapest_repair(turns: list[tuple[str, str, str]]) -> tuple[int, str, tuple]:
+    """The cost, audit and messages for turns of role, text and fault: one turn after the other, from the last."""
+    may_follow = {"": "su", "s": "u", "u": "a", "a": "u"}
+    best = dict.fromkeys(["", "a"], (0, "", ()))
+
+    def options(last: str, edits: list[tuple]) -> list[tuple]:
+        allowed = (edit for edit in edits if edit[2][:1] in set(may_follow[last]) & best.keys())
+        return [
+            (cost + best[role[0]][0], letter + best[role[0]][1], ((role, text), *best[role[0]][2]))
+            for letter, cost, role, text in allowed
+        ]
+
+    def with_insertions() -> dict:
+        insertions = [("I", 2, "user", ""), ("I", 2, "assistant", "")]
+        found = {last: [*options(last, insertions), *filter(None, [best.get(last)])] for last in may_follow}
+        return {last: min(ways) for last, ways in found.items() if ways}
+
+    for turn in [None, *reversed(turns)]:
+        if turn:
+            role, text, fault = turn
+            extra = fault == "truncated"
+            edits = [("K", extra, role, text), ("R", 2 + extra, "user", text), ("R", 2 + extra, "assistant", text)]
+            edits = [] if fault in ("blank", "duplicate") else edits
+            deleted = {last: (3 + cost, "D" + audit, messages) for last, (cost, audit, messages) in best.items()}
+            best = {last: min([deleted[last], *options(last, edits)]) for last in may_follow}
+        for _ in range(3):
+            best = with_insertions()
+    return best[""]
+
+
+def repaired_conversation(rows: list[tuple]) -> tuple:
+    """For one conversation's rows of turn, role and text: the six counts, the audit and the messages."""
+    ordered = sorted((turn is not None, turn, role or "", text or "") for turn, role, text in rows)
+    turns, seen = [], set()
+    for *_, role, text in ordered:
+        visible = text.strip(" \t\n\v\f\r")
+        faults = {"blank": not visible, "duplicate": (role, text) in seen, "truncated": visible[-1:] not in ".!?"}
+        turns.append((role, text, next(filter(faults.get, faults), "")))
+        seen.add((role, text))
+    numbers = {turn for turn, _, _ in rows if turn is not None}
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    illegal = sum(one[0][:1] + other[0][:1] not in ("su", "ua", "au") for one, other in pairwise(turns))
+    counts = Counter(fault for *_, fault in turns)
+    return gaps, counts["blank"], counts["duplicate"], counts["truncated"], illegal, *cheapest_repair(turns)
+
+
+def repair_reports(rows: list[tuple], conv_ids) -> list[tuple]:
+    repairs = {conv_id: repaired_conversation([row[1:] for row in rows if row[0] == conv_id]) for conv_id in conv_ids}
+    return [(conv_id, *found[:-1], sha256("\n".join(map(":".join, found[-1])))) for conv_id, found in repairs.items()]
