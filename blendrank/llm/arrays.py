@@ -22,6 +22,10 @@ def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(data)])
 
 
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(logits / 2)) / 2
+
+
 def starts_of(sizes: np.ndarray) -> np.ndarray:
     """Where runs of the given sizes start when they are laid end to end."""
     return np.cumsum(sizes) - sizes

@@ -1,12 +1,13 @@
 """Each operator applied, with its production parameters, to a whole table of a corpus folder.
 
-The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages``, each as ``<table>.parquet``. Where an operator
-produces texts, tokens or files, its query reports their sizes and digests.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``, each as ``<table>.parquet``.
+Where an operator produces texts, tokens or files, its query reports their sizes and digests.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blendrank.llm.clustering import cluster_embeddings
 from blendrank.llm.decontamination import contamination_report
 from blendrank.llm.frames import stage, utf8
 from blendrank.llm.packing import cut_into_pieces, pack
@@ -17,6 +18,7 @@ from blendrank.llm.simhash import near_duplicate_groups
 from blendrank.llm.suffix_dedup import remove_repeats
 from blendrank.llm.token_shards import read_token_shards, write_token_shards
 from blendrank.llm.tokens import Vocabulary
+from blendrank.llm.toxicity import score_toxicity
 from blendrank.llm.url_filter import SiteRule, judge_urls
 from blendrank.llm.warc_reader import read_archives
 from blendrank.llm.warc_writer import write_archives
@@ -40,9 +42,9 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents"))
 
 
-def is_held_out() -> Column:
-    """True for the fifth of the documents whose labels are kept for evaluation."""
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+def is_held_out(n_folds: int = 5, fold: int = 0) -> Column:
+    """True for the one fold of the documents whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
 
 
 def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,3 +131,15 @@ def hilbert_shards(spark: SparkSession, sf_dir: str, n_shards: int = 40) -> Data
     return assign_shards(stage(described), ["lang", "source", "size"], n_shards).selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "INT(NULL) AS grown_shard", "curve_index"
     )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity score, learned from the votes on all of them and from two thirds of the labels."""
+    held_out = is_held_out(n_folds=3, fold=1)
+    scored = score_toxicity(_documents(spark, sf_dir), read_table(spark, sf_dir, "labels").where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's place among 16 clusters, with the inertia and a digest of its centroid."""
+    return cluster_embeddings(read_table(spark, sf_dir, "embeddings")).report()
