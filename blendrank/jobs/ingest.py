@@ -1,39 +1,32 @@
 """The collection run: from saved pages of all three sources to both dated histories.
 
 A date's pages can arrive at any time, in batch or by stream. Each page is parsed once and its texts are kept in the
-warehouse, and a snapshot is always built from all the texts of its date.
+warehouse, and a snapshot is always built from all the texts of its date. Where :mod:`blendrank.jobs.runs` keeps a
+date's runs apart, only the run that a page belongs to is built again.
 """
 
 import datetime as dt
 import logging
 from collections.abc import Collection, Sequence
-from functools import cache, partial, reduce
-from operator import or_
+from functools import cache, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendrank.concurrency import concurrently
 from blendrank.functions.dates import is_dated
+from blendrank.jobs.page_store import BUILDERS, FOREIGN_ROWS, UP_TO, PageStore, is_for, snapshots_of, writes_included
+from blendrank.jobs.runs import RunLedger
 from blendrank.operators.columns import stamp
 from blendrank.operators.views import on_dates
-from blendrank.plans.adp import adp_from_pages
-from blendrank.plans.captures import PAGE_LABELS, PARSED_PAGES, parse_captures
-from blendrank.plans.projections import projections_from_pages
+from blendrank.plans.captures import PAGE_LABELS
 from blendrank.schemas import PAGE_CAPTURES
-from blendrank.sources.history import History, number_of, origin_of
+from blendrank.sources.history import History
 from blendrank.sources.saved_pages import read_saved_pages
-from blendrank.sources.scratch import settle
 from blendrank.sources.warehouse import FROM_PAGES, Warehouse
 
 log = logging.getLogger(__name__)
 
-SOURCES = {"projections": ("lines", "baseline"), "adp": ("adp",)}
-BUILDERS = {"projections": projections_from_pages, "adp": adp_from_pages}
-
-# A snapshot's origin goes on with the number of the last write of texts that it includes.
-_UP_TO = f"{FROM_PAGES}_up_to_"
-
 
 def read_captures(
     spark: SparkSession, path: str, dates: Collection[dt.date] | None = None, captures_format: str = "parquet"
@@ -71,13 +64,13 @@ def ingest(
 class PageLoader:
     """Keeps some histories of a warehouse in step with the pages that it is given.
 
-    Each write of texts names, as its origin, the histories that it concerns. Each snapshot names the last such write
-    that it includes. What is due thus follows from what is stored, and a run that stopped anywhere simply goes on.
+    Each snapshot names the last write of the page store that it includes. What is due thus follows from what is stored,
+    and a run that stopped anywhere simply goes on.
     """
 
     def __init__(self, warehouse: Warehouse, **histories: History):
         self._spark, self._histories = warehouse.spark, histories
-        self._texts = History(warehouse.spark, f"{warehouse.root}/parsed_pages", PARSED_PAGES)
+        self._pages, self._ledger = PageStore(warehouse), RunLedger(warehouse)
         self._quarantine = cache(warehouse.quarantine)
 
     def load(self, captures: DataFrame, replace: bool = False) -> None:
@@ -86,67 +79,33 @@ class PageLoader:
         A snapshot with rows from elsewhere is not touched, and the pages of its date are held back in the quarantine.
         ``replace`` overrides that, and also parses known captures again.
         """
-        captures = captures.where(_is_for(*self._histories))
-        offered = _dates_by_history(captures)
+        captures = captures.where(is_for(*self._histories))
+        offered = snapshots_of(captures)
+        if by_runs := self._ledger.dates({date for _, date in offered}):
+            self._ledger.load(on_dates(captures, by_runs), repair=True, replace=replace)
+            captures = captures.where(~is_dated(by_runs))
+            offered = {(name, date) for name, date in offered if date not in by_runs}
         if offered:
-            self._store_texts(captures, offered, replace)
-            concurrently(self._spark, *(partial(self._build, *due, replace) for due in offered.items()))
-
-    def _store_texts(self, captures: DataFrame, offered: dict[str, list[dt.date]], parse_again: bool) -> None:
-        begun = {name: list(self._last_texts(name, dates)) for name, dates in offered.items()}
-        if not any(begun.values()):
-            self._texts.append(parse_captures(captures), origin="_".join(offered))
-            return
-        stored = self._texts.read(set().union(*offered.values()))
-        if parse_again:
-            others = stored.join(captures.select("capture_id"), "capture_id", "anti")
-            self._texts.replace(others.unionByName(parse_captures(captures)), origin="_".join(SOURCES))
-            return
-        # Ids are compared on their own and only where some are known, so that the html can stay where it is.
-        is_begun = reduce(or_, (_is_for(name) & is_dated(dates) for name, dates in begun.items()))
-        late = settle(captures.where(is_begun).select(*PAGE_LABELS).join(stored, "capture_id", "anti"))
-        new_pages = captures.where(~is_begun).unionByName(captures.where(is_begun).join(late, "capture_id", "semi"))
-        if concerned := {name for name in offered if begun[name] != offered[name]} | set(_dates_by_history(late)):
-            self._texts.append(parse_captures(new_pages), origin="_".join(concerned))
-
-    def _last_texts(self, name: str, dates: list[dt.date]) -> dict[dt.date, int]:
-        """For each date that has any, the number of the last write of texts that concerns a history."""
-        pieces = ((date, piece) for date, pieces in self._texts.pieces(dates).items() for piece in pieces)
-        return {date: number_of(piece) for date, piece in pieces if name in origin_of(piece).split("_")}
+            self._pages.add(captures, offered, parse_again=replace)
+            dates = {name: sorted(date for other, date in offered if other == name) for name, _ in offered}
+            concurrently(self._spark, *(partial(self._build, *due, replace) for due in dates.items()))
 
     def _build(self, name: str, dates: list[dt.date], replace: bool) -> None:
-        history, latest = self._histories[name], self._last_texts(name, dates)
-        included = {date: _texts_included(pieces) for date, pieces in history.pieces(dates).items()}
+        history, latest = self._histories[name], self._pages.last_writes(name, dates)
+        included = {date: writes_included(pieces) for date, pieces in history.pieces(dates).items()}
         foreign = [date for date in history.dates(dates) if included[date] < 0]
         if foreign:
             log.warning("%s: the snapshots of %s hold rows from elsewhere", name, ", ".join(map(str, foreign)))
-            waiting = self._texts.read([] if replace else foreign).where(_is_for(name)).select(*PAGE_LABELS)
+            waiting = self._pages.read([] if replace else foreign).where(is_for(name)).select(*PAGE_LABELS)
             held_back = self._quarantine(f"{name}_held_back")
-            held_back.add("page", waiting, F.lit("the snapshot of its date holds rows from elsewhere"))
+            held_back.add("page", waiting, F.lit(FOREIGN_ROWS))
             held_back.store(foreign)
         due = [date for date in dates if replace or (date not in foreign and included.get(date, -1) < latest[date])]
         log.info("%s: %d of %d dates are due", name, len(due), len(dates))
         if not due:
             return
-        rows = stamp(BUILDERS[name](self._texts.read(due), self._quarantine(name)), origin=FROM_PAGES)
+        rows = stamp(BUILDERS[name](self._pages.read(due), self._quarantine(name)), origin=FROM_PAGES)
         # Refused records are stored before the rows, so a stored snapshot never misses its quarantine.
         self._quarantine(name).store(due)
         write = partial(history.replace, dates=due) if included.keys() & due else history.append
-        write(rows, origin=f"{_UP_TO}{max(latest.values())}")
-
-
-def _is_for(*histories: str) -> Column:
-    return F.col("source").isin(*(source for name in histories for source in SOURCES[name]))
-
-
-def _dates_by_history(pages: DataFrame) -> dict[str, list[dt.date]]:
-    """The ascending dates of the pages of each history that has any. The calendar bounds what is collected."""
-    found = pages.select("source", "date").distinct().collect()
-    dates = {name: sorted({date for source, date in found if source in SOURCES[name]}) for name in SOURCES}
-    return {name: dates[name] for name in SOURCES if dates[name]}
-
-
-def _texts_included(pieces: list[str]) -> int:
-    """The number of the last write of texts that a snapshot includes; -1 if it holds anything else."""
-    origin = origin_of(pieces[0])
-    return int(origin.removeprefix(_UP_TO)) if len(pieces) == 1 and origin.startswith(_UP_TO) else -1
+        write(rows, origin=f"{UP_TO}{max(latest.values())}")

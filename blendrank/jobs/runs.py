@@ -1,56 +1,236 @@
-"""Load each collection run on its own, so that a second run is added to a day that the histories hold already.
+"""Load each collection run on its own, whenever and in whatever order its pages arrive.
 
-Blends and ranks never mix runs, and stored rows are never touched. :mod:`blendrank.jobs.ingest` instead takes all
-pages of a date as one run.
+A ledger records every stored run with its captures and its time span, and arriving pages are matched against it.
+Blends and ranks never mix runs. Stored rows carry their run's id but not its number, so a run that turns up before
+them renumbers them without touching them.
+
+A delivery is stored in three steps: its parsed pages, the rows of each history, and last the ledger. What is due at
+each step follows from what is stored, so a delivery that is repeated, or was stopped anywhere, has the effect of one.
+
+:mod:`blendrank.jobs.ingest` instead takes all pages of a date as one run. The ledger adopts such a date as its first
+run when it meets it, and looks after that date from then on, whichever job brings its pages.
 """
 
+import datetime as dt
+import logging
 from collections.abc import Collection
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blendrank.concurrency import concurrently
-from blendrank.jobs.ingest import BUILDERS, SOURCES
+from blendrank.jobs.page_store import (
+    BUILDERS,
+    FOREIGN_ROWS,
+    NO_HISTORY,
+    UP_TO,
+    PageStore,
+    Snapshot,
+    history_of_page,
+    is_among,
+    is_for,
+    snapshots_of,
+    writes_included,
+)
 from blendrank.operators.columns import stamp
-from blendrank.operators.views import on_dates, snapshot_dates
-from blendrank.plans.captures import collection_runs, parse_captures
-from blendrank.schemas import INT, extended
-from blendrank.sources.history import History
-from blendrank.sources.scratch import materialize, settle
+from blendrank.operators.reshape import union_batches
+from blendrank.operators.views import on_dates
+from blendrank.plans.captures import collection_runs
+from blendrank.plans.runs import PAGE, as_only_runs, match_pages, run_id_of, run_spans
+from blendrank.schemas import LONG, RUN_LEDGER, TEXT, extended
+from blendrank.sources.history import Dates, History, origin_of
+from blendrank.sources.scratch import materialize, settle, short_lived_tables
 from blendrank.sources.warehouse import FROM_PAGES, Warehouse
 
+log = logging.getLogger(__name__)
+
+_FROM_RUNS = f"{FROM_PAGES}_of_runs"
+
+# The date of each run, by its id. A pause of two hours parts runs, so the calendar bounds their number.
+Runs = dict[int, dt.date]
+
 
-def history_with_runs(warehouse: Warehouse, name: str) -> History:
-    """A history with its optional column ``run_no``, which is null in rows that were stored without it."""
-    history = warehouse.history(name)
-    return History(warehouse.spark, history.path, extended(history.schema, run_no=INT))
+def reconcile(captures: DataFrame, warehouse: Warehouse, run_no: int | None = None, replace: bool = False) -> None:
+    """Load one delivery, and rebuild just those stored runs that its pages extend or join; see :class:`RunLedger`."""
+    RunLedger(warehouse).load(captures, repair=True, run_no=run_no, replace=replace)
+
+
+def ingest_runs(captures: DataFrame, warehouse: Warehouse, run_numbers: Collection[int] | None = None) -> None:
+    """Append the runs that are new. No stored row changes, so a late page of a stored run is held back.
+
+    ``run_numbers`` picks some runs of each date, as counted among ``captures``.
+    """
+    if run_numbers is not None:
+        chosen = collection_runs(captures).where(F.col("run_no").isin(*run_numbers))
+        spans = F.broadcast(settle(chosen.withColumnRenamed("date", "run_date")))
+        captures = captures.join(spans, F.expr("`date` = run_date AND captured_at BETWEEN first AND last"), "semi")
+    RunLedger(warehouse).load(captures, repair=False)
 
 
 def add_run(captures: DataFrame, warehouse: Warehouse, run_no: int) -> None:
-    """Append the pages' rows to both histories as run ``run_no`` of their dates.
+    """:func:`ingest_runs` for pages that are run ``run_no`` of their dates, whatever their times, if any."""
+    RunLedger(warehouse).load(captures, repair=False, run_no=run_no)
+
 
-    Each history is asked for itself where it lacks that run, so one that is offered again, or was stopped between the
-    two writes, is stored once. Rows without a number count as run 1.
+@dataclass(frozen=True)
+class _Delivery:
+    """What a delivery comes to: the ``matched`` pages of its dates, and the ``runs`` that these dates then have.
+
+    Of those, the ledger lacks the ``new`` ones, and the ``redone`` ones are built again although it has them. Stored
+    rows without a run id must stay in the ``foreign`` snapshots, where they came from elsewhere.
     """
-    dates = snapshot_dates(captures)
 
-    def append(name: str) -> None:
-        history, quarantine = history_with_runs(warehouse, name), warehouse.quarantine(f"{name}_run_{run_no}")
-        stored = snapshot_dates(history.read(dates).where(F.coalesce("run_no", F.lit(1)) == run_no))
-        if due := [date for date in dates if date not in stored]:
-            rows = BUILDERS[name](materialize(parse_captures(on_dates(captures, due), SOURCES[name])), quarantine)
-            quarantine.store(due)
-            history.append(stamp(rows, run_no=run_no), origin=FROM_PAGES)
+    matched: DataFrame
+    runs: Runs
+    new: set[int]
+    redone: set[int]
+    foreign: set[Snapshot]
 
-    concurrently(warehouse.spark, *(partial(append, name) for name in BUILDERS))
 
+class RunLedger:
+    """The runs of a warehouse. It expects one writer at a time."""
 
-def ingest_runs(captures: DataFrame, warehouse: Warehouse, run_numbers: Collection[int] | None = None) -> None:
-    """Tell the runs of each date apart by the pauses between them, and :func:`add_run` all or the chosen ones."""
-    runs = settle(collection_runs(captures).withColumnRenamed("date", "run_date"))
-    belongs = F.expr("`date` = run_date AND captured_at BETWEEN first AND last")
-    if run_numbers is None:
-        run_numbers = range(1, (runs.agg(F.max("run_no")).first()[0] or 0) + 1)
-    for run_no in sorted(run_numbers):
-        add_run(captures.join(runs.where(F.col("run_no") == run_no), belongs, "semi"), warehouse, run_no)
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse, self._pages = warehouse, PageStore(warehouse)
+        self._ledger = History(warehouse.spark, f"{warehouse.root}/run_ledger", RUN_LEDGER)
+        self._histories = {name: _with_run_ids(warehouse.history(name)) for name in BUILDERS}
+
+    def entries(self, dates: Dates | None = None) -> DataFrame:
+        """One row per capture of a stored run, with that run's id, number and time span."""
+        return self._ledger.read(dates)
+
+    def runs(self, dates: Dates | None = None) -> DataFrame:
+        return run_spans(self.entries(dates))
+
+    def rows(self, name: str, dates: Dates | None = None) -> DataFrame:
+        """A history with each row's ``run_no``, which is null for rows that the ledger does not know."""
+        numbers = F.broadcast(self.entries(dates).select("run_id", "run_no").distinct())
+        rows = self._histories[name].read(dates).withColumn("run_id", run_id_of()).join(numbers, "run_id", "left")
+        return rows.select(*self._warehouse.history(name).schema.names, "run_no")
+
+    def dates(self, among: Dates) -> set[dt.date]:
+        """The dates whose runs are kept apart."""
+        return {*self._ledger.dates(among), *self._pages.dates_by_runs(among)}
+
+    def load(self, captures: DataFrame, repair: bool, run_no: int | None = None, replace: bool = False) -> None:
+        """Store one delivery, as :func:`~blendrank.plans.runs.match_pages` places it. Known captures add nothing.
+
+        Pages that cannot be placed wait in the store for a later delivery that can, and are listed in the quarantine
+        until then. So do pages without a ``run_no`` on a date that holds rows from elsewhere, which they might double.
+        ``replace`` drops those rows instead, and also parses known captures again and rebuilds their runs.
+        """
+        offered = snapshots_of(captures)
+        dates = {date for _, date in offered}
+        if not dates:
+            return
+        with short_lived_tables():
+            adopted = self._adoptable(dates)
+            unfinished = self._unfinished(adopted)
+            only_runs = as_only_runs(self._pages.read_whole_days(adopted))
+            before = self.entries(dates).unionByName(only_runs, allowMissingColumns=True)
+            stored, _ = concurrently(
+                self._warehouse.spark,
+                lambda: self._stored_runs(before, dates),
+                lambda: self._pages.add(captures, offered, parse_again=replace, by_runs=True),
+            )
+            unexplained = {_day_id(date) for date in dates - adopted} - stored["ledger"].keys()
+            foreign = {(name, stored[name][run]) for name in BUILDERS for run in unexplained & stored[name].keys()}
+            foreign -= offered if replace else set()
+
+            waiting = self._pages.read(dates).select(*PAGE).join(before, "capture_id", "anti")
+            if run_no is not None:
+                waiting = waiting.join(captures, "capture_id", "semi")
+            is_blocked = is_among(foreign if run_no is None else [])
+            placed = match_pages(before, waiting.where(~is_blocked), repair, run_no)
+            blocked = stamp(waiting.where(is_blocked), reason=FOREIGN_ROWS)
+            matched = settle(placed.unionByName(blocked, allowMissingColumns=True))
+
+            outcomes = matched.select("run_id", "date", history_of_page()).distinct().collect()
+            runs = {run: date for run, date, _ in outcomes if run is not None}
+            redone = set(map(_day_id, unfinished)) | (_runs_with(matched, captures) if replace else set())
+            delivery = _Delivery(matched, runs, runs.keys() - stored["ledger"].keys(), redone & runs.keys(), foreign)
+            refusing = {name for run, _, name in outcomes if run is None}
+            concurrently(
+                self._warehouse.spark,
+                *(partial(self._update, name, stored[name], delivery) for name in BUILDERS),
+                *(partial(self._hold_back, name, matched, dates, name in refusing) for name in (*BUILDERS, NO_HISTORY)),
+            )
+            if changed := {runs[run] for run in delivery.new} | adopted & set(runs.values()):
+                self._ledger.replace(matched.where("reason IS NULL"), changed)
+
+    def _adoptable(self, dates: set[dt.date]) -> set[dt.date]:
+        """The dates that the ledger lacks and whose rows, if any, were all built from the stored pages."""
+        unknown = dates - set(self._ledger.dates(dates))
+        for history in self._histories.values():
+            for date, pieces in history.pieces(history.dates(unknown)).items():
+                if not all(origin_of(piece).startswith((UP_TO, _FROM_RUNS)) for piece in pieces):
+                    unknown.discard(date)
+        return unknown
+
+    def _unfinished(self, dates: Dates) -> set[dt.date]:
+        """The dates whose load as a whole day stopped before both histories had all its pages."""
+        unfinished = set()
+        for name, history in self._histories.items():
+            included = {date: writes_included(pieces) for date, pieces in history.pieces(dates).items()}
+            given = self._pages.last_writes(name, dates, whole_days=True)
+            unfinished |= {date for date in given if included.get(date, -1) < given[date]}
+        return unfinished
+
+    def _stored_runs(self, ledger: DataFrame, dates: Dates) -> dict[str, Runs]:
+        """The runs that the ``ledger`` has, and those of which each history has rows."""
+        tables = {"ledger": ledger} | {name: history.read(dates) for name, history in self._histories.items()}
+        ids = (stamp(rows.select(run_id_of().alias("run"), "date"), name=name) for name, rows in tables.items())
+        found = union_batches(*ids).distinct().collect()
+        return {name: {row.run: row.date for row in found if row.name == name} for name in tables}
+
+    def _update(self, name: str, stored: Runs, delivery: _Delivery) -> None:
+        """Build the runs that a history lacks, in one pass, and drop the rows of those that they take the place of."""
+        history, quarantine = self._histories[name], self._warehouse.quarantine(name)
+        valid = delivery.runs.keys() - delivery.redone
+        valid |= {_day_id(date) for other, date in delivery.foreign if other == name}
+        repaired = {date for run, date in stored.items() if run not in valid}
+        wanted = delivery.new | {run for run, date in delivery.runs.items() if date in repaired}
+        due = (wanted - stored.keys()) | delivery.redone
+        dates = repaired | {delivery.runs[run] for run in due}
+        log.info("%s: %d of %d runs are due", name, len(due), len(delivery.runs))
+        if not dates:
+            return
+        members = delivery.matched.where(F.col("run_id").isin(*due)).select("capture_id", "run_id")
+        pages = materialize(self._pages.read(dates).where(is_for(name)).join(members, "capture_id"))
+        rows = stamp(BUILDERS[name](pages, quarantine, by=("date", "run_id")), origin=FROM_PAGES)
+
+        # Refused records are stored before the rows, so a stored run never misses its quarantine.
+        run_of_record = run_id_of(F.get_json_object("record", "$.run_id").cast("long"))
+        quarantine.carry_over(quarantine.by_date(history.spark).read(dates).where(run_of_record.isin(*valid - due)))
+        quarantine.store(dates)
+        if repaired:
+            kept = history.read(repaired).where(run_id_of().isin(*valid))
+            history.replace(kept.unionByName(rows), repaired, origin=_FROM_RUNS)
+        if dates - repaired:
+            history.append(on_dates(rows, dates - repaired), origin=_FROM_RUNS)
+
+    def _hold_back(self, name: str, matched: DataFrame, dates: Dates, refuses_any: bool) -> None:
+        """List a history's refused pages in the quarantine, and take those off that are placed now."""
+        quarantine = self._warehouse.quarantine(f"{name}_held_back")
+        listed = quarantine.by_date(self._warehouse.spark)
+        if refuses_any:
+            log.warning("%s: some pages are held back in the quarantine", name)
+        if refuses_any or listed.dates(dates):
+            quarantine.add("page", matched.where(history_of_page() == name).select(*PAGE, "reason"), F.col("reason"))
+            quarantine.carry_over(listed.read(dates).join(matched, "capture_id", "anti"))
+            quarantine.store(dates)
+
+
+def _with_run_ids(history: History) -> History:
+    return History(history.spark, history.path, extended(history.schema, origin=TEXT, run_id=LONG))
+
+
+def _day_id(date: dt.date) -> int:
+    """What :func:`~blendrank.plans.runs.run_id_of` gives for the rows of a date that have no run id."""
+    return (date - dt.date(1970, 1, 1)).days
+
+
+def _runs_with(matched: DataFrame, captures: DataFrame) -> set[int]:
+    return {row.run_id for row in matched.join(captures, "capture_id", "semi").select("run_id").distinct().collect()}

@@ -6,6 +6,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blendrank.jobs.runs import RunLedger
 from blendrank.operators.columns import stamp
 from blendrank.operators.views import on_dates
 from blendrank.sources.warehouse import HISTORY_TABLES, Warehouse
@@ -26,6 +27,17 @@ def snapshot_totals(warehouse: Warehouse, dates: Collection[dt.date] | None = No
     )
 
 
+def run_totals(warehouse: Warehouse, dates: Collection[dt.date] | None = None) -> DataFrame:
+    """Per run of the ledger: its captures, whole seconds, rows in each history and sums of ranks and blended points."""
+    ledger, run = RunLedger(warehouse), ["date", "run_no"]
+    totals = ledger.runs(dates).selectExpr(*run, "n_captures", "timestampdiff(SECOND, first, last) AS duration_s")
+    sums = {"adp": "sum(position_rank) AS rank_total", "projections": "sum(vegas_projections_l1) AS blended_total"}
+    for name, total in sums.items():
+        stored = ledger.rows(name, dates).groupBy(*run).agg(F.count("*").alias(f"n_{name}"), F.expr(total))
+        totals = totals.join(stored, run, "left").fillna(0, [f"n_{name}"])
+    return totals.select(*run, "n_captures", "duration_s", "n_adp", "n_projections", "rank_total", "blended_total")
+
+
 def refusal_counts(warehouse: Warehouse, dates: Collection[dt.date] | None = None) -> DataFrame:
     """The quarantined records per date, kind and reason, with the first capture to look at, if they have one."""
     refused = warehouse.refused() if dates is None else on_dates(warehouse.refused(), dates)

@@ -11,14 +11,17 @@ from blendrank.functions.text import nth_token
 from blendrank.layouts import LAYOUTS, ROWS_PER_PAGE
 from blendrank.operators.columns import select_columns
 from blendrank.operators.extract import align_fields, explode_fields, find_fields_by, missing_field
-from blendrank.schemas import PAGE_CAPTURES, TEXT, extended
+from blendrank.schemas import PAGE_CAPTURES, TEXT, TIMESTAMP, extended
 from blendrank.sources.quarantine import Quarantine, screen
 
 PAGE_LABELS = ("capture_id", "source", "page_key", "page_no", "date")
 
-# The columns of parse_captures over all sources.
+# A longer pause between two captures starts a new collection run.
+MAX_GAP_HOURS = 2
+
+# The columns of parse_every_capture.
 PARSED_PAGES = extended(
-    StructType([PAGE_CAPTURES[label] for label in PAGE_LABELS]),
+    StructType([PAGE_CAPTURES[label] for label in (*PAGE_LABELS, "captured_at")]),
     **{field: ArrayType(TEXT) for layout in LAYOUTS.values() for field in layout.fields},
 )
 
@@ -33,12 +36,24 @@ def parse_captures(captures: DataFrame, sources: Sequence[str] = tuple(LAYOUTS))
     return find_fields_by(pages, "source", {source: LAYOUTS[source] for source in sources}).distinct()
 
 
-def collection_runs(captures: DataFrame, max_gap_hours: int = 2) -> DataFrame:
+def parse_every_capture(captures: DataFrame) -> DataFrame:
+    """:func:`parse_captures` with ``captured_at``, if that is known. Pages of other sources stay too, without texts."""
+    captured_at = F.col("captured_at") if "captured_at" in captures.columns else F.lit(None).cast(TIMESTAMP)
+    pages = captures.select(*PAGE_LABELS, captured_at.alias("captured_at"), "html")
+    return find_fields_by(pages, "source", LAYOUTS).distinct()
+
+
+def capture_hour() -> Column:
+    """The whole hours between the start of a page's date and its capture. No pause between runs fits into one."""
+    return F.expr("timestampdiff(HOUR, CAST(`date` AS TIMESTAMP_NTZ), captured_at)")
+
+
+def collection_runs(captures: DataFrame, max_gap_hours: int = MAX_GAP_HOURS) -> DataFrame:
     """Each ``date``'s runs: the ``run_no`` from 1, and the times of the ``first`` and the ``last`` capture.
 
     A longer pause than ``max_gap_hours`` starts a new run. Captures are first reduced to one row per hour.
     """
-    hour = F.expr("timestampdiff(HOUR, CAST(`date` AS TIMESTAMP_NTZ), captured_at)")
+    hour = capture_hour()
     span = F.min("first").alias("first"), F.max("last").alias("last")
     times = captures.select("date", hour.alias("hour"), *(F.col("captured_at").alias(end) for end in ("first", "last")))
     in_order = Window.partitionBy("date").orderBy("hour")

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from blendrank.football import IDENTITY, LEAGUES, STARTER_SLOTS, STATS
 
 TEXT = T.StringType()
+BOOLEAN = T.BooleanType()
 INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()
@@ -70,3 +71,20 @@ def projections_history(leagues: Iterable[str] = tuple(LEAGUES)) -> T.StructType
 
 
 PROJECTIONS_HISTORY = projections_history()
+
+PLAYER_SUMMARY = extended(
+    ADP_HISTORY, **{name: DOUBLE for name in PROJECTIONS_HISTORY.names if name not in ADP_HISTORY.names}, gsis_id=TEXT
+)
+
+# A capture, and then its run. That ``is_numbered`` if the caller gave its number.
+RUN_LEDGER = schema(
+    capture_id=LONG,
+    source=TEXT,
+    date=DATE,
+    captured_at=TIMESTAMP,
+    run_id=LONG,
+    run_no=INT,
+    is_numbered=BOOLEAN,
+    first=TIMESTAMP,
+    last=TIMESTAMP,
+)

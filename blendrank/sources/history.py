@@ -53,15 +53,16 @@ class History:
         """The folders that replacements have hidden, which an operator may delete."""
         return [folder for writes in self._complete_writes().values() for folder in _hidden(writes)]
 
-    def append(self, rows: DataFrame, batch_id: int | None = None, origin: str = "rows") -> None:
+    def append(
+        self, rows: DataFrame, batch_id: int | None = None, origin: str = "rows", arranged: bool = False
+    ) -> None:
         """Add rows as they are, so a run that is appended twice is stored twice.
 
         A stream that never replaces may pass its ``batch_id`` with every write; a stored batch is then skipped.
         """
-        if batch_id is None:
-            self._mark_complete(self._write(rows, self._next_number(), f"append-{origin}"))
-        elif not files.children(self.spark, f"{self.path}/_complete", f"write={batch_id:010d}-*"):
-            self._mark_complete(self._write(rows, batch_id, f"append-{origin}"))
+        if batch_id is None or not files.children(self.spark, f"{self.path}/_complete", f"write={batch_id:010d}-*"):
+            number = self._next_number() if batch_id is None else batch_id
+            self._mark_complete(self._write(rows, number, f"append-{origin}", arranged))
 
     def replace(
         self, rows: DataFrame, dates: Dates | None = None, origin: str = "rows", arranged: bool = False
@@ -102,8 +103,7 @@ class History:
         files.touch(self.spark, f"{self.path}/_complete/{write.name}")
 
     def _next_number(self) -> int:
-        earlier = files.children(self.spark, self.path, "date=*/write=*")
-        return max(map(number_of, earlier), default=-1) + 1
+        return max(map(number_of, files.children(self.spark, f"{self.path}/_complete", "write=*")), default=-1) + 1
 
     def _complete_writes(self, dates: Dates | None = None) -> dict[dt.date, list[str]]:
         """Each date's folders, oldest first."""

@@ -43,6 +43,10 @@ class Quarantine:
         elif first := records.first():
             raise ValueError(f"a {kind} is refused ({first.reason}): {first.record[:500]}")
 
+    def carry_over(self, records: DataFrame) -> None:
+        """Gather stored records too, so that they outlast the replacement of their dates."""
+        self._refused.append(records)
+
     def store_beside(self, write: Callable[[DataFrame], None], kept: DataFrame, dates: Dates | None = None) -> None:
         """:meth:`store` the refused records while ``write`` stores the ``kept`` rows.
 
@@ -55,7 +59,7 @@ class Quarantine:
         refused, self._refused = self._refused, []
         if not refused:
             return
-        records = reduce(DataFrame.union, refused)
+        records = reduce(DataFrame.unionByName, refused)
         if dates is None:
             VersionedTable(records.sparkSession, self._folder, SCHEMA).publish(records)
         else:

@@ -16,3 +16,9 @@ def started_cases(
     pool = ThreadPoolExecutor(4)
     yield {(tables, name): pool.submit(check, folders[tables], name) for tables, name in cases}
     pool.shutdown(cancel_futures=True)
+
+
+def all_pass(check: Callable[..., None], cases: list[tuple]) -> None:
+    """Run ``check(*case)`` for all cases at once, and fail as the first of them does."""
+    with ThreadPoolExecutor(len(cases)) as pool:
+        list(pool.map(lambda case: check(*case), cases))

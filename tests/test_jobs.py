@@ -108,7 +108,7 @@ def test_a_second_run_is_added_to_its_day_once(spark, warehouse):
     assert written < set(warehouse.adp.read().inputFiles())
 
     assert compact(warehouse.adp) == [b.day(1)]
-    adp, projections = (runs.history_with_runs(warehouse, name).read() for name in ("adp", "projections"))
+    adp, projections = (runs.RunLedger(warehouse).rows(name) for name in ("adp", "projections"))
     assert_rows(adp.select("run_no", "index"), [(run_no, index) for run_no in (1, 2) for index in range(50)])
     assert_rows(projections.groupBy("run_no", "ints_dk").count(), [(1, None, 50), (2, None, 49), (2, 7.5, 1)])
 
