@@ -14,6 +14,7 @@ from blendrank import schemas
 from blendrank.jobs import repairs, runs, status
 from blendrank.jobs.backfill import backfill
 from blendrank.jobs.compaction import compact
+from blendrank.jobs.dashboard_tables import DashboardTables
 from blendrank.jobs.export import export_histories, load_from_database
 from blendrank.jobs.ingest import read_captures, run_daily_ingest
 from blendrank.jobs.refresh import refresh_dashboard
@@ -57,6 +58,18 @@ def _add_run(spark: SparkSession, args: argparse.Namespace) -> None:
         runs.ingest_runs(captures, warehouse)
 
 
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load one delivery of pages run by run, and repair the stored runs that its late pages belong to."""
+    captures = read_captures(spark, args.captures, args.dates, args.format)
+    runs.reconcile(captures, Warehouse(spark, args.warehouse), args.run_no, args.replace)
+
+
+def _runs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the newest runs of the ledger, with their captures and stored rows."""
+    totals = status.run_totals(Warehouse(spark, args.warehouse), args.dates)
+    totals.orderBy(totals["date"].desc(), "run_no").show(args.rows, truncate=False)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load both histories from extracted rows."""
     backfill(Tables(spark, args.tables), Warehouse(spark, args.warehouse))
@@ -93,12 +106,25 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
         log.info("%s: compacted %d dates", name, len(dates))
 
 
+def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the stored player summary and directory up to date with the histories and the roster."""
+    tables = DashboardTables(Warehouse(spark, args.warehouse))
+    if args.batch_no is None:
+        tables.update(_roster(spark, args))
+    else:
+        tables.apply_batch(args.batch_no, new_entries=_roster(spark, args))
+
+
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Answer a request of the dashboard from the stored histories."""
-    stored = StoredDashboard(Warehouse(spark, args.warehouse), read_roster(spark, args.roster, args.roster_format))
+    """Answer a request of the dashboard from the warehouse."""
+    stored = StoredDashboard(Warehouse(spark, args.warehouse), _roster(spark, args))
     _show_or_save(stored.answer(args.request, **args.parameters), args)
 
 
+def _roster(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    return read_roster(spark, args.roster, args.roster_format) if args.roster else None
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the dashboard's tables."""
     refresh_dashboard(spark, args.warehouse, args.roster, args.output, args.roster_format)
@@ -158,11 +184,12 @@ def _parser() -> argparse.ArgumentParser:
 
     dates = {"nargs": "+", "type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "default: all dates"}
 
-    ingest = command(_ingest, "captures", "warehouse")
-    ingest.add_argument("--replace", action="store_true", help="parse known pages again, and rebuild any stored date")
-    add_run = command(_add_run, "captures", "warehouse")
-    add_run.add_argument("--run-no", type=int, help="default: tell the runs apart by the pauses between them")
-    for load in (ingest, add_run):
+    ingest, add_run, reconcile = (command(load, "captures", "warehouse") for load in (_ingest, _add_run, _reconcile))
+    for load in (ingest, reconcile):
+        load.add_argument("--replace", action="store_true", help="parse known pages again, and replace any stored rows")
+    for load in (add_run, reconcile):
+        load.add_argument("--run-no", type=int, help="default: tell the runs apart by the pauses between them")
+    for load in (ingest, add_run, reconcile):
         load.add_argument("--dates", **dates)
         load.add_argument("--format", choices=["parquet", "html"], default="parquet")
 
@@ -171,17 +198,20 @@ def _parser() -> argparse.ArgumentParser:
     repair = command(_repair, "tables", "warehouse")
     repair.add_argument("--loaded-since", type=dt.date.fromisoformat, help="ignore late rows loaded before this day")
 
-    check = command(_status, "warehouse")
-    check.add_argument("--dates", **dates)
-    check.add_argument("--rows", type=int, default=20, help="rows to show")
+    for check in (command(_status, "warehouse"), command(_runs, "warehouse")):
+        check.add_argument("--dates", **dates)
+        check.add_argument("--rows", type=int, default=20, help="rows to show")
 
     command(_superseded, "warehouse")
 
     command(_compact, "warehouse").add_argument("--target-mb", type=int, default=128, help="size of the new files")
 
-    serve = command(_serve, "warehouse", "roster")
+    maintain, serve = command(_maintain, "warehouse"), command(_serve, "warehouse")
+    maintain.add_argument("--batch-no", type=int, help="add the roster's entries to the stored ones, once per number")
     serve.add_argument("request", choices=REQUESTS)
-    for view in (serve, command(_refresh, "warehouse", "roster", "output")):
+    for view in (maintain, serve):
+        view.add_argument("--roster", metavar="PATH", help="default: the roster that was last given to maintain")
+    for view in (maintain, serve, command(_refresh, "warehouse", "roster", "output")):
         view.add_argument("--roster-format", choices=["parquet", "csv"], default="parquet")
 
     export = command(_export, "warehouse")

@@ -1,4 +1,4 @@
-"""Answer a dashboard's requests from the stored histories and the roster alone."""
+"""Answer a dashboard's requests from the warehouse and the roster alone."""
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from blendrank.football import IDENTITY
+from blendrank.jobs.dashboard_tables import DashboardTables
 from blendrank.operators.columns import select_columns
 from blendrank.operators.views import search_many, sorted_page
 from blendrank.plans import dashboard
@@ -24,10 +25,14 @@ REQUESTS = (
 
 @dataclass(frozen=True)
 class StoredDashboard:
-    """Every request looks at the warehouse anew, so a date that was stored in the meantime is in the next answer."""
+    """Every request looks at the warehouse anew, so a date that was stored in the meantime is in the next answer.
+
+    Boards read one date. Trends and lookups read the :class:`DashboardTables`, and of the histories only the dates that
+    these lack. Without a ``roster``, the one that the tables were last updated with applies, which spares comparing it.
+    """
 
     warehouse: Warehouse
-    roster: DataFrame
+    roster: DataFrame | None = None
 
     def answer(self, request: str, **parameters: object) -> DataFrame:
         """The result of one of the ``REQUESTS``, by its name."""
@@ -56,10 +61,10 @@ class StoredDashboard:
         return sorted_page(self.projections_board(shown), order_by, page, page_size)
 
     def player_trend(self, player: str) -> DataFrame:
-        return dashboard.player_trend(self.warehouse.adp.read(), self.warehouse.projections.read(), self.roster, player)
+        return DashboardTables(self.warehouse).player_trend(player, self.roster)
 
     def player_directory(self) -> DataFrame:
-        return dashboard.player_directory(self.warehouse.adp.read(), self.roster)
+        return DashboardTables(self.warehouse).player_directory(self.roster)
 
     def lookup_player_ids(self, players: Collection[str] | None = None) -> DataFrame:
         return dashboard.lookup_player_ids(self.player_directory(), players)

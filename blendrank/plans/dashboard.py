@@ -19,8 +19,8 @@ from blendrank.sources.scratch import materialize
 PROJECTIONS_BOARD = (*IDENTITY, "espn_projections_l1", "vegas_projections_l1")
 ADP_BOARD = (*IDENTITY, "adp")
 TREND_COLUMNS = ("player", "date", "adp", "overall_rank", "position_rank")
-
-_HISTORY_ORDER = ("date", "index")
+DIRECTORY_COLUMNS = ("gsis_id", *IDENTITY, "date", "adp")
+HISTORY_ORDER = ("date", "index")
 
 
 def board(history: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -59,7 +59,7 @@ def player_trend(
 
 def number_points(rows: DataFrame) -> DataFrame:
     """Add ``point_no``: each player's rows counted from 1 by date, then list order."""
-    numbered = with_ordinal(rows, "point_no", ["player"], _HISTORY_ORDER, block=F.col("date"))
+    numbered = with_ordinal(rows, "point_no", ["player"], HISTORY_ORDER, block=F.col("date"))
     return numbered.withColumn("point_no", F.col("point_no") + 1)
 
 
@@ -69,8 +69,8 @@ def player_directory(adp: DataFrame, roster: DataFrame) -> DataFrame:
     Projections neither add nor remove list rows, and an id's first row is the first of some name, team and
     position. So the roster is joined to those first rows, and the summary is never built.
     """
-    listed = without_periods(adp).select(*IDENTITY, *_HISTORY_ORDER, "adp")
-    return _first_list_rows(listed, roster).select("gsis_id", *IDENTITY, "date", "adp")
+    listed = without_periods(adp).select(*IDENTITY, *HISTORY_ORDER, "adp")
+    return first_list_rows(listed, roster_entries(roster)).select(*DIRECTORY_COLUMNS)
 
 
 def first_summary_rows(adp: DataFrame, unpaired: DataFrame, roster: DataFrame) -> DataFrame:
@@ -79,7 +79,8 @@ def first_summary_rows(adp: DataFrame, unpaired: DataFrame, roster: DataFrame) -
     Only the projections of these first rows are looked up, and their pairs are never built.
     """
     listed = without_periods(adp).withColumn("listed_team", F.col("team"))
-    firsts = materialize(_first_list_rows(listed, roster).withColumn("team", F.col("listed_team")).drop("listed_team"))
+    with_ids = first_list_rows(listed, roster_entries(roster))
+    firsts = materialize(with_ids.withColumn("team", F.col("listed_team")).drop("listed_team"))
     spelled = without_periods(unpaired.withColumn("spelling", F.col("player")))
     wanted = join_on(spelled, firsts.select(*ENTRY).distinct(), ENTRY, "semi")
     least = least_pairs(wanted.withColumn("player", F.col("spelling")).drop("spelling"))
@@ -87,12 +88,13 @@ def first_summary_rows(adp: DataFrame, unpaired: DataFrame, roster: DataFrame) -
     return with_roster_team(joined).select(*joined.drop("gsis_id").columns, "gsis_id")
 
 
-def _first_list_rows(listed: DataFrame, roster: DataFrame) -> DataFrame:
-    debuts, entries = first_per_key(with_roster_team(listed), IDENTITY, _HISTORY_ORDER), roster_entries(roster)
+def first_list_rows(listed: DataFrame, entries: DataFrame) -> DataFrame:
+    """Of list rows whose names have no periods, the first of each ``gsis_id`` that the roster's entries give them."""
+    debuts = first_per_key(with_roster_team(listed), IDENTITY, HISTORY_ORDER)
     # Both joins have unique keys on the right, so a name with very many ids can be split.
     unknown = join_on(debuts, entries.select(*IDENTITY).distinct(), IDENTITY, "anti")
     with_ids = join_on(entries, debuts, IDENTITY).unionByName(unknown, allowMissingColumns=True)
-    return first_per_key(with_ids, ["gsis_id"], _HISTORY_ORDER).select(*listed.columns, "gsis_id")
+    return first_per_key(with_ids, ["gsis_id"], HISTORY_ORDER).select(*listed.columns, "gsis_id")
 
 
 def lookup_player_ids(directory: DataFrame, players: Collection[str] | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from blendrank.concurrency import concurrently
 from blendrank.football import IDENTITY
 from blendrank.functions.dates import date_range
 from blendrank.jobs.backfill import backfill
+from blendrank.jobs.dashboard_tables import DashboardTables
 from blendrank.jobs.ingest import ingest
 from blendrank.jobs.refresh import refresh_dashboard
 from blendrank.jobs.serve import StoredDashboard
@@ -53,6 +54,7 @@ def serve_stored_dashboard(spark: SparkSession, data_dir: str, output: str | Non
     tables, warehouse = Tables(spark, data_dir), output_warehouse(spark, output)
     backfill(tables, warehouse)
     ingest(tables.page_captures, warehouse)
+    DashboardTables(warehouse).update(tables.players)
     requests = (board_search, player_trend, board_sorted_page, lookup_player_ids)
     answers = concurrently(spark, *(partial(ask, spark, data_dir, warehouse=warehouse.root) for ask in requests))
     labelled = [stamp(rows, request=ask.__name__) for ask, rows in zip(requests, answers)]

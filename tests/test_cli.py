@@ -37,7 +37,7 @@ def test_selectors_can_be_given_as_json(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "result")), [(1, 0, "2")])
 
 
-def test_from_rows_and_pages_to_the_dashboard_and_a_database(spark, tmp_path, capsys):
+def test_from_rows_and_pages_to_the_dashboard_and_a_database(spark, tmp_path, tmp_path_factory, capsys):
     rows = [b.adp_row("Ann", "2"), b.adp_row("Ann", "1", minute=90)]
     tables = Tables(spark, b.write_tables(tmp_path, adp_raw=rows, page_captures=[b.capture("adp", b.adp_page(), on=2)]))
     warehouse = "--warehouse", tmp_path / "warehouse"
@@ -50,7 +50,8 @@ def test_from_rows_and_pages_to_the_dashboard_and_a_database(spark, tmp_path, ca
     assert spark.read.parquet(str(tmp_path / "dashboard" / "player_summary" / "v*")).count() == 51
 
     trend = "--parameters", json.dumps({"player": "Player 3"}), "--save", tmp_path / "trend"
-    run("add-run", "--captures", tables.path("page_captures"), "--run-no", 2, *warehouse)
+    evening = b.write_tables(tmp_path_factory.mktemp("evening"), page_captures=[b.capture("adp", b.adp_page(), on=2)])
+    run("add-run", "--captures", Tables(spark, evening).path("page_captures"), "--run-no", 2, *warehouse)
     run("compact", *warehouse)
     run("serve player_trend", "--roster", tables.path("players"), *trend, *warehouse)
     assert_rows(spark.read.parquet(str(tmp_path / "trend")).select("date", "adp"), [(b.day(2), 2.5)] * 2)
@@ -63,6 +64,18 @@ def test_from_rows_and_pages_to_the_dashboard_and_a_database(spark, tmp_path, ca
     assert_rows(Warehouse(spark, str(tmp_path / "copy")).adp.read().select("player", "date"), [("Ann", b.day(1))])
 
 
+def test_from_a_delivery_to_a_lookup_in_the_maintained_tables(spark, tmp_path, capsys):
+    given = {"page_captures": [b.capture("adp", b.adp_page())], "players": [b.roster_entry("Player 3", "ID-3")]}
+    tables, warehouse = Tables(spark, b.write_tables(tmp_path, **given)), ("--warehouse", tmp_path / "warehouse")
+    run("reconcile", "--captures", tables.path("page_captures"), *warehouse)
+    run("runs", *warehouse)
+    assert f"|{b.day(1)}|1|1|0|50|0|1275.0|NULL|" in capsys.readouterr().out.replace(" ", "")
+    run("maintain", "--roster", tables.path("players"), "--batch-no", 1, *warehouse)
+    lookup = "--parameters", json.dumps({"players": ["Player 3"]}), "--save", tmp_path / "ids"
+    run("serve lookup_player_ids", *lookup, *warehouse)
+    assert_rows(spark.read.parquet(str(tmp_path / "ids")), [("Player 3", 1, "ID-3")])
+
+
 def test_the_status_fails_for_a_date_whose_pages_were_all_refused(spark, tmp_path, capsys):
     pages = [b.capture("adp", b.adp_page()), b.capture("baseline", "<h1>New look")]
     captures = Tables(spark, b.write_tables(tmp_path, page_captures=pages)).path("page_captures")
