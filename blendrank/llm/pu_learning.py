@@ -1,6 +1,7 @@
 """Fitting a linear model to positive and unlabelled examples, without any negative one.
 
-The examples are bounded samples, given as rows of standardised features. Weights end with the intercept.
+Examples are rows of standardised features, and weights end with the intercept. The fit needs only sums over the
+examples, of each loss with its first two derivatives, so they may lie anywhere. Each step is one pass over them.
 """
 
 import math
@@ -8,8 +9,17 @@ from collections.abc import Callable
 
 import numpy as np
 
-_STEPS = 250
-_LEARNING_RATE = 0.1
+from blendrank.llm.arrays import sigmoid
+
+# The examples themselves, or something that adds up a function of them, with a result of that size, chunk by chunk.
+Examples = np.ndarray | Callable[[Callable[[np.ndarray], np.ndarray], int], np.ndarray]
+
+# A loss of each logit, with its first and second derivatives.
+Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+MAX_PASSES = 30
+
+_TOLERANCE = 5e-5
 _WEIGHT_DECAY = 1e-3
 
 # Much stronger, since a contrast that learned its positives by heart would make the prior look too low.
@@ -19,14 +29,14 @@ _CONTRAST_WEIGHT_DECAY = 0.1
 _ERROR_CHANCE = 0.1
 
 
-def fit_contrast(positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
+def fit_contrast(positives: np.ndarray, unlabelled: Examples) -> np.ndarray:
     """Logistic regression of positive against unlabelled. It ranks by quality, though its scores are no chances."""
-    positives, unlabelled = _with_intercept(positives), _with_intercept(unlabelled)
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        return _logistic_slope(positives, weights, label=1) + _logistic_slope(unlabelled, weights, label=0)
+    def risks(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        risk = _mean(positives, weights, _as_positive) + _mean(unlabelled, weights, _as_negative)
+        return risk + _decay(weights, _CONTRAST_WEIGHT_DECAY), np.zeros_like(risk)
 
-    return _descend(gradient, positives.shape[1], _CONTRAST_WEIGHT_DECAY)
+    return _minimise(risks, positives.shape[1] + 1)
 
 
 def estimate_prior(positives_by_bin: np.ndarray, unlabelled_by_bin: np.ndarray) -> float:
@@ -44,51 +54,70 @@ def estimate_prior(positives_by_bin: np.ndarray, unlabelled_by_bin: np.ndarray)
     return min(1.0, float(unlabelled[best] / positive[best]))
 
 
-def fit_non_negative(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+def fit_non_negative(positives: np.ndarray, unlabelled: Examples, prior: float) -> np.ndarray:
     """Minimise the non-negative risk estimate of Kiryo et al. (2017).
 
     The risk on the unseen negatives is that on the unlabelled less the positives' part of it. An estimate below zero
-    can only come from overfitting, so such a step raises it again instead of descending further. A negative costs its
-    score, which is bounded. A positive costs the logistic loss, so that no kind of trusted text is ever given up.
+    can only come from overfitting, so it counts as zero. A negative costs its score, which is bounded. A positive costs
+    the logistic loss, so that no kind of trusted text is ever given up.
     """
-    positives, unlabelled = _with_intercept(positives), _with_intercept(unlabelled)
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        unlabelled_risk, unlabelled_slope = _mean_score(unlabelled, weights)
-        hidden_risk, hidden_slope = _mean_score(positives, weights)
-        negative_slope = unlabelled_slope - prior * hidden_slope
-        if unlabelled_risk < prior * hidden_risk:
-            return -negative_slope
-        return prior * _logistic_slope(positives, weights, label=1) + negative_slope
+    def risks(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        on_negatives = _mean(unlabelled, weights, _score) - prior * _mean(positives, weights, _score)
+        return prior * _mean(positives, weights, _as_positive) + _decay(weights, _WEIGHT_DECAY), on_negatives
+
+    return _minimise(risks, positives.shape[1] + 1)
+
+
+def _as_negative(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return np.logaddexp(0, logits), *_score(logits)[:2]
+
 
-    return _descend(gradient, positives.shape[1], _WEIGHT_DECAY)
+def _as_positive(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    loss, slope, curvature = _as_negative(-logits)
+    return loss, -slope, curvature
 
 
-def _with_intercept(examples: np.ndarray) -> np.ndarray:
-    return np.column_stack([examples, np.ones(len(examples))])
+def _score(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    scores = sigmoid(logits)
+    return scores, scores * (1 - scores), scores * (1 - scores) * (1 - 2 * scores)
 
 
-def _scores(examples: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(examples @ weights / 2)) / 2
+def _mean(examples: Examples, weights: np.ndarray, loss: Loss) -> np.ndarray:
+    """A risk: the mean loss, its gradient and its Hessian, end to end."""
 
+    def add_up(chunk: np.ndarray) -> np.ndarray:
+        rows = np.column_stack([chunk, np.ones(len(chunk))])
+        losses, slopes, curvatures = loss(rows @ weights)
+        return np.concatenate([[len(rows), losses.sum()], slopes @ rows, (rows.T * curvatures @ rows).ravel()])
 
-def _logistic_slope(examples: np.ndarray, weights: np.ndarray, label: int) -> np.ndarray:
-    """The gradient of the mean logistic loss if all examples had that label."""
-    return (_scores(examples, weights) - label) @ examples / len(examples)
+    sums = examples(add_up, 2 + len(weights) + len(weights) ** 2) if callable(examples) else add_up(examples)
+    return sums[1:] / sums[0]
 
 
-def _mean_score(examples: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-    """The mean score and its gradient."""
-    scores = _scores(examples, weights)
-    return scores.mean(), scores * (1 - scores) @ examples / len(examples)
+def _decay(weights: np.ndarray, strength: float) -> np.ndarray:
+    """The risk that pulls all weights but the intercept to zero."""
+    strengths = np.append(np.full(len(weights) - 1, strength), 0)
+    return np.concatenate([[strengths @ weights**2 / 2], strengths * weights, np.diag(strengths).ravel()])
 
 
-def _descend(gradient: Callable[[np.ndarray], np.ndarray], n_weights: int, decay: float) -> np.ndarray:
-    """Adam from zero on whole samples, with a falling rate. Nothing is random, so equal samples give equal weights."""
-    weights, mean, square = np.zeros((3, n_weights))
-    for step in range(1, _STEPS + 1):
-        slope = gradient(weights) + decay * np.append(weights[:-1], 0)
-        mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
-        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-        weights = weights - _LEARNING_RATE * (1 - step / _STEPS) * direction
+def _minimise(risks: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], n_weights: int) -> np.ndarray:
+    """Damped Newton steps from zero on the sum of two risks, the second of which counts only while it is positive."""
+    weights, damping, share = np.zeros(n_weights), 0.02, 1.0
+    plain, clipped = risks(weights)
+    for _ in range(MAX_PASSES - 1):
+        curvatures, axes = np.linalg.eigh((plain + share * clipped)[1 + n_weights :].reshape(n_weights, n_weights))
+        inverse = axes / (np.abs(curvatures) + damping) @ axes.T
+        slope, clipped_slope = plain[1 : 1 + n_weights], clipped[1 : 1 + n_weights]
+        # The second risk pulls only as hard as it takes to bring it down to zero.
+        pull = inverse @ clipped_slope
+        share = np.clip((clipped[0] - pull @ slope) / (pull @ clipped_slope + 1e-12), 0, 1)
+        tried = weights - inverse @ slope - share * pull
+        new_plain, new_clipped = risks(tried)
+        gain = plain[0] + max(clipped[0], 0) - new_plain[0] - max(new_clipped[0], 0)
+        if gain > 0:
+            weights, plain, clipped = tried, new_plain, new_clipped
+        if abs(gain) < _TOLERANCE:
+            break
+        damping = damping / 8 if gain > 0 else max(8 * damping, _WEIGHT_DECAY)
     return weights

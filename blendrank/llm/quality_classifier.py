@@ -1,19 +1,22 @@
 """A quality classifier that is learned from trusted good documents and from web text that nobody has labelled.
 
-Learning reads the texts once, for a table of features. The scale of the features and the share of good documents in
-the web text, the class prior, are measured on all of it. Only the weights are fitted on samples of bounded size.
+Learning reads the texts once, for a table of features. Every unlabelled row of it enters the scale of the features, the
+share of good documents, which is the class prior, and the risk. Only the trusted rows are a sample of bounded size.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blendrank.functions.quoting import literal
 from blendrank.llm.frames import document_key, stage, utf8, workspace
 from blendrank.llm.pu_learning import estimate_prior, fit_contrast, fit_non_negative
+from blendrank.llm.task_sums import sum_in_tasks
 from blendrank.llm.text_features import N_FEATURES, text_features
 
 THRESHOLD = 0.3
@@ -50,16 +53,20 @@ def describe(docs: DataFrame) -> DataFrame:
 def fit_quality_model(positives: DataFrame, unlabelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> QualityModel:
     """Learn from two tables of :func:`describe`, which may overlap or come from different corpora.
 
-    At most ``max_examples`` rows of each are collected: those with the least hashes, so the choice does not depend on
-    partitioning. Documents without a word take no part. If either side is left empty there is nothing to learn, and
-    the model scores every text that has a word 0.5.
+    At most ``max_examples`` positives are collected: those with the least hashes, so the choice does not depend on
+    partitioning. The unlabelled are summed in tasks, once per step. Documents without a word take no part. If either
+    side is left empty there is nothing to learn, and the model scores every text that has a word 0.5.
     """
     positives, unlabelled = (side.where("features IS NOT NULL") for side in (positives, unlabelled))
-    samples = [_sample(side, max_examples) for side in (positives, unlabelled)]
-    if not all(map(len, samples)):
+    sample = _sample(positives, max_examples)
+    if not len(sample) or unlabelled.isEmpty():
         return QualityModel()
     centre, spread = _centre_and_spread(unlabelled)
-    examples = [(sample - centre) / spread for sample in samples]
+
+    def sum_unlabelled(measure: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+        return sum_in_tasks(unlabelled[["features"]], lambda rows: measure((_matrix(rows) - centre) / spread), size)
+
+    examples = (sample - centre) / spread, sum_unlabelled
 
     def as_model(fitted: np.ndarray, prior: float) -> QualityModel:
         weights = fitted[:-1] / spread
@@ -115,8 +122,11 @@ def _sample(described: DataFrame, max_examples: int) -> np.ndarray:
     # The filter lets about twice the sample through, so that the tasks' candidates stay few however many tasks run.
     draw = F.shiftrightunsigned(F.xxhash64("key"), 11) / float(1 << 53)
     drawn = described.where(draw * described.count() < 2 * max_examples).orderBy(draw).limit(max_examples)
-    features = drawn.select("features").toArrow()["features"].combine_chunks()
-    return features.flatten().to_numpy().astype(np.float64).reshape(-1, N_FEATURES)
+    return _matrix(drawn.select("features").toArrow())
+
+
+def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return pc.list_flatten(rows["features"]).to_numpy().astype(np.float64).reshape(-1, N_FEATURES)
 
 
 def _centre_and_spread(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:

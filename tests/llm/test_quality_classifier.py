@@ -3,9 +3,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from blendrank.llm import quality_classifier
 from blendrank.llm.pu_learning import estimate_prior, fit_non_negative
 from blendrank.llm.quality_classifier import describe, drop_low_quality, fit_quality_model, score_documents
 from blendrank.llm.queries import quality_scores, read_table
+from blendrank.llm.task_sums import sum_in_tasks
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_extras, words
 
@@ -37,6 +39,20 @@ def test_a_bounded_sample_finds_the_prior_and_the_junk(spark):
     assert sum((score >= 0.3) != (doc_id < 700) for doc_id, score in scores) <= 10
 
 
+def test_every_unlabelled_row_enters_the_risk(spark, monkeypatch):
+    counts = set()
+
+    def counted(*arguments):
+        sums = sum_in_tasks(*arguments)
+        counts.add(sums[0])
+        return sums
+
+    monkeypatch.setattr(quality_classifier, "sum_in_tasks", counted)
+    corpus = describe(documents(spark, GOOD + JUNK))
+    fit_quality_model(corpus.where("key.doc_id < 100"), corpus, max_examples=20)
+    assert counts == {1_000}
+
+
 def test_odd_rows_are_scored_by_their_texts_alone(spark):
     rows = [*GOOD, *JUNK, (5_000, GOOD[0][1]), (5_001, prose(1, 100_000)), *ODD_ROWS]
     trusted = documents(spark, [*GOOD[::3], GOOD[0], (None, None), (9002, None), (77_777, None)])
