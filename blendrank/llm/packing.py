@@ -61,6 +61,8 @@ def pack(
     ``capacity`` is an error. All columns are kept, except that an earlier ``sequence_id`` or ``offset`` is replaced.
     No rows give no rows.
     """
+    if group_items < 2:
+        raise ValueError("a group takes at least two items")
     items = items.drop("sequence_id", "offset")
     numbered = stage(items.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("item")))
     with workspace() as keep:
@@ -102,10 +104,11 @@ def _levels(items: DataFrame, capacity: int, min_fill: float, group_items: int)
         groups = items.withColumn("group", F.pmod(F.xxhash64("item", F.lit(n_items)), F.lit(n_groups))).groupBy("group")
         level = stage(groups.applyInArrow(pack_group, "item BIGINT, bin BIGINT, offset BIGINT, fill BIGINT"))
         yield level
-        # A group leaves at most one bin half empty. If the groups have stopped halving, hardly any bins can still pair.
-        if n_groups == 1 or 2 * n_groups > earlier_groups:
+        if n_groups == 1:
             return
-        underfull = level.where((F.col("item") == F.col("bin")) & (F.col("fill") < min_fill * capacity))
+        # Once the groups stop halving, only the half-empty bins go on. A group leaves at most one of those.
+        enough = min_fill * capacity if 2 * n_groups <= earlier_groups else min(min_fill * capacity, (capacity + 1) / 2)
+        underfull = level.where((F.col("item") == F.col("bin")) & (F.col("fill") < enough))
         items = underfull.select("item", F.col("fill").alias("length"))
         n_items, earlier_groups = items.count(), n_groups
 

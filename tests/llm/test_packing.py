@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from blendrank.llm import packing
 from blendrank.llm.packing import assemble_sequences, best_fit, cut_into_pieces, pack
 from tests.compare import assert_rows
 from tests.llm.brute_force import fills, pieces
@@ -61,5 +62,11 @@ def test_bins_that_can_never_pair_end_the_tree(spark):
     assert fills(placed, 10) == [6] * 200
 
 
+def test_half_empty_bins_go_on_until_one_group_has_seen_them_all(spark):
+    lengths = spark.range(300).selectExpr("id AS item", "if(id < 280, 90L, 20L) AS length")
+    *_, last = packing._levels(lengths, capacity=100, min_fill=0.99, group_items=20)
+    assert last.count() <= 20 and last.where("item = bin AND fill <= 50").count() <= 1
+
+
 def test_no_documents(spark, vocabulary):
     assert pack(cut_into_pieces(documents(spark, []), vocabulary)).collect() == []
