@@ -8,9 +8,10 @@ missed and none is reported on a seed alone.
 Everything is expressed in Spark's own functions. The corpus is probed next to the scan, and only hits are shuffled.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,15 +22,18 @@ from blendrank.operators.joins import salted_join
 # The most seeds, of eight bytes each, in one broadcast. A larger benchmark is probed in several passes.
 MAX_BROADCAST_SEEDS = 4_000_000
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+# Scripts that put no spaces between words: Thai, Lao, Tibetan, Myanmar, Khmer, kana and the Chinese ideographs.
+_UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+_LETTER = r"\p{L}\p{M}\p{N}"
+_WORD = f"[{_LETTER}&&[\\x00-\\u0DFF[^{_UNSPACED}]]]+|[{_LETTER}]"
 
 
 @dataclass(frozen=True)
 class SpacedSeeds:
     """An overlap is ``window`` aligned words of which at most ``substitutions`` differ.
 
-    Words are runs of letters and digits, in lower case. A mask hashes the words at its ones. Masks that could miss an
-    overlap are refused.
+    Words are runs of letters and digits, in lower case, or single characters in scripts without spaces. A mask hashes
+    the words at its ones. Masks that could miss an overlap are refused.
     """
 
     masks: tuple[str, ...] = ("1101111", "111010011")
@@ -63,10 +67,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     """Each maximal run of a document's words that overlaps an item (``item_id``, ``text``) of the benchmark.
 
     The columns are ``doc_id``, ``item_id``, ``first_word`` (from 0) and ``n_words``. An item that is shorter than the
-    window must match whole, with the substitutions that :meth:`SpacedSeeds.tolerance` gives for its length. One that
-    is shorter than every mask is no evidence and matches nothing, like a null or empty text on either side. Texts are
-    read whole, and repeated rows report their runs once. Null ids are kept, other columns are ignored, and an empty
-    table on either side gives no rows.
+    window must match whole, with the substitutions that :meth:`SpacedSeeds.tolerance` gives for its length. One that is
+    shorter than every mask must match exactly, down to a single word, so leave out items that prove nothing. A null or
+    empty text on either side matches nothing. Texts are read whole, and repeated rows report their runs once. Null ids
+    are kept, other columns are ignored, and an empty table on either side gives no rows.
     """
     with workspace() as keep:
         runs = keep(merge_runs(_windows(docs, benchmark, seeds, every_item=True), "key", "item_id"))
@@ -104,7 +108,10 @@ def _windows(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, every_it
 
     Without ``every_item``, words that many items share, as those of a template, are compared once, for the least id.
     """
-    items = _seeded(benchmark.select(F.col("item_id").alias("key"), "text"), seeds).selectExpr(
+    items = _hashed_words(benchmark.select(F.col("item_id").alias("key"), "text"))
+    lengths = items.selectExpr("size(words) AS n").where(f"n > 0 AND n < {min(map(len, seeds.masks))}").distinct()
+    short = sorted(row.n for row in lengths.collect())
+    items = _seeded(items, seeds, short, only_whole=True).selectExpr(
         "key AS item_id", "seed", "around AS other", f"least(n_words, {seeds.window}) AS length"
     )
     if not every_item:
@@ -112,7 +119,7 @@ def _windows(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, every_it
     items = stage(items)
     wanted = stage(items.select("seed").distinct())
     n_passes = wanted.count() // MAX_BROADCAST_SEEDS + 1
-    probes = _seeded(docs.select(document_key(docs).alias("key"), "text"), seeds).drop("n_words")
+    probes = _seeded(_hashed_words(docs.select(document_key(docs).alias("key"), "text")), seeds, short).drop("n_words")
     hits = [
         stage(probes.join(F.broadcast(wanted.where(f"pmod(seed, {n_passes}) = {number}")), "seed", "semi"))
         for number in range(n_passes)
@@ -120,20 +127,25 @@ def _windows(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, every_it
     return _verified(reduce(DataFrame.union, hits), items, seeds)
 
 
-def _seeded(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+def _hashed_words(texts: DataFrame) -> DataFrame:
+    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
+    return texts.select("key", F.transform(words, lambda word: F.xxhash64(word)).alias("words"))
+
+
+def _seeded(texts: DataFrame, seeds: SpacedSeeds, short: Sequence[int], only_whole: bool = False) -> DataFrame:
     """A row per word and mask that fits there: the word's place ``at``, the ``seed`` and the hashes ``around`` it.
 
-    Generated code builds ``around`` only for rows that get past the next join.
+    Each ``short`` length adds a mask without gaps, which with ``only_whole`` must cover the whole text. Generated code
+    builds ``around`` only for rows that get past the next join.
     """
 
     def seed(number: int, mask: str) -> str:
         hashed = ", ".join(f"words[at + {place}]" for place, bit in enumerate(mask) if bit == "1")
-        return f"if(at + {len(mask)} <= size(words), xxhash64({number}, {hashed}), NULL)"
+        covers = f"AND size(words) = {len(mask)}" if only_whole and len(mask) in short else ""
+        return f"if(at + {len(mask)} <= size(words) {covers}, xxhash64({number}, {hashed}), NULL)"
 
-    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
-    hashed = texts.select("key", F.transform(words, lambda word: F.xxhash64(word)).alias("words"))
-    places = hashed.selectExpr("*", "explode(sequence(0, greatest(size(words) - 1, 0))) AS at")
-    every_seed = ", ".join(seed(number, mask) for number, mask in enumerate(seeds.masks))
+    places = texts.selectExpr("*", "explode(sequence(0, greatest(size(words) - 1, 0))) AS at")
+    every_seed = ", ".join(starmap(seed, enumerate([*seeds.masks, *("1" * length for length in short)])))
     around = ", ".join(f"get(words, at + {shift})" for shift in range(-seeds.margin, seeds.window))
     seeded = places.selectExpr("*", f"explode(array({every_seed})) AS seed").where("seed IS NOT NULL")
     return seeded.selectExpr("key", "at", "seed", f"array({around}) AS around", "size(words) AS n_words")
@@ -141,7 +153,7 @@ def _seeded(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
 
 def _verified(hits: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """The windows around the hits that lie in both the document and an item, and have few substitutions."""
-    tolerances = ", ".join(str(seeds.tolerance(length)) for length in range(seeds.window + 1))
+    tolerances = ", ".join(str(max(seeds.tolerance(length), 0)) for length in range(seeds.window + 1))
 
     def bits(condition: str) -> str:
         places = range(seeds.margin + seeds.window)

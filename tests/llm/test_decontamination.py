@@ -24,10 +24,10 @@ def replaced(original: list[str], places) -> str:
 
 def brute_force(rows: list[tuple]) -> list[tuple]:
     runs = []
-    for item_id, item in ITEMS[:3]:
+    for item_id, item in ITEMS[:4]:
         wanted = re.findall(r"\w+", item.lower())
         length = min(13, len(wanted))
-        tolerance = SpacedSeeds().tolerance(length)
+        tolerance = {13: 2, 9: 1, 6: 0}[length]
         windows = [wanted[at : at + length] for at in range(len(wanted) - length + 1)]
         for doc_id, text in set(rows):
             found = re.findall(r"\w+", (text or "").lower())
@@ -56,11 +56,20 @@ def test_overlaps_equal_brute_force_in_several_passes(spark, monkeypatch):
     texts = [replaced(words(2, 13), places) for count in (2, 3) for places in combinations(range(13), count)]
     texts += [replaced(words(3, 9), [place]) for place in range(10)]
     texts += [f"{prose(9, 3)} {replaced(words(1, 40), draw.sample(range(40), 8))} {prose(8, 4)}" for _ in range(40)]
-    texts += [prose(1, 12), prose(4, 6), prose(1, 40).upper().replace(" ", ",\n")]
+    texts += [prose(1, 12), prose(4, 6), replaced(words(4, 6), [3]), prose(1, 40).upper().replace(" ", ",\n")]
     rows = [*enumerate(texts), (0, texts[0]), (None, prose(1, 20)), *ODD_ROWS]
     assert_rows(find_overlaps(documents(spark, rows), benchmark(spark)), brute_force(rows))
 
 
+def test_short_items_and_scripts_without_spaces_are_caught(spark):
+    # Made-up questions and documents.
+    items = [(1, "Who wrote the novel Moby Dick?"), (2, "谁写了小说《白鲸》这本很长很长的书？"), (3, "ใครเขียน"), (4, "Zyzzyva")]
+    texts = ["Who wrote the novel Moby Dick?", "Who wrote the novel, Moby?", "问:谁写了小说白鲸那本很长很长的书呢"]
+    texts += ["ถามว่าใครเขียนเรื่องนี้", "A zyzzyva.", "小说很长。", "Who"]
+    found = find_overlaps(documents(spark, list(enumerate(texts))), benchmark(spark, items))
+    assert_rows(found, [(0, 1, 0, 6), (2, 2, 1, 15), (3, 3, 6, 8), (4, 4, 1, 1)])
+
+
 def test_the_report_has_a_row_for_every_row(spark):
     leaks = [(1, f"{prose(7, 100_000)} {prose(1, 40)} and {prose(2, 13)}"), (2, prose(2, 13)), (2, prose(2, 13))]
     report = contamination_report(documents(spark, leaks + ODD_ROWS), benchmark(spark, [*ITEMS, (None, ITEMS[0][1])]))
