@@ -44,6 +44,7 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _MENU_SEPARATOR = r" [|>»›•·/] "
 _SENTENCE_END = r"""[.!?…:;。！？؟।]["'”’»)\]]?(\s++\S++)?\s*+\z"""
 _MARK_RUN = r"[!?#*$%&=~^+_<>]{2,}"
+_NOTICE = re.compile(r"(?:©|\(c\)) ?\d{4}")
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,8 @@ class Rules:
     """When a line fails, and when a document does.
 
     * navigation: at least two menu separators, and over ``max_separators_per_word`` of them.
-    * boilerplate: one of the ``phrases``, in any case, in a line of at most ``max_boilerplate_chars``.
+    * boilerplate: the ``phrases`` and copyright notices, in any case, make up over ``max_phrase_share`` of the line;
+      or, in whatever language, its document repeats it and it has at most ``max_repeated_line_words``.
     * punctuation: no sentence ends with its last word or the one before, which allows for a footnote mark or a credit;
       or it has over ``max_mark_runs_per_word`` runs such as ``!!`` or ``###``.
     * A document fails if those lines hold over ``max_loss`` of the characters of its lines. Whatever its lines, it also
@@ -59,21 +61,32 @@ class Rules:
     """
 
     phrases: tuple[str, ...] = BOILERPLATE_PHRASES
-    max_boilerplate_chars: int = 200
+    max_phrase_share: float = 0.05
+    max_repeated_line_words: int = 8
     max_separators_per_word: float = 0.2
     max_mark_runs_per_word: float = 0.3
     max_loss: float = 0.5
     min_words: int = 10
     max_repeat_percent: int = 20
 
-    def failure(self, line: Column) -> Column:
+    def boilerplate(self, text: str) -> list[bool]:
+        """For each line of a text, whether it fails the boilerplate rule. White space around a line is ignored."""
+        lowered = text.lower()
+        lines = [line.strip() for line in lowered.split("\n")]
+        counts = Counter(lines)
+        marks = {*(phrase for phrase in map(str.lower, self.phrases) if phrase in lowered), *_NOTICE.findall(lowered)}
+        return [
+            (counts[line] > 1 and 0 < len(line.split()) <= self.max_repeated_line_words)
+            or sum(len(mark) * line.count(mark) for mark in marks) > self.max_phrase_share * len(line)
+            for line in lines
+        ]
+
+    def failure(self, line: Column, is_boilerplate: Column) -> Column:
         """The name of the first rule that a line fails, or null. A line without a word fails none."""
         n_words = F.regexp_count(line, F.lit(_WORD))
         n_separators = F.regexp_count(line, F.lit(_MENU_SEPARATOR))
         n_mark_runs = F.regexp_count(line, F.lit(_MARK_RUN))
-        any_phrase = "(?iu)" + ("|".join(map(re.escape, self.phrases)) or "(?!)")
         is_menu = (n_separators >= 2) & (n_separators > self.max_separators_per_word * n_words)
-        is_boilerplate = (F.length(line) <= self.max_boilerplate_chars) & line.rlike(any_phrase)
         is_noisy = (n_mark_runs > 0) & (n_mark_runs > self.max_mark_runs_per_word * n_words)
         return (
             F.when(is_menu, "navigation")
@@ -93,25 +106,25 @@ def clean_by_lines(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     repeated rows and null ids are judged like others, other columns are ignored, and no rows give no rows.
     """
 
-    @F.arrow_udf(", ".join(f"{name} BIGINT" for name in _WORD_COUNTS))
+    @F.arrow_udf(", ".join(f"{name} BIGINT" for name in _WORD_COUNTS) + ", boilerplate ARRAY<BOOLEAN>")
     def word_counts(texts: pa.Array) -> pa.Array:
-        counts = [count_words(text.as_py()) for text in texts]
-        return pa.array(counts, pa.struct(dict.fromkeys(_WORD_COUNTS, pa.int64())))
+        contents = (text.as_py() for text in texts)
+        found = [(*count_words(text), rules.boilerplate(text.decode(errors="replace"))) for text in contents]
+        fields = dict.fromkeys(_WORD_COUNTS, pa.int64()) | {"boilerplate": pa.list_(pa.bool_())}
+        return pa.array(found, pa.struct(fields))
 
-    def judged(line: Column) -> Column:
-        return F.struct(line.alias("text"), rules.failure(line).alias("failure"))
+    def judged(line: Column, is_boilerplate: Column) -> Column:
+        return F.struct(line.alias("text"), rules.failure(line, is_boilerplate).alias("failure"))
 
     def n_chars(lines: str) -> Column:
         return F.length(F.concat_ws("", F.col(f"{lines}.text")))
 
-    measured = docs.select(
-        "doc_id",
-        word_counts(utf8("text")).alias("counts"),
-        F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), judged).alias("lines"),
-    )
+    counted = docs.select("doc_id", "text", word_counts(utf8("text")).alias("counts"))
+    lines = F.zip_with(F.split(F.coalesce("text", F.lit("")), "\n"), "counts.boilerplate", judged)
+    measured = counted.withColumn("lines", lines)
     cleaned = measured.withColumn("passed", F.expr("filter(lines, line -> line.failure IS NULL)")).select(
         "doc_id",
-        "counts.*",
+        *(f"counts.{name}" for name in _WORD_COUNTS),
         *(F.expr(f"size(filter(lines, line -> line.failure = '{rule}')) AS n_{rule}_lines") for rule in LINE_RULES),
         F.coalesce(F.try_divide(n_chars("lines") - n_chars("passed"), n_chars("lines")), F.lit(0.0)).alias("loss"),
         F.concat_ws("\n", "passed.text").alias("clean_text"),

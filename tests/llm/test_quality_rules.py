@@ -48,5 +48,15 @@ def test_failed_lines_go_and_heavy_losses_reject(spark):
     assert [(by_id[odd].n_words, by_id[odd].loss, by_id[odd].clean_text) for odd in (9001, 9002)] == [(0, 0.0, "")] * 2
 
 
+def test_boilerplate_is_found_by_its_share_of_a_line_and_by_structure_in_any_language(spark):
+    # Made-up banners and buttons.
+    banner = "This site uses cookies; see the privacy policy and the terms of use. " * 5
+    mention = f"{prose(1, 27)} {prose(2, 27)} Nobody reads a privacy policy."
+    good = [prose(3, 27), prose(4, 27), mention]
+    lines = ["Artikel teilen.", good[0], "Поделиться!", "artikel teilen. ", good[1], "Поделиться!", banner, mention]
+    (found,) = clean_by_lines(documents(spark, [(1, "\n".join([*lines, "© 2031 例株式会社。"]))])).collect()
+    assert len(banner) > 300 and (found.n_boilerplate_lines, found.clean_text) == (6, "\n".join(good))
+
+
 def test_no_documents(spark):
     assert clean_by_lines(documents(spark, [])).collect() == []
