@@ -21,18 +21,17 @@ WITH rules (domain, prefix, verdict) AS (
             'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
             'abcdefghijklmnopqrstuvwxyz'
         ) AS host,
-        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
-        regexp_extract(coalesce(url, ''), '://([^#]*)', 1) AS address
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
 )
 SELECT page_id, host, path, domain || prefix AS rule,
     CASE
         WHEN rules.verdict IS NOT NULL THEN rules.verdict
         WHEN regexp_matches(
-            host, '(^|[-.])(adult|porn|xxx|escort|casino|poker|bets|betting|pills|viagra|spam|ads|adserver)[-.]'
+            host, '(^|[-.])(adult|porn|xxx|escort|casino|poker|bets|betting|pills|viagra|spam|ads|adserver)([-.:]|$)'
         ) THEN 'block'
         WHEN regexp_matches(
-            address, '(?i)/(wp-login\.php|login|signin|cart|checkout|[^/?]*\.(exe|zip|apk))(\?|$)'
+            url_decode(path), '(?i)/(wp-login\.php|login|signin|cart|checkout|[^/]*\.(exe|zip|apk))/*$'
         ) THEN 'block'
         ELSE 'allow'
     END AS verdict

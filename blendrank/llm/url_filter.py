@@ -1,14 +1,22 @@
-"""Allow or block pages by their URLs, with all rules in one wildcard automaton. Nothing is shuffled.
+"""Allow or block pages by their URLs, with all rules of a kind in one wildcard automaton. Nothing is shuffled.
 
-Rules see the canonical URL: a dot, the host in lower case, the path and the query, as in
-``.news.example.org/a?b=1``. The leading dot lets ``*.example.org/**`` cover a domain with all its subdomains.
+Site rules see the host and path as they are written. Wildcard rules see the :func:`canonical_url`, such as
+``.news.example.org/a?b=1``, so that no other spelling of an address gets past them. The leading dot lets
+``*.example.org/**`` cover a domain with all its subdomains.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from importlib.resources import files
+from importlib.resources.abc import Traversable
+from pathlib import Path
+from posixpath import normpath
 from string import ascii_lowercase, ascii_uppercase
-from typing import Literal
+from typing import Literal, get_args
+from urllib.parse import unquote_to_bytes
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,21 +61,32 @@ class WildcardRule:
         return Glob(self.pattern, ignore_case=True)
 
 
-# Words of host names that mark adult, gambling, drug, spam and advertising sites.
-UNWANTED_HOST_WORDS = (
-    *("adult", "porn", "xxx", "escort"),
-    *("casino", "poker", "bets", "betting"),
-    *("pills", "viagra"),
-    *("spam", "ads", "adserver"),
-)
+def read_rules(file: str | Traversable) -> tuple[WildcardRule, ...]:
+    """The rules of a text file with a verdict and a pattern per line. Blank lines and ``#`` comments are skipped."""
+    lines = (Path(file) if isinstance(file, str) else file).read_text(encoding="utf-8").splitlines()
+    entries = [line.split(maxsplit=1) for line in map(str.strip, lines) if line and not line.startswith("#")]
+    if malformed := [entry for entry in entries if len(entry) < 2 or entry[0] not in get_args(Verdict)]:
+        raise ValueError(f"{' '.join(malformed[0])!r} is not 'allow' or 'block' and a pattern")
+    return tuple(WildcardRule(*entry) for entry in entries)
 
-# Paths that hold no prose: sign-in forms, baskets and downloads.
-UNWANTED_PATHS = ("/wp-login.php", "/login", "/signin", "/cart", "/checkout", "/*.exe", "/*.zip", "/*.apk")
 
-BLOCKLIST = (
-    *(WildcardRule("block", f"*[-.]{word}[-.]**") for word in UNWANTED_HOST_WORDS),
-    *(WildcardRule("block", f"**{path}{query}") for path in UNWANTED_PATHS for query in ("", r"\?**")),
-)
+BLOCKLIST = read_rules(files(__package__) / "blocklist.txt")
+
+
+def canonical_url(authority: bytes, path: bytes, query: bytes) -> bytes:
+    """A dot, the host, the path, a question mark and the query.
+
+    The host loses its user, port and outer dots. The path loses dot segments and needless slashes, and is at least a
+    slash. Escapes are decoded, but a ``?`` in the path and a ``/`` or ``?`` elsewhere are escaped, so that a pattern
+    for one part never matches in another.
+    """
+
+    def decoded(part: bytes) -> bytes:
+        return unquote_to_bytes(part).replace(b"?", b"%3F")
+
+    host = re.sub(rb":\d*\Z", b"", authority.rpartition(b"@")[2])
+    host, query = (decoded(part).replace(b"/", b"%2F") for part in (host, query.removeprefix(b"?")))
+    return b".%b%b?%b" % (host.strip(b".").lower(), normpath(b"/" + decoded(path).lstrip(b"/")), query)
 
 
 def judge_urls(
@@ -84,7 +103,7 @@ def judge_urls(
     rows and null ids are judged like others, other columns are ignored, and no rows give no rows.
     """
     sites = sorted(sites, key=lambda rule: -len(rule.name))
-    automaton = Automaton([rule.glob for rule in (*sites, *wildcards)])
+    by_site, by_wildcard = (Automaton([rule.glob for rule in rules]) for rules in (sites, wildcards))
     outcomes = pa.array(
         [
             (None, default, None),
@@ -95,11 +114,14 @@ def judge_urls(
     )
 
     @F.arrow_udf("rule STRING, verdict STRING, pattern STRING")
-    def outcome(urls: pa.Array) -> pa.Array:
-        return outcomes.take(automaton.first_match(urls) + 1)
+    def outcome(hosts: pa.Array, paths: pa.Array, queries: pa.Array) -> pa.Array:
+        urls = list(zip(hosts.to_pylist(), paths.to_pylist(), queries.to_pylist()))
+        site = by_site.first_match(pa.array([b"." + host + path for host, path, _ in urls], pa.binary()))
+        wildcard = by_wildcard.first_match(pa.array([canonical_url(*url) for url in urls], pa.binary()))
+        return outcomes.take(np.where((site >= 0) | (wildcard < 0), site, len(sites) + wildcard) + 1)
 
     host, path, query = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_PATH_QUERY, part) for part in (1, 2, 3))
     host = F.translate(host, ascii_uppercase, ascii_lowercase)
     parts = pages.select("page_id", host.alias("host"), path.alias("path"), query.alias("query"))
-    judged = parts.withColumn("outcome", outcome(F.concat(F.lit("."), "host", "path", "query").cast("binary")))
+    judged = parts.withColumn("outcome", outcome(*(parts[name].cast("binary") for name in ("host", "path", "query"))))
     return judged.select("page_id", "host", "path", "outcome.*")

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from blendrank.llm.queries import SITE_RULES
-from blendrank.llm.url_filter import SiteRule, judge_urls
+from blendrank.llm.url_filter import SiteRule, canonical_url, judge_urls, read_rules
 from blendrank.llm.wildcards import Automaton, Glob
 from tests.compare import assert_rows
 from tests.llm.corpus import pages
@@ -67,6 +67,25 @@ def test_hosts_paths_and_the_longest_rule(spark):
     assert_rows(judged, [(page_id, *cases[url]) for page_id, url, _ in rows])
 
 
+def test_of_equally_long_rules_the_first_decides(spark):
+    rules = [SiteRule("block", "b.org", "/"), SiteRule("allow", "org", "/xy")]
+    page = pages(spark, [(1, "http://b.org/xyz", None)])
+    assert [judge_urls(page, order).first().rule for order in (rules, rules[::-1])] == ["b.org/", "org/xy"]
+
+
+def test_no_spelling_of_an_address_gets_past_the_wildcard_rules(spark, tmp_path):
+    assert canonical_url(b"me:pw@Ex%41mple.org.:80", b"//a/./b/../%63%3f/", b"?x=/%79") == b".example.org/a/c%3F?x=%2Fy"
+    # All of these addresses are made up.
+    blocked = ["site.xxx/a", "best.casino/", "a.net/%6Cogin", "a.net/login/", "a.xxx.:8080", "a.net/cart/x/..#top"]
+    allowed = ["a.net/story?next=/login", "ads.x@a.net/", "a.net/login/../story", "a.net/x?y.zip", "a.net/the.casino/"]
+    rows = [(number, f"https://{address}", None) for number, address in enumerate(blocked + allowed)]
+    expected = enumerate(["block"] * len(blocked) + ["allow"] * len(allowed))
+    assert_rows(judge_urls(pages(spark, rows)).select("page_id", "verdict"), expected)
+    (tmp_path / "rules.txt").write_text("deny **")
+    with pytest.raises(ValueError, match="'deny"):
+        read_rules(str(tmp_path / "rules.txt"))
+
+
 def test_no_pages_and_no_rules(spark):
     assert judge_urls(pages(spark, [])).collect() == []
     assert judge_urls(pages(spark, [(1, "a://b/c", None)]), wildcards=(), default="block").first().verdict == "block"
