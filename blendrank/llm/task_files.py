@@ -12,13 +12,25 @@ from blendrank.sources import files
 
 _BUFFER_BYTES = 1 << 20
 
+# Hadoop's schemes for the stores that PyArrow knows under other ones.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
+
+
+def arrow_uri(uri: str) -> str:
+    """The URI under which PyArrow finds what Spark calls ``uri``. PyArrow takes its credentials from the machine."""
+    scheme, colon, rest = uri.partition(":")
+    if scheme.lower().startswith("wasb"):
+        # Only under this host does PyArrow take what stands before the @ for the container.
+        rest = rest.replace(".blob.core.windows.net", ".dfs.core.windows.net", 1)
+    return _ARROW_SCHEMES.get(scheme.lower(), scheme) + colon + rest
+
 
 def claim_folder(spark: SparkSession, folder: str) -> str:
     """Create an output folder and return its URI. One that holds anything is refused, so nothing is overwritten."""
     if files.children(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     uri = files.qualified_uri(spark, folder)
-    file_system, path = FileSystem.from_uri(uri)
+    file_system, path = FileSystem.from_uri(arrow_uri(uri))
     file_system.create_dir(path)
     return uri
 
@@ -26,7 +38,7 @@ def claim_folder(spark: SparkSession, folder: str) -> str:
 @contextmanager
 def whole_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
     """Write a file that gets its name only once it is complete. A lost attempt leaves at most a hidden file."""
-    file_system, folder = FileSystem.from_uri(folder_uri)
+    file_system, folder = FileSystem.from_uri(arrow_uri(folder_uri))
     unfinished = f"{folder}/_{uuid.uuid4().hex}"
     with file_system.open_output_stream(unfinished, compression=None, buffer_size=_BUFFER_BYTES) as file:
         yield file
@@ -34,5 +46,5 @@ def whole_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
 
 
 def open_file(uri: str) -> pa.NativeFile:
-    file_system, path = FileSystem.from_uri(uri)
+    file_system, path = FileSystem.from_uri(arrow_uri(uri))
     return file_system.open_input_file(path)
