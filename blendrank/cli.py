@@ -33,6 +33,7 @@ log = logging.getLogger(__name__)
 # Each streaming job with the schemas of the folders that it watches.
 STREAMS = {
     "page-ingest": (page_ingest.start_page_ingest, [schemas.PAGE_CAPTURES]),
+    "live-warehouse": (page_ingest.start_live_warehouse, [schemas.PAGE_CAPTURES]),
     "clean-lines": (clean_lines.start_clean_lines, [schemas.PROP_LINES]),
     "current-scores": (current_scores.start_current_scores, [schemas.PROP_LINES, schemas.BASELINE_RAW]),
     "adp-board": (adp_board.start_adp_board, [schemas.ADP_RAW]),
@@ -94,8 +95,9 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders of replaced snapshots, which are no longer read and may be deleted."""
-    for name in HISTORY_TABLES:
-        for folder in Warehouse(spark, args.warehouse).history(name).superseded():
+    warehouse = Warehouse(spark, args.warehouse)
+    for table in (*map(warehouse.history, HISTORY_TABLES), runs.RunLedger(warehouse), DashboardTables(warehouse)):
+        for folder in table.superseded():
             print(folder)
 
 

@@ -124,6 +124,10 @@ class DashboardTables:
             entries, revised = roster_entries(roster), self._revised_by(roster_entries(roster))
         return self._advanced_directory(entries, self.stale_dates(), revised).select(*DIRECTORY_COLUMNS)
 
+    def superseded(self) -> list[str]:
+        """The folders of summary dates that were built again, which an operator may delete."""
+        return self._summary.superseded()
+
     def _update(self, entries: DataFrame | None) -> None:
         with short_lived_tables():
             if entries is not None and (revised := self._revised_by(entries)) is not None:

@@ -75,18 +75,28 @@ def add_run(captures: DataFrame, warehouse: Warehouse, run_no: int) -> None:
 
 
 @dataclass(frozen=True)
-class _Delivery:
-    """What a delivery comes to: the ``matched`` pages of its dates, and the ``runs`` that these dates then have.
+class _Before:
+    """What some ``dates`` hold before a delivery. The ``entries`` include those of the ``adopted`` dates.
 
-    Of those, the ledger lacks the ``new`` ones, and the ``redone`` ones are built again although it has them. Stored
-    rows without a run id must stay in the ``foreign`` snapshots, where they came from elsewhere.
+    ``stored`` has the runs of the entries, under ``ledger``, and those of which each history has rows. In the
+    ``foreign`` snapshots, the rows without a run id came from elsewhere and must stay.
     """
 
+    dates: set[dt.date]
+    adopted: set[dt.date]
+    entries: DataFrame
+    stored: dict[str, Runs]
+    foreign: set[Snapshot]
+
+
+@dataclass(frozen=True)
+class _After:
+    """The ``matched`` pages of those dates, their ``runs``, and which of these are ``new`` or have to be ``redone``."""
+
     matched: DataFrame
     runs: Runs
     new: set[int]
     redone: set[int]
-    foreign: set[Snapshot]
 
 
 class RunLedger:
@@ -122,44 +132,41 @@ class RunLedger:
         ``replace`` drops those rows instead, and also parses known captures again and rebuilds their runs.
         """
         offered = snapshots_of(captures)
-        dates = {date for _, date in offered}
-        if not dates:
+        if not offered:
             return
         with short_lived_tables():
-            adopted = self._adoptable(dates)
-            unfinished = self._unfinished(adopted)
-            only_runs = as_only_runs(self._pages.read_whole_days(adopted))
-            before = self.entries(dates).unionByName(only_runs, allowMissingColumns=True)
-            stored, _ = concurrently(
-                self._warehouse.spark,
-                lambda: self._stored_runs(before, dates),
-                lambda: self._pages.add(captures, offered, parse_again=replace, by_runs=True),
-            )
-            unexplained = {_day_id(date) for date in dates - adopted} - stored["ledger"].keys()
-            foreign = {(name, stored[name][run]) for name in BUILDERS for run in unexplained & stored[name].keys()}
-            foreign -= offered if replace else set()
-
-            waiting = self._pages.read(dates).select(*PAGE).join(before, "capture_id", "anti")
-            if run_no is not None:
-                waiting = waiting.join(captures, "capture_id", "semi")
-            is_blocked = is_among(foreign if run_no is None else [])
-            placed = match_pages(before, waiting.where(~is_blocked), repair, run_no)
-            blocked = stamp(waiting.where(is_blocked), reason=FOREIGN_ROWS)
-            matched = settle(placed.unionByName(blocked, allowMissingColumns=True))
+            before = self._before({date for _, date in offered}, replaced=offered if replace else set())
+            redone = set(map(_day_id, self._unfinished(before.adopted)))
+            self._pages.add(captures, offered, parse_again=replace, by_runs=True)
 
+            matched = settle(self._match(captures, before, repair, run_no))
             outcomes = matched.select("run_id", "date", history_of_page()).distinct().collect()
             runs = {run: date for run, date, _ in outcomes if run is not None}
-            redone = set(map(_day_id, unfinished)) | (_runs_with(matched, captures) if replace else set())
-            delivery = _Delivery(matched, runs, runs.keys() - stored["ledger"].keys(), redone & runs.keys(), foreign)
             refusing = {name for run, _, name in outcomes if run is None}
-            concurrently(
-                self._warehouse.spark,
-                *(partial(self._update, name, stored[name], delivery) for name in BUILDERS),
-                *(partial(self._hold_back, name, matched, dates, name in refusing) for name in (*BUILDERS, NO_HISTORY)),
-            )
-            if changed := {runs[run] for run in delivery.new} | adopted & set(runs.values()):
+            redone |= _runs_with(matched, captures) if replace else set()
+            after = _After(matched, runs, runs.keys() - before.stored["ledger"].keys(), redone & runs.keys())
+
+            updates = [partial(self._update, name, before, after) for name in BUILDERS]
+            concurrently(self._warehouse.spark, *updates, partial(self._hold_back, matched, before.dates, refusing))
+            if changed := {runs[run] for run in after.new} | before.adopted & set(runs.values()):
                 self._ledger.replace(matched.where("reason IS NULL"), changed)
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier states of the ledger, which an operator may delete."""
+        return self._ledger.superseded()
+
+    def _before(self, dates: set[dt.date], replaced: set[Snapshot]) -> _Before:
+        adopted = self._adoptable(dates)
+        only_runs = as_only_runs(self._pages.read_whole_days(adopted))
+        entries = self.entries(dates).unionByName(only_runs, allowMissingColumns=True)
+        tables = {"ledger": entries} | {name: history.read(dates) for name, history in self._histories.items()}
+        ids = (stamp(rows.select(run_id_of().alias("run"), "date"), name=name) for name, rows in tables.items())
+        found = union_batches(*ids).distinct().collect()
+        stored = {name: {row.run: row.date for row in found if row.name == name} for name in tables}
+        unexplained = set(map(_day_id, dates - adopted)) - stored["ledger"].keys()
+        foreign = {(name, stored[name][run]) for name in BUILDERS for run in unexplained & stored[name].keys()}
+        return _Before(dates, adopted, entries, stored, foreign - replaced)
+
     def _adoptable(self, dates: set[dt.date]) -> set[dt.date]:
         """The dates that the ledger lacks and whose rows, if any, were all built from the stored pages."""
         unknown = dates - set(self._ledger.dates(dates))
@@ -178,26 +185,27 @@ class RunLedger:
             unfinished |= {date for date in given if included.get(date, -1) < given[date]}
         return unfinished
 
-    def _stored_runs(self, ledger: DataFrame, dates: Dates) -> dict[str, Runs]:
-        """The runs that the ``ledger`` has, and those of which each history has rows."""
-        tables = {"ledger": ledger} | {name: history.read(dates) for name, history in self._histories.items()}
-        ids = (stamp(rows.select(run_id_of().alias("run"), "date"), name=name) for name, rows in tables.items())
-        found = union_batches(*ids).distinct().collect()
-        return {name: {row.run: row.date for row in found if row.name == name} for name in tables}
+    def _match(self, captures: DataFrame, before: _Before, repair: bool, run_no: int | None) -> DataFrame:
+        """Place the stored pages that the ledger lacks. A number speaks only for those that came with it."""
+        waiting = self._pages.read(before.dates).select(*PAGE).join(before.entries, "capture_id", "anti")
+        if run_no is not None:
+            return match_pages(before.entries, waiting.join(captures, "capture_id", "semi"), repair, run_no)
+        is_blocked = is_among(before.foreign)
+        placed = match_pages(before.entries, waiting.where(~is_blocked), repair)
+        return placed.unionByName(stamp(waiting.where(is_blocked), reason=FOREIGN_ROWS), allowMissingColumns=True)
 
-    def _update(self, name: str, stored: Runs, delivery: _Delivery) -> None:
+    def _update(self, name: str, before: _Before, after: _After) -> None:
         """Build the runs that a history lacks, in one pass, and drop the rows of those that they take the place of."""
-        history, quarantine = self._histories[name], self._warehouse.quarantine(name)
-        valid = delivery.runs.keys() - delivery.redone
-        valid |= {_day_id(date) for other, date in delivery.foreign if other == name}
+        history, quarantine, stored = self._histories[name], self._warehouse.quarantine(name), before.stored[name]
+        valid = (after.runs.keys() - after.redone) | {_day_id(date) for other, date in before.foreign if other == name}
         repaired = {date for run, date in stored.items() if run not in valid}
-        wanted = delivery.new | {run for run, date in delivery.runs.items() if date in repaired}
-        due = (wanted - stored.keys()) | delivery.redone
-        dates = repaired | {delivery.runs[run] for run in due}
-        log.info("%s: %d of %d runs are due", name, len(due), len(delivery.runs))
+        wanted = after.new | {run for run, date in after.runs.items() if date in repaired}
+        due = (wanted - stored.keys()) | after.redone
+        dates = repaired | {after.runs[run] for run in due}
+        log.info("%s: %d of %d runs are due", name, len(due), len(after.runs))
         if not dates:
             return
-        members = delivery.matched.where(F.col("run_id").isin(*due)).select("capture_id", "run_id")
+        members = after.matched.where(F.col("run_id").isin(*due)).select("capture_id", "run_id")
         pages = materialize(self._pages.read(dates).where(is_for(name)).join(members, "capture_id"))
         rows = stamp(BUILDERS[name](pages, quarantine, by=("date", "run_id")), origin=FROM_PAGES)
 
@@ -211,16 +219,18 @@ class RunLedger:
         if dates - repaired:
             history.append(on_dates(rows, dates - repaired), origin=_FROM_RUNS)
 
-    def _hold_back(self, name: str, matched: DataFrame, dates: Dates, refuses_any: bool) -> None:
-        """List a history's refused pages in the quarantine, and take those off that are placed now."""
-        quarantine = self._warehouse.quarantine(f"{name}_held_back")
-        listed = quarantine.by_date(self._warehouse.spark)
-        if refuses_any:
-            log.warning("%s: some pages are held back in the quarantine", name)
-        if refuses_any or listed.dates(dates):
-            quarantine.add("page", matched.where(history_of_page() == name).select(*PAGE, "reason"), F.col("reason"))
-            quarantine.carry_over(listed.read(dates).join(matched, "capture_id", "anti"))
-            quarantine.store(dates)
+    def _hold_back(self, matched: DataFrame, dates: Dates, refusing: set[str]) -> None:
+        """List the pages of the ``refusing`` histories in the quarantine, and take those off that are placed now."""
+        if refusing:
+            log.warning("some pages for %s are held back in the quarantine", " and ".join(sorted(refusing)))
+        for name in (*BUILDERS, NO_HISTORY):
+            quarantine = self._warehouse.quarantine(f"{name}_held_back")
+            listed = quarantine.by_date(self._warehouse.spark)
+            if name in refusing or listed.dates(dates):
+                pages = matched.where(history_of_page() == name)
+                quarantine.add("page", pages.select(*PAGE, "reason"), F.col("reason"))
+                quarantine.carry_over(listed.read(dates).join(matched, "capture_id", "anti"))
+                quarantine.store(dates)
 
 
 def _with_run_ids(history: History) -> History:

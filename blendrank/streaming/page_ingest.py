@@ -1,9 +1,11 @@
-"""Keep the projections history current as saved pages arrive."""
+"""Keep a warehouse current as saved pages arrive."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from blendrank.jobs.dashboard_tables import DashboardTables
 from blendrank.jobs.ingest import PageLoader
+from blendrank.jobs.runs import RunLedger
 from blendrank.sources.warehouse import Warehouse
 from blendrank.streaming.runner import start_job
 
@@ -17,3 +19,18 @@ def start_page_ingest(captures: DataFrame, output: str, interval: str | None = N
     warehouse = Warehouse(captures.sparkSession, output)
     loader = PageLoader(warehouse, projections=warehouse.projections)
     return start_job(captures, lambda batch, _batch_id: loader.load(batch), output, "page_ingest", interval)
+
+
+def start_live_warehouse(captures: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+    """Maintain all of the warehouse at ``output``: the run ledger, both histories and the dashboard's tables.
+
+    Each batch is one delivery, so its late pages repair their runs. The tables keep the roster that they last got.
+    """
+    warehouse = Warehouse(captures.sparkSession, output)
+    ledger, tables = RunLedger(warehouse), DashboardTables(warehouse)
+
+    def deliver(batch: DataFrame, _batch_id: int) -> None:
+        ledger.load(batch, repair=True)
+        tables.update()
+
+    return start_job(captures, deliver, output, "live_warehouse", interval)
