@@ -64,8 +64,8 @@ def ingest(
 class PageLoader:
     """Keeps some histories of a warehouse in step with the pages that it is given.
 
-    Each snapshot names the last write of the page store that it includes. What is due thus follows from what is stored,
-    and a run that stopped anywhere simply goes on.
+    Each snapshot, and its part of the quarantine, names the last write of the page store that it includes. What is due
+    thus follows from what is stored, and a run that stopped anywhere simply goes on.
     """
 
     def __init__(self, warehouse: Warehouse, **histories: History):
@@ -91,7 +91,7 @@ class PageLoader:
             concurrently(self._spark, *(partial(self._build, *due, replace) for due in dates.items()))
 
     def _build(self, name: str, dates: list[dt.date], replace: bool) -> None:
-        history, latest = self._histories[name], self._pages.last_writes(name, dates)
+        history = self._histories[name]
         included = {date: writes_included(pieces) for date, pieces in history.pieces(dates).items()}
         foreign = [date for date in history.dates(dates) if included[date] < 0]
         if foreign:
@@ -100,12 +100,12 @@ class PageLoader:
             held_back = self._quarantine(f"{name}_held_back")
             held_back.add("page", waiting, F.lit(FOREIGN_ROWS))
             held_back.store(foreign)
-        due = [date for date in dates if replace or (date not in foreign and included.get(date, -1) < latest[date])]
+        due = dates if replace else sorted(self._pages.unfinished(name, dates).difference(foreign))
         log.info("%s: %d of %d dates are due", name, len(due), len(dates))
         if not due:
             return
         rows = stamp(BUILDERS[name](self._pages.read(due), self._quarantine(name)), origin=FROM_PAGES)
-        # Refused records are stored before the rows, so a stored snapshot never misses its quarantine.
-        self._quarantine(name).store(due)
+        origin = f"{UP_TO}{max(self._pages.last_writes(name, due).values())}"
         write = partial(history.replace, dates=due) if included.keys() & due else history.append
-        write(rows, origin=f"{UP_TO}{max(latest.values())}")
+        store_refused = partial(self._quarantine(name).store, due, origin)
+        concurrently(self._spark, partial(write, rows, origin=origin), store_refused)

@@ -38,6 +38,7 @@ class PageStore:
     """Each write names, as its origin, the histories that it concerns and whether its pages are loaded run by run."""
 
     def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
         self._texts = History(warehouse.spark, f"{warehouse.root}/parsed_pages", PARSED_PAGES)
 
     def read(self, dates: Dates) -> DataFrame:
@@ -48,13 +49,21 @@ class PageStore:
         pieces = [piece for _, piece in self._pieces(dates) if _BY_RUNS not in _words_of(piece)]
         return files.read_folders(self._texts.spark, pieces, PARSED_PAGES, basePath=self._texts.path)
 
-    def last_writes(self, name: str, dates: Dates, whole_days: bool = False) -> dict[dt.date, int]:
-        """For each date that has any, the number of the last write that concerns a history."""
-        pieces = [(date, piece) for date, piece in self._pieces(dates) if name in _words_of(piece)]
-        return {date: number_of(piece) for date, piece in pieces if not (whole_days and _BY_RUNS in _words_of(piece))}
+    def last_writes(self, name: str, dates: Dates) -> dict[dt.date, int]:
+        """For each date that has any, the number of the last write for a history that was not given run by run."""
+        pieces = [(date, piece) for date, piece in self._pieces(dates) if _BY_RUNS not in _words_of(piece)]
+        return {date: number_of(piece) for date, piece in pieces if name in _words_of(piece)}
+
+    def unfinished(self, name: str, dates: Dates) -> set[dt.date]:
+        """The dates on which a history, or its quarantine, lacks some of the :meth:`last_writes`."""
+        given, behind = self.last_writes(name, dates), set()
+        for table in (self._warehouse.history(name), self._warehouse.quarantine(name).by_date(self._texts.spark)):
+            included = {date: writes_included(pieces) for date, pieces in table.pieces(given).items()}
+            behind |= {date for date in given if included.get(date, -1) < given[date]}
+        return behind
 
     def dates_by_runs(self, among: Dates) -> set[dt.date]:
-        return set(self.last_writes(_BY_RUNS, among))
+        return {date for date, piece in self._pieces(among) if _BY_RUNS in _words_of(piece)}
 
     def add(self, captures: DataFrame, offered: set[Snapshot], parse_again: bool, by_runs: bool = False) -> None:
         """Store the new captures or, with ``parse_again``, all. ``offered`` are their :func:`snapshots_of`."""

@@ -32,7 +32,6 @@ from blendrank.jobs.page_store import (
     is_among,
     is_for,
     snapshots_of,
-    writes_included,
 )
 from blendrank.operators.columns import stamp
 from blendrank.operators.reshape import union_batches
@@ -136,7 +135,7 @@ class RunLedger:
             return
         with short_lived_tables():
             before = self._before({date for _, date in offered}, replaced=offered if replace else set())
-            redone = set(map(_day_id, self._unfinished(before.adopted)))
+            redone = {_day_id(date) for name in BUILDERS for date in self._pages.unfinished(name, before.adopted)}
             self._pages.add(captures, offered, parse_again=replace, by_runs=True)
 
             matched = settle(self._match(captures, before, repair, run_no))
@@ -176,15 +175,6 @@ class RunLedger:
                     unknown.discard(date)
         return unknown
 
-    def _unfinished(self, dates: Dates) -> set[dt.date]:
-        """The dates whose load as a whole day stopped before both histories had all its pages."""
-        unfinished = set()
-        for name, history in self._histories.items():
-            included = {date: writes_included(pieces) for date, pieces in history.pieces(dates).items()}
-            given = self._pages.last_writes(name, dates, whole_days=True)
-            unfinished |= {date for date in given if included.get(date, -1) < given[date]}
-        return unfinished
-
     def _match(self, captures: DataFrame, before: _Before, repair: bool, run_no: int | None) -> DataFrame:
         """Place the stored pages that the ledger lacks. A number speaks only for those that came with it."""
         waiting = self._pages.read(before.dates).select(*PAGE).join(before.entries, "capture_id", "anti")

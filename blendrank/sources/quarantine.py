@@ -54,7 +54,7 @@ class Quarantine:
         """
         concurrently(kept.sparkSession, lambda: self.store(dates), lambda: write(kept))
 
-    def store(self, dates: Dates | None = None) -> None:
+    def store(self, dates: Dates | None = None, origin: str = "rows") -> None:
         """Store what was gathered. A run that always names its ``dates`` keeps its records of the other dates."""
         refused, self._refused = self._refused, []
         if not refused:
@@ -63,7 +63,7 @@ class Quarantine:
         if dates is None:
             VersionedTable(records.sparkSession, self._folder, SCHEMA).publish(records)
         else:
-            self.by_date(records.sparkSession).replace(records, dates)
+            self.by_date(records.sparkSession).replace(records, dates, origin)
 
     def store_new(self, dates: Dates) -> None:
         """Add what was gathered to the records of its ``dates``, for a stream. Equal records are kept once."""

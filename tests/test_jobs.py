@@ -16,6 +16,7 @@ from blendrank.queries import sql
 from blendrank.queries.catalog import QUERIES
 from blendrank.queries.dashboard import FEATURED_PLAYER
 from blendrank.sources.history import History
+from blendrank.sources.quarantine import Quarantine
 from blendrank.sources.saved_pages import write_saved_pages
 from blendrank.sources.tables import Tables
 from blendrank.sources.warehouse import HISTORY_TABLES, Warehouse
@@ -58,6 +59,15 @@ def test_a_run_that_dies_between_its_writes_goes_on_without_doubling(spark, tmp_
     assert_rows(warehouse.refused().groupBy("reason").count(), [("no player", 2), ("adp is not a number", 2)])
 
 
+def test_a_run_that_stores_its_rows_but_not_its_quarantine_makes_up_for_it(spark, warehouse, monkeypatch):
+    captures = b.frame(spark, pages_of(1)[2:], schemas.PAGE_CAPTURES)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Quarantine, "store", lambda *_: 1 / 0)
+        ingest(captures, warehouse)
+    ingest(captures, warehouse)
+    assert (warehouse.adp.read().count(), warehouse.refused().count()) == (49, 1)
+
+
 def test_chosen_dates_are_loaded_from_html_files_and_can_be_replaced(spark, tmp_path, warehouse):
     root = str(tmp_path / "pages")
     write_saved_pages(b.frame(spark, pages_of(1)[:2] + pages_of(2)[1:2], schemas.PAGE_CAPTURES), root)
