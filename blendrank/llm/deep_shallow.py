@@ -19,7 +19,7 @@ KEY_BYTES = 8
 SHALLOW_BYTES = 32
 
 # A larger group stays with quicksort until it has fallen apart, as a trie takes its suffixes one after the other.
-MAX_TRIE_SUFFIXES = 48
+MAX_TRIE_SUFFIXES = 64
 
 _BYTES_PER_COMPARISON = 1 << 19
 
@@ -97,7 +97,8 @@ class _BlindTries:
         """Add one suffix to each of several tries. One that equals a leaf in all its bytes shares that leaf."""
         unbounded = np.full(len(suffixes), 8 * self._depth)
         # The leaf that a blind descent reaches has the longest common prefix with the suffix.
-        bits = self._first_differing_bits(suffixes, ~self._links[self._descend(suffixes, unbounded)])
+        leaves = ~self._links[self._descend(suffixes, unbounded)]
+        bits = first_differing_bits(self._data, self._starts[suffixes], self._starts[leaves], self._depth)
         suffixes, bits = suffixes[bits < unbounded], bits[bits < unbounded]
         above = self._descend(suffixes, bits)
         self._bits[suffixes] = bits
@@ -124,14 +125,15 @@ class _BlindTries:
     def _bit(self, suffixes: np.ndarray, bits: np.ndarray) -> np.ndarray:
         return self._data[self._starts[suffixes] + (bits >> 3)] >> (7 - (bits & 7)) & 1
 
-    def _first_differing_bits(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """The number of the first bit in which each two suffixes differ, or ``8 * depth`` if there is none."""
-        prefixes = sliding_window_view(self._data, self._depth)
-        bits, step = np.empty(len(ones), np.int64), max(1, _BYTES_PER_COMPARISON // self._depth)
-        for first in range(0, len(ones), step):
-            pairs = slice(first, first + step)
-            differences = prefixes[self._starts[ones[pairs]]] ^ prefixes[self._starts[others[pairs]]]
-            place = (differences != 0).argmax(axis=1)
-            difference = differences[np.arange(len(place)), place]
-            bits[pairs] = np.where(difference, 8 * place + 8 - np.frexp(difference)[1], 8 * self._depth)
-        return bits
+
+def first_differing_bits(data: np.ndarray, ones: np.ndarray, others: np.ndarray, depth: int) -> np.ndarray:
+    """The first bit in which the suffixes at each two starts differ, or ``8 * depth`` if there is none."""
+    prefixes = sliding_window_view(data, depth)
+    bits, step = np.empty(len(ones), np.int64), max(1, _BYTES_PER_COMPARISON // depth)
+    for first in range(0, len(ones), step):
+        pairs = slice(first, first + step)
+        differences = prefixes[ones[pairs]] ^ prefixes[others[pairs]]
+        place = (differences != 0).argmax(axis=1)
+        difference = differences[np.arange(len(place)), place]
+        bits[pairs] = np.where(difference, 8 * place + 8 - np.frexp(difference)[1], 8 * depth)
+    return bits

@@ -10,10 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blendrank.operators.partitions import full_parallelism, salt
-from blendrank.sources.scratch import materialize, short_lived_shuffles, short_lived_tables
+from blendrank.sources.files import OwnFolder
+from blendrank.sources.scratch import materialize, shared_folder, short_lived_shuffles, short_lived_tables
 
 Total = tuple[Callable[[str], Column], str]
 
+_RARE_ROWS = 32
+_MAX_COMMON_KEYS = 20_000
+
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now into a table in the shared folder, and free the shuffles that led to it."""
@@ -29,6 +33,21 @@ def workspace() -> Iterator[Callable[[DataFrame], DataFrame]]:
         yield partial(outside.run, stage)
 
 
+def in_stages(rows: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply one step after the other, and write each result as a table. It is dropped once the next is written."""
+    spark, previous = rows.sparkSession, None
+    for step in steps:
+        folder = OwnFolder(spark, shared_folder(spark), "step")
+        with short_lived_tables(), short_lived_shuffles(spark):
+            result = step(rows)
+            result.write.parquet(folder.path, compression="zstd")
+        folder.remove_at_exit()
+        if previous:
+            previous.remove()
+        rows, previous = spark.read.schema(result.schema).parquet(folder.path), folder
+    return rows
+
+
 def utf8(text: Column | str) -> Column:
     """The bytes of a text; none for null."""
     return F.coalesce(text, F.lit("")).cast("binary")
@@ -49,7 +68,18 @@ def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: Total
     salted = rows.withColumn("_salt", salt(rows.sparkSession, spread_by))
     parts = salted.groupBy(key, "_salt").agg(*(merge(column).alias(name) for name, (merge, column) in totals.items()))
     merged = parts.withColumns({name: merge(name).over(Window.partitionBy(key)) for name, (merge, _) in totals.items()})
-    return salted.join(merged, [key, "_salt"]).drop("_salt")
+    # The totals grow with the table, so they are never broadcast.
+    return salted.join(merged.hint("merge"), [key, "_salt"]).drop("_salt")
+
+
+def join_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+    """Join rows to one row of ``totals`` per key, which counts them in ``n_rows``.
+
+    A bounded number of the commonest keys is broadcast, so their rows stay put. No other key can skew the shuffle.
+    """
+    common = totals.where(f"n_rows > {_RARE_ROWS}").orderBy(F.desc("n_rows"), key).limit(_MAX_COMMON_KEYS)
+    rare = rows.join(F.broadcast(common), key, "anti")
+    return rows.join(F.broadcast(common), key).union(rare.join(totals.hint("merge"), key))
 
 
 def merge_runs(runs: DataFrame, *by: str) -> DataFrame:

@@ -15,11 +15,11 @@ from blendrank.llm.quality_classifier import score_documents
 from blendrank.llm.quality_rules import LINE_RULES, clean_by_lines
 from blendrank.llm.sharding import assign_shards
 from blendrank.llm.simhash import near_duplicate_groups
-from blendrank.llm.suffix_dedup import remove_repeats
+from blendrank.llm.suffix_dedup import MIN_WORDS, remove_repeats
 from blendrank.llm.token_shards import read_token_shards, write_token_shards
 from blendrank.llm.tokens import Vocabulary
 from blendrank.llm.toxicity import score_toxicity
-from blendrank.llm.url_filter import SiteRule, judge_urls
+from blendrank.llm.url_filter import BLOCKLIST, SiteRule, judge_urls, read_rules
 from blendrank.llm.warc_reader import read_archives
 from blendrank.llm.warc_writer import write_archives
 from blendrank.operators.partitions import spread
@@ -82,9 +82,10 @@ def training_order(
     return read_token_shards(spark, output).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
-def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each page is allowed: by the site rules, and where none fits by the wildcard blocklist."""
-    return judge_urls(read_table(spark, sf_dir, "pages"), SITE_RULES).drop("pattern")
+def url_verdicts(spark: SparkSession, sf_dir: str, rules_file: str | None = None) -> DataFrame:
+    """Whether each page is allowed: by the site rules, and where none fits by a file of wildcard rules."""
+    wildcards = read_rules(rules_file) if rules_file else BLOCKLIST
+    return judge_urls(read_table(spark, sf_dir, "pages"), SITE_RULES, wildcards).drop("pattern")
 
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -94,13 +95,19 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeat_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What every document loses to strings of 400 bytes that occur twice, and a digest of what it keeps."""
-    return remove_repeats(_documents(spark, sf_dir)).selectExpr(
+    """What every document loses to strings of 400 bytes that occur twice, and a digest of what it keeps.
+
+    Fifty words can take fewer bytes than that. So the last two columns go further: whether a passage of 400 bytes or 50
+    words is ``duplicated``, and the ``text`` without any such.
+    """
+    return remove_repeats(_documents(spark, sf_dir), min_words=MIN_WORDS).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - octet_length(kept) AS n_removed",
         "BIGINT(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "size(passages) > 0 AS duplicated",
+        "text",
     )
 
 
@@ -120,7 +127,11 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def hilbert_shards(spark: SparkSession, sf_dir: str, n_shards: int = 40) -> DataFrame:
-    """Every document's place in shards of equal row counts that cluster language, source and size."""
+    """Every document's place in shards of equal row counts that cluster language, source and size.
+
+    Equal texts have the same size and checksum, but are not kept together: each goes where its language and source put
+    it, and equal counts come first.
+    """
     described = read_table(spark, sf_dir, "documents").select(
         "doc_id",
         "lang",

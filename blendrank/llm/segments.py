@@ -1,9 +1,9 @@
 """Deal the suffixes of texts into buckets such that those with a long common prefix always share one.
 
-A window is the first ``length`` bytes of a suffix. Its anchor is that one of its first ``reach`` places whose next
-eight bytes have the least hash, and its seed is the ``length - reach + 1`` bytes from there. The seed depends on the
-window's bytes alone, and its hash names the bucket. Neighbouring windows mostly have the same anchor (Schleimer,
-Wilkerson and Aiken, "Winnowing", 2003), so about ``reach / 2`` suffixes travel as one segment.
+The shortest of a suffix's :mod:`~blendrank.llm.windows` has a seed, a shorter string inside it. The seed starts at the
+anchor: of the places that leave room for it, the one whose next eight bytes have the least hash. So it depends on the
+window's bytes alone, and its hash names the bucket. Neighbouring suffixes mostly have the same anchor (Schleimer,
+Wilkerson and Aiken, "Winnowing", 2003), and travel together as one segment.
 """
 
 from collections.abc import Iterator
@@ -11,75 +11,102 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from blendrank.llm.arrays import bounded_batches, bytes_and_offsets
+from blendrank.llm.arrays import bounded_batches, bytes_and_offsets, ranges
+from blendrank.llm.windows import Length
 
 _BATCH_BYTES = 1 << 20
-_WINDOWS_PER_STEP = 1 << 16
+_STARTS_PER_STEP = 1 << 15
 _PLACE_BITS = np.uint64((1 << 32) - 1)
 
 # The odd number next to 2 ** 64 divided by the golden ratio, as in Fibonacci hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def cut_into_segments(texts: DataFrame, length: int, reach: int) -> DataFrame:
-    """For rows of ``key`` and ``bytes``, a row per segment, without its bytes.
+def cut_into_segments(texts: DataFrame, length: Length, seed: Length | None, full_depth: bool = False) -> DataFrame:
+    """For the first ``n_starts`` suffixes of rows of ``key`` and ``bytes``, a row per segment, without its bytes.
 
-    The columns are ``key``, the ``first`` of its ``n_windows``, how many ``copies`` of it follow one another as they do
-    in periodic text, the place of the ``anchor`` in it, its ``bucket`` and a 128-bit ``digest`` of its bytes. Texts
-    under ``length`` bytes have no segment.
+    A segment has ``n_starts`` suffixes from ``first`` on. Its ``n_bytes`` hold all their windows or, with
+    ``full_depth``, as much of each as a window can have. Without a ``seed``, each window is a segment by itself. The
+    other columns are ``key``, the place of the ``anchor`` in it, its ``bucket`` and a 128-bit ``digest``. Equal
+    segments that follow it, as in periodic text, have no rows. They run from ``echo_first`` to ``echo_end``.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "bytes", _BATCH_BYTES):
-            owners, columns = _segments(*bytes_and_offsets(batch["bytes"]), length, reach)
-            yield pa.record_batch({"key": batch["key"].take(owners), **columns})
-
-    columns = "first INT, n_windows INT, copies INT, anchor INT, bucket BIGINT, digest BINARY"
-    long_enough = texts.where(F.octet_length("bytes") >= length)
-    return long_enough.mapInArrow(cut, f"key {dict(texts.dtypes)['key']}, {columns}")
-
-
-def _segments(data: np.ndarray, offsets: np.ndarray, length: int, reach: int) -> tuple[np.ndarray, dict]:
-    changes, anchors = map(np.concatenate, zip(*_anchor_changes(data, len(data) - length + 1, reach)))
-    last_ends = offsets[1:] - length + 1
-    cuts = np.unique(np.concatenate([changes, offsets[:-1], last_ends]))
-    owners = np.searchsorted(offsets, cuts[:-1], "right") - 1
-    within_text = cuts[:-1] < last_ends[owners]
-    owners, firsts, ends = owners[within_text], cuts[:-1][within_text], cuts[1:][within_text]
-
-    view = memoryview(data)
-    stretches = zip(firsts.tolist(), (ends + length - 1).tolist())
-    digests = np.fromiter((xxh3_128_digest(view[first:end]) for first, end in stretches), "V16", len(firsts))
+            if runs := list(_runs_by_step(batch, length, seed, full_depth)):
+                owners, columns = _segments(*bytes_and_offsets(batch["bytes"]), _united(np.hstack(runs)))
+                yield pa.record_batch({"key": batch["key"].take(owners), **columns})
+
+    places = "first INT, n_starts INT, n_bytes INT, anchor INT, echo_first INT, echo_end INT"
+    return texts.mapInArrow(cut, f"key {dict(texts.dtypes)['key']}, {places}, bucket BIGINT, digest BINARY")
+
+
+def _own_windows(
+    texts: pa.RecordBatch, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Of the windows of texts that lie end to end, those that lie in one text and start among its ``n_starts``."""
+    firsts = np.searchsorted(starts, offsets[:-1])
+    stops = np.searchsorted(starts, offsets[:-1] + texts["n_starts"].to_numpy())
+    chosen = ranges(firsts, np.maximum(np.minimum(stops, np.searchsorted(ends, offsets[1:], "right")) - firsts, 0))
+    return starts[chosen], ends[chosen]
+
+
+def _runs_by_step(texts: pa.RecordBatch, length: Length, seed: Length | None, full_depth: bool) -> Iterator[np.ndarray]:
+    """Runs of suffixes with the same seed: the seed's start and end, the first and the last start, and their end."""
+    data, offsets = bytes_and_offsets(texts["bytes"])
+    for shift in range(0, len(data), _STARTS_PER_STEP):
+        stretch = data[shift : shift + _STARTS_PER_STEP + length.n_bytes]
+        shortest = length.ends(stretch)
+        starts, ends = length.windows(stretch) if seed is None else (np.arange(len(stretch)), shortest)
+        in_step = slice(np.searchsorted(starts, _STARTS_PER_STEP))
+        starts, ends = _own_windows(texts, offsets - shift, starts[in_step], ends[in_step])
+        if len(starts) and seed is None:
+            yield shift + np.array([starts, ends, starts, starts, ends])
+        elif len(starts):
+            anchors = _least_hashes(stretch, starts, seed.starts(stretch)[ends - 1])
+            heads = np.flatnonzero(np.diff(anchors, prepend=-1))
+            anchors, lasts = anchors[heads], np.maximum.reduceat(starts, heads)
+            ends = lasts + length.n_bytes if full_depth else np.maximum(shortest[lasts], shortest[lasts + 1] - 1)
+            yield shift + np.array([anchors, seed.ends(stretch)[anchors], starts[heads], lasts, ends])
+
+
+def _least_hashes(data: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    """For each range of places, the first with the least hash. Two ranges of the same power of two cover any."""
+    hashes = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)) * _MULTIPLIER
+    least = hashes & ~_PLACE_BITS | np.arange(len(hashes), dtype=np.uint64)
+    sizes, found, width = lasts - firsts + 1, np.empty(len(firsts), np.uint64), 1
+    smallest, largest = sizes.min(), sizes.max()
+    while width <= largest:
+        if 2 * width > smallest:
+            fitting = slice(None) if width <= smallest else np.flatnonzero(sizes >= width)
+            found[fitting] = np.minimum(least[firsts[fitting]], least[lasts[fitting] - (width - 1)])
+        least, width = np.minimum(least[:-width], least[width:]), 2 * width
+    return (found & _PLACE_BITS).view(np.int64)
+
+
+def _united(runs: np.ndarray) -> np.ndarray:
+    """Join the runs that the end of a step has cut in two."""
+    heads = np.flatnonzero(np.diff(runs[:2], prepend=-1).any(axis=0))
+    return np.vstack([runs[:3, heads], runs[3:, np.append(heads[1:], runs.shape[1]) - 1]])
+
+
+def _segments(data: np.ndarray, offsets: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, dict]:
+    anchors, seed_ends, firsts, lasts, ends = runs
+    owners, n_starts, view = np.searchsorted(offsets, firsts, "right") - 1, lasts - firsts + 1, memoryview(data)
+    ends = np.minimum(ends, offsets[owners + 1])
+    stretches = zip(firsts.tolist(), ends.tolist(), n_starts.tolist())
+    digests = np.fromiter((xxh3_128_digest(view[first:end], n) for first, end, n in stretches), "V16", len(firsts))
     heads = np.flatnonzero(np.append(True, (digests[1:] != digests[:-1]) | (owners[1:] != owners[:-1])))
-    anchors = anchors[np.searchsorted(changes, firsts[heads], "right") - 1]
-    seeds = (view[anchor : anchor + length - reach + 1] for anchor in anchors.tolist())
+    tails = np.append(heads[1:], len(firsts)) - 1
+    places = {"first": firsts - offsets[owners], "n_starts": n_starts, "n_bytes": ends - firsts}
+    places = {name: values[heads] for name, values in (places | {"anchor": anchors - firsts}).items()}
+    echo = {"echo_first": firsts[np.minimum(heads + 1, tails)], "echo_end": ends[tails]}
+    echo = {name: np.ma.array(values - offsets[owners[heads]], mask=heads == tails) for name, values in echo.items()}
+    seeds = (view[anchor:end] for anchor, end in zip(anchors[heads].tolist(), seed_ends[heads].tolist()))
     return owners[heads], {
-        "first": (firsts - offsets[owners])[heads].astype(np.int32),
-        "n_windows": (ends - firsts)[heads].astype(np.int32),
-        "copies": np.diff(heads, append=len(firsts)).astype(np.int32),
-        "anchor": (anchors - firsts[heads]).astype(np.int32),
+        **{name: values.astype(np.int32) for name, values in (places | echo).items()},
         "bucket": np.fromiter(map(xxh3_64_intdigest, seeds), np.uint64).view(np.int64),
         "digest": pa.array(digests[heads].tolist(), pa.binary()),
     }
-
-
-def _anchor_changes(data: np.ndarray, n_windows: int, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The windows whose anchor is not that of the window before, and their anchors. Of equal hashes the first wins."""
-    words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    previous = -1
-    for first in range(0, n_windows, _WINDOWS_PER_STEP):
-        count = min(_WINDOWS_PER_STEP, n_windows - first)
-        hashes = words[first : first + count + reach - 1] * _MULTIPLIER
-        ranked = hashes & ~_PLACE_BITS | np.arange(len(hashes), dtype=np.uint64)
-        # Any run of reach places is the end of one block and the start of the next.
-        blocks = np.pad(ranked, (0, -len(ranked) % reach), "edge").reshape(-1, reach)
-        to_block_end = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-        from_block_start = np.minimum.accumulate(blocks, axis=1).ravel()
-        least = np.minimum(to_block_end[:count], from_block_start[reach - 1 :][:count])
-        anchors = first + (least & _PLACE_BITS).view(np.int64)
-        changes = np.flatnonzero(np.diff(anchors, prepend=previous))
-        yield first + changes, anchors[changes]
-        previous = anchors[-1]

@@ -1,43 +1,90 @@
-"""Remove every long string that occurs twice, found by sorting suffixes.
+"""Remove long strings that occur twice, found by sorting suffixes.
 
-After Lee et al., "Deduplicating Training Data Makes Language Models Better" (2022). A string of ``min_length`` bytes
-repeats just where two neighbours in the suffix array agree that far. The array is never built as a whole:
+After Lee et al., "Deduplicating Training Data Makes Language Models Better" (2022). A long string repeats just where
+two neighbours in the suffix array agree that far. The array is never built as a whole:
 
 1. :mod:`blendrank.llm.segments` deals all suffixes into buckets that keep such neighbours together. Only hashes and
-   places are shuffled for this, about one row per 130 bytes.
-2. A segment that is alone in its bucket repeats nowhere. Equal segments repeat throughout, and one stands in for all,
-   so that a passage costs the same however many documents hold it.
-3. The remaining segments fetch their bytes, and :mod:`blendrank.llm.deep_shallow` sorts each bucket's suffixes.
-4. A bucket that is too large for a task goes through the same steps again, with longer seeds. At the last level the
-   seed is the whole string, which leaves nothing to crowd a bucket.
+   places are shuffled for this, about one row per 100 bytes. A segment that is alone in its bucket repeats nowhere.
+2. The others fetch their bytes. :mod:`blendrank.llm.deep_shallow` sorts each bucket's suffixes, and
+   :mod:`blendrank.llm.matches` reads the repeats from their order.
+3. Only in a bucket that is too large for a task does one of several equal segments stand in for all, so that a passage
+   costs no more for being in a million documents.
+4. A bucket that is still too large goes through the same steps again, with longer seeds. At the last level the seed is
+   the whole string, which leaves nothing to crowd a bucket.
+
+The texts are shuffled once, to meet their segments. Only those that met any move again, to meet their repeats.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blendrank.functions.quoting import quoted
-from blendrank.llm.arrays import bounded_slices, bytes_and_offsets, ranges, starts_of
-from blendrank.llm.deep_shallow import suffix_ranks
-from blendrank.llm.frames import document_key, merge_runs, stage, utf8, with_group_totals, workspace
+from blendrank.llm.arrays import bounded_slices, starts_of
+from blendrank.llm.frames import document_key, join_totals, merge_runs, stage, utf8, workspace
+from blendrank.llm.matches import long_matches
 from blendrank.llm.segments import cut_into_segments
-from blendrank.operators.partitions import fan_out
+from blendrank.llm.windows import Length
+from blendrank.operators.columns import stamp
+from blendrank.operators.partitions import Crowds, fan_out
+from blendrank.sources.scratch import short_lived_shuffles
 
 MIN_LENGTH = 400
-MAX_BUCKET_BYTES = 250_000
+MIN_WORDS = 50
+MAX_BUCKET_BYTES = 50_000
 
-# Below this length, a seed would be shorter than the bytes that choose its anchor.
-_LEAST_LENGTH = 24
-_SUFFIXES_PER_SORT = 100_000
+# Below these, a seed would be shorter than the bytes that choose its anchor.
+_LEAST_LENGTH, _LEAST_WORDS = 24, 15
 
-Spans = Iterable[tuple[int, int]]
+# The share of a window that its seed takes at each level but the last.
+_SEED_SHARES = (1 / 3, 23 / 24)
+
+_BYTES_PER_SORT = 4_000_000
+_SEGMENT = ("first", "n_starts", "n_bytes", "anchor", "bucket")
+
+
+@dataclass(frozen=True)
+class _Search:
+    """A search for the long strings that occur elsewhere too or, with ``spare_first``, earlier too.
+
+    With ``full_depth``, it also tells which repeats are long by their bytes alone.
+    """
+
+    length: Length
+    max_bucket_bytes: int
+    spare_first: bool = False
+    full_depth: bool = False
+
+    def __post_init__(self):
+        if self.length.n_bytes < _LEAST_LENGTH or (self.length.n_words or _LEAST_WORDS) < _LEAST_WORDS:
+            raise ValueError(f"repeats must be at least {_LEAST_LENGTH} bytes and {_LEAST_WORDS} words long")
+
+    def seed(self, level: int) -> Length | None:
+        return self.length.scaled(_SEED_SHARES[level]) if level < len(_SEED_SHARES) else None
+
+    @property
+    def parts(self) -> list[Self]:
+        """The searches for one length each that make up this one."""
+        lengths = [self.length, Length(self.length.n_bytes)] if self.full_depth else [self.length]
+        return [replace(self, length=length, full_depth=False) for length in dict.fromkeys(lengths)]
+
+    @property
+    def max_segments(self) -> int:
+        """How many segments a bucket may have. None is as long as two windows."""
+        return max(1, self.max_bucket_bytes // (2 * self.length.n_bytes))
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = MIN_LENGTH, max_bucket_bytes: int = MAX_BUCKET_BYTES
+    docs: DataFrame,
+    min_length: int = MIN_LENGTH,
+    min_words: int | None = None,
+    max_bucket_bytes: int = MAX_BUCKET_BYTES,
 ) -> DataFrame:
     """Per row: ``doc_id``, its ``n_bytes`` in UTF-8, the removed ``spans`` (``first``, ``end``) and the ``kept`` bytes.
 
@@ -45,132 +92,151 @@ def remove_repeats(
     repeated one included, or in the same text, overlapping or not. Every occurrence goes. Strings never cross texts and
     are judged on the input alone. A null text is empty, and one under ``min_length`` bytes stays as it is. Texts are
     read whole, null ids are kept, other columns are ignored, and no rows give no rows.
+
+    The same search gives the ``passages`` that repeat, which may also be shorter strings if they have ``min_words``,
+    and the ``text`` that is left without these and without any character that lost a byte.
     """
-    spans = _repeated_spans(docs, min_length, max_bucket_bytes)
-    marked = _texts(docs).join(spans, "key", "left").withColumn("spans", F.coalesce("spans", F.array()))
-    kept = _outside(F.col("bytes"), F.col("spans"), _bytes_between).alias("kept")
-    return marked.select("key.doc_id", F.octet_length("bytes").cast("long").alias("n_bytes"), "spans", kept)
+    search = _Search(Length(min_length, min_words), max_bucket_bytes, full_depth=True)
+    cut = _without_repeats(docs.select("doc_id", "text"), search)
+    n_bytes = F.octet_length(utf8("row.text")).cast("long").alias("n_bytes")
+    return cut.select("row.doc_id", n_bytes, "spans", "kept", "passages", F.coalesce("text", F.lit("")).alias("text"))
 
 
 def drop_repeated_passages(
-    docs: DataFrame, min_length: int = MIN_LENGTH, min_words: int = 50, search_length: int = 200
+    docs: DataFrame,
+    min_length: int = MIN_LENGTH,
+    min_words: int | None = MIN_WORDS,
+    spare_first: bool = False,
+    max_bucket_bytes: int = MAX_BUCKET_BYTES,
 ) -> DataFrame:
     """The rows with all their columns, and with the long passages that repeat cut out of their ``text``.
 
-    Passages are the spans that :func:`remove_repeats` finds at ``search_length``. One is long if it has ``min_length``
-    bytes or, as may take fewer, ``min_words`` words. A character that loses a byte goes whole, and so does a row that
-    loses all its text. Untouched texts, null and empty ones included, stay exactly as they are.
-    """
-
-    def without_long_spans(text: bytes, spans: Spans) -> Iterator[bytes]:
-        long = [(a, b) for a, b in spans if b - a >= min_length or len(text[a:b].split()) >= min_words]
-        return (piece.decode(errors="ignore").encode() for piece in _bytes_between(text, long))
+    As in :func:`remove_repeats`, a passage is long if it has ``min_length`` bytes or, in however few, ``min_words``.
+    Each repeat is judged by its own length, so short ones that touch stay. With ``spare_first``, a passage is cut only
+    where it occurred before, in the order of ids, nulls first, and places. Rows of the same id and text then count as
+    one.
 
-    spans = _repeated_spans(docs, min(search_length, min_length), MAX_BUCKET_BYTES)
-    rows = docs.select(document_key(docs).alias("key"), F.struct("*").alias("row")).join(spans, "key", "left")
-    touched = F.when(F.col("spans").isNotNull(), utf8("row.text"))
-    cut = rows.withColumn("kept", _outside(touched, F.col("spans"), without_long_spans).cast("string"))
-    columns = {name: F.col(f"row.{quoted(name)}") for name in docs.columns} | {"text": F.coalesce("kept", "row.text")}
-    return cut.where("kept IS DISTINCT FROM ''").select(*(column.alias(name) for name, column in columns.items()))
+    A row that loses all its text goes. Untouched texts, null and empty ones included, stay exactly as they are.
+    """
+    cut = _without_repeats(docs, _Search(Length(min_length, min_words), max_bucket_bytes, spare_first))
+    columns = {name: F.col(f"row.{quoted(name)}") for name in docs.columns} | {"text": F.col("text")}
+    return cut.where("size(passages) = 0 OR text != ''").select(*(columns[name].alias(name) for name in columns))
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(document_key(docs).alias("key"), utf8("text").alias("bytes"))
+def _without_repeats(docs: DataFrame, search: _Search) -> DataFrame:
+    """Each whole ``row`` with the columns ``spans``, ``passages``, ``kept`` and ``text`` of :func:`remove_repeats`."""
 
+    def gathered(condition: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.expr(condition), F.struct("first", "end"))))
 
-def _repeated_spans(docs: DataFrame, length: int, max_bucket_bytes: int) -> DataFrame:
-    """A staged row for each ``key`` that has repeats, with its maximal ``spans`` in order."""
-    if length < _LEAST_LENGTH:
-        raise ValueError(f"repeats must be at least {_LEAST_LENGTH} bytes long")
+    rows = docs.select(document_key(docs).alias("key"), F.struct("*").alias("row"))
+    content = utf8("row.text").alias("bytes")
     with workspace() as keep:
-        windows = _repeated_windows(_texts(docs), length, [2 * length // 3, length // 24, 1], max_bucket_bytes)
-        spans = merge_runs(windows.withColumn("end", F.col("first") + F.col("n_windows") + (length - 1)), "key")
-        by_text = keep(spans.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("first", "end"))).alias("spans")))
+        suspects = _suspects(rows.select("key", content, F.octet_length(content).alias("n_starts")), search)
+        met = keep(_with_wanted(rows, suspects))
+        repeats = _repeats(suspects, met.select("key", content, "wanted"), search)
+        kinds = F.expr(f"explode(if(by_bytes AND {search.full_depth}, array(false, true), array(false)))")
+        merged = merge_runs(repeats.repartition("key").withColumn("is_span", kinds), "key", "is_span").groupBy("key")
+        found = keep(merged.agg(gathered("is_span").alias("spans"), gathered("NOT is_span").alias("passages")))
     # The spans grow with the corpus, and their compressed size is no bound on what a broadcast would take.
-    return by_text.hint("merge")
-
-
-def _repeated_windows(texts: DataFrame, length: int, reaches: Sequence[int], max_bucket_bytes: int) -> DataFrame:
-    """Runs of ``n_windows`` places, from ``first`` in the text of ``key``, at which a repeated string starts."""
-    reach, *finer = reaches
-    counted = _shared_segments(texts, length, reach)
-    copied = counted.where("n_equal > 1").selectExpr("key", "first", "n_windows * copies AS n_windows")
-
-    contested = counted.where("segment = proxy AND n_in_bucket > n_equal")
-    if contested.isEmpty():
-        return copied
-    fetched = stage(_with_bytes(contested, texts, length))
-    is_crowded = (F.col("bucket_bytes") > max_bucket_bytes) & F.lit(bool(finer))
-    found = copied.unionByName(_sorted_repeats(fetched.where(~is_crowded), length))
-    crowded = fetched.where(is_crowded)
-    if crowded.isEmpty():
-        return found
-    inner = _repeated_windows(crowded.selectExpr("segment AS key", "bytes"), length, finer, max_bucket_bytes)
-    placed = inner.toDF("segment", "shift", "n_windows").join(crowded.select("segment", "key", "first"), "segment")
-    return found.unionByName(placed.selectExpr("key", "first + shift AS first", "n_windows"))
+    touched = met.where("wanted IS NOT NULL").join(found.hint("merge"), "key", "left")
+    cut = touched.selectExpr("row", *(f"coalesce({name}, array()) AS {name}" for name in ("spans", "passages")))
+    kept, text = _outside(content, "spans", bytes), _outside(content, "passages", _whole_characters).cast("string")
+    untouched = met.where("wanted IS NULL").select("row", F.array(), F.array(), content, "row.text")
+    return cut.withColumns({"kept": kept, "text": text}).union(untouched)
 
 
-def _shared_segments(texts: DataFrame, length: int, reach: int) -> DataFrame:
-    """The segments that are not alone in their buckets, with the buckets' sizes and the ``proxy`` of ``n_equal`` ones.
+def _suspects(texts: DataFrame, search: _Search, level: int = 0) -> DataFrame:
+    """The segments that may hold a repeat. Their ``fate`` is to be ``cut`` whole, to ``sort`` or to ``split`` again.
 
     The far larger table of all segments is dropped again before any text is shuffled.
     """
-    with workspace() as keep:
-        segments = cut_into_segments(texts, length, reach).withColumn("segment", F.monotonically_increasing_id())
-        in_buckets = with_group_totals(
-            stage(segments), "bucket", "segment", n_in_bucket=(F.sum, "copies"), n_suffixes=(F.sum, "n_windows")
-        )
-        shared = stage(in_buckets.where("n_in_bucket > 1"))
-        counted = with_group_totals(shared, "digest", "segment", n_equal=(F.sum, "copies"), proxy=(F.min, "segment"))
-        bucket_bytes = F.col("n_suffixes") + (length - 1) * F.col("n_in_bucket")
-        return keep(counted.withColumn("bucket_bytes", bucket_bytes).drop("digest", "n_suffixes"))
-
-
-def _with_bytes(segments: DataFrame, texts: DataFrame, length: int) -> DataFrame:
-    """Send the segments to their texts, one row per text, and cut out their ``bytes``."""
+    seed = search.seed(level)
+    with workspace() as keep, short_lived_shuffles(texts.sparkSession):
+        segments = crowded = stage(cut_into_segments(texts, search.length, seed, search.full_depth))
+        first = "echo_first" if search.spare_first else "first"
+        echoes = segments.where("echo_end IS NOT NULL")
+        found = [echoes.selectExpr("key", f"{first} AS first", f"echo_end - {first} AS n_bytes", "'cut' AS fate")]
+        if seed is not None:
+            crowds = Crowds.by_hash(segments, F.col("bucket"), search.max_segments)
+            ordinary, crowded = crowds.split(segments)
+            counted = ordinary.select("key", *_SEGMENT, F.count("*").over(Window.partitionBy("bucket")).alias("size"))
+            found.append(stamp(counted.where("size > 1").drop("size"), fate="sort", is_proxy=False))
+        if seed is None or crowds:
+            found.append(_thinned_out(crowded, search))
+        return keep(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found))
+
+
+def _thinned_out(crowded: DataFrame, search: _Search) -> DataFrame:
+    """:func:`_suspects` for crowded buckets. Equal segments repeat throughout, and the first ``is_proxy`` for all."""
+    segments = stage(crowded).select(F.struct("key", *_SEGMENT).alias("segment"), "digest")
+    kinds = stage(segments.groupBy("digest").agg(F.count("*").alias("n_rows"), F.min("segment").alias("proxy")))
+    copies = join_totals(segments, kinds.where("n_rows > 1"), "digest")
+    copies = copies.where("segment > proxy") if search.spare_first else copies
+    proxies = kinds.select("proxy.*")
+    sizes = proxies.groupBy("bucket").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
+    fate = f"if(n_rows > {search.max_segments}, 'split', 'sort') AS fate"
+    rivals = join_totals(proxies, sizes, "bucket").selectExpr("key", *_SEGMENT, fate)
+    return stamp(rivals.union(copies.selectExpr("segment.*", "'cut'")), is_proxy=True)
+
+
+def _with_wanted(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Add the segments whose bytes are ``wanted`` of each text. That is null if it has no suspect at all."""
+    wanted = F.collect_set(F.when(F.col("fate") != "cut", F.struct(*_SEGMENT, "fate", "is_proxy")))
+    return texts.join(suspects.groupBy("key").agg(wanted.alias("wanted")).hint("merge"), "key", "left")
+
+
+def _repeats(suspects: DataFrame, texts: DataFrame, search: _Search, level: int = 0) -> DataFrame:
+    """The overlapping spans (``first``, ``end``) that go from each ``key``, and whether they repeat ``by_bytes``."""
+    by_bytes = f"n_bytes >= {search.length.n_bytes} AND {search.full_depth or not search.length.n_words} AS by_bytes"
+    known = suspects.where("fate = 'cut'").selectExpr("key", "first", "first + n_bytes AS end", by_bytes)
+    if search.seed(level) is None:
+        return known
+    proxies = stage(_excerpts(texts, "wanted.is_proxy").distinct())
+    to_sort = _excerpts(texts, "NOT wanted.is_proxy").union(proxies.where("fate = 'sort'"))
+    found = known.union(_sorted_repeats(to_sort, search))
+    crowded = proxies.where("fate = 'split'").select(F.struct("key", "first").alias("key"), "bytes", "n_starts")
+
+    def search_again(part: _Search) -> DataFrame:
+        finer = _suspects(crowded, part, level + 1)
+        inner = _repeats(finer, _with_wanted(crowded, finer), part, level + 1)
+        return inner.selectExpr("key.key", "key.first + first", "key.first + end", "by_bytes")
+
+    return found if crowded.isEmpty() else reduce(DataFrame.union, map(search_again, search.parts), found)
+
+
+def _excerpts(texts: DataFrame, condition: str) -> DataFrame:
+    """The wanted segments for which a condition holds, with their ``bytes``."""
 
     @F.arrow_udf("array<binary>")
     def excerpts(contents: pa.Array, firsts: pa.Array, sizes: pa.Array) -> pa.Array:
         rows = zip((content.as_py() for content in contents), firsts.to_pylist(), sizes.to_pylist())
-        cut = [[text[first : first + size + length - 1] for first, size in zip(*places)] for text, *places in rows]
+        cut = [[text[first : first + size] for first, size in zip(*places)] for text, *places in rows]
         return pa.array(cut, pa.list_(pa.binary()))
 
-    wanted = F.collect_list(F.struct("segment", "bucket", "bucket_bytes", "first", "n_windows", "anchor"))
-    asked = texts.join(segments.groupBy("key").agg(wanted.alias("wanted")), "key")
-    answered = asked.select("key", "wanted", excerpts("bytes", "wanted.first", "wanted.n_windows").alias("bytes"))
+    asked = texts.withColumn("wanted", F.expr(f"filter(wanted, wanted -> {condition})")).where("size(wanted) > 0")
+    answered = asked.select("key", "wanted", excerpts("bytes", "wanted.first", "wanted.n_bytes").alias("bytes"))
     return answered.select("key", F.inline(F.arrays_zip("wanted", "bytes"))).select("key", "wanted.*", "bytes")
 
 
-def _sorted_repeats(segments: DataFrame, length: int) -> DataFrame:
-    """Sort the suffixes of each bucket, and return the runs of those that tie with a neighbour."""
+def _sorted_repeats(segments: DataFrame, search: _Search) -> DataFrame:
+    """Bring each bucket into one task, for its :func:`~blendrank.llm.matches.long_matches`."""
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for buckets in _whole_buckets(batches):
-            data, offsets = bytes_and_offsets(buckets["bytes"])
-            starts, group_sizes = _suffixes_by_seed(buckets, offsets, length)
-            ranks = suffix_ranks(data, starts, group_sizes, length)
-            repeated = np.sort(starts[np.bincount(ranks)[ranks] > 1])
-            heads = np.flatnonzero(np.diff(repeated, prepend=-2) > 1)
-            owners = np.searchsorted(offsets, repeated[heads], "right") - 1
-            firsts = buckets["first"].to_numpy()[owners] + repeated[heads] - offsets[owners]
-            runs = [firsts.astype(np.int32), np.diff(heads, append=len(repeated)).astype(np.int32)]
-            yield pa.record_batch([buckets["key"].take(owners), *runs], names=["key", "first", "n_windows"])
+            sizes = np.diff(_bucket_heads(buckets), append=len(buckets))
+            yield long_matches(buckets, sizes, search.length, search.spare_first)
 
-    dealt = fan_out(segments.drop("segment", "bucket_bytes"), "bucket")
-    return dealt.sortWithinPartitions("bucket").mapInArrow(sort, segments.select("key", "first", "n_windows").schema)
+    place = ["bucket", "key", "first"]
+    dealt = fan_out(segments.select("key", *_SEGMENT, "bytes"), "bucket")
+    dealt = dealt.dropDuplicates(place) if search.spare_first else dealt
+    columns = f"key {dict(segments.dtypes)['key']}, first INT, end INT, by_bytes BOOLEAN"
+    return dealt.sortWithinPartitions(*place).mapInArrow(sort, columns)
 
 
-def _opens_bucket(segments: pa.RecordBatch) -> np.ndarray:
+def _bucket_heads(segments: pa.RecordBatch) -> np.ndarray:
     buckets = segments["bucket"].to_numpy()
-    return np.append(True, buckets[1:] != buckets[:-1])
-
-
-def _suffixes_by_seed(segments: pa.RecordBatch, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The starts of all suffixes, in groups that have the same seed at the same distance, and the groups' sizes."""
-    sizes = segments["n_windows"].to_numpy().astype(np.int64)
-    groups = ranges(np.cumsum(_opens_bucket(segments)) * length - segments["anchor"].to_numpy(), sizes)
-    group_sizes = np.bincount(groups)
-    return ranges(offsets[:-1], sizes)[np.argsort(groups, kind="stable")], group_sizes[group_sizes > 0]
+    return np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1]))
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,32 +244,27 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     unfinished = []
     for batch in batches:
         segments = pa.concat_batches([*unfinished, batch])
-        heads = np.flatnonzero(_opens_bucket(segments))
-        n_suffixes = np.diff(starts_of(segments["n_windows"].to_numpy())[heads])
-        for buckets in bounded_slices(n_suffixes, _SUFFIXES_PER_SORT):
+        heads = _bucket_heads(segments)
+        for buckets in bounded_slices(np.diff(starts_of(segments["n_bytes"].to_numpy())[heads]), _BYTES_PER_SORT):
             yield segments[heads[buckets.start] : heads[buckets.stop]]
         unfinished = [segments[heads[-1] :]]
     yield from unfinished
 
 
-def _bytes_between(text: bytes, spans: Spans) -> Iterator[bytes]:
-    start = 0
-    for first, end in spans:
-        yield text[start:first]
-        start = end
-    yield text[start:]
+def _whole_characters(piece: bytes) -> bytes:
+    return piece.decode(errors="ignore").encode()
 
 
-def _outside(content: Column, spans: Column, pieces: Callable[[bytes, Spans], Iterator[bytes]]) -> Column:
-    """The ``pieces`` of ``content`` that its ordered ``spans`` leave, joined; null if either is null."""
+def _outside(content: Column, spans: str, tidy: Callable[[bytes], bytes]) -> Column:
+    """The pieces of ``content`` that a row's ordered ``spans`` leave, each tidied, and joined."""
 
-    def cut(text: bytes | None, firsts: list[int] | None, ends: list[int] | None) -> bytes | None:
-        return None if text is None or firsts is None else b"".join(pieces(text, zip(firsts, ends)))
+    def cut(text: pa.Scalar, firsts: list[int], ends: list[int]) -> bytes:
+        whole = text.as_py()
+        return b"".join(tidy(whole[start:stop]) for start, stop in zip([0, *ends], [*firsts, None])) if ends else whole
 
     @F.arrow_udf("binary")
     def remainder(contents: pa.Array, firsts: pa.Array, ends: pa.Array) -> pa.Array:
-        texts = (text.as_py() for text in contents)
-        return pa.array(map(cut, texts, firsts.to_pylist(), ends.to_pylist()), pa.binary())
+        return pa.array(map(cut, contents, firsts.to_pylist(), ends.to_pylist()), pa.binary())
 
     # The mark keeps Spark from running the function once more for a filter on its result.
-    return remainder.asNondeterministic()(content, spans["first"], spans["end"])
+    return remainder.asNondeterministic()(content, f"{spans}.first", f"{spans}.end")

@@ -3,9 +3,12 @@
 import hashlib
 import math
 import re
+import string
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Callable
 from itertools import combinations, compress, groupby, pairwise
+from os.path import commonprefix
 
 import numpy as np
 from xxhash import xxh64_intdigest
@@ -165,3 +168,124 @@ def repaired_conversation(rows: list[tuple]) -> tuple:
 def repair_reports(rows: list[tuple], conv_ids) -> list[tuple]:
     repairs = {conv_id: repaired_conversation([row[1:] for row in rows if row[0] == conv_id]) for conv_id in conv_ids}
     return [(conv_id, *found[:-1], sha256("\n".join(map(":".join, found[-1])))) for conv_id, found in repairs.items()]
+
+
+def without_passages(rows: list[tuple], n_bytes: int, n_words: int, spare_first: bool) -> list[tuple]:
+    """Rows with distinct ids, in their order. Each suffix is judged by its longest match with any, or any earlier."""
+    texts, seen = [text.encode() for _, text in rows], defaultdict(list)
+    stays = [np.ones(len(text), bool) for text in texts]
+    for number, text in enumerate(texts):
+        for at in range(len(text)):
+            seen[text[at : at + 2 * n_words - 1]].append((number, at, text[at : at + n_bytes]))
+    for suffixes in seen.values():
+        for place, (number, at, suffix) in enumerate(suffixes):
+            others = {other for *_, other in suffixes[:place] + ([] if spare_first else suffixes[place + 1 :])}
+            match = max((commonprefix([suffix, other]) for other in others), default=b"")
+            if len(match) == n_bytes or len(match.split()) >= n_words:
+                stays[number][at : at + len(match)] = False
+    kept = [np.where(mask, np.frombuffer(text, np.uint8), np.uint8(0xFF)).tobytes() for text, mask in zip(texts, stays)]
+    return [(row[0], text) for row, data in zip(rows, kept) if (text := data.decode(errors="ignore")) or not data]
+
+
+def plain_features(text: str) -> list[float]:
+    data = text.encode()
+    words, lines = data.split(), [line for line in data.split(b"\n") if line.split()]
+    kinds = [string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", "\n", *string.punctuation]
+    n_bytes = [sum(map(text.count, kind)) for kind in kinds]
+    repeats = np.zeros(4)
+    for stretch in (words[at : at + 200] for at in range(0, len(words), 200)):
+        pairs = list(pairwise(stretch))
+        earlier = (sum(item in items[:at] for at, item in enumerate(items)) for items in (stretch, pairs))
+        repeats += [*earlier, sum(one == other for one, other in pairs), max(map(stretch.count, stretch)) - 1]
+    shares = [count / len(data) for count in (len(data) - sum(n_bytes), *n_bytes)]
+    return [*shares, *repeats / len(words), 1 - len(set(lines)) / len(lines), 1 / len(words)]
+
+
+def quality_scores(texts: list[str], is_trusted: list[bool]) -> np.ndarray:
+    """Positive-unlabelled learning by many small steps down the gradient. Every text must have a word."""
+    features = np.array(list(map(plain_features, texts)))
+    rows = np.column_stack([(features - features.mean(0)) / np.maximum(features.std(0), 0.02), np.ones(len(texts))])
+    on_all, on_trusted = np.full(len(rows), 1 / len(rows)), np.array(is_trusted) / sum(is_trusted)
+
+    def descend(slopes: Callable[[np.ndarray], np.ndarray], decay: float) -> np.ndarray:
+        weights = speed = np.zeros(rows.shape[1])
+        for _ in range(20_000):
+            scores = 1 / (1 + np.exp(-rows @ weights))
+            speed = 0.9 * speed + slopes(scores) @ rows + decay * np.append(weights[:-1], 0)
+            weights = weights - 0.1 * speed
+        return scores
+
+    contrast = descend(lambda scores: on_trusted * (scores - 1) + on_all * scores, 0.1)
+    slack = sum(math.sqrt(math.log(40) / (2 * count)) for count in (len(rows), sum(is_trusted)))
+    bins = np.floor(1_000 * (1 - contrast))
+    tops = [(on_all @ (bins <= last), on_trusted @ (bins <= last)) for last in set(bins[is_trusted])]
+    prior = 0.95 * min(1, np.divide(*min(tops, key=lambda top: (top[0] + slack) / top[1])))
+
+    def non_negative(scores: np.ndarray) -> np.ndarray:
+        on_negatives = on_all - prior * on_trusted
+        return prior * on_trusted * (scores - 1) + (on_negatives @ scores > 0) * on_negatives * scores * (1 - scores)
+
+    return descend(non_negative, 1e-3)
+
+
+def line_quality(text: str | None, phrases: tuple[str, ...]) -> tuple:
+    """The five counts, both verdicts, the lines that fail each rule, the loss and a digest of the clean text."""
+
+    def words_of(some: str) -> list[str]:
+        return re.findall(r"[^\x20\x09-\x0D]+", some)
+
+    def failure(line: str) -> str | None:
+        found, bare = words_of(line), line.strip().lower()
+        n_separators = len(re.findall(r" [|>»›•·/] ", line))
+        n_marked = sum(len(hit) for mark in (*phrases, r"(?:©|\(c\)) ?\d{4}") for hit in re.findall(mark, bare))
+        if n_separators >= 2 and n_separators > 0.2 * len(found):
+            return "navigation"
+        if n_marked > 0.05 * len(bare) or 0 < len(found) <= 8 and bare_lines[bare] > 1:
+            return "boilerplate"
+        ends = any(re.search(r"""[.!?…:;。！？؟।]["'”’»)\]]?$""", word) for word in found[-2:])
+        is_noisy = len(re.findall(r"[!?#*$%&=~^+_<>]{2,}", line)) > 0.3 * len(found)
+        return "punctuation" if is_noisy or found and not ends else None
+
+    text = text or ""
+    words, lines = words_of(text), text.split("\n")
+    bare_lines = Counter(line.strip().lower() for line in lines)
+    windows = Counter(tuple(words[at : at + 5]) for at in range(len(words) - 4))
+    repeated = {at + n for at in range(len(words) - 4) if windows[tuple(words[at : at + 5])] > 1 for n in range(5)}
+    n_dup_lines = sum(bool(words_of(line)) and line in lines[:at] for at, line in enumerate(lines))
+    counts = len(words), sum(map(len, words)), sum(map(text.count, "#*$%&|<>")), n_dup_lines, len(repeated)
+    failures = list(map(failure, lines))
+    passed = [line for line, failed in zip(lines, failures) if not failed]
+    loss = 1 - len("".join(passed)) / len("".join(lines)) if any(lines) else 0.0
+    base_failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
+    by_rule = map(failures.count, ("navigation", "boilerplate", "punctuation"))
+    digest = hashlib.md5("\n".join(passed).encode()).hexdigest()
+    return *counts, base_failed, not base_failed and loss <= 0.5, *by_rule, loss, digest
+
+
+def hilbert_index(cell: list[int], bits: int) -> int:
+    for bit in range(bits - 1, 0, -1):
+        lower = (1 << bit) - 1
+        for axis in range(len(cell)):
+            if cell[axis] >> bit & 1:
+                cell[0] ^= lower
+            else:
+                cell[0], cell[axis] = cell[0] & ~lower | cell[axis] & lower, cell[axis] & ~lower | cell[0] & lower
+    gray = [coordinate >> bit & 1 for bit in reversed(range(bits)) for coordinate in cell]
+    return int("".join(str(sum(gray[: at + 1]) % 2) for at in range(len(gray))), 2)
+
+
+def hilbert_shards(docs: list[dict], n_shards: int) -> list[tuple]:
+    contents = [(doc["text"] or "").encode() for doc in docs]
+    points = [(doc["lang"], doc["source"], len(content) + 16) for doc, content in zip(docs, contents)]
+    columns = [sorted(value for value in column if value is not None) for column in zip(*points)]
+
+    def cell(value: object, column: list) -> int:
+        return 0 if value is None else (2 * column.index(value) + column.count(value)) * 128 // len(column)
+
+    indexes = [hilbert_index(list(map(cell, point, columns)), 8) for point in points]
+    ordered = sorted(zip(indexes, (doc["doc_id"] for doc in docs), contents))
+    shards = [place * n_shards // len(docs) for place in range(len(docs))]
+    return [
+        (doc_id, len(content) + 16, zlib.crc32(content), "rows", shard, place - shards.index(shard), None, index)
+        for place, (shard, (index, doc_id, content)) in enumerate(zip(shards, ordered))
+    ]
