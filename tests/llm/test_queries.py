@@ -7,6 +7,8 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from blendrank.llm import queries
@@ -37,6 +39,51 @@ def test_url_verdicts(spark, pages_dir):
     assert_matches_sql(queries.url_verdicts(spark, pages_dir), URL_VERDICTS_SQL, pages_dir)
 
 
+def test_archived_pages_equal_plain_python(spark, pages_dir):
+    payloads = {page["page_id"]: (page["html"] or "").encode() for page in read_rows(pages_dir, "pages")}
+    responses = {payload: page_id for page_id, payload in sorted(payloads.items()) if len(payload) >= 1_000}
+    expected = []
+    for page_id, payload in payloads.items():
+        record = ("response", None) if responses.get(payload, page_id) == page_id else ("revisit", responses[payload])
+        expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *record))
+    assert_rows(queries.archived_pages(spark, pages_dir), expected)
+
+
+def test_url_verdicts_with_a_file_of_rules_equal_plain_python(spark, pages_dir, tmp_path):
+    sites = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block"}
+    sites |= {"com/fr/": "allow", "com/de/": "block"}
+    (tmp_path / "rules.txt").write_text("# Made up for the test.\n\nallow **7\\?**\nblock */en/**\n")
+    expected = []
+    for page in read_rows(pages_dir, "pages"):
+        host, slash, rest = re.split("[?#]", (page["url"] or "").partition("://")[2])[0].partition("/")
+        host, path = host.lower(), slash + rest
+        domains = [".".join(host.split(".")[at:]) for at in range(host.count(".") + 1)]
+        fitting = [rule for rule in sites if any((domain + path).startswith(rule) for domain in domains)]
+        rule, is_listed = max(fitting, key=len, default=None), path.startswith("/en/") and path.rstrip("/")[-1] != "7"
+        expected.append((page["page_id"], host, path, rule, sites.get(rule, "block" if is_listed else "allow")))
+    assert {verdict for *_, rule, verdict in expected if rule is None} == {"allow", "block"}
+    assert_rows(queries.url_verdicts(spark, pages_dir, str(tmp_path / "rules.txt")), expected)
+
+
+def test_quality_scores(spark, small_dir, rows):
+    good = {row["doc_id"] for row in read_rows(small_dir, "labels") if row["quality"] == 1}
+    held_out = [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id, _ in rows]
+    is_trusted = [doc_id in good and not held for (doc_id, _), held in zip(rows, held_out)]
+    expected = brute_force.quality_scores([text for _, text in rows], is_trusted)
+    scored = queries.quality_scores(spark, small_dir).orderBy("doc_id").collect()
+    assert [row.held_out for row in scored] == held_out
+    assert [row.score for row in scored] == pytest.approx(expected, abs=0.03)
+
+
+def test_line_quality(spark, small_dir, rows, tmp_path):
+    # Made-up footers.
+    footers = "Teilen.\nAll Rights Reserved.\n teilen. \n© 2031 Beispiel GmbH.\nHome | News | Contact."
+    docs = [*rows, (-1, None), (-2, f"{rows[0][1]}\n{footers}")]
+    pq.write_table(pa.table(list(zip(*docs)), names=["doc_id", "text"]), tmp_path / "documents.parquet")
+    expected = [(doc_id, *brute_force.line_quality(text, ("all rights reserved",))) for doc_id, text in docs]
+    assert_rows(queries.line_quality(spark, str(tmp_path)), expected)
+
+
 def test_packed_pieces(spark, small_dir, rows, plain_ids):
     pieces = brute_force.pieces(rows, plain_ids, 2048)
     placed = queries.packed_pieces(spark, small_dir).collect()
@@ -64,7 +111,11 @@ def test_repeat_removal(spark, small_dir, rows):
         (doc_id, n_bytes, n_bytes - len(kept), n_spans, hashlib.sha256(kept).hexdigest())
         for doc_id, n_bytes, n_spans, kept in brute_force.without_repeats(rows, 400)
     ]
-    assert_rows(queries.repeat_removal(spark, small_dir), expected)
+    found = queries.repeat_removal(spark, small_dir).collect()
+    assert_rows([row[:5] for row in found], expected)
+    left = dict(brute_force.without_passages(rows, 400, 50, spare_first=False))
+    texts = [(doc_id, left.get(doc_id) != text, left.get(doc_id, "")) for doc_id, text in rows]
+    assert_rows([(row.doc_id, row.duplicated, row.text) for row in found], texts)
 
 
 def test_line_rules_keep_good_documents_and_reject_junk(spark, medium_dir):
@@ -89,3 +140,4 @@ def test_hilbert_shards(spark, small_dir, rows):
     expected = [(doc_id, len(text.encode()) + 16, zlib.crc32(text.encode()), "rows") for doc_id, text in rows]
     assert_rows([row[:4] for row in sharded], expected)
     assert_rows([row[4:7] for row in sharded], [(*divmod(place, len(rows) // 40), None) for place in range(len(rows))])
+    assert_rows(sharded, brute_force.hilbert_shards(read_rows(small_dir, "documents"), 40))
