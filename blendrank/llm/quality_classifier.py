@@ -96,11 +96,12 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows, with all their columns, for which :func:`score_documents` predicts 1.
 
-    They are judged in a second scan, which costs their features once more but moves no text.
+    The rows are staged beside their features, so these are computed once and no text is shuffled.
     """
+    described = stage(docs.select(document_key(docs).alias("key"), _features(), F.struct("*").alias("row")))
     with workspace():
-        model = _fit_to_trusted(describe(docs), trusted, max_examples)
-    return docs.select(F.struct("*").alias("row"), _features()).where(model.score() >= threshold).select("row.*")
+        model = _fit_to_trusted(stage(described.drop("row")), trusted, max_examples)
+    return described.where(model.score() >= threshold).select("row.*")
 
 
 def _features() -> Column:
@@ -108,8 +109,7 @@ def _features() -> Column:
     def features(texts: pa.Array) -> pa.Array:
         return pa.array([text_features(text.as_py()) for text in texts], pa.list_(pa.float32()))
 
-    # The mark keeps Spark from copying the function into each term of a filter on the score.
-    return features.asNondeterministic()(utf8("text")).alias("features")
+    return features(utf8("text")).alias("features")
 
 
 def _fit_to_trusted(described: DataFrame, trusted: DataFrame, max_examples: int) -> QualityModel:
