@@ -17,6 +17,7 @@ from blendrank.llm.anchor_points import link_close_fingerprints
 from blendrank.llm.frames import document_key, stage, utf8, with_group_totals, workspace
 from blendrank.operators.components import connected_components
 from blendrank.operators.joins import salted_join
+from blendrank.operators.partitions import largest_group
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -59,10 +60,11 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each of the :func:`near_duplicate_groups`: one with the least id."""
-    leaders = _groups(docs, shingle_words, max_distance).where("key = leader.key").select("key")
+    groups = _groups(docs, shingle_words, max_distance)
     rows = docs.select(document_key(docs).alias("key"), F.struct("*").alias("row"))
-    copy_no = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return rows.withColumn("copy_no", copy_no).where("copy_no = 1").join(leaders, "key", "semi").select("row.*")
+    if largest_group(groups, ["key"]) > 1:
+        rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key"))).where("copy = 1")
+    return rows.join(groups.where("key != leader.key").hint("merge"), "key", "anti").select("row.*")
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
