@@ -2,13 +2,18 @@
 
 Each stage is a function of (spark, docs, corpus folder). Its result is written as Parquet and read again as the next
 stage's documents, so a lost executor never costs more than tasks of the running stage.
+
+Every stage reads texts whole, however long, and treats a null id like any other. It reads no column but ``doc_id`` and
+``text``, so the names of the others cannot clash with its own. No rows give no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendrank.llm.decontamination import drop_contaminated
-from blendrank.llm.frames import workspace
+from blendrank.llm.frames import in_stages
 from blendrank.llm.packing import cut_into_pieces, pack
 from blendrank.llm.quality_classifier import drop_low_quality
 from blendrank.llm.queries import read_table, trusted_documents
@@ -21,34 +26,46 @@ from blendrank.operators.partitions import spread
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects, null, empty and blank ones among them.
 
-    Without any trusted document there is nothing to learn, and all others stay. Repeated rows share their fate.
+    Without any trusted document there is nothing to learn, and all others stay. Repeated rows share their fate, a very
+    long text is judged by its make-up like a short one, and all columns stay as they are.
     """
     return drop_low_quality(spread(docs), trusted_documents(spark, sf_dir))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the least id, of each group of near duplicates. Texts without words form one such group."""
+    """Keep one row, with the least id and all its columns, of each group of near duplicates.
+
+    Repeated rows are such a group, and so are all texts without words. A very long text is fingerprinted whole.
+    """
     return drop_near_duplicates(spread(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 50 words or 400 bytes that occurs twice, and bring ``n_chars`` up to date.
+    """Keep each passage of 50 words or 400 bytes once, where it occurs first, and cut it out everywhere else.
 
-    Documents that lose all their text go, as repeated long rows do. Null, empty and short texts stay as they are.
+    First is the least id, and then the earliest place, however long the text. Documents that lose all their text go.
+    Repeated rows count as one, and null, empty and short texts stay as they are. ``n_chars`` is brought up to date, and
+    all other columns are unchanged.
     """
-    cut = drop_repeated_passages(spread(docs))
+    cut = drop_repeated_passages(spread(docs), spare_first=True)
     if "n_chars" not in cut.columns:
         return cut
     return cut.withColumn("n_chars", F.coalesce(F.length("text").cast(cut.schema["n_chars"].dataType), "n_chars"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds a passage of the benchmark. Null and empty texts hold none."""
+    """Drop every row that holds a passage of the benchmark, or a short item whole, anywhere in however long a text.
+
+    Null and empty texts hold none. Repeated rows share their fate, and all columns stay as they are.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of every row, with their places in sequences and their token ``ids``. A null text is one end token."""
+    """The pieces of every row, repeated ones too, with their places in sequences and their token ``ids``.
+
+    A null or empty text is one end token, and a long one is cut into several pieces. Other columns are left out.
+    """
     placed = pack(cut_into_pieces(spread(docs), Vocabulary.from_file()))
     checksum = F.crc32("ids").alias("ids_crc32")
     return placed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
@@ -64,9 +81,6 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. All but the last keep every column, and no rows give no rows."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        with workspace() as keep:
-            docs = keep(apply_stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's ``documents``. At most two stages' results exist at a time."""
+    steps = [partial(apply_stage, spark, sf_dir=sf_dir) for _, apply_stage in STAGES]
+    return in_stages(read_table(spark, sf_dir, "documents"), steps)
