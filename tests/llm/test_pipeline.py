@@ -1,10 +1,16 @@
+import re
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from blendrank.llm.frames import stage
+from blendrank.llm.queries import quality_scores
+from tests.builders import read_rows
 from tests.compare import assert_rows
+from tests.llm import brute_force
 from tests.llm.corpus import CLASHING, ODD_ROWS, prose, words
 
 PASSAGE, QUESTION = prose(-1, 100), prose(-2_000, 30)
@@ -39,19 +45,47 @@ def results(spark, tmp_path_factory) -> list[list]:
 
 
 def test_each_filter_drops_its_own_cases_and_no_clean_document(results):
-    odd_ids = {doc_id for doc_id, _ in ODD_ROWS}
-    ids = [{row.doc_id for row in rows} - odd_ids for rows in results]
+    ids = [Counter(row.doc_id for row in rows) for rows in results]
     dropped = [before - after for before, after in zip(ids, ids[1:])]
-    assert dropped == [{doc_id for doc_id, _ in cases} for cases in (JUNK, COPIES, [], LEAKS, [])]
+    expected = JUNK + ODD_ROWS[:3], COPIES + ODD_ROWS[4:5], [], LEAKS, []
+    assert dropped == [Counter(doc_id for doc_id, _ in cases) for cases in expected]
+
 
+@pytest.mark.parametrize(("number", "kept"), [(1, [0, 3, 4, 6, 7]), (2, range(8)), (3, range(8)), (4, range(8))])
+def test_each_later_stage_takes_the_odd_rows_by_itself(spark, tmp_path, number, kept):
+    folder = write_corpus(tmp_path, ODD_ROWS)
+    result = corpus_pipeline.STAGES[number][1](spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    expected = [(*ODD_ROWS[at], len(ODD_ROWS[at][1] or ""), *CLASHING) for at in kept]
+    assert_rows(*((result.select("doc_id"), [row[:1] for row in expected]) if number == 4 else (result, expected)))
 
-def test_repeated_passages_are_cut_and_the_rest_is_packed(results, plain_ids):
+
+def test_repeated_passages_stay_once_and_the_rest_is_packed(results, plain_ids):
     kept = {row.doc_id: row for row in results[-2]}
-    assert kept[3_000].text == prose(3_000, 200) + "\n" and kept[3_000].n_chars == len(kept[3_000].text)
+    assert kept[3_000].text == QUOTING[0][1]
+    assert kept[3_001].text == " " + prose(3_001, 20_000) and kept[3_001].n_chars == len(kept[3_001].text)
     assert all(kept[doc_id].text == text for doc_id, text in CLEAN)
     last_pieces = [(row.doc_id, row.start + row.length) for row in results[-1] if row.ids.endswith(bytes(4))]
     assert_rows(last_pieces, [(row.doc_id, len(plain_ids(row.text))) for row in results[-2]])
 
 
+def test_a_run_over_the_sample_corpus_equals_its_stages_done_plainly(spark, small_dir, plain_ids, tmp_path):
+    def spaced(text: str) -> str:
+        return " ".join(re.findall(r"\w+", text.lower()))
+
+    good = {row.doc_id for row in quality_scores(spark, small_dir).collect() if row.predicted}
+    rows = sorted((row["doc_id"], row["text"]) for row in read_rows(small_dir, "documents") if row["doc_id"] in good)
+    rows = [row for row, (doc_id, _, least) in zip(rows, brute_force.simhash_groups(rows)) if doc_id == least]
+    items = [spaced(item["text"]) for item in read_rows(small_dir, "benchmark")]
+    rows = brute_force.without_passages(rows, 400, 50, spare_first=True)
+    rows = [(doc_id, text) for doc_id, text in rows if not any(item in spaced(text) for item in items)]
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    placed = corpus_pipeline.run(session, small_dir).collect()
+    assert_rows([(*piece[:4], piece.ids) for piece in placed], brute_force.pieces(rows, plain_ids, 2048))
+    assert brute_force.fills(placed, 2048) and len(list(tmp_path.iterdir())) == 1
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).collect() == []
