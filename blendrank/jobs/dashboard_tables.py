@@ -1,6 +1,6 @@
 """The player summary and directory as stored tables, which neither an update nor a click builds again.
 
-* The **summary** is a history whose files are sorted by name, so a trend skips all but one name's rows. Each date
+* The **summary** is a history whose files are sorted by name, and a trend opens only those of its name. Each date
   notes how many writes of both histories it includes, and is built again only when a later one changes that date.
 * The **roster** that the summary was joined to is kept beside it. When a player's entries change, only that player's
   rows are written again, as a patch. Publishing the roster then switches readers from the old rows to the new: a row
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from blendrank.concurrency import concurrently
 from blendrank.football import ENTRY, IDENTITY
+from blendrank.jobs.name_ranges import NameRanges
 from blendrank.operators.columns import stamp
 from blendrank.operators.joins import join_on, left_join_many
 from blendrank.plans import upkeep
@@ -54,6 +55,7 @@ class DashboardTables:
     def __init__(self, warehouse: Warehouse):
         self._warehouse, self._spark, self._root = warehouse, warehouse.spark, f"{warehouse.root}/dashboard_tables"
         self._summary = History(self._spark, f"{self._root}/summary", _SUMMARY)
+        self._name_ranges = NameRanges(self._summary, f"{self._root}/name_ranges")
         self._roster = VersionedTable(self._spark, f"{self._root}/roster", _ROSTER)
         self._directory = VersionedTable(self._spark, f"{self._root}/directory", _DIRECTORY)
 
@@ -79,7 +81,7 @@ class DashboardTables:
         concurrently(self._spark, *(partial(history.replace, rows) for history, rows in given if rows is not None))
         entries = None
         if new_entries is not None:
-            others = self._entries().where(~F.col("batch_no").eqNullSafe(batch_no))
+            others = self.entries().where(~F.col("batch_no").eqNullSafe(batch_no))
             entries = others.unionByName(stamp(roster_entries(new_entries), batch_no=batch_no))
         self._update(entries)
         files.touch(self._spark, receipt)
@@ -90,16 +92,20 @@ class DashboardTables:
         writes = self._last_writes()
         return [date for date in writes if any(map(gt, writes[date], map(int, origins.get(date, "0_0").split("_"))))]
 
+    def entries(self) -> DataFrame:
+        """The stored roster, with the ``batch_no`` that brought each entry."""
+        return self._roster.read().where("NOT is_gone").select(*IDENTITY, "gsis_id", "batch_no")
+
     def summary(self, player: str | None = None) -> DataFrame:
         """The stored summary, or its rows of one name without periods."""
         roster, pieces = self._roster.read(), self._summary.pieces()
         is_wanted = F.lit(True) if player is None else _is_named(player)
-        patched = {date for date in pieces if len(pieces[date]) > 1}
-        rows = self._summary.read(pieces.keys() - patched).where(is_wanted)
+        patched = [piece for day in pieces.values() if len(day) > 1 for piece in day]
+        rows = self._read([day[0] for day in pieces.values() if len(day) == 1], player)
         if patched:
             leads = roster.where(is_wanted & F.expr("is_lead AND revision IS NOT NULL"))
             revisions = settle(leads.selectExpr(*IDENTITY, "revision AS current"))
-            compared = join_on(self._summary.read(patched).where(is_wanted), revisions, IDENTITY, "left")
+            compared = join_on(self._read(patched, player), revisions, IDENTITY, "left")
             rows = rows.union(compared.where("revision <=> current").drop("current"))
         return rows.drop(*_MARKS)
 
@@ -107,11 +113,11 @@ class DashboardTables:
         """One name's chart points, as of the histories and of ``roster`` or else the stored one."""
         stale, columns = self.stale_dates(), ["index", "team", "position", *TREND_COLUMNS]
         if stale or roster is not None:
-            listed = self._list_rows(but=stale).where(_is_named(player)).select(*columns)
+            listed = self._list_rows(but=stale, player=player).select(*columns)
             if stale:
                 adp, projections = (named(rows, player) for rows in self._snapshots(stale))
                 listed = listed.union(with_roster_team(join_projections(adp, projections.select(*ENTRY)))[columns])
-            entries = self._entries() if roster is None else roster_entries(roster)
+            entries = self.entries() if roster is None else roster_entries(roster)
             rows = left_join_many(listed, entries.where(_is_named(player)), IDENTITY)
         else:
             rows = self.summary(player)
@@ -119,7 +125,7 @@ class DashboardTables:
 
     def player_directory(self, roster: DataFrame | None = None) -> DataFrame:
         """The directory, as of the histories and of ``roster`` or else the stored one."""
-        entries, revised = self._entries(), None
+        entries, revised = self.entries(), None
         if roster is not None:
             entries, revised = roster_entries(roster), self._revised_by(roster_entries(roster))
         return self._advanced_directory(entries, self.stale_dates(), revised).select(*DIRECTORY_COLUMNS)
@@ -135,10 +141,13 @@ class DashboardTables:
             crowded = [date for date, pieces in self._summary.pieces().items() if len(pieces) > 1 + MAX_PATCHES]
             if due := {*self.stale_dates(), *crowded}:
                 self._rebuild(due)
-            last_write = max((number_of(pieces[-1]) for pieces in self._summary.pieces().values()), default=-1)
-            if last_write > self._directory.version():
-                directory = materialize(self._advanced_directory(self._entries()))
-                self._directory.publish(directory.orderBy("player", "gsis_id"), last_write)
+            concurrently(self._spark, self._publish_directory, self._name_ranges.update)
+
+    def _publish_directory(self) -> None:
+        last_write = max((number_of(pieces[-1]) for pieces in self._summary.pieces().values()), default=-1)
+        if last_write > self._directory.version():
+            directory = materialize(self._advanced_directory(self.entries()))
+            self._directory.publish(directory.orderBy("player", "gsis_id"), last_write)
 
     def _revise(self, entries: DataFrame, revised: DataFrame) -> None:
         """Patch the rows of the revised players, which the summary itself supplies, and publish their entries."""
@@ -172,18 +181,17 @@ class DashboardTables:
         return upkeep.advance_directory(directory, listed, entries.select(*IDENTITY, "gsis_id"), rebuilt, players)
 
     def _revised_by(self, entries: DataFrame) -> DataFrame | None:
-        revised = settle(upkeep.revised_players(self._entries(), entries))
+        revised = settle(upkeep.revised_players(self.entries(), entries))
         return None if revised.isEmpty() else revised
 
-    def _entries(self) -> DataFrame:
-        return self._roster.read().where("NOT is_gone").select(*IDENTITY, "gsis_id", "batch_no")
-
-    def _list_rows(self, but: Dates = ()) -> DataFrame:
+    def _list_rows(self, but: Dates = (), player: str | None = None) -> DataFrame:
         """The summary's rows as they were before they met the roster, which no patch changes."""
         built = [pieces[0] for date, pieces in self._summary.pieces().items() if date not in but]
-        return self._read(built).where("is_lead").drop("gsis_id", *_MARKS)
+        return self._read(built, player).where("is_lead").drop("gsis_id", *_MARKS)
 
-    def _read(self, pieces: list[str]) -> DataFrame:
+    def _read(self, pieces: list[str], player: str | None = None) -> DataFrame:
+        if player is not None:
+            return self._read(self._name_ranges.paths(pieces, player)).where(_is_named(player))
         return files.read_folders(self._spark, pieces, _SUMMARY, basePath=self._summary.path)
 
     def _snapshots(self, dates: Dates) -> tuple[DataFrame, DataFrame]:

@@ -3,7 +3,7 @@
 import random
 import re
 from itertools import pairwise
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +12,7 @@ from blendrank import schemas
 from blendrank.football import IDENTITY
 from blendrank.jobs import dashboard_tables
 from blendrank.jobs.dashboard_tables import DashboardTables
+from blendrank.jobs.name_ranges import NameRanges
 from blendrank.jobs.serve import StoredDashboard
 from blendrank.plans import upkeep
 from blendrank.sources import files
@@ -172,6 +173,36 @@ def test_a_click_reads_one_names_rows_and_no_stored_date_of_a_history(spark, tmp
     assert_rows(stored.lookup_player_ids(["New", "P 7"]), [("New", 1, "ID-8"), ("P 7", 1, "ID-7")])
 
 
+def test_a_trend_opens_only_the_files_of_its_name_and_misses_none(spark, tmp_path, monkeypatch):
+    def assert_trends() -> None:
+        for player in ("P 7", "P 250", "Nobody"):
+            points = [(row[0], row[5]) for row in site.expected() if row[2] == player]
+            assert_rows(site.tables.player_trend(player).select("date", "adp"), points)
+
+    def holders(player: str) -> set[str]:
+        return {path for path in site.tables.summary().inputFiles() if player in names_in(unquote(path))}
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    site = Site(session, tmp_path / "with a blank")
+    names = [None, *["P 250"] * 100, *(f"P {number}" for number in range(200))]
+    site.store(1, snapshot(1, *names))
+    site.tables.update(site.roster)
+    assert len(site.tables.summary().inputFiles()) > len(holders("P 250")) > len(holders("P 7")) == 1
+    for player in ("P 7", "P 250", "Nobody"):
+        assert set(site.tables.player_trend(player).inputFiles()) == holders(player)
+
+    site.store(2, snapshot(2, *names))
+    site.entries = [b.roster_entry("P 7", "1"), b.roster_entry("P 7", "2")]
+    with monkeypatch.context() as patch:
+        patch.setattr(NameRanges, "update", lambda ranges: None)
+        site.tables.update(site.roster)
+    assert_trends()
+    site.tables.update()
+    assert_trends()
+    assert {path for path in site.tables.summary("P 7").inputFiles() if "/summary/" in path} == holders("P 7")
+
+
 def test_a_batch_that_is_cut_off_or_repeated_counts_once(spark, tmp_path, monkeypatch):
     touch, doomed = files.touch, set()
 
