@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 
 from blendrank.concurrency import concurrently
 from blendrank.functions.dates import is_dated
-from blendrank.jobs.page_store import BUILDERS, FOREIGN_ROWS, UP_TO, PageStore, is_for, snapshots_of, writes_included
+from blendrank.jobs.page_store import (
+    BUILDERS,
+    FOREIGN_ROWS,
+    UP_TO,
+    PageStore,
+    is_among,
+    is_for,
+    snapshots_of,
+    writes_included,
+)
 from blendrank.jobs.runs import RunLedger
 from blendrank.operators.columns import stamp
 from blendrank.operators.views import on_dates
@@ -23,6 +32,7 @@ from blendrank.plans.captures import PAGE_LABELS
 from blendrank.schemas import PAGE_CAPTURES
 from blendrank.sources.history import History
 from blendrank.sources.saved_pages import read_saved_pages
+from blendrank.sources.scratch import settle
 from blendrank.sources.warehouse import FROM_PAGES, Warehouse
 
 log = logging.getLogger(__name__)
@@ -61,6 +71,20 @@ def ingest(
     PageLoader(warehouse, **{name: warehouse.history(name) for name in histories}).load(captures, replace)
 
 
+def resume(warehouse: Warehouse, dates: Collection[dt.date] | None = None) -> None:
+    """Finish the loads that were cut off, and place the pages that were held back, without their html.
+
+    The stored texts stand in for the deliveries, which may be long gone. Pages are placed by their times, as
+    :func:`~blendrank.jobs.runs.reconcile` places them, so late ones repair their runs. Rows from elsewhere stay.
+    """
+    pages, ledger = PageStore(warehouse), RunLedger(warehouse)
+    dates = pages.dates(dates)
+    by_runs = ledger.dates(dates)
+    ledger.load(settle(ledger.waiting(by_runs)), repair=True)
+    if behind := {(name, date) for name in BUILDERS for date in pages.unfinished(name, dates - by_runs)}:
+        ingest(pages.read({date for _, date in behind}).where(is_among(behind)), warehouse)
+
+
 class PageLoader:
     """Keeps some histories of a warehouse in step with the pages that it is given.
 

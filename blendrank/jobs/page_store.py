@@ -44,6 +44,9 @@ class PageStore:
     def read(self, dates: Dates) -> DataFrame:
         return self._texts.read(dates)
 
+    def dates(self, among: Dates | None = None) -> set[dt.date]:
+        return set(self._texts.dates(among))
+
     def read_whole_days(self, dates: Dates) -> DataFrame:
         """Only the pages that were not given run by run."""
         pieces = [piece for _, piece in self._pieces(dates) if _BY_RUNS not in _words_of(piece)]

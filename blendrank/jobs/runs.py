@@ -104,7 +104,7 @@ class RunLedger:
     def __init__(self, warehouse: Warehouse):
         self._warehouse, self._pages = warehouse, PageStore(warehouse)
         self._ledger = History(warehouse.spark, f"{warehouse.root}/run_ledger", RUN_LEDGER)
-        self._histories = {name: _with_run_ids(warehouse.history(name)) for name in BUILDERS}
+        self._histories = {name: with_run_ids(warehouse.history(name)) for name in BUILDERS}
 
     def entries(self, dates: Dates | None = None) -> DataFrame:
         """One row per capture of a stored run, with that run's id, number and time span."""
@@ -123,6 +123,10 @@ class RunLedger:
         """The dates whose runs are kept apart."""
         return {*self._ledger.dates(among), *self._pages.dates_by_runs(among)}
 
+    def waiting(self, dates: Dates) -> DataFrame:
+        """The stored pages that are in no run: those held back, and those of a delivery that was cut off."""
+        return self._pages.read(dates).select(*PAGE).join(self.entries(dates), "capture_id", "anti")
+
     def load(self, captures: DataFrame, repair: bool, run_no: int | None = None, replace: bool = False) -> None:
         """Store one delivery, as :func:`~blendrank.plans.runs.match_pages` places it. Known captures add nothing.
 
@@ -223,7 +227,8 @@ class RunLedger:
                 quarantine.store(dates)
 
 
-def _with_run_ids(history: History) -> History:
+def with_run_ids(history: History) -> History:
+    """The history with its optional columns ``origin`` and ``run_id``, which whole days were stored without."""
     return History(history.spark, history.path, extended(history.schema, origin=TEXT, run_id=LONG))
 
 
