@@ -16,13 +16,16 @@ from blendrank.jobs.backfill import backfill
 from blendrank.jobs.compaction import compact
 from blendrank.jobs.dashboard_tables import DashboardTables
 from blendrank.jobs.export import export_histories, load_from_database
-from blendrank.jobs.ingest import read_captures, run_daily_ingest
+from blendrank.jobs.ingest import read_captures, resume, run_daily_ingest
+from blendrank.jobs.mirror import mirror_histories
 from blendrank.jobs.refresh import refresh_dashboard
 from blendrank.jobs.serve import REQUESTS, StoredDashboard
+from blendrank.jobs.verify import IS_FAULTY, verify
 from blendrank.queries.catalog import QUERIES
 from blendrank.session import get_session
 from blendrank.sources.database import SqlDatabase
 from blendrank.sources.roster import read_roster
+from blendrank.sources.scratch import settle
 from blendrank.sources.tables import Tables
 from blendrank.sources.warehouse import HISTORY_TABLES, Warehouse
 from blendrank.streaming import adp_board, clean_lines, current_scores, line_alerts, monitors, page_ingest
@@ -65,6 +68,21 @@ def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     runs.reconcile(captures, Warehouse(spark, args.warehouse), args.run_no, args.replace)
 
 
+def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Finish the loads that were cut off and place held-back pages, from the warehouse alone."""
+    resume(Warehouse(spark, args.warehouse), args.dates)
+
+
+def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Hold every table against what it was made from. Fails if a row is missing, changed or doubled."""
+    balances = settle(verify(Warehouse(spark, args.warehouse), args.dates))
+    faults = balances.where(IS_FAULTY)
+    if n_faults := faults.count():
+        faults.orderBy(faults["date"].desc(), "table").show(args.rows, truncate=False)
+        raise SystemExit(f"{n_faults} of {balances.count()} snapshots differ from what they were made from")
+    log.info("all %d snapshots agree with what they were made from", balances.count())
+
+
 def _runs(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the newest runs of the ledger, with their captures and stored rows."""
     totals = status.run_totals(Warehouse(spark, args.warehouse), args.dates)
@@ -139,6 +157,11 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     export_histories(spark, histories, _database(args.connection))
 
 
+def _mirror(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy new and changed snapshots to a SQL database, each exactly once."""
+    mirror_histories(Warehouse(spark, args.warehouse), _database(args.connection), args.replace)
+
+
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load both histories from a SQL database."""
     load_from_database(_database(args.connection), Warehouse(spark, args.warehouse))
@@ -195,12 +218,14 @@ def _parser() -> argparse.ArgumentParser:
         load.add_argument("--dates", **dates)
         load.add_argument("--format", choices=["parquet", "html"], default="parquet")
 
+    command(_resume, "warehouse").add_argument("--dates", **dates)
+
     command(_backfill, "tables", "warehouse")
 
     repair = command(_repair, "tables", "warehouse")
     repair.add_argument("--loaded-since", type=dt.date.fromisoformat, help="ignore late rows loaded before this day")
 
-    for check in (command(_status, "warehouse"), command(_runs, "warehouse")):
+    for check in (command(_status, "warehouse"), command(_runs, "warehouse"), command(_verify, "warehouse")):
         check.add_argument("--dates", **dates)
         check.add_argument("--rows", type=int, default=20, help="rows to show")
 
@@ -218,7 +243,9 @@ def _parser() -> argparse.ArgumentParser:
 
     export = command(_export, "warehouse")
     export.add_argument("--dates", **dates)
-    for transfer in (export, command(_import, "warehouse")):
+    mirror = command(_mirror, "warehouse")
+    mirror.add_argument("--replace", action="store_true", help="also replace dates whose rows came from elsewhere")
+    for transfer in (export, mirror, command(_import, "warehouse")):
         transfer.add_argument("--connection", required=True, help="JSON file with the JDBC url, user and password")
 
     stream = command(_stream, "output")
