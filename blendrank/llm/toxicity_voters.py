@@ -54,6 +54,7 @@ class Electorate:
     def __init__(self, voters: Sequence[Voter], learned: Sequence[int] = ()):
         if len(voters) + LEARNED_LISTS >= MAX_VOTERS:
             raise ValueError(f"at most {MAX_VOTERS - LEARNED_LISTS - 1} voters can be given")
+        self.voters, self.learned = tuple(voters), tuple(learned)
         dealt = {f"learned_{number}": learned[number::LEARNED_LISTS] for number in range(LEARNED_LISTS)}
         lists = [*(voter.terms for voter in voters), *dealt.values()]
         self.names = (*(voter.name for voter in voters), *dealt, "several")

@@ -11,12 +11,14 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 
 from blendrank.llm.label_model import LabelModel
 from blendrank.llm.queries import toxicity_scores
 from blendrank.llm.sparse_logistic import fit_logistic
 from blendrank.llm.terms import Words
 from blendrank.llm.toxicity import fit_toxicity_model, score_toxicity
+from blendrank.llm.toxicity_store import load_model, save_model
 from blendrank.llm.toxicity_voters import VOTERS, Electorate, Voter
 from tests.builders import frame, read_rows
 from tests.compare import assert_rows
@@ -133,6 +135,20 @@ def test_labels_teach_new_stems_and_clear_innocent_words(spark):
     assert by_id[4_000] == by_id[1_000] and by_id[9001] == by_id[9002] == by_id[9003] < 0.1
 
 
+def test_a_stored_model_gives_the_same_scores_and_is_never_overwritten(spark, tmp_path):
+    rows, path = [*CLEAN, *abusive([*INSULTS, "Grublet!"]), *ODD_ROWS], str(tmp_path / "model")
+    known = labels(spark, [(doc_id, int(doc_id >= 1_000)) for doc_id in range(0, 1_150, 2)])
+    model = fit_toxicity_model(documents(spark, rows), known, [*VOTERS[:3], Voter("own", pattern=r"\bgo die\b")])
+    save_model(spark, model, path)
+    loaded = load_model(spark, path)
+    before, after = zip(*documents(spark, rows).select(model.score(), loaded.score()).collect())
+    assert before == after and min(after) < 0.1 and max(after) > 0.9
+    assert model.electorate.learned and loaded.accuracies() == model.accuracies()
+    np.testing.assert_equal(vars(loaded.label_model), vars(model.label_model))
+    with pytest.raises(AnalysisException, match="already exists"):
+        save_model(spark, model, path)
+
+
 def test_tiny_and_empty_corpora(spark):
     assert_rows(score_toxicity(documents(spark, ODD_ROWS)).drop("score"), [(doc_id, 0) for doc_id, _ in ODD_ROWS])
     assert score_toxicity(documents(spark, []), labels(spark, [])).collect() == []
