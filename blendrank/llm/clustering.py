@@ -6,7 +6,7 @@ Tasks exchange one sum per cluster and dimension.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -76,19 +76,31 @@ def cluster_embeddings(
     """
     if n_clusters < 1 or block_width < 1 or dimensions % block_width:
         raise ValueError("there must be at least one cluster, and the blocks must divide the dimensions")
-    scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
-    is_usable = (F.size("vector") == dimensions) & F.forall("vector", lambda component: F.abs(component) < np.inf)
-    vectors = embeddings.select("vec_id", scaled.alias("vector")).where(is_usable)
+    vectors = _usable_vectors(embeddings, dimensions, scale)
     with workspace() as keep:
         centroids = _first_centroids(vectors, n_clusters, seed).reshape(-1, dimensions)
-        segment_rows = int(np.clip(_SEGMENT_CELLS // max(dimensions, n_clusters), 1, MAX_SEGMENT_ROWS))
-        segments = stage(encode_segments(vectors, block_width, segment_rows))
+        segments = stage(encode_segments(vectors, block_width, _segment_rows(n_clusters, dimensions)))
         for _ in range(iterations):
             sums, counts = np.hsplit(_totals(segments, centroids, block_width), [dimensions])
             centroids = np.where(counts > 0, sums // np.maximum(counts, 1), centroids)
         return Clustering(centroids.tolist(), keep(_members(segments, centroids, block_width)))
 
 
+def assign_embeddings(
+    embeddings: DataFrame, centroids: Sequence[Sequence[int]], scale: float = 64, block_width: int = 2
+) -> DataFrame:
+    """The ``vec_id``, ``cluster`` and ``distance`` of any embeddings among the centroids of an earlier clustering.
+
+    This is one scan, without a shuffle or a stored table, so it also takes a stream. The ``scale`` must be that of the
+    clustering. Ties and unusable, repeated and missing rows fare as in :func:`cluster_embeddings`.
+    """
+    known = np.array(centroids, object)
+    if known.ndim != 2 or not known.size or block_width < 1 or known.shape[1] % block_width:
+        raise ValueError("there must be centroids of one length, and the blocks must divide it")
+    vectors = _usable_vectors(embeddings, known.shape[1], scale)
+    return _members(encode_segments(vectors, block_width, _segment_rows(*known.shape)), known, block_width)
+
+
 def encode_segments(vectors: DataFrame, block_width: int, segment_rows: int) -> DataFrame:
     """A row of ``vec_ids``, ``codes`` and ``dictionaries`` for every ``segment_rows`` vectors, rounded down."""
 
@@ -103,6 +115,16 @@ def encode_segments(vectors: DataFrame, block_width: int, segment_rows: int) ->
     return vectors.mapInArrow(encode, columns)
 
 
+def _usable_vectors(embeddings: DataFrame, dimensions: int, scale: float) -> DataFrame:
+    scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
+    is_usable = (F.size("vector") == dimensions) & F.forall("vector", lambda component: F.abs(component) < np.inf)
+    return embeddings.select("vec_id", scaled.alias("vector")).where(is_usable)
+
+
+def _segment_rows(n_clusters: int, dimensions: int) -> int:
+    return int(np.clip(_SEGMENT_CELLS // max(dimensions, n_clusters), 1, MAX_SEGMENT_ROWS))
+
+
 def _first_centroids(vectors: DataFrame, n_clusters: int, seed: int) -> np.ndarray:
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
     drawn = vectors.withColumn("draw", draw).orderBy(F.asc_nulls_last("draw"), "vector").limit(n_clusters)

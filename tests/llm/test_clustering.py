@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from blendrank.llm import clustering
-from blendrank.llm.clustering import cluster_embeddings
+from blendrank.llm.clustering import assign_embeddings, cluster_embeddings
 from blendrank.llm.queries import embedding_clusters
 from blendrank.llm.subvectors import Segment, as_integers
 from tests.builders import read_rows
@@ -66,3 +66,26 @@ def test_fewer_vectors_than_clusters(spark, n_vectors):
 def test_blocks_must_divide_the_dimensions(spark):
     with pytest.raises(ValueError, match="divide"):
         cluster_embeddings(embeddings(spark, []), block_width=5)
+
+
+def test_later_embeddings_join_the_nearest_known_centroid_also_in_a_stream(spark, tmp_path):
+    centroids, usable = [[0, 0, 0, 0], [2, -2, 0, 1], [0, 0, 0, 0]], [*drawn(200), *drawn(2), (None, [0.5] * 4)]
+    expected = []
+    for vec_id, vector in usable:
+        squares = [sum((int(np.floor(64 * x)) - y) ** 2 for x, y in zip(vector, centroid)) for centroid in centroids]
+        expected.append((vec_id, squares.index(min(squares)), min(squares)))
+    later = embeddings(spark, [*usable, (900, None), (901, [0.0]), (902, [0, 0, 0, np.nan])])
+    assert_rows(assign_embeddings(later.selectExpr("*", "'x' AS cluster", "1 AS vector"), centroids), expected)
+    assert assign_embeddings(embeddings(spark, []), centroids).collect() == []
+
+    inbox, output, progress = (str(tmp_path / name) for name in ("inbox", "output", "progress"))
+    later.write.parquet(inbox)
+    assigned = assign_embeddings(spark.readStream.schema(later.schema).parquet(inbox), centroids)
+    assigned.writeStream.trigger(availableNow=True).start(output, checkpointLocation=progress).awaitTermination()
+    assert_rows(spark.read.parquet(output), expected)
+
+
+@pytest.mark.parametrize("centroids", [[], [[]], [[1, 2], [3]], [[1, 2, 3]]])
+def test_centroids_must_fit_the_blocks(spark, centroids):
+    with pytest.raises(ValueError, match="centroids of one length"):
+        assign_embeddings(embeddings(spark, []), centroids)
