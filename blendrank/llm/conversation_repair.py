@@ -71,6 +71,21 @@ def repair_conversations(turns: DataFrame, max_part_bytes: int = MAX_PART_BYTES)
     return repaired.union(_repair(_linked_parts(oversized, max_part_bytes), is_split=True)) if crowds else repaired
 
 
+def repaired_turns(repaired: DataFrame) -> DataFrame:
+    """The messages of :func:`repair_conversations` as rows of ``conv_id``, ``turn``, ``role`` and ``text`` again.
+
+    Turns count from 0 without gaps, and a conversation that lost them all has no row. The parts of a split one exchange
+    only their lengths, so its texts never meet in one task.
+    """
+    split, in_order = repaired.where("is_split"), Window.partitionBy("conv_id").orderBy("part")
+    lengths = split.select("conv_id", "part", F.size("messages").alias("length"))
+    starts = lengths.select("conv_id", "part", (F.sum("length").over(in_order) - F.col("length")).alias("start"))
+    whole = repaired.where("NOT is_split").withColumn("start", F.lit(0))
+    parts = whole.unionByName(merge_join(split, starts, ["conv_id", "part"]))
+    messages = parts.select("conv_id", "start", F.posexplode("messages").alias("place", "message"))
+    return messages.selectExpr("conv_id", "start + place AS turn", "message.*")
+
+
 def repair_report(repaired: DataFrame, expected: DataFrame | None = None) -> DataFrame:
     """:func:`repair_conversations` with one row per conversation, and ``repaired_sha256`` in place of its messages.
 

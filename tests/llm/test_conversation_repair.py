@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from blendrank.llm.conversation_repair import repair_conversations, repair_report
+from blendrank.llm.conversation_repair import repair_conversations, repair_report, repaired_turns
 from blendrank.llm.role_edits import RunSolver
 from tests.compare import assert_rows
 from tests.llm import brute_force
@@ -110,3 +110,17 @@ def test_texts_are_shuffled_once_and_no_rows_give_no_rows(spark, text_shuffles):
     assert text_shuffles(repair_report(repair_conversations(conversations(spark, ODD_TURNS[:3])))) == 1
     nothing = conversations(spark, []).withColumn("conv_id", F.col("conv_id").cast("string"))
     assert repair_report(repair_conversations(nothing), nothing).collect() == []
+
+
+def test_repaired_turns_count_from_zero_across_parts_and_need_no_further_repair(spark):
+    # Made-up turns: a long chat with gaps and repeats, a greeting without an answer, and nothing but a blank.
+    chat = [(1, turn, ("user", "assistant")[turn % 2], f"Line {turn}.") for turn in range(40)]
+    rows = [(1, 3 * turn, role, text) for _, turn, role, text in chat + chat[::7]]
+    rows += [(None, None, "user", "Hi."), (3, 0, "user", None)]
+    turns = table(spark, rows, conv_id=pa.int64(), turn=pa.int64(), role=pa.string(), text=pa.string())
+    repaired = repair_conversations(turns, max_part_bytes=800)
+    assert repaired.where("is_split").count() > 2
+    found = repaired_turns(repaired)
+    assert_rows(found, [*chat, (None, 0, "user", "Hi."), (None, 1, "assistant", "")])
+    assert_rows(repair_conversations(found.where("conv_id = 1")).select("gaps", "cost"), [(0, 0)])
+    assert repaired_turns(repair_conversations(turns.limit(0))).collect() == []
