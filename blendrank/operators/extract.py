@@ -23,6 +23,9 @@ from blendrank.sources.scratch import materialize
 # The helper travels inside the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
 
+# Spark hands Python 10,000 rows at a time. Pages travel in slices, so that this is 5 MB however long they are.
+_SLICE_BYTES = 512
+
 
 def extract_cards(pages: DataFrame, layout: Layout, quarantine: Quarantine | None = None) -> DataFrame:
     """One row per card: the page's columns but ``html``, then ``card_no`` and the fields.
@@ -55,16 +58,31 @@ def find_fields_by(pages: DataFrame, column: str, layouts: Mapping[str, Layout])
     carried_names = carried.names
 
     def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = []
         for batch in batches:
             readers = {name: PageReader(layout) for name, layout in layouts.items()}
-            found = [
-                readers[name].read(html.as_py()) if html.is_valid and name in readers else {}
-                for name, html in zip(batch[column].to_pylist(), batch["html"])
-            ]
-            texts = [pa.array([page.get(field) for page in found], pa.list_(pa.string())) for field in fields]
-            yield pa.record_batch([*batch.select(carried_names).columns, *texts], names=[*carried_names, *fields])
-
-    return spread(pages).mapInArrow(read_pages, extended(carried, **dict.fromkeys(fields, ArrayType(TEXT))))
+            ended, found = batch["page"].drop_null(), []
+            names = iter(ended.field(column).to_pylist())
+            for html, is_last in zip(batch["html"].to_pylist(), batch["page"].is_valid().to_pylist()):
+                slices.append(html)
+                if is_last:
+                    reader = readers.get(next(names))
+                    found.append(reader.read(b"".join(slices).decode()) if reader and html is not None else {})
+                    slices.clear()
+            if found:
+                texts = [pa.array([page.get(field) for page in found], pa.list_(pa.string())) for field in fields]
+                yield pa.record_batch([*ended.flatten(), *texts], names=[*carried_names, *fields])
+
+    return _in_slices(spread(pages)).mapInArrow(read_pages, extended(carried, **dict.fromkeys(fields, ArrayType(TEXT))))
+
+
+def _in_slices(pages: DataFrame) -> DataFrame:
+    """Consecutive rows with the bytes of each page's ``html``. The last has the page's other columns in ``page``."""
+    whole = pages.selectExpr(f"struct({quoted_list(pages.drop('html').columns)}) AS page", "BINARY(html) AS html")
+    starts = f"sequence(1, greatest(length(html), 1), {_SLICE_BYTES})"
+    cut = whole.selectExpr("page", f"transform({starts}, start -> substring(html, start, {_SLICE_BYTES})) AS slices")
+    slices = cut.selectExpr("*", "size(slices) AS n").selectExpr("page", "n", "posexplode_outer(slices) AS (i, html)")
+    return slices.selectExpr("if(i = n - 1, page, NULL) AS page", "html")
 
 
 def align_fields(
