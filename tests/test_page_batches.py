@@ -47,3 +47,9 @@ def test_a_delivery_of_long_pages_is_reconciled(session, tmp_path):
     warehouse = Warehouse(session, str(tmp_path))
     runs.reconcile(b.frame(session, [b.capture("adp", PADDING + b.adp_page())], schemas.PAGE_CAPTURES), warehouse)
     assert_rows(status.run_totals(warehouse).select("run_no", "n_captures", "n_adp"), [(1, 1, 50)])
+
+
+def test_long_and_missing_pages_are_refused_with_their_reasons(session, tmp_path):
+    pages = [b.capture("adp", PADDING + b.adp_page(49)), b.capture("adp", None, page_no=2)]
+    report = QUERIES["quarantine_report"](session, b.write_tables(tmp_path, page_captures=pages))
+    assert sorted(row.reason.split(":")[0] for row in report.collect()) == ["no html", "short page"]
