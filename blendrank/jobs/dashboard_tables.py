@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 
 from blendrank.concurrency import concurrently
 from blendrank.football import ENTRY, IDENTITY
+from blendrank.functions.dates import is_dated
 from blendrank.jobs.name_ranges import NameRanges
 from blendrank.operators.columns import stamp
 from blendrank.operators.joins import join_on, left_join_many
 from blendrank.plans import upkeep
 from blendrank.plans.dashboard import DIRECTORY_COLUMNS, TREND_COLUMNS, join_projections, number_points
 from blendrank.plans.identity import named, roster_entries, with_roster_team, without_periods
+from blendrank.plans.stored_summary import summary_by_name
 from blendrank.schemas import BOOLEAN, LONG, PLAYER_SUMMARY, TEXT, extended, schema
 from blendrank.sources import files
 from blendrank.sources.history import Dates, History, number_of, origin_of
@@ -44,7 +46,8 @@ _PATCH = "patch"
 
 # One entry of each player is the lead, and so is one of the summary rows into which the roster multiplies a list row.
 _MARKS = {"is_lead": BOOLEAN, "revision": TEXT}
-_SUMMARY = extended(PLAYER_SUMMARY, **_MARKS)
+# A row that ``was_listed`` has an earlier row of its player in the same write.
+_SUMMARY = extended(PLAYER_SUMMARY, **_MARKS, was_listed=BOOLEAN)
 _ROSTER = schema(**dict.fromkeys([*IDENTITY, "gsis_id"], TEXT), batch_no=LONG, is_gone=BOOLEAN, **_MARKS)
 _DIRECTORY = schema(**{name: PLAYER_SUMMARY[name].dataType for name in ("gsis_id", *upkeep.LISTED)})
 
@@ -69,16 +72,19 @@ class DashboardTables:
         adp: DataFrame | None = None,
         projections: DataFrame | None = None,
         new_entries: DataFrame | None = None,
+        arranged: bool = False,
     ) -> None:
         """Store whole snapshots in the histories, add entries to the roster, and :meth:`update`.
 
-        A roster may hold exact copies, so only ``batch_no`` can tell a repeated batch, which is skipped.
+        A roster may hold exact copies, so only ``batch_no`` can tell a repeated batch, which is skipped. Snapshots
+        that come straight from their build are ``arranged`` well enough to be stored without another shuffle.
         """
         receipt = f"{self._root}/batches/{batch_no}"
         if files.exists(self._spark, receipt):
             return
         given = (self._warehouse.adp, adp), (self._warehouse.projections, projections)
-        concurrently(self._spark, *(partial(history.replace, rows) for history, rows in given if rows is not None))
+        writes = [partial(history.replace, rows, arranged=arranged) for history, rows in given if rows is not None]
+        concurrently(self._spark, *writes)
         entries = None
         if new_entries is not None:
             others = self.entries().where(~F.col("batch_no").eqNullSafe(batch_no))
@@ -107,7 +113,7 @@ class DashboardTables:
             revisions = settle(leads.selectExpr(*IDENTITY, "revision AS current"))
             compared = join_on(self._read(patched, player), revisions, IDENTITY, "left")
             rows = rows.union(compared.where("revision <=> current").drop("current"))
-        return rows.drop(*_MARKS)
+        return rows.drop(*_MARKS, "was_listed")
 
     def player_trend(self, player: str, roster: DataFrame | None = None) -> DataFrame:
         """One name's chart points, as of the histories and of ``roster`` or else the stored one."""
@@ -163,8 +169,9 @@ class DashboardTables:
     def _rebuild(self, dates: Dates) -> None:
         log.info("summary: %d dates are due", len(dates))
         origin = "_".join(str(max(counts)) for counts in zip(*self._last_writes().values()))
-        listed = with_roster_team(join_projections(*self._snapshots(dates)))
-        self._summary.replace(_joined_and_sorted(listed, self._roster.read()), dates, origin, arranged=True)
+        entries = self._roster.read().select(*IDENTITY, "gsis_id", *_MARKS)
+        rows = summary_by_name(*self._snapshots(dates), entries).fillna({"is_lead": True})
+        self._summary.replace(rows.sortWithinPartitions("date", "player", "index"), dates, origin, arranged=True)
 
     def _advanced_directory(self, entries: DataFrame, stale: Dates = (), revised: DataFrame | None = None) -> DataFrame:
         """The stored directory with what the summary has gained since, and with any further dates and players."""
@@ -177,7 +184,11 @@ class DashboardTables:
         patched = self._read([piece for _, piece in news if origin_of(piece) == _PATCH]).select(*IDENTITY)
         players = settle((patched if revised is None else patched.union(revised)).distinct())
         pending = with_roster_team(without_periods(self._warehouse.adp.read(stale)))
-        listed = self._list_rows(but=stale).select(*upkeep.LISTED).union(pending.select(*upkeep.LISTED))
+        stored = self._list_rows(but=stale)
+        if not stale and len({number_of(piece) for _, piece in news if origin_of(piece) != _PATCH}) == 1:
+            # The last build still has all its dates, so only a player's earliest rows in it can be an id's first.
+            stored = stored.where(~(is_dated(rebuilt) & F.col("was_listed").eqNullSafe(True)))
+        listed = stored.select(*upkeep.LISTED).union(pending.select(*upkeep.LISTED))
         return upkeep.advance_directory(directory, listed, entries.select(*IDENTITY, "gsis_id"), rebuilt, players)
 
     def _revised_by(self, entries: DataFrame) -> DataFrame | None:

@@ -48,12 +48,14 @@ def left_join_by_hash(left: DataFrame, right: DataFrame, on: Sequence[str], hash
     """
     if any(left.schema[key].dataType != right.schema[key].dataType for key in on):
         raise ValueError(f"the types of {list(on)} differ between the two sides")
-    aliases = {key: f"_right_{key}" for key in (hash_column, *on)}
-    left, right = (side.withColumn(hash_column, F.xxhash64(*map(quoted, on))) for side in (left, right))
+    aliases = {key: f"_right_{key}" for key in on}
+    # Hashes do not compress, so they are computed where they are needed and never shuffled.
+    key_hash = f"xxhash64({quoted_list(on)})"
     # Inside least(), the keys are still compared but do not become part of the partitioning.
     same_keys = ", ".join(f"{quoted(key)} <=> {quoted(aliases[key])}" for key in on)
-    matches = F.expr(f"{quoted(hash_column)} = {quoted(aliases[hash_column])} AND least(true, {same_keys})")
-    return left.join(right.withColumnsRenamed(aliases).hint("merge"), matches, "left").drop(*aliases.values())
+    matches = F.expr(f"{key_hash} = xxhash64({quoted_list(aliases.values())}) AND least(true, {same_keys})")
+    joined = left.join(right.withColumnsRenamed(aliases).hint("merge"), matches, "left").drop(*aliases.values())
+    return joined.withColumn(hash_column, F.expr(key_hash))
 
 
 def salted_join(

@@ -12,6 +12,9 @@ from blendrank.sources.scratch import materialize
 # Up to this many hashes of crowds are kept in the plan. More are written out as a table.
 _MAX_HASHES_IN_PLAN = 20_000
 
+# The fewest counters among which keys are dealt when crowds are only suspected.
+_MIN_COUNTERS = 1 << 14
+
 
 def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
     """An upper bound on the rows that share a key, for choosing between a plain plan and one that splits groups.
@@ -40,6 +43,15 @@ class Crowds:
     def among(cls, rows: DataFrame, keys: Sequence[Column | str], more_than: int, weight: Column | int = 1) -> Self:
         return cls.by_hash(rows, F.xxhash64(*keys), more_than, weight)
 
+    @classmethod
+    def suspected(cls, rows: DataFrame, keys: Sequence[Column | str], more_than: int, n_rows: int) -> Self:
+        """:meth:`among` without an entry per key: keys share counters, which ``n_rows`` fill to a quarter of the limit.
+
+        No crowd is missed, and each brings along the ordinary keys of its counter.
+        """
+        n_counters = max(_MIN_COUNTERS, 4 * n_rows // more_than)
+        return cls.by_hash(rows, F.pmod(F.xxhash64(*keys), F.lit(n_counters)), more_than)
+
     @classmethod
     def by_hash(cls, rows: DataFrame, key_hash: Column, more_than: int, weight: Column | int = 1) -> Self:
         """The values of ``key_hash`` whose rows weigh ``more_than`` the limit."""

@@ -76,7 +76,9 @@ def crowded_players(baseline: DataFrame) -> Crowds:
 
     Periods are ignored, so that the summary can use them too.
     """
-    return Crowds.among(baseline, [normalize_name("player"), "date"], more_than=MAX_PLAIN_REPEATS)
+    keys = [normalize_name("player"), "date"]
+    suspects = Crowds.suspected(baseline, keys, MAX_PLAIN_REPEATS, baseline.count())
+    return Crowds.among(suspects.split(baseline)[1], keys, MAX_PLAIN_REPEATS) if suspects else suspects
 
 
 def pair_with_blends(own: DataFrame, blended: DataFrame, crowds: Crowds) -> DataFrame:

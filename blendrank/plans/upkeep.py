@@ -20,6 +20,9 @@ from blendrank.sources.scratch import materialize, settle
 # Up to this many names are handed to a scan, which then skips what holds none of them.
 MAX_NAMES_IN_SCAN = 1_000
 
+# The hashes of up to this many players are broadcast, so that the rows of all others are dropped before any shuffle.
+MAX_PLAYERS_IN_FILTER = 1_000_000
+
 # The columns of a list row that the directory keeps, in the order that says which row is an id's first.
 LISTED = (*HISTORY_ORDER, *IDENTITY, "adp")
 
@@ -51,6 +54,9 @@ def of_players(rows: DataFrame, players: DataFrame) -> DataFrame:
     if len(names) <= MAX_NAMES_IN_SCAN:
         is_named = F.col("player").isin([name for name in names if name is not None])
         rows = rows.where(is_named | F.isnull("player") if None in names else is_named)
+    elif players.count() <= MAX_PLAYERS_IN_FILTER:
+        hashes = F.broadcast(players.select(F.xxhash64(*IDENTITY).alias("wanted")))
+        rows = rows.join(hashes, F.xxhash64(*IDENTITY) == F.col("wanted"), "semi")
     return join_on(rows, players, IDENTITY, "semi")
 
 
@@ -94,7 +100,9 @@ def _rows_that_may_lead(listed: DataFrame, roster: DataFrame, unsure: DataFrame)
 def directory_changes(before: DataFrame, after: DataFrame, summary: DataFrame) -> DataFrame:
     """The directory ``after`` an update, with each id's ``n_summary`` and ``change``: added, changed or kept."""
     shown = F.struct(*DIRECTORY_COLUMNS)
-    sizes = summary.groupBy("gsis_id").agg(F.count("*").alias("n_summary"))
+    # An id has about one row per file, so a task has to read many files for its counts to combine before the shuffle.
+    ids = summary.select("gsis_id").coalesce(summary.sparkSession.sparkContext.defaultParallelism)
+    sizes = ids.groupBy("gsis_id").agg(F.count("*").alias("n_summary"))
     earlier = before.select("gsis_id", shown.alias("earlier"))
     change = F.when(F.isnull("earlier"), "added").when(F.col("earlier") == shown, "kept").otherwise("changed")
     compared = join_on(join_on(after, sizes, ["gsis_id"], "left"), earlier, ["gsis_id"], "left")

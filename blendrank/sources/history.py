@@ -96,7 +96,7 @@ class History:
         # Rebalancing gives few, full files per date and still spreads a large date over many tasks.
         rows = rows if arranged else rows.hint("rebalance", "date")
         labelled = rows.withColumn("write", F.lit(write.name.removeprefix("write=")))
-        labelled.write.partitionBy("date", "write").mode("append").parquet(self.path)
+        labelled.write.partitionBy("date", "write").mode("append").parquet(self.path, compression="zstd")
         return write
 
     def _mark_complete(self, write: files.OwnFolder) -> None:

@@ -45,7 +45,7 @@ class VersionedTable:
         if version <= current:
             return
         folder = files.OwnFolder(self.spark, self.path, f"v{version:020d}")
-        rows.selectExpr(*map(quoted, self.schema.names)).write.parquet(folder.path)
+        rows.selectExpr(*map(quoted, self.schema.names)).write.parquet(folder.path, compression="zstd")
         files.touch(self.spark, f"{folder.path}/{_MARKER}")
         self._published.append(folder)
         if len(self._published) > self._versions_kept:
