@@ -132,4 +132,4 @@ class PageLoader:
         origin = f"{UP_TO}{max(self._pages.last_writes(name, due).values())}"
         write = partial(history.replace, dates=due) if included.keys() & due else history.append
         store_refused = partial(self._quarantine(name).store, due, origin)
-        concurrently(self._spark, partial(write, rows, origin=origin), store_refused)
+        concurrently(self._spark, partial(write, rows, origin=origin, arranged=True), store_refused)

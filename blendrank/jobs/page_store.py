@@ -79,7 +79,8 @@ class PageStore:
             return
         new_pages, repeated = self._new_among(captures, begun) if begun else (captures, set())
         if concerned := {name for name, _ in offered - repeated}:
-            self._texts.append(parse_every_capture(new_pages), origin="_".join([*sorted(concerned), *marks]))
+            origin = "_".join([*sorted(concerned), *marks])
+            self._texts.append(parse_every_capture(new_pages), origin=origin, arranged=True)
 
     def _new_among(self, captures: DataFrame, begun: set[Snapshot]) -> tuple[DataFrame, set[Snapshot]]:
         """The captures that are not stored, and the snapshots that have none such.

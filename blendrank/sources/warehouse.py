@@ -55,7 +55,9 @@ class Warehouse:
                 dates.remove(date)
         if dates:
             quarantine = self.quarantine(name)
-            quarantine.store_beside(partial(history.replace, dates=dates), build(quarantine=quarantine), dates)
+            # A build ends in a shuffle that has sized its partitions, so its rows are written where they are.
+            write = partial(history.replace, dates=dates, arranged=True)
+            quarantine.store_beside(write, build(quarantine=quarantine), dates)
         return dates
 
     def refused(self) -> DataFrame:

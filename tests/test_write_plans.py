@@ -74,3 +74,12 @@ def test_a_first_row_that_is_replaced_before_the_directory_saw_it_gives_way_to_t
     warehouse.adp.replace(listed(spark, schemas.ADP_HISTORY), [b.day(1)])
     DashboardTables(warehouse).update()
     assert_rows(DashboardTables(warehouse).player_directory().select("player", "date"), [("Ann", b.day(2))])
+
+
+def test_built_histories_are_stored_without_another_shuffle(spark, tmp_path, shuffles):
+    rows = {"adp_raw": [b.adp_row("Ann", "1")], "baseline_raw": [b.baseline_row("Ann")]}
+    tables = Tables(spark, b.write_tables(tmp_path, prop_lines=[b.line("Ann", "Ints", "3")], **rows))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    backfill(tables, warehouse)
+    assert (shuffles("nfl_adp"), shuffles("nfl_projections")) == ([1], [2])
+    assert_rows(warehouse.projections.read().select("player", "ints_dk"), [("Ann", 3.0)])
