@@ -53,3 +53,11 @@ def test_long_and_missing_pages_are_refused_with_their_reasons(session, tmp_path
     pages = [b.capture("adp", PADDING + b.adp_page(49)), b.capture("adp", None, page_no=2)]
     report = QUERIES["quarantine_report"](session, b.write_tables(tmp_path, page_captures=pages))
     assert sorted(row.reason.split(":")[0] for row in report.collect()) == ["no html", "short page"]
+
+
+def test_a_second_run_of_long_pages_is_appended(session, tmp_path):
+    pages = [b.capture("adp", PADDING + b.adp_page(), minute=minute) for minute in (0, 200)]
+    warehouse = Warehouse(session, str(tmp_path))
+    for run_no in (1, 2):
+        runs.ingest_runs(b.frame(session, pages, schemas.PAGE_CAPTURES), warehouse, [run_no])
+    assert_rows(runs.RunLedger(warehouse).rows("adp").groupBy("run_no").count(), [(1, 50), (2, 50)])
