@@ -5,7 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from blendrank.concurrency import concurrently
-from blendrank.plans.dashboard import board, player_directory, player_summary
+from blendrank.plans.dashboard import board, player_directory
+from blendrank.plans.identity import roster_entries
+from blendrank.plans.stored_summary import summary_by_name
 from blendrank.sources.roster import read_roster
 from blendrank.sources.versioned import VersionedTable
 from blendrank.sources.warehouse import Warehouse
@@ -28,7 +30,7 @@ def publish_dashboard(
     contents = {
         "projections_board": partial(board, projections),
         "adp_board": partial(board, adp),
-        "player_summary": partial(player_summary, adp, projections, roster),
+        "player_summary": lambda: summary_by_name(adp, projections, roster_entries(roster)).drop("was_listed"),
         "player_directory": partial(player_directory, adp, roster),
     }
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from blendrank import schemas
 from blendrank.jobs.backfill import backfill
 from blendrank.jobs.dashboard_tables import DashboardTables
+from blendrank.jobs.refresh import publish_dashboard
 from blendrank.plans import stored_summary
 from blendrank.plans.dashboard import player_summary
 from blendrank.plans.identity import roster_entries
@@ -83,3 +84,9 @@ def test_built_histories_are_stored_without_another_shuffle(spark, tmp_path, shu
     backfill(tables, warehouse)
     assert (shuffles("nfl_adp"), shuffles("nfl_projections")) == ([1], [2])
     assert_rows(warehouse.projections.read().select("player", "ints_dk"), [("Ann", 3.0)])
+
+
+def test_a_refresh_shuffles_its_summary_once(stored, tmp_path, shuffles):
+    published = publish_dashboard(*stored, str(tmp_path))
+    assert shuffles("player_summary") == [1]
+    assert_rows(published["player_summary"].read(), player_summary(*stored).collect())
