@@ -9,11 +9,15 @@ from blendrank.functions.dates import date_range, is_delayed
 from blendrank.functions.numbers import is_bad_number
 from blendrank.operators.columns import stamp
 from blendrank.operators.joins import join_on, salted_join
+from blendrank.operators.partitions import Crowds
 from blendrank.operators.ranking import value_places
 from blendrank.operators.reshape import union_batches
 from blendrank.plans.lines import SERIES, named_numbers, with_line
 from blendrank.sources.scratch import materialize
 
+# About the most ids that one task tells apart.
+IDS_PER_TASK = 500_000
+
 
 def bad_number_report(tables: Mapping[str, tuple[DataFrame, Sequence[str]]], strict: bool = False) -> DataFrame:
     """Each text that should be a number and is not, with its count and dates.
@@ -68,9 +72,9 @@ def feed_freshness(tables: Mapping[str, DataFrame]) -> DataFrame:
     ]
     # Copies share their date, so the distinct ids of the dates add up.
     per_date = (
-        union_batches(*deliveries)
+        _deliveries_per_id(union_batches(*deliveries))
         .groupBy("table_name", "date")
-        .agg(F.count("*").alias("rows"), F.countDistinct("id").alias("ids"), F.count_if("late").alias("late"))
+        .agg(F.sum("rows").alias("rows"), F.count("id").alias("ids"), F.sum("late").alias("late"))
     )
     return per_date.groupBy("table_name").agg(
         F.max("date").alias("latest_date"),
@@ -80,3 +84,17 @@ def feed_freshness(tables: Mapping[str, DataFrame]) -> DataFrame:
         (F.sum("rows") - F.sum("ids")).alias("n_copies"),
         F.sum("late").alias("n_late"),
     )
+
+
+def _deliveries_per_id(deliveries: DataFrame) -> DataFrame:
+    """How many ``rows`` each id has, and how many of them are ``late``.
+
+    Nearly all ids are distinct and take few bytes, so tasks that are sized by bytes would each hold many millions. They
+    are dealt out by number instead. Only the ids with a task's worth of copies are combined before their shuffle.
+    """
+    n_rows = deliveries.count()
+    ordinary, crowded = Crowds.suspected(deliveries, ["id"], IDS_PER_TASK, n_rows).split(deliveries)
+    n_tasks = max(deliveries.sparkSession.sparkContext.defaultParallelism, -(-n_rows // IDS_PER_TASK))
+    parts = ordinary.repartition(n_tasks, "id"), crowded
+    counts = F.count("*").alias("rows"), F.count_if("late").alias("late")
+    return union_batches(*(part.groupBy("table_name", "date", "id").agg(*counts) for part in parts))

@@ -152,3 +152,14 @@ def test_reports_never_build_the_pairs_of_a_crowd(spark, tmp_path):
     }
     for (name, column), value in expected.items():
         assert [row[column] for row in QUERIES[name](spark, tables).collect()] == [value], name
+
+
+def test_a_feeds_ids_are_dealt_out_by_number_and_its_crowds_still_count(spark, monkeypatch, capsys):
+    monkeypatch.setattr(row_audits, "IDS_PER_TASK", 100)
+    n_tasks = spark.sparkContext.defaultParallelism + 5
+    cards = [b.line("Ann", "Ints", "1") for _ in range(100 * (n_tasks - 4))]
+    cards += cards[:100] + [b.line("Ann", "Ints", "1", on=3, delay_hours=2)] * 300
+    report = row_audits.feed_freshness({"cards": b.frame(spark, cards, schemas.PROP_LINES)})
+    report.explain()
+    assert f"{n_tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert_rows(report, [("cards", b.day(3), 2, 1, 100 * n_tasks, 399, 300)])
