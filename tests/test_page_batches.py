@@ -61,3 +61,10 @@ def test_a_second_run_of_long_pages_is_appended(session, tmp_path):
     for run_no in (1, 2):
         runs.ingest_runs(b.frame(session, pages, schemas.PAGE_CAPTURES), warehouse, [run_no])
     assert_rows(runs.RunLedger(warehouse).rows("adp").groupBy("run_no").count(), [(1, 50), (2, 50)])
+
+
+def test_cards_keep_their_numbers_across_batches(session, tmp_path):
+    html = "".join(b.card(f"Zoë {number}", f"Over {number}.5") for number in range(200))
+    tables = b.write_tables(tmp_path, page_captures=[b.capture("lines", html, page_key="Ints")])
+    cards = QUERIES["extract_line_cards"](session, tables).select("card_no", "player", "value")
+    assert_rows(cards, [(number, f"Zoë {number}", f"{number}.5") for number in range(200)])
