@@ -50,6 +50,15 @@ def daily_lines(numbered: DataFrame) -> DataFrame:
     return last_per_key(cards, [*SERIES, "date"], ["captured_at", "line_id"])
 
 
+def merged_daily_lines(deliveries: DataFrame) -> DataFrame:
+    """The :func:`daily_lines` of several deliveries together, from those of each.
+
+    A series has only a row per date and delivery, so it fits one window, whose shuffle and sort later windows reuse.
+    """
+    following = F.lead("date").over(Window.partitionBy(*SERIES).orderBy(*NEWEST_CARD, "line"))
+    return deliveries.withColumn("following", following).where("NOT `date` <=> `following`").drop("following")
+
+
 def _over_dates() -> WindowSpec:
     return Window.partitionBy(*SERIES).orderBy("date")
 

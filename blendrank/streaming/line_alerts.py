@@ -10,7 +10,7 @@ from blendrank.jobs.compaction import compact
 from blendrank.operators.columns import stamp
 from blendrank.operators.reshape import last_per_key
 from blendrank.operators.views import snapshot_dates
-from blendrank.plans.lines import NEWEST_CARD, SERIES, daily_lines, line_move_alerts, named_numbers
+from blendrank.plans.lines import NEWEST_CARD, SERIES, daily_lines, line_move_alerts, merged_daily_lines, named_numbers
 from blendrank.schemas import DATE, DOUBLE, LONG, TEXT, TIMESTAMP, extended, schema
 from blendrank.sources.history import History
 from blendrank.sources.versioned import VersionedTable
@@ -46,12 +46,12 @@ def start_line_alerts(
         touched = snapshot_dates(batch)
         if not touched:
             return
-        seen.append(daily_lines(batch))
+        seen.append(daily_lines(batch), arranged=True)
         compact(seen, among=touched, max_pieces=max_pieces)
         dates = seen.dates()
         horizon = min(touched[0], dates[-1] - _USUAL_LATENESS)
         recent = seen.read([date for date in dates if date >= horizon])
-        daily = daily_lines(recent).unionByName(_last_lines_before(horizon, seen, condensed))
+        daily = merged_daily_lines(recent.unionByName(_last_lines_before(horizon, seen, condensed)))
         alerts.replace(line_move_alerts(daily, min_move), [date for date in dates if date >= touched[0]])
 
     posted = named_numbers(lines).where(F.col("line") > 0).select(*DAILY_LINES.names)

@@ -3,6 +3,7 @@
 import re
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from blendrank.plans.dashboard import player_summary
 from blendrank.plans.identity import roster_entries
 from blendrank.sources.tables import Tables
 from blendrank.sources.warehouse import Warehouse
+from blendrank.streaming import line_alerts
+from blendrank.streaming.runner import read_arrivals
 from tests import builders as b
 from tests.compare import assert_rows
 
@@ -90,3 +93,15 @@ def test_a_refresh_shuffles_its_summary_once(stored, tmp_path, shuffles):
     published = publish_dashboard(*stored, str(tmp_path))
     assert shuffles("player_summary") == [1]
     assert_rows(published["player_summary"].read(), player_summary(*stored).collect())
+
+
+def test_a_batch_of_cards_is_shuffled_once_and_so_are_the_stored_lines(spark, tmp_path, shuffles):
+    (tmp_path / "inbox").mkdir()
+    newest = [b.line("Ann", "Ints", "10"), b.line("Ann", "Ints", "20", on=2, minute=5)]
+    for number, cards in enumerate([newest, [b.line("Ann", "Ints", "30", on=2), *newest[:1]]]):
+        pq.write_table(b.arrow_table(cards, schemas.PROP_LINES), tmp_path / "inbox" / f"{number}.parquet")
+    arrivals, output = read_arrivals(spark, str(tmp_path / "inbox"), schemas.PROP_LINES, 1), str(tmp_path / "output")
+    line_alerts.start_line_alerts(arrivals, output).awaitTermination()
+    # The second shuffle only gathers the alerts themselves by date.
+    assert (shuffles("daily_lines"), shuffles("line_move_alerts")) == ([1, 1], [2, 2])
+    assert_rows(line_alerts.alerts_table(spark, output).read(), [("Ann", "Ints", b.day(2), 20.0, b.day(1), 10.0)])
